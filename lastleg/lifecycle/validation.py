@@ -1,0 +1,137 @@
+"""Finding orders whose events can't all be true."""
+
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from lastleg.functions.columns import labels_where, sums
+from lastleg.functions.events import (
+    any_status,
+    event_count,
+    has_status,
+    is_assigned,
+    milestone_times,
+)
+from lastleg.lifecycle.sequences import histories
+from lastleg.operators.groups import SLICE
+from lastleg.operators.small import collect_small
+from lastleg.plans.events import having, timeline_events
+from lastleg.schema import CANCELLED, DELIVERED, PENDING, SPANS
+
+MAX_MOVES = 10_000
+_COUNTS = ("accepted_events", "repeated_events", "rejected_events")
+
+
+def replay_histories(
+    events: DataFrame, status_codes: DataFrame, status_moves: DataFrame
+) -> DataFrame:
+    """Replay each order against the allowed moves, and say where it first went wrong.
+
+    An order starts with a pending event. An allowed move is accepted and changes the state; an
+    event equal to the state is repeated; any other is rejected and skipped.
+
+    Each event is judged against the last accepted one, so the replay is a fold. A very long order
+    is still replayed in parallel: each slice from every state it could start in, after which the
+    outcomes that fit together are chained.
+    """
+    moves = [tuple(move) for move in collect_small(status_moves, "status moves", MAX_MOVES)]
+    step = _replay_step(moves)
+    orders = histories(timeline_events(events), status_codes)
+    whole, slices = orders.collect("events", F.struct("status", "event_time"))
+    no_state = F.lit(None).cast("string")
+    replays = whole.select("order_id", F.aggregate("events", _start(no_state), step).alias("replay"))
+    if slices is not None:
+        states = F.array(no_state, *map(F.lit, sorted({PENDING, *(to for _, to in moves)})))
+        outcomes = F.transform(states, lambda state: F.aggregate("events", _start(state), step))
+        in_order = F.sort_array(F.collect_list(F.struct(SLICE, "outcomes")))["outcomes"]
+
+        def chain(so_far: Column, by_start: Column) -> Column:
+            state = so_far["end_state"]
+            return _combine(so_far, by_start[F.coalesce(F.array_position(states, state) - 1, F.lit(0))])
+
+        chained = (
+            slices.withColumn("outcomes", outcomes)
+            .groupBy("order_id")
+            .agg(F.aggregate(in_order, _start(no_state), chain).alias("replay"))
+        )
+        replays = replays.unionByName(chained)
+    return replays.select(
+        "order_id",
+        *(f"replay.{name}" for name in ("end_state", *_COUNTS)),
+        F.col("replay.first_rejected.status").alias("first_rejected_status"),
+        F.col("replay.first_rejected.event_time").alias("first_rejected_at"),
+    )
+
+
+def _replay(state: Column, counts: list[Column], first_rejected: Column) -> Column:
+    named = [count.cast("bigint").alias(name) for name, count in zip(_COUNTS, counts)]
+    return F.struct(state.alias("end_state"), *named, first_rejected.alias("first_rejected"))
+
+
+def _start(state: Column) -> Column:
+    no_event = F.lit(None).cast("struct<status: string, event_time: timestamp_ntz>")
+    return _replay(state, [F.lit(0)] * len(_COUNTS), no_event)
+
+
+def _combine(earlier: Column, later: Column) -> Column:
+    first_rejected = F.coalesce(earlier["first_rejected"], later["first_rejected"])
+    return _replay(later["end_state"], [earlier[n] + later[n] for n in _COUNTS], first_rejected)
+
+
+def _replay_step(moves: list[tuple[str, str]]) -> Callable[[Column, Column], Column]:
+    targets: dict[str, list[str]] = {}
+    for source, target in moves:
+        targets.setdefault(source, []).append(target)
+
+    def step(so_far: Column, event: Column) -> Column:
+        state, status, first_rejected = so_far["end_state"], event["status"], so_far["first_rejected"]
+        accepted, repeated, rejected = (so_far[name] for name in _COUNTS)
+        allowed = F.when(state.isNull(), status == PENDING)
+        for source, statuses in targets.items():
+            allowed = allowed.when(state == source, status.isin(statuses))
+        return (
+            F.when(allowed, _replay(status, [accepted + 1, repeated, rejected], first_rejected))
+            .when(status == state, _replay(state, [accepted, repeated + 1, rejected], first_rejected))
+            .otherwise(
+                _replay(state, [accepted, repeated, rejected + 1], F.coalesce(first_rejected, event))
+            )
+        )
+
+    return step
+
+
+def find_conflicts(events: DataFrame) -> DataFrame:
+    """One row per order and way in which its events contradict each other."""
+    deliverer = F.when(has_status(DELIVERED) & is_assigned(), F.col("partner_id")).alias("deliverer")
+    parts = (
+        having(events, "order_id")
+        .groupBy("order_id", "requestor_id", "pin_code", deliverer)
+        .agg(
+            *milestone_times(),
+            any_status(DELIVERED).alias("delivered"),
+            any_status(CANCELLED).alias("cancelled"),
+            event_count(),
+            F.min("event_time").alias("first_at"),
+            F.max("event_time").alias("last_at"),
+        )
+    )
+
+    def varies(column: str) -> Column:
+        return F.min(column) != F.max(column)
+
+    conflicts = labels_where(
+        many_requestors=varies("requestor_id"),
+        many_pins=varies("pin_code"),
+        many_deliverers=varies("deliverer"),
+        delivered_and_cancelled=F.bool_or("delivered") & F.bool_or("cancelled"),
+        negative_span=F.greatest(*(F.min(span.end) < F.min(span.start) for span in SPANS)),
+    )
+    orders = parts.groupBy("order_id").agg(
+        conflicts.alias("conflicts"),
+        *sums("event_count"),
+        F.min("first_at").alias("first_at"),
+        F.max("last_at").alias("last_at"),
+    )
+    conflict_type = F.explode("conflicts").alias("conflict_type")
+    return orders.select("order_id", conflict_type, "event_count", "first_at", "last_at")

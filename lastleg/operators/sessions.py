@@ -1,0 +1,20 @@
+"""Sessions: stretches of a key's rows without a long pause."""
+
+from collections.abc import Sequence
+from datetime import timedelta
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from lastleg.operators.groups import Groups
+
+
+def number_sessions(rows: DataFrame, keys: Sequence[str], time: str, max_gap: timedelta) -> Groups:
+    """Add `session_no`, which rises wherever a row comes more than `max_gap` after the last.
+
+    Unlike `session_window`, this doesn't bring all rows of a key into one task.
+    """
+    in_time = Groups.of(rows, *keys).ordered_by(time).with_previous(_previous=time)
+    after_pause = F.coalesce(F.col(time) - F.col("_previous") > F.lit(max_gap), F.lit(True))
+    numbered = in_time.with_running_totals(session_no=after_pause).unordered()
+    return numbered.transform(lambda part: part.drop("_previous"))

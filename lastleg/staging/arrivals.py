@@ -1,0 +1,64 @@
+"""Applying arrival batches to stored tables. Each batch is one commit, so a rerun resumes."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from lastleg.functions.columns import minimums, sums
+from lastleg.operators.joins import narrow_to
+from lastleg.operators.lineage import written
+from lastleg.plans.events import batch_numbers
+from lastleg.plans.orders import order_milestones
+from lastleg.schema import EVENT_COLUMNS, EVENT_SCHEMA, MILESTONES
+from lastleg.sources.tables import KeyedTable, Table
+from lastleg.sources.warehouse import Warehouse
+
+
+def merge_into_staging(warehouse: Warehouse, events: DataFrame, arrivals: DataFrame) -> Table:
+    """Start the stored log from `events`, then insert each arrival that it doesn't hold yet.
+
+    One scan of the stored log settles all open batches: an event is new if no stored row equals
+    it, and it then belongs to the first batch that brought it.
+    """
+    staging = Table(warehouse.spark, warehouse.path("staging"), f"{EVENT_SCHEMA}, batch_no int")
+    if not staging.exists():
+        staging.replace(events.withColumn("batch_no", F.lit(None)))
+    batches = [batch for batch in batch_numbers(arrivals) if not staging.holds(batch)]
+    if not batches:
+        return staging
+    offered = arrivals.where(F.col("batch_no") >= batches[0]).select(*EVENT_COLUMNS, "batch_no")
+    held = narrow_to(staging.read(), offered, EVENT_COLUMNS)
+    new = written(
+        offered.withColumn("held", F.lit(False))
+        .unionByName(held.withColumn("held", F.lit(True)))
+        .groupBy(*EVENT_COLUMNS)
+        .agg(*minimums("batch_no"), F.bool_or("held").alias("held"))
+        .where(~F.col("held"))
+    )
+    for batch in batches:
+        staging.append(new.where(F.col("batch_no") == batch), batch)
+    return staging
+
+
+def upsert_milestones(warehouse: Warehouse, events: DataFrame, arrivals: DataFrame) -> KeyedTable:
+    """Keep a stored table of each order's milestones; `events` is read only to start it."""
+    initial = order_milestones(events).withColumn("last_batch_no", F.lit(None).cast("int"))
+    path = warehouse.path("order_milestones")
+    table = KeyedTable(warehouse.spark, path, initial.schema, ["order_id"])
+    if not table.exists():
+        table.replace(initial)
+    for batch in batch_numbers(arrivals):
+        if table.holds(batch):
+            continue
+        arrived = arrivals.where(F.col("batch_no") == batch)
+        news = order_milestones(arrived).withColumn("last_batch_no", F.lit(batch))
+        merged = (
+            news.unionByName(table.read_near(arrived))
+            .groupBy("order_id")
+            .agg(
+                *minimums(*MILESTONES),
+                *sums("event_count"),
+                F.max("last_batch_no").alias("last_batch_no"),
+            )
+        )
+        table.upsert(merged, batch)
+    return table
