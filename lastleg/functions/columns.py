@@ -30,12 +30,12 @@ def labels_where(**conditions: Column) -> Column:
 
 def sums(*names: str) -> list[Column]:
     """Aggregates that add up each column under its own name."""
-    return [F.sum(name).alias(name) for name in names]
+    return [F.expr(f"sum(`{name}`) AS `{name}`") for name in names]
 
 
 def minimums(*names: str) -> list[Column]:
     """Aggregates that take each column's least value under its own name."""
-    return [F.min(name).alias(name) for name in names]
+    return [F.expr(f"min(`{name}`) AS `{name}`") for name in names]
 
 
 def commonest(value: str, count: str, where: Column) -> Column:

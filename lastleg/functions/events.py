@@ -10,7 +10,10 @@ from lastleg.schema import MILESTONES, SPANS, STATUS_TOTALS
 
 def has_status(*statuses: str) -> Column:
     """Whether the event has one of the statuses; false, not null, if it has none."""
-    return F.col("status").isNotNull() & F.col("status").isin(*statuses)
+    status = F.col("status")
+    if len(statuses) == 1:
+        return F.equal_null(status, F.lit(statuses[0]))
+    return status.isNotNull() & status.isin(*statuses)
 
 
 def is_assigned() -> Column:
@@ -56,6 +59,13 @@ def span_minutes() -> dict[str, Column]:
     return {span.minutes: minutes_between(span.start, span.end) for span in SPANS}
 
 
-def lifecycle_order() -> list[Column]:
+def stage_order() -> list[Column]:
     """Sort keys for an order's events: by time, and within one instant by lifecycle stage."""
-    return nulls_last("event_time", "status_no", "status", "partner_id")
+    unlisted = F.lit(2**31)
+    stage = F.coalesce("status_no", unlisted).alias("stage")
+    return [*nulls_last("event_time"), stage, *nulls_last("status")]
+
+
+def lifecycle_order() -> list[Column]:
+    """`stage_order`, with the remaining ties settled by partner."""
+    return [*stage_order(), *nulls_last("partner_id")]

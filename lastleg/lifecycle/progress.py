@@ -34,14 +34,20 @@ def milestone_funnel(events: DataFrame) -> DataFrame:
 
     A stage is reached at the first event of its status that isn't earlier than the previous stage.
     """
-    stages = Groups.of(timeline_events(events), "order_id")
-    for previous, stage in pairwise([None, *MILESTONES]):
-        stages = stages.with_aggregates(**{stage: first_time(MILESTONES[stage], not_before=previous)})
-    opening = F.struct(~has_status(PENDING), "event_time", *nulls_last("requestor_id", "pin_code"))
-    orders = stages.transform(
-        lambda rows: rows.groupBy("order_id").agg(
-            F.min(opening).alias("opening"), *minimums(*MILESTONES)
+    stages = list(MILESTONES)
+    orders = Groups.of(timeline_events(events), "order_id").with_aggregates(
+        pending_at=first_time(PENDING), first_at=F.min("event_time")
+    )
+    may_open = F.col("event_time") == F.coalesce("pending_at", "first_at")
+    for done, (previous, stage) in enumerate(pairwise(stages), start=1):
+        # Only the opening event and those of the stages still to come are carried along.
+        needed = may_open | has_status(*(MILESTONES[name] for name in stages[done:]))
+        orders = orders.where(needed).with_aggregates(
+            **{stage: first_time(MILESTONES[stage], not_before=previous)}
         )
+    opening = F.struct(~has_status(PENDING), "event_time", *nulls_last("requestor_id", "pin_code"))
+    orders = orders.where(may_open).transform(
+        lambda rows: rows.groupBy("order_id").agg(F.min(opening).alias("opening"), *minimums(*stages))
     )
     reached = [F.count(name).alias(f"reached_{name.removesuffix('_at')}") for name in MILESTONES]
     months = orders.rows().groupBy("opening.pin_code", month_start("opening.event_time"))

@@ -1,24 +1,26 @@
 """Questions about consecutive events of an order."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lastleg.functions.events import event_count, is_assigned, lifecycle_order
+from lastleg.functions.events import event_count, is_assigned, lifecycle_order, stage_order
 from lastleg.functions.times import minutes_between, month_start
 from lastleg.operators.groups import SLICE, HeavyKeys, OrderedGroups
+from lastleg.operators.lineage import checkpointed
 from lastleg.plans.events import having, timeline_events, with_status_numbers
 
 
-def histories(events: DataFrame, status_codes: DataFrame) -> OrderedGroups:
-    """The events grouped by order and put in lifecycle order."""
+def histories(events: DataFrame, status_codes: DataFrame, order: list[Column]) -> OrderedGroups:
+    """The events grouped by order, with `status_no`, and sorted by the given keys."""
     orders = HeavyKeys.find(events, "order_id").split(with_status_numbers(events, status_codes))
-    return orders.ordered_by(*lifecycle_order())
+    return orders.ordered_by(*order)
 
 
 def numbered_steps(events: DataFrame, status_codes: DataFrame) -> DataFrame:
     """Each event with its place in the order, the next status and the minutes until then."""
+    events = having(events, "order_id").drop("requestor_id", "pin_code")
     steps = (
-        histories(having(events, "order_id"), status_codes)
+        histories(events, status_codes, lifecycle_order())
         .with_position("step_no")
         .with_next(next_status="status", next_time="event_time")
     )
@@ -37,7 +39,8 @@ def transition_matrix(
     events: DataFrame, status_codes: DataFrame, status_moves: DataFrame
 ) -> DataFrame:
     """Per month, how often one status follows another, how soon, and whether it may."""
-    steps = histories(having(timeline_events(events), "status"), status_codes)
+    events = having(timeline_events(events), "status").select("order_id", "status", "event_time")
+    steps = histories(events, status_codes, stage_order())
     moves = having(steps.with_next(to_status="status", next_time="event_time").rows(), "to_status")
     counted = moves.groupBy(
         month_start("event_time"), F.col("status").alias("from_status"), "to_status"
@@ -60,27 +63,23 @@ def transition_matrix(
 
 def path_variants(events: DataFrame, status_codes: DataFrame) -> DataFrame:
     """Every distinct path of known statuses, repeats collapsed, with its frequency and duration."""
-    known = timeline_events(events).join(status_codes, "status")
-    orders = HeavyKeys.find(known, "order_id").split(known)
-    whole, slices = orders.ordered_by("event_time", "status_no", "status").collect(
-        "steps", F.struct("status", "event_time")
-    )
-    statuses = F.col("steps.status")
-    changes = F.filter(statuses, lambda status, i: ~status.eqNullSafe(F.get(statuses, i - 1)))
-    times = {
-        "first_at": F.array_min("steps.event_time"),
-        "last_at": F.array_max("steps.event_time"),
-    }
-    paths = whole.withColumns({"status_path": F.array_join(changes, ">"), **times}).drop("steps")
+    dated = timeline_events(events).select("order_id", "status", "event_time")
+    orders = HeavyKeys.find(dated, "order_id").split(dated.join(status_codes, "status"))
+    times = [F.min("event_time").alias("first_at"), F.max("event_time").alias("last_at")]
+    in_order = orders.ordered_by("event_time", "status_no", "status")
+    whole, slices = in_order.to_arrays("statuses", "status", *times)
+    changes = F.filter("statuses", lambda status, i: ~status.eqNullSafe(F.get("statuses", i - 1)))
+    paths = whole.withColumn("status_path", F.array_join(changes, ">")).drop("statuses")
     if slices is not None:
-        paths = paths.unionByName(_join_slices(slices.withColumns({"changes": changes, **times})))
-    variants = paths.groupBy("status_path").agg(
-        F.count("*").alias("order_count"),
-        F.avg(minutes_between("first_at", "last_at")).alias("mean_minutes"),
+        paths = paths.unionByName(_join_slices(slices.withColumn("changes", changes)))
+    variants = checkpointed(
+        paths.groupBy("status_path").agg(
+            F.count("*").alias("order_count"),
+            F.avg(minutes_between("first_at", "last_at")).alias("mean_minutes"),
+        )
     )
-    all_orders = known.agg(F.count_distinct("order_id")).scalar()
-    share = (F.col("order_count") / all_orders).alias("share")
-    return variants.select("status_path", "order_count", share, "mean_minutes")
+    share = F.col("order_count") / variants.agg(F.sum("order_count")).scalar()
+    return variants.select("status_path", "order_count", share.alias("share"), "mean_minutes")
 
 
 def _join_slices(slices: DataFrame) -> DataFrame:
@@ -100,8 +99,9 @@ def _join_slices(slices: DataFrame) -> DataFrame:
 def partner_stints(events: DataFrame, status_codes: DataFrame) -> DataFrame:
     """Each unbroken stretch in which one partner held an order, and who came next."""
     partner = F.col("partner_id")
+    events = timeline_events(events).where(is_assigned()).drop("requestor_id", "pin_code")
     steps = (
-        histories(timeline_events(events).where(is_assigned()), status_codes)
+        histories(events, status_codes, lifecycle_order())
         .with_previous(previous_partner=partner)
         .with_next(next_partner=partner)
         .with_running_totals(stint_no=~partner.eqNullSafe(F.col("previous_partner")))

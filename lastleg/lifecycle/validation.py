@@ -12,6 +12,7 @@ from lastleg.functions.events import (
     has_status,
     is_assigned,
     milestone_times,
+    stage_order,
 )
 from lastleg.lifecycle.sequences import histories
 from lastleg.operators.groups import SLICE
@@ -37,8 +38,9 @@ def replay_histories(
     """
     moves = [tuple(move) for move in collect_small(status_moves, "status moves", MAX_MOVES)]
     step = _replay_step(moves)
-    orders = histories(timeline_events(events), status_codes)
-    whole, slices = orders.collect("events", F.struct("status", "event_time"))
+    events = timeline_events(events).select("order_id", "status", "event_time")
+    orders = histories(events, status_codes, stage_order())
+    whole, slices = orders.to_arrays("events", F.struct("status", "event_time"))
     no_state = F.lit(None).cast("string")
     replays = whole.select("order_id", F.aggregate("events", _start(no_state), step).alias("replay"))
     if slices is not None:

@@ -1,12 +1,12 @@
 """Which active requestors are about to stop ordering."""
 
-from datetime import datetime
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lastleg.functions.events import has_status
-from lastleg.functions.times import moment, seconds_between
+from lastleg.functions.times import calendar_day
 from lastleg.models.learning import fit_probability
 from lastleg.operators.lineage import written
 from lastleg.plans.events import having, timeline_events
@@ -21,9 +21,9 @@ MIN_ORDERS = 3
 REHEARSALS = tuple(range(PERIOD_DAYS, PERIOD_DAYS + 200, 20))
 
 
-def churn_risks(events: DataFrame, cutoff: datetime) -> DataFrame:
+def churn_risks(events: DataFrame, cutoff: date) -> DataFrame:
     """Each requestor active at the cutoff, its risk of a silent period, and whether one came."""
-    day = F.floor(seconds_between(moment(cutoff), "event_time") / 86_400)
+    day = F.datediff(calendar_day("event_time"), F.lit(cutoff))
     dated = having(timeline_events(events), "requestor_id").withColumn("day", day)
     snapshots = written(_snapshots(_daily_orders(dated.where(F.col("day") < 0))))
     risk = fit_probability(snapshots.where(F.col("days_back") > 0), _features(), "fell_silent")

@@ -28,7 +28,7 @@ def order_outcome_model(
 
 
 def requestor_churn_model(
-    spark: SparkSession, data_dir: str, cutoff: datetime = datetime(2024, 4, 15)
+    spark: SparkSession, data_dir: str, cutoff: date = date(2024, 4, 15)
 ) -> DataFrame:
     """Predict which active requestors are about to stop ordering."""
     return churn_risks(read_events(spark, data_dir), cutoff)

@@ -89,6 +89,9 @@ class Groups:
         heavy = None if self.heavy is None else step(self.heavy)
         return replace(self, light=step(self.light), heavy=heavy)
 
+    def where(self, condition: Column) -> Groups:
+        return self.transform(lambda rows: rows.where(condition))
+
     def with_aggregates(self, **aggregates: Column) -> Groups:
         """Put aggregates of the whole group on each of its rows."""
         group = Window.partitionBy(*self.keys)
@@ -158,13 +161,15 @@ class OrderedGroups:
         }
         return self._holding(light, heavy.withColumns(columns).drop("_carry"))
 
-    def collect(self, name: str, value: ColumnOrName) -> tuple[DataFrame, DataFrame | None]:
+    def to_arrays(
+        self, name: str, value: ColumnOrName, *aggregates: Column
+    ) -> tuple[DataFrame, DataFrame | None]:
         """Ordered arrays of a value: one per light group, and one per `SLICE` of a heavy group."""
         items = F.sort_array(F.collect_list(F.struct(*self.order, as_column(value).alias("value"))))
-        array = items["value"].alias(name)
+        columns = [items["value"].alias(name), *aggregates]
         keys, heavy = self.groups.keys, self.groups.heavy
-        whole = self.groups.light.groupBy(*keys).agg(array)
-        return whole, None if heavy is None else heavy.groupBy(*keys, SLICE).agg(array)
+        whole = self.groups.light.groupBy(*keys).agg(*columns)
+        return whole, None if heavy is None else heavy.groupBy(*keys, SLICE).agg(*columns)
 
     def _with_neighbour(
         self, values: dict[str, ColumnOrName], shift: Callable, at_edge: Callable

@@ -31,7 +31,7 @@ def similar_sets(members: DataFrame, threshold: Fraction, min_size: int = 1) ->
         HeavyKeys.find(members, "set_id")
         .split(lookup(members, frequencies, ["item"]))
         .with_aggregates(size=F.count("*"))
-        .transform(lambda rows: rows.where(F.col("size") >= min_size))
+        .where(F.col("size") >= min_size)
         .ordered_by("frequency", "item")
         .with_position("position")
         .rows()

@@ -13,10 +13,3 @@ def add_up(tables: Sequence[DataFrame], key: Sequence[str], totals: Sequence[str
     """The sum of the tables, with a row for every key in any of them."""
     rows = reduce(DataFrame.unionByName, (table.select(*key, *totals) for table in tables))
     return rows.groupBy(*key).agg(*sums(*totals))
-
-
-def difference(
-    after: DataFrame, before: DataFrame, key: Sequence[str], totals: Sequence[str]
-) -> DataFrame:
-    """What has to be added to `before` to get `after`."""
-    return add_up([after, before.withColumns({name: -F.col(name) for name in totals})], key, totals)

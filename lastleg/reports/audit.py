@@ -42,12 +42,24 @@ def key_violations(events: DataFrame) -> DataFrame:
     )
 
 
+def refresh_strictly(report: ReportTable, events: DataFrame) -> None:
+    """Rebuild the partner report, or raise `RefusedWrite` and leave it alone.
+
+    A bad key shows on a single event, so a doomed refresh stops before any order is looked at.
+    """
+    keys, is_bad = events.select(*partner.event_key()), PARTNER_REPORT.has_bad_key()
+    if not keys.where(is_bad).isEmpty():
+        candidates, violations = keys.distinct().agg(F.count("*"), F.count_if(is_bad)).first()
+        raise RefusedWrite(PARTNER_REPORT.name, candidates, violations)
+    report.publish_strictly(partner.partner_rows(events))
+
+
 def attempt_strict_refreshes(report: ReportTable, logs: Sequence[DataFrame]) -> DataFrame:
     """Refresh the partner report all or nothing from each log in turn, and say how each went."""
     attempts = []
     for attempt_no, log in enumerate(logs, start=1):
         try:
-            report.publish_strictly(partner.partner_rows(log))
+            refresh_strictly(report, log)
         except RefusedWrite as refusal:
             outcome = (refusal.candidate_rows, refusal.violating_rows, False, report.read().count())
         else:

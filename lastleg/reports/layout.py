@@ -49,8 +49,8 @@ class ReportLayout:
         """Order and type the columns; one that `rows` lacks takes its default, else null."""
         given = set(rows.columns)
         missing = {f.name: F.lit(f.default) for f in self.stored_fields if f.name not in given}
-        typed = [F.col(field.name).cast(field.type) for field in self.stored_fields]
-        return rows.withColumns(missing).select(*typed)
+        typed = [f"cast({field.name} AS {field.type})" for field in self.stored_fields]
+        return rows.withColumns(missing).selectExpr(*typed)
 
     def broken_key_rules(self) -> Column:
         """The names of the rules that a row's key breaks on its own."""

@@ -37,15 +37,15 @@ def order_shares(events: DataFrame, *also_by: str) -> DataFrame:
     return shares.agg(F.count("*").alias("weight"), *status_totals(), *milestone_times())
 
 
-def merge_shares(shares: DataFrame) -> DataFrame:
+def merge_shares(shares: DataFrame, *also_by: str) -> DataFrame:
     """Fold several shares of one order and report key into one."""
-    merged = shares.groupBy("order_id", *KEY)
+    merged = shares.groupBy("order_id", *KEY, *also_by)
     return merged.agg(*sums("weight", *STATUS_TOTALS), *minimums(*MILESTONES))
 
 
-def partner_totals(orders: Groups) -> DataFrame:
+def partner_totals(orders: Groups, *also_by: str) -> DataFrame:
     """`TOTALS` per report key, from shares that are grouped by order."""
-    rows = _with_order_spans(orders).groupBy(*KEY)
+    rows = _with_order_spans(orders).groupBy(*KEY, *also_by)
     return rows.agg(F.count("order_id").alias("total_orders"), *_event_sums())
 
 
@@ -105,7 +105,7 @@ def _with_order_spans(orders: Groups) -> DataFrame:
 def _event_sums() -> list[Column]:
     measures = sums(*STATUS_TOTALS)
     for span in SPANS:
-        minutes, weight = F.col(span.minutes), F.col("weight")
-        measures.append(F.sum(minutes * weight).alias(f"{span.name}_sum"))
-        measures.append(F.sum(F.when(minutes.isNotNull(), weight)).alias(f"{span.name}_weight"))
+        known = f"{span.minutes} IS NOT NULL"
+        measures.append(F.expr(f"sum({span.minutes} * weight) AS {span.name}_sum"))
+        measures.append(F.expr(f"sum(if({known}, weight, 0)) AS {span.name}_weight"))
     return measures

@@ -5,12 +5,12 @@ own time if there is none. The favourite PIN and partner go by each event's own
 matched to the volumes' rows.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lastleg.functions.columns import commonest, sums
+from lastleg.functions.columns import commonest, minimums, sums
 from lastleg.functions.events import event_count, has_status, is_assigned
 from lastleg.functions.numbers import percentage, reported_mean
 from lastleg.functions.times import month_and_year, month_start
@@ -42,16 +42,18 @@ def order_activity(
     )
 
 
-def requestor_totals(activity: DataFrame, *carried: Column) -> DataFrame:
+def requestor_totals(
+    activity: DataFrame, *also_by: str, carried: Sequence[Column] = ()
+) -> DataFrame:
     """`TOTALS` per report key, from all `order_activity` of the orders concerned.
 
     The window sees one row per calendar month of an order, however many events it has.
     `carried` are further aggregates that can be applied to their own output, such as `min`.
     """
-    first_pending = F.min("pending_at").over(Window.partitionBy(*ORDER_KEY))
+    first_pending = F.min("pending_at").over(Window.partitionBy(*ORDER_KEY, *also_by))
     orders = (
         activity.withColumn("month_start", F.coalesce(month_start(first_pending), "month_start"))
-        .groupBy(*ORDER_KEY, "month_start")
+        .groupBy(*ORDER_KEY, *also_by, "month_start")
         .agg(
             F.bool_or("cancelled").alias("cancelled"),
             F.bool_or("failed").alias("failed"),
@@ -59,7 +61,7 @@ def requestor_totals(activity: DataFrame, *carried: Column) -> DataFrame:
             *carried,
         )
     )
-    return orders.groupBy("requestor_id", *month_and_year("month_start")).agg(
+    return orders.groupBy("requestor_id", *month_and_year("month_start"), *also_by).agg(
         F.count("order_id").alias("total_orders_placed"),
         F.count(F.when(F.col("cancelled"), F.col("order_id"))).alias("total_cancelled"),
         F.count(F.when(F.col("failed"), F.col("order_id"))).alias("total_delivery_failed"),
@@ -99,19 +101,19 @@ def case_blind_volumes(events: DataFrame) -> DataFrame:
         .withColumn("spelling", F.col("requestor_id"))
         .withColumns({name: F.collate(name, CASE_BLIND) for name in ORDER_KEY})
     )
-    totals = requestor_totals(activity, F.min("spelling").alias("spelling"))
+    totals = requestor_totals(activity, carried=minimums("spelling"))
     spelled = totals.withColumn("requestor_id", F.col("spelling"))
     return with_rates(spelled).select(*KEY, *VOLUMES, *RATES)
 
 
-def usage_counts(events: DataFrame) -> DataFrame:
+def usage_counts(events: DataFrame, *also_by: str) -> DataFrame:
     """Events per requestor, month of `event_time` and `value` of each `kind`: pin or partner.
 
     A null PIN is a value like any other; events without a partner don't count for partners.
     """
 
     def count(rows: DataFrame, kind: str, column: str) -> DataFrame:
-        used = [F.lit(kind).alias("kind"), F.col(column).alias("value")]
+        used = [F.lit(kind).alias("kind"), F.col(column).alias("value"), *also_by]
         return rows.groupBy("requestor_id", *month_and_year("event_time"), *used).agg(event_count())
 
     partners = count(events.where(is_assigned()), "partner", "partner_id")

@@ -2,11 +2,11 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lastleg.operators.joins import join_null_safe
-from lastleg.operators.lineage import checkpointed, written
+from lastleg.operators.lineage import checkpointed
 from lastleg.operators.small import collect_small
 from lastleg.reports.layout import ReportLayout
 from lastleg.sources.tables import PartitionedTable
@@ -38,6 +38,7 @@ class ReportTable:
             warehouse.path(layout.name),
             ", ".join([*columns, "reject_reason string"]),
             part=F.when(F.col("reject_reason").isNull(), month).otherwise(QUARANTINE),
+            rebalance=True,
         )
 
     def read(self) -> DataFrame:
@@ -80,19 +81,21 @@ class ReportTable:
         self.table.replace_parts(restated.unionByName(still_rejected), parts, batch=None)
         self.register()
 
-    def upsert(self, rows: DataFrame, batch: int, delete_where: Column | None = None) -> None:
-        """Insert, update or delete the rows' keys, rewriting only the months that they lie in.
+    def rows_of(self, keys: DataFrame) -> DataFrame:
+        """The stored rows of the given keys with their workings, quarantined ones included."""
+        key = self.layout.key
+        return join_null_safe(self.table.read(), keys.select(*key), key, "left_semi")
+
+    def replace_keys(self, keys: DataFrame, rows: DataFrame, batch: int) -> None:
+        """Make `rows` all that is stored for `keys`, rewriting only the months that those lie in.
 
         The catalog table keeps showing the earlier state until `register` is called.
         """
-        changed = written(self.layout.validate(rows))
-        months = changed.select("year_of_order", "month_of_order").dropna().distinct()
-        parts = [QUARANTINE, *(f"{y}_{m}" for y, m in collect_small(months, "months"))]
         key = self.layout.key
-        others = join_null_safe(self.table.read_parts(parts), changed.select(*key), key, "left_anti")
-        if delete_where is not None:
-            changed = changed.where(~delete_where)
-        self.table.replace_parts(others.unionByName(changed), parts, batch)
+        months = keys.select("year_of_order", "month_of_order").dropna().distinct()
+        parts = [QUARANTINE, *(f"{y}_{m}" for y, m in collect_small(months, "months"))]
+        others = join_null_safe(self.table.read_parts(parts), keys.select(*key), key, "left_anti")
+        self.table.replace_parts(others.unionByName(self.layout.validate(rows)), parts, batch)
 
     def create(self) -> None:
         """Create the namespace and the typed, empty catalog table, where they are missing."""

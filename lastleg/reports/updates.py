@@ -5,89 +5,95 @@ month, and an earlier milestone changes every row that the order has a share in.
 sums over orders, though. A batch therefore takes back what its orders contributed before and adds
 what they contribute now, and no other order is looked at.
 
-`arrivals` always means every batch received since `events` was staged, applied or not.
+`arrivals` always means every batch received since `events` was staged, applied or not. The changes
+of all open batches come from one scan of the log, and are then committed batch by batch.
 """
 
-from collections.abc import Callable, Iterator
 from datetime import date
-from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lastleg.functions.times import month_start
-from lastleg.operators.groups import HeavyKeys
+from lastleg.operators.groups import Groups
 from lastleg.operators.joins import join_null_safe, narrow_to
 from lastleg.operators.lineage import written
-from lastleg.operators.totals import add_up, difference
-from lastleg.plans.events import batch_numbers, having, with_arrivals
+from lastleg.operators.totals import add_up
+from lastleg.plans.events import batch_numbers, having
 from lastleg.reports import partner, requestor
 from lastleg.reports.store import ReportTable
 from lastleg.schema import EVENT_COLUMNS
 from lastleg.sources.tables import Table
 
-# The batch that a report holds when it covers the staging log and no arrival. A report that was
-# written in any other way holds none, and is rebuilt before batches are added to it.
+# The batch of the staging log itself. A report that was written in any other way than here holds
+# no batch, not even this one, and is rebuilt before batches are added to it.
 STAGED = -(2**63)
 
-
-class BatchView(NamedTuple):
-    """The summarised history of one batch's orders, without and with the batch."""
-
-    batch: int
-    before: DataFrame
-    after: DataFrame
+# An order's history just before (sign -1) or just after (sign 1) a batch.
+VIEW = ("batch", "sign")
 
 
 def update_partner_report(report: ReportTable, events: DataFrame, arrivals: DataFrame) -> None:
-    """Apply the batches that the stored partner report doesn't hold yet, one commit each."""
+    """Apply the batches that the stored partner report doesn't hold yet."""
     if not report.table.holds(STAGED):
         report.publish(partner.partner_rows(events), STAGED)
-    # Staged events without an order share in no span, so no arrival changes what they add.
-    staged = having(events, "order_id")
-    for view in _open_batches(report, staged, arrivals, ["order_id"], partner.order_shares):
-        heavy = HeavyKeys.find(view.after, "order_id")
-        after, before = (
-            partner.partner_totals(heavy.split(partner.merge_shares(shares)))
-            for shares in (view.after, view.before)
-        )
-        change = written(difference(after, before, partner.KEY, partner.TOTALS))
-        report.upsert(partner.with_means(_plus_stored(report, change, partner.TOTALS)), view.batch)
+    if batches := _open_batches(report, arrivals):
+        # Staged events without an order share in no span, so no arrival changes what they add.
+        log = _numbered_log(having(events, "order_id"), arrivals, ["order_id"], batches[0])
+        shares = written(partner.order_shares(log, "batch_no"))
+        changes = written(partner_changes(shares, batches[0]))
+        for batch in batches:
+            change = changes.where(F.col("batch") == batch)
+            totals = add_up([report.rows_of(change), change], partner.KEY, partner.TOTALS)
+            report.replace_keys(change, partner.with_means(totals), batch)
     report.register()
 
 
 def update_requestor_report(report: ReportTable, events: DataFrame, arrivals: DataFrame) -> None:
-    """Apply the batches that the stored requestor report doesn't hold yet, one commit each.
+    """Apply the batches that the stored requestor report doesn't hold yet.
 
     Favourites don't add up, so the counts behind them are kept in a second table.
     """
+    key, usage_path = requestor.KEY, report.warehouse.path("requestor_usage")
     staged_usage = requestor.usage_counts(events)
-    usage = Table(events.sparkSession, report.warehouse.path("requestor_usage"), staged_usage.schema)
+    usage = Table(events.sparkSession, usage_path, staged_usage.schema)
     if not report.table.holds(STAGED):
         usage.replace(staged_usage, STAGED)
         totals = requestor.requestor_totals(requestor.order_activity(events))
         report.publish(requestor.finish_rows(totals, usage.read()), STAGED)
-    views = _open_batches(report, events, arrivals, requestor.ORDER_KEY, requestor.order_activity)
-    for view in views:
-        new_usage = requestor.usage_counts(arrivals.where(F.col("batch_no") == view.batch))
-        usage.append(new_usage, view.batch)
+    if batches := _open_batches(report, arrivals):
+        log = _numbered_log(events, arrivals, requestor.ORDER_KEY, batches[0])
+        moved = volume_changes(written(requestor.order_activity(log, "batch_no")), batches[0])
+        new_usage = written(requestor.usage_counts(arrivals, "batch_no"))
         # A month's favourites can change while its volumes stay the same.
-        recounted = new_usage.withColumns({name: F.lit(0) for name in requestor.TOTALS})
-        moved = volume_change(view.before, view.after)
-        change = written(add_up([moved, recounted], requestor.KEY, requestor.TOTALS))
-        counts = narrow_to(usage.read(), change, requestor.KEY)
-        rows = requestor.finish_rows(
-            _plus_stored(report, change, requestor.TOTALS),
-            add_up([counts], [*requestor.KEY, "kind", "value"], ["event_count"]),
-        )
-        report.upsert(rows, view.batch, delete_where=F.col("event_count") == 0)
+        unmoved = {"batch": F.col("batch_no"), **dict.fromkeys(requestor.TOTALS, F.lit(0))}
+        both = [moved, new_usage.withColumns(unmoved)]
+        changes = written(add_up(both, ["batch", *key], requestor.TOTALS))
+        for batch in batches:
+            usage.append(new_usage.where(F.col("batch_no") == batch), batch)
+            change = changes.where(F.col("batch") == batch)
+            totals = add_up([report.rows_of(change), change], key, requestor.TOTALS)
+            counts = narrow_to(usage.read(), change, key)
+            rows = requestor.finish_rows(
+                totals.where(F.col("event_count") > 0),
+                add_up([counts], [*key, "kind", "value"], ["event_count"]),
+            )
+            report.replace_keys(change, rows, batch)
     report.register()
 
 
-def volume_change(before: DataFrame, after: DataFrame) -> DataFrame:
-    """How the requestor totals change when some orders' activity goes from one to the other."""
-    new, old = requestor.requestor_totals(after), requestor.requestor_totals(before)
-    return difference(new, old, requestor.KEY, requestor.TOTALS)
+def partner_changes(shares: DataFrame, first_batch: int) -> DataFrame:
+    """What each `batch` from the first on adds to the partner totals, from shares by `batch_no`."""
+    views = _views(shares, ["order_id"], first_batch)
+    orders = Groups.of(views, "order_id", *VIEW)
+    merged = orders.transform(lambda rows: partner.merge_shares(rows, *VIEW))
+    return _net(partner.partner_totals(merged, *VIEW), partner.KEY, partner.TOTALS)
+
+
+def volume_changes(activity: DataFrame, first_batch: int) -> DataFrame:
+    """Like `partner_changes`, for the requestor totals and from activity by `batch_no`."""
+    views = _views(activity, requestor.ORDER_KEY, first_batch)
+    return _net(requestor.requestor_totals(views, *VIEW), requestor.KEY, requestor.TOTALS)
 
 
 def restate_partner_month(report: ReportTable, log: DataFrame, month: date) -> None:
@@ -97,19 +103,19 @@ def restate_partner_month(report: ReportTable, log: DataFrame, month: date) -> N
     """
     inside = month_start("event_time").eqNullSafe(F.lit(month.replace(day=1)))
     own = log.where(inside)
-    elsewhere = narrow_to(having(log, "order_id").where(~inside), own, ["order_id"])
+    orders = written(own.select("order_id").distinct())
+    elsewhere = written(narrow_to(having(log, "order_id").where(~inside), orders, ["order_id"]))
     report.restate_month(partner.partner_rows(own.unionByName(elsewhere)), month)
 
 
 def volume_restatements(events: DataFrame, arrivals: DataFrame) -> DataFrame:
     """The requestor volumes that the arrivals would insert, update or delete, old beside new."""
-    activity = requestor.order_activity(events)
-    before = requestor.order_activity(narrow_to(events, arrivals, requestor.ORDER_KEY))
-    change = volume_change(before, before.unionByName(requestor.order_activity(arrivals)))
-    old = requestor.requestor_totals(activity)
-    both = having(change, *requestor.KEY).alias("change").join(old.alias("old"), requestor.KEY, "left")
+    log = _numbered_log(events, arrivals.withColumn("batch_no", F.lit(0)), requestor.ORDER_KEY, 0)
+    changes = volume_changes(written(requestor.order_activity(log, "batch_no")), 0)
+    old = requestor.requestor_totals(requestor.order_activity(events)).alias("old")
+    both = having(changes, *requestor.KEY).alias("change").join(old, requestor.KEY, "left")
 
-    def new(total: str):
+    def new(total: str) -> Column:
         return F.coalesce(F.col(f"old.{total}"), F.lit(0)) + F.col(f"change.{total}")
 
     remains = new("event_count") > 0
@@ -127,28 +133,28 @@ def volume_restatements(events: DataFrame, arrivals: DataFrame) -> DataFrame:
     return having(restated, "change_type")
 
 
-def _open_batches(
-    report: ReportTable,
-    events: DataFrame,
-    arrivals: DataFrame,
-    order_key: list[str],
-    summarise: Callable[[DataFrame, str], DataFrame],
-) -> Iterator[BatchView]:
-    """The batches still to be applied. The staging log is scanned once for all of them."""
-    batches = [batch for batch in batch_numbers(arrivals) if not report.table.holds(batch)]
-    if not batches:
-        return
-    batch_no = F.col("batch_no")
-    staged = narrow_to(events, arrivals.where(batch_no >= batches[0]), order_key)
-    log = staged.select(*EVENT_COLUMNS, F.lit(STAGED).alias("batch_no"))
-    history = written(summarise(log.unionByName(arrivals.select(*log.columns)), "batch_no"))
-    for batch in batches:
-        touched = narrow_to(history, history.where(batch_no == batch), order_key)
-        yield BatchView(batch, touched.where(batch_no < batch), touched.where(batch_no <= batch))
-
-
-def _plus_stored(report: ReportTable, change: DataFrame, totals: tuple[str, ...]) -> DataFrame:
-    """The new totals of the changed keys. Quarantined rows count too: they may become valid."""
-    key = report.layout.key
-    stored = join_null_safe(report.table.read(), change.select(*key), key, "left_semi")
-    return add_up([stored, change], key, totals)
+def _open_batches(report: ReportTable, arrivals: DataFrame) -> list[int]:
+    return [batch for batch in batch_numbers(arrivals) if not report.table.holds(batch)]
+
+
+def _numbered_log(
+    events: DataFrame, arrivals: DataFrame, order_key: list[str], first_batch: int
+) -> DataFrame:
+    """The whole history of the orders that batches from the first on touch, with `batch_no`."""
+    staged = events.select(*EVENT_COLUMNS, F.lit(STAGED).alias("batch_no"))
+    log = staged.unionByName(arrivals.select(*staged.columns))
+    return narrow_to(log, arrivals.where(F.col("batch_no") >= first_batch), order_key)
+
+
+def _views(history: DataFrame, order_key: list[str], first_batch: int) -> DataFrame:
+    """A copy of an order's history for each `VIEW` of each open batch that touches the order."""
+    batch_no, batch = F.col("batch_no"), F.col("batch")
+    touches = history.where(batch_no >= first_batch).select(*order_key, batch_no.alias("batch"))
+    known = join_null_safe(history, touches.distinct(), order_key, "inner").where(batch_no <= batch)
+    signs = F.when(batch_no < batch, F.lit([-1, 1])).otherwise(F.lit([1]))
+    return known.withColumn("sign", F.explode(signs))
+
+
+def _net(by_view: DataFrame, key: list[str], totals: tuple[str, ...]) -> DataFrame:
+    signed = [F.expr(f"sum(sign * {name}) AS {name}") for name in totals]
+    return by_view.groupBy("batch", *key).agg(*signed)

@@ -43,8 +43,10 @@ def stream_exports(spark: SparkSession, folder: str) -> DataFrame:
 
 def unpack_exports(lines: DataFrame, folder: str) -> None:
     """Turn exports that are kept as a table of lines back into files in a new folder."""
-    named = lines.select(F.url_encode("file_name").alias(_PARTS_FOLDER), "line_text")
-    named.hint("rebalance", _PARTS_FOLDER).write.partitionBy(_PARTS_FOLDER).text(folder)
+    # Cutting by range keeps a small export in one part and spreads a large one over many tasks.
+    in_ranges = lines.repartitionByRange("file_name", "line_id")
+    named = in_ranges.select(F.url_encode("file_name").alias(_PARTS_FOLDER), "line_text")
+    named.write.partitionBy(_PARTS_FOLDER).text(folder)
 
 
 def export_folder(warehouse: Warehouse, data_dir: str) -> str:

@@ -90,8 +90,8 @@ class Table:
         self, before: Commit, rows: DataFrame, kept: Sequence[str], batch: int | None
     ) -> None:
         number = before.number + 1
-        typed = rows.select(*(F.col(field.name).cast(field.dataType) for field in self.schema))
-        written = self._write(typed, f"{number:010d}-{uuid4().hex[:8]}")
+        casts = [f"cast(`{f.name}` AS {f.dataType.simpleString()})" for f in self.schema]
+        written = self._write(rows.selectExpr(*casts), f"{number:010d}-{uuid4().hex[:8]}")
         text = json.dumps(Commit(number, batch, [*kept, *written])._asdict())
         create_text(self.spark, f"{self.path}/commits/{number:010d}.json", text)
 
@@ -100,11 +100,20 @@ class PartitionedTable(Table):
     """A table split into named parts, which can be read and replaced on their own.
 
     `part` names a row's part. It must give few values, made of letters, digits, `-` and `_`.
+    `rebalance` spends a shuffle on giving a small part one file and a large one many even files.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | str, part: Column):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType | str,
+        part: Column,
+        rebalance: bool = False,
+    ):
         super().__init__(spark, path, schema)
         self.part = part
+        self.rebalance = rebalance
 
     def read_parts(self, parts: Collection[str]) -> DataFrame:
         return self._scan([f for f in self.current().folders if _part_of(f) in parts])
@@ -119,8 +128,9 @@ class PartitionedTable(Table):
         return [(_part_of(folder), self._locate(folder)) for folder in self.current().folders]
 
     def _write(self, rows: DataFrame, folder: str) -> list[str]:
-        # Rebalancing gives a small part one file and spreads a large one over many tasks.
-        by_part = rows.withColumn("part", self.part).hint("rebalance", "part")
+        by_part = rows.withColumn("part", self.part)
+        if self.rebalance:
+            by_part = by_part.hint("rebalance", "part")
         by_part.write.partitionBy("part").parquet(self._locate(folder))
         names = list_names(self.spark, self._locate(folder))
         return [f"{folder}/{name}" for name in names if name.startswith("part=")]

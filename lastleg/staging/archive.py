@@ -2,12 +2,13 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lastleg.functions.events import event_count
 from lastleg.functions.times import moment, month_start
-from lastleg.operators.groups import Groups
+from lastleg.operators.joins import lookup
+from lastleg.operators.lineage import written
 from lastleg.plans.events import having
 from lastleg.schema import EVENT_COLUMNS, EVENT_SCHEMA
 from lastleg.sources.tables import PartitionedTable
@@ -19,13 +20,21 @@ ARCHIVE, STAGING = "archive", "staging"
 def assign_stores(events: DataFrame, cutoff: datetime) -> DataFrame:
     """Add `store_name`: the archive if the order's last event is before the cutoff, else staging.
 
-    An event without an order goes by its own time.
+    An event without an order goes by its own time. So, in effect, do nearly all others: the
+    exceptions are the orders that straddle the cutoff or have undated events. Only those are joined
+    back, so the log isn't shuffled as long as they fit in a broadcast.
     """
-    orders = Groups.of(having(events, "order_id"), "order_id")
-    dated = orders.with_aggregates(last_at=F.max("event_time")).rows()
-    loose = events.where(F.col("order_id").isNull()).withColumn("last_at", F.col("event_time"))
-    store_name = F.when(F.col("last_at") < moment(cutoff), ARCHIVE).otherwise(STAGING)
-    return dated.unionByName(loose).withColumn("store_name", store_name).drop("last_at")
+
+    def store_for(time: Column) -> Column:
+        return F.when(time < moment(cutoff), ARCHIVE).otherwise(STAGING)
+
+    time = F.col("event_time")
+    is_exception = (store_for(F.min(time)) != store_for(F.max(time))) | F.bool_or(time.isNull())
+    orders = having(events, "order_id").groupBy("order_id")
+    verdicts = orders.agg(store_for(F.max(time)).alias("order_store"), is_exception.alias("keep"))
+    exceptions = written(verdicts.where("keep").drop("keep"))
+    store_name = F.coalesce("order_store", store_for(time)).alias("store_name")
+    return lookup(events, exceptions, ["order_id"]).select(*EVENT_COLUMNS, store_name)
 
 
 class TieredLog:

@@ -9,7 +9,7 @@ from lastleg.operators.joins import join_null_safe, narrow_to
 from lastleg.operators.lineage import written
 from lastleg.operators.totals import add_up
 from lastleg.reports import partner, requestor
-from lastleg.reports.updates import volume_change
+from lastleg.reports.updates import volume_changes
 from lastleg.schema import STATUS_TOTALS
 from lastleg.sources.tables import KeyedTable, Table
 from lastleg.sources.warehouse import Warehouse
@@ -57,16 +57,17 @@ def track_requestor_rates(events: DataFrame, warehouse: Warehouse) -> DataFrame:
     micro-batch replaces what its orders contributed before by what they contribute now.
     """
     name, key, spark = "live_requestor_rates", requestor.KEY, warehouse.spark
-    shape = requestor.order_activity(events).withColumn("batch", F.lit(0).cast("bigint"))
-    activity = Table(spark, warehouse.path(f"{name}/activity"), shape.schema)
-    rates_schema = requestor.with_rates(requestor.requestor_totals(shape)).schema
+
+    def numbered_activity(rows: DataFrame, batch: int) -> DataFrame:
+        return requestor.order_activity(rows).withColumn("batch_no", F.lit(batch).cast("bigint"))
+
+    activity = Table(spark, warehouse.path(f"{name}/activity"), numbered_activity(events, 0).schema)
+    rates_schema = requestor.with_rates(requestor.requestor_totals(activity.read())).schema
     rates = KeyedTable(spark, warehouse.path(name), rates_schema, key)
 
     def store(arrived: DataFrame, batch: int) -> None:
-        activity.append(requestor.order_activity(arrived).withColumn("batch", F.lit(batch)), batch)
-        history = activity.read()
-        after = narrow_to(history, history.where(F.col("batch") == batch), requestor.ORDER_KEY)
-        change = written(volume_change(after.where(F.col("batch") < batch), after))
+        activity.append(numbered_activity(arrived, batch), batch)
+        change = written(volume_changes(activity.read(), batch))
         totals = add_up([rates.read_near(change), change], key, requestor.TOTALS)
         rates.upsert(requestor.with_rates(totals), batch, delete_where=F.col("event_count") == 0)
 
