@@ -1,145 +1,76 @@
-"""Assigning the orders that wait at one moment to the partners who can take them.
+"""Assigning the orders that wait at one moment to the open slots of partners.
 
-A partner offers one *slot* for each further order it can carry. A slot's cost is the expected
-minutes until pickup: the partner's usual time from accepting to picking up, a wait for every order
-ahead of this one, and the time lost if the partner drops it, weighted by how often it does.
-
-1. In each district the longest-waiting orders get the cheapest slots. No other choice of as many
-   of the district's slots has a lower total cost.
+1. In each district the most urgent orders get the slots with the fewest expected minutes. No other
+   choice of as many slots has a lower total. Live orders go before stale ones, then old before new.
 2. Who takes which order doesn't change that total, so the chosen slots are dealt out again: first
-   to the waiting requestor that the partner has delivered for most, then by waiting time.
-3. Orders left over go to the cheapest spare slots elsewhere in their region.
+   to the waiting requestor that the partner has delivered for most, then by urgency.
+3. Orders left over go to the best spare slots in their region. So does an order that would have
+   gone back to the partner who last dropped it.
 
 Every step pairs two sorted lists, so no order is ever compared with all partners.
 """
 
-from dataclasses import dataclass
-from datetime import datetime, timedelta
+from datetime import datetime
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lastleg.dispatch.situation import (
+    DispatchPolicy,
+    available_partners,
+    open_slots,
+    unfinished_orders,
+)
 from lastleg.functions.columns import commonest
-from lastleg.functions.events import any_status, first_time, has_status, is_assigned
 from lastleg.functions.times import minutes_between, moment
 from lastleg.operators.joins import lookup
 from lastleg.operators.lineage import checkpointed, written
 from lastleg.operators.matching import pair_in_order
 from lastleg.plans.events import having
 from lastleg.plans.ties import working_ties
-from lastleg.schema import ACCEPTED, DROPPED, ENDINGS, PENDING, PICKED_UP, STATUS_TOTALS
-
-
-@dataclass(frozen=True)
-class DispatchPolicy:
-    """`prior_*` describe an unknown partner, and weigh as much as `prior_orders` real orders."""
-
-    capacity: int = 3
-    available_for: timedelta = timedelta(days=14)
-    held_for: timedelta = timedelta(hours=6)
-    track_record: timedelta = timedelta(days=90)
-    minutes_per_order_ahead: float = 20.0
-    minutes_lost_per_drop: float = 30.0
-    longest_pickup_minutes: int = 120
-    prior_pickup_minutes: float = 15.0
-    prior_drop_rate: float = 0.1
-    prior_orders: int = 5
-
-
-def unfinished_orders(events: DataFrame) -> DataFrame:
-    """Each order without an ending, with its latest requestor and PIN and its `holder`, if any."""
-    time = F.col("event_time")
-
-    def latest(column: str) -> Column:
-        return F.max(F.when(F.col(column).isNotNull(), F.struct(time, column)))[column].alias(column)
-
-    # Within one instant, an offer comes before its acceptance and a drop after it.
-    stage = F.when(has_status(PENDING), 0).when(has_status(DROPPED), 2).otherwise(1)
-    last = F.max(F.struct(time, stage.alias("stage"), "partner_id"))
-    orders = events.where(has_status(*STATUS_TOTALS.values())).groupBy("order_id")
-    states = orders.agg(
-        latest("requestor_id"),
-        latest("pin_code"),
-        F.min(time).alias("placed_at"),
-        F.max(time).alias("last_at"),
-        (last["stage"] != 1).alias("is_waiting"),
-        F.when(last["stage"] == 1, last["partner_id"]).alias("holder"),
-        any_status(*ENDINGS).alias("ended"),
-    )
-    return states.where(~F.col("ended")).drop("ended")
-
-
-def available_partners(
-    events: DataFrame, pin_areas: DataFrame, as_of: datetime, policy: DispatchPolicy
-) -> DataFrame:
-    """Recently seen partners with their usual district, `pickup_minutes` and `drop_risk`."""
-    recent = events.where(is_assigned() & (F.col("event_time") > moment(as_of - policy.track_record)))
-    pickup = minutes_between(first_time(ACCEPTED), first_time(PICKED_UP))
-    places = (
-        recent.join(pin_areas, "pin_code")
-        .groupBy("partner_id", "region_name", "district", "order_id")
-        .agg(
-            F.when(pickup.between(0, policy.longest_pickup_minutes), pickup).alias("pickup"),
-            any_status(DROPPED).alias("dropped"),
-            F.max("event_time").alias("seen_at"),
-        )
-        .groupBy("partner_id", F.struct("region_name", "district").alias("place"))
-        .agg(
-            F.count("*").alias("orders"),
-            F.count_if("dropped").alias("drops"),
-            F.count("pickup").alias("pickups"),
-            F.sum("pickup").alias("minutes"),
-            F.max("seen_at").alias("seen_at"),
-        )
-    )
 
-    def estimate(total: str, count: str, prior: float) -> Column:
-        observed = F.coalesce(F.sum(total), F.lit(0))
-        return (observed + prior * policy.prior_orders) / (F.sum(count) + policy.prior_orders)
-
-    partners = places.groupBy("partner_id").agg(
-        commonest("place", "orders", F.lit(True)).alias("home"),
-        estimate("minutes", "pickups", policy.prior_pickup_minutes).alias("pickup_minutes"),
-        estimate("drops", "orders", policy.prior_drop_rate).alias("drop_risk"),
-        F.max("seen_at").alias("seen_at"),
-    )
-    available = partners.where(F.col("seen_at") > moment(as_of - policy.available_for))
-    return available.select("partner_id", "home.*", "pickup_minutes", "drop_risk")
+# Orders and slots travel as structs of these fields, the first of which give their order.
+_PLACE = ("region_name", "district")
+_ORDER = ("is_stale", "placed_at", "order_id", "requestor_id", "dropped_by", "pin_code", *_PLACE)
+_SLOT = ("expected_minutes", "partner_id", "slot_no", "drop_risk", *_PLACE)
 
 
 def assign_waiting_orders(
-    events: DataFrame, pin_areas: DataFrame, as_of: datetime, policy: DispatchPolicy = DispatchPolicy()
+    events: DataFrame, pin_areas: DataFrame, as_of: datetime, policy: DispatchPolicy
 ) -> DataFrame:
     """One row per order that waits for a partner at `as_of`, with the partner it should get.
 
-    `basis` is `affinity`, `district` or `region`, or `unassigned` where no slot was left or the
+    `basis` is `affinity`, `district` or `region`, or `unassigned` where no slot was found or the
     PIN isn't served. `slot_no` is the order's place in the partner's queue.
     """
     known = having(events, "order_id").where(F.col("event_time") <= moment(as_of))
-    unfinished = written(unfinished_orders(known))
-    slots = checkpointed(_open_slots(available_partners(known, pin_areas, as_of, policy), unfinished, as_of, policy))
-    order = F.struct("placed_at", "order_id", "requestor_id", "pin_code", "region_name", "district")
+    unfinished = written(unfinished_orders(known, as_of, policy))
     waiting = unfinished.where("is_waiting").join(pin_areas, "pin_code", "left")
+    orders = waiting.select(F.struct(*_ORDER).alias("order"))
+    partners = available_partners(known, pin_areas, as_of, policy)
+    slots = open_slots(partners, unfinished, policy).select(F.struct(*_SLOT).alias("slot"))
 
-    chosen, spare = _pair(waiting.select(order.alias("order")).unionByName(slots, True), "district")
-    by_affinity, others = _pair(_with_favourites(chosen, known), "district", "requestor_id")
-    by_district, _ = _pair(others, "district")
-    by_region, unmatched = _pair(spare, "region_name")
+    chosen, spare = _pair(_together(orders, checkpointed(slots)), "district")
+    earmarked = _earmark_slots(chosen, working_ties(known))
+    by_affinity, others = _settle(earmarked, "district", "is_stale", "requestor_id")
+    by_district, refused = _settle(others, "district", "is_stale")
+    by_region, unmatched = _settle(_together(spare, refused.select("order")), "region_name")
 
     outcomes = {
         "affinity": by_affinity,
         "district": by_district,
         "region": by_region,
-        "unassigned": having(unmatched, "order"),
+        "unassigned": having(unmatched, "order").select("order"),
     }
     labelled = [rows.withColumn("basis", F.lit(basis)) for basis, rows in outcomes.items()]
-    return reduce(DataFrame.unionByName, labelled).select(
+    return _together(*labelled).select(
         "order.order_id",
         "order.requestor_id",
         "order.pin_code",
         "order.district",
         minutes_between("order.placed_at", moment(as_of)).alias("waited_minutes"),
+        "order.is_stale",
         "slot.partner_id",
         "basis",
         "slot.slot_no",
@@ -148,52 +79,39 @@ def assign_waiting_orders(
     )
 
 
-def _open_slots(
-    partners: DataFrame, unfinished: DataFrame, as_of: datetime, policy: DispatchPolicy
-) -> DataFrame:
-    """A `slot` struct, which sorts cheapest first, for each order that a partner can still take."""
-    held = unfinished.where(F.col("last_at") > moment(as_of - policy.held_for))
-    loads = held.groupBy(F.col("holder").alias("partner_id")).agg(F.count("*").alias("load"))
-    slot_no = F.explode(F.sequence(F.lit(1), F.lit(policy.capacity)))
-    cost = (
-        F.col("pickup_minutes")
-        + (F.col("slot_no") - 1) * policy.minutes_per_order_ahead
-        + F.col("drop_risk") * policy.minutes_lost_per_drop
-    )
-    slot = F.struct(
-        cost.alias("expected_minutes"),
-        *("partner_id", "slot_no", "drop_risk", "region_name", "district"),
-        F.lit(None).cast("string").alias("requestor_id"),
-    )
-    return (
-        partners.join(loads, "partner_id", "left")
-        .withColumn("slot_no", slot_no)
-        .where(F.col("slot_no") > F.coalesce("load", F.lit(0)))
-        .select(slot.alias("slot"))
-    )
-
-
-def _with_favourites(chosen: DataFrame, events: DataFrame) -> DataFrame:
-    """Mark each slot with the requestor, among its district's chosen orders, it is tied to most."""
+def _earmark_slots(chosen: DataFrame, ties: DataFrame) -> DataFrame:
+    """Keep each slot for live or for stale orders, and name the waiting requestor it prefers."""
     partners = chosen.select("slot.partner_id", "slot.district").distinct()
     requestors = chosen.select("order.district", "order.requestor_id").distinct()
     favourites = (
-        working_ties(events)
-        .join(partners, "partner_id")
+        ties.join(partners, "partner_id")
         .join(requestors, ["district", "requestor_id"])
         .groupBy("partner_id")
-        .agg(commonest("requestor_id", "deliveries", F.lit(True)).alias("favourite"))
+        .agg(commonest("requestor_id", "deliveries").alias("favourite"))
     )
-    marked = lookup(chosen.withColumn("partner_id", F.col("slot.partner_id")), favourites, ["partner_id"])
-    slot = F.col("slot").withField("requestor_id", F.col("favourite"))
+    slot = F.col("slot").withField("is_stale", F.col("order.is_stale"))
+    slot = slot.withField("requestor_id", F.col("favourite"))
+    marked = lookup(chosen.select("*", "slot.partner_id"), favourites, ["partner_id"])
     return checkpointed(marked.select("order", slot.alias("slot")))
 
 
 def _pair(rows: DataFrame, *keys: str) -> tuple[DataFrame, DataFrame]:
     """Pair the `order`s and `slot`s in `rows` anew within the keys: the pairs, and the rest."""
     orders, slots = (
-        having(rows, side).select(*(f"{side}.{key}" for key in keys), side) for side in ("order", "slot")
+        having(rows, side).select(*(f"{side}.{key}" for key in keys), side)
+        for side in ("order", "slot")
     )
     pairs = checkpointed(pair_in_order(orders, slots, keys).select("order", "slot"))
     complete = F.col("order").isNotNull() & F.col("slot").isNotNull()
     return pairs.where(complete), pairs.where(~complete)
+
+
+def _settle(rows: DataFrame, *keys: str) -> tuple[DataFrame, DataFrame]:
+    """Like `_pair`, but an order and the partner who dropped it stay among the rest."""
+    pairs, rest = _pair(rows, *keys)
+    goes_back = F.col("slot.partner_id").eqNullSafe(F.col("order.dropped_by"))
+    return pairs.where(~goes_back), _together(rest, pairs.where(goes_back))
+
+
+def _together(*frames: DataFrame) -> DataFrame:
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from lastleg.dispatch import pools
 from lastleg.dispatch.assignment import assign_waiting_orders
+from lastleg.dispatch.situation import DispatchPolicy
 from lastleg.plans.events import with_arrivals
 from lastleg.sources.inputs import read_arrivals, read_events, read_pin_areas
 
@@ -36,4 +37,4 @@ def dispatch_optimization(
         or datetime.now()
     )
     areas = read_pin_areas(spark, data_dir)
-    return assign_waiting_orders(with_arrivals(events, arrivals), areas, as_of)
+    return assign_waiting_orders(with_arrivals(events, arrivals), areas, as_of, DispatchPolicy())

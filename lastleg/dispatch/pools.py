@@ -29,8 +29,9 @@ def linked_pools(
 
     # A partner's smallest requestor stands in for it, which leaves a graph of requestors only.
     stand_ins = links.groupBy("partner_id").agg(F.min("requestor_id").alias("stand_in"))
-    roots = component_roots(lookup(links, stand_ins, ["partner_id"]).select("requestor_id", "stand_in"))
-    pooled = lookup(links, roots.toDF("requestor_id", "root"), ["requestor_id"]).select(
+    edges = lookup(links, stand_ins, ["partner_id"]).select("requestor_id", "stand_in")
+    roots = component_roots(edges).toDF("requestor_id", "root")
+    pooled = lookup(links, roots, ["requestor_id"]).select(
         F.coalesce("root", "requestor_id").alias("pool_id"),
         F.col("requestor_id").alias("requestor"),
         F.col("partner_id").alias("partner"),

@@ -38,6 +38,7 @@ def minimums(*names: str) -> list[Column]:
     return [F.expr(f"min(`{name}`) AS `{name}`") for name in names]
 
 
-def commonest(value: str, count: str, where: Column) -> Column:
+def commonest(value: str, count: str, where: Column | None = None) -> Column:
     """Aggregate counted values to the most frequent one; ties take the smallest, null last."""
-    return F.min(F.when(where, F.struct(-F.col(count), *nulls_last(value))))[value]
+    rank = F.struct(-F.col(count), *nulls_last(value))
+    return F.min(rank if where is None else F.when(where, rank))[value]

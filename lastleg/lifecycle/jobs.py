@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from lastleg.functions.events import has_status, is_assigned
-from lastleg.lifecycle import durations, odds, progress, sequences, validation
+from lastleg.lifecycle import conflicts, durations, odds, progress, replay, sequences
 from lastleg.plans import events, orders
 from lastleg.schema import DELIVERED, MILESTONES, SPANS
 from lastleg.sources.inputs import read_events, read_status_codes, read_status_moves
@@ -69,7 +69,8 @@ def order_lifecycle_facts(
 
 def next_status_duration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each event with the order's next status and the minutes until it."""
-    return sequences.numbered_steps(read_events(spark, data_dir), read_status_codes(spark, data_dir))
+    codes = read_status_codes(spark, data_dir)
+    return sequences.numbered_steps(read_events(spark, data_dir), codes)
 
 
 def status_transition_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,23 +81,25 @@ def status_transition_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lifecycle_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every distinct status path that orders take."""
-    return sequences.path_variants(read_events(spark, data_dir), read_status_codes(spark, data_dir))
+    codes = read_status_codes(spark, data_dir)
+    return sequences.path_variants(read_events(spark, data_dir), codes)
 
 
 def assignment_stints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order's history as stretches held by one partner."""
-    return sequences.partner_stints(read_events(spark, data_dir), read_status_codes(spark, data_dir))
+    codes = read_status_codes(spark, data_dir)
+    return sequences.partner_stints(read_events(spark, data_dir), codes)
 
 
 def lifecycle_state_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order replayed against the allowed status moves."""
     codes, moves = read_status_codes(spark, data_dir), read_status_moves(spark, data_dir)
-    return validation.replay_histories(read_events(spark, data_dir), codes, moves)
+    return replay.replay_histories(read_events(spark, data_dir), codes, moves)
 
 
 def order_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders whose events contradict each other."""
-    return validation.find_conflicts(read_events(spark, data_dir))
+    return conflicts.find_conflicts(read_events(spark, data_dir))
 
 
 def lifecycle_funnel(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lastleg.functions.events import has_status
-from lastleg.operators.groups import Groups
+from lastleg.operators.groups import HeavyKeys
 from lastleg.plans.events import having, timeline_events
 from lastleg.schema import ENDINGS
 
@@ -14,9 +14,10 @@ def observed_moves(events: DataFrame, status_codes: DataFrame) -> DataFrame:
 
     The last event of an unfinished order moves nowhere: its `next_status` is null.
     """
-    known = having(timeline_events(events), "pin_code").join(status_codes, "status")
+    located = having(timeline_events(events), "pin_code").drop("requestor_id", "partner_id")
     steps = (
-        Groups.of(known.select("order_id", "pin_code", "status", "status_no", "event_time"), "order_id")
+        HeavyKeys.find(located, "order_id")
+        .split(located.join(status_codes, "status"))
         .ordered_by("event_time", "status_no", "status", "pin_code")
         .with_next(next_status="status")
         .with_running_totals(endings=has_status(*ENDINGS))
@@ -49,13 +50,14 @@ def ending_odds(events: DataFrame, status_codes: DataFrame, max_moves: int = 20)
 def _odds_by_status(chain: Column, ending: str, max_moves: int) -> Column:
     def one_more_move(odds: Column, _: Column) -> Column:
         def add_exit(total: Column, way: Column) -> Column:
-            onward = F.coalesce(odds[way["next_status"]], F.lit(0.0))
-            return total + way["moves"] * F.when(way["next_status"] == ending, 1.0).otherwise(onward)
+            status = way["next_status"]
+            onward = F.when(status == ending, 1.0).otherwise(F.coalesce(odds[status], F.lit(0.0)))
+            return total + way["moves"] * onward
 
-        return F.transform_values(
-            chain,
-            lambda _, state: F.aggregate(state["exits"], F.lit(0.0), add_exit) / state["move_count"],
-        )
+        def mean_over_exits(_: Column, state: Column) -> Column:
+            return F.aggregate(state["exits"], F.lit(0.0), add_exit) / state["move_count"]
+
+        return F.transform_values(chain, mean_over_exits)
 
     no_moves = F.create_map().cast("map<string, double>")
     return F.aggregate(F.array_repeat(F.lit(0), max_moves), no_moves, one_more_move)

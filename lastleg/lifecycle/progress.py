@@ -46,9 +46,8 @@ def milestone_funnel(events: DataFrame) -> DataFrame:
             **{stage: first_time(MILESTONES[stage], not_before=previous)}
         )
     opening = F.struct(~has_status(PENDING), "event_time", *nulls_last("requestor_id", "pin_code"))
-    orders = orders.where(may_open).transform(
-        lambda rows: rows.groupBy("order_id").agg(F.min(opening).alias("opening"), *minimums(*stages))
-    )
+    summary = [F.min(opening).alias("opening"), *minimums(*stages)]
+    orders = orders.where(may_open).transform(lambda rows: rows.groupBy("order_id").agg(*summary))
     reached = [F.count(name).alias(f"reached_{name.removesuffix('_at')}") for name in MILESTONES]
     months = orders.rows().groupBy("opening.pin_code", month_start("opening.event_time"))
     return months.agg(F.count("*").alias("order_count"), *reached)
@@ -117,7 +116,8 @@ def failure_resolutions(events: DataFrame) -> DataFrame:
         )
 
     orders = Groups.of(relevant, "order_id").with_aggregates(failed_at=first_time(FAILED))
-    return orders.transform(summarise).rows().select(
+    failures = orders.transform(summarise).rows()
+    return failures.select(
         "order_id",
         "failure.requestor_id",
         "failure.partner_id",

@@ -85,7 +85,8 @@ def path_variants(events: DataFrame, status_codes: DataFrame) -> DataFrame:
 def _join_slices(slices: DataFrame) -> DataFrame:
     """Chain the partial paths of a very long order; a status may repeat across a cut."""
     changes = F.col("changes")
-    ended_with = F.lag(F.element_at(changes, -1)).over(Window.partitionBy("order_id").orderBy(SLICE))
+    in_order = Window.partitionBy("order_id").orderBy(SLICE)
+    ended_with = F.lag(F.element_at(changes, -1)).over(in_order)
     start = F.when(changes[0] == ended_with, 2).otherwise(1)
     fresh = slices.withColumn("fresh", F.slice(changes, start, F.size(changes)))
     piece = F.when(F.size("fresh") > 0, F.struct(SLICE, F.array_join("fresh", ">").alias("text")))
@@ -107,11 +108,11 @@ def partner_stints(events: DataFrame, status_codes: DataFrame) -> DataFrame:
         .with_running_totals(stint_no=~partner.eqNullSafe(F.col("previous_partner")))
     )
     is_last = ~partner.eqNullSafe(F.col("next_partner"))
-    stints = steps.rows().groupBy("order_id", "stint_no", "partner_id")
+    stints = steps.rows().groupBy("order_id", F.col("stint_no").cast("int"), "partner_id")
     return stints.agg(
         F.min("event_time").alias("started_at"),
         F.max("event_time").alias("ended_at"),
         F.max(F.when(is_last, F.col("status"))).alias("last_status"),
         event_count(),
         F.max(F.when(is_last, F.col("next_partner"))).alias("next_partner_id"),
-    ).withColumn("stint_no", F.col("stint_no").cast("int"))
+    )

@@ -21,13 +21,21 @@ PATTERN_PRIOR_ORDERS = 2_000
 
 def daily_orders(events: DataFrame, pin_areas: DataFrame) -> DataFrame:
     """Orders per district and day, each counted at its first pending event."""
-    first = F.min(F.struct("event_time", *nulls_last("pin_code")))
-    orders = timeline_events(events).where(has_status(PENDING)).groupBy("order_id")
-    placed = orders.agg(first["pin_code"].alias("pin_code"), calendar_day(first["event_time"]).alias("day"))
-    return placed.join(pin_areas, "pin_code").groupBy("district", "day").agg(F.count("*").alias("orders"))
+    return (
+        timeline_events(events)
+        .where(has_status(PENDING))
+        .groupBy("order_id")
+        .agg(F.min(F.struct("event_time", *nulls_last("pin_code"))).alias("first"))
+        .select("first.*")
+        .join(pin_areas, "pin_code")
+        .groupBy("district", calendar_day("event_time").alias("day"))
+        .agg(F.count("*").alias("orders"))
+    )
 
 
-def forecast_demand(events: DataFrame, pin_areas: DataFrame, start: date, days: int = 28) -> DataFrame:
+def forecast_demand(
+    events: DataFrame, pin_areas: DataFrame, start: date, days: int = 28
+) -> DataFrame:
     """Actual and forecast orders for `days` days from `start`, per district with earlier orders.
 
     The level is an exponentially weighted mean over all weeks since the district's first order,
@@ -49,7 +57,8 @@ def forecast_demand(events: DataFrame, pin_areas: DataFrame, start: date, days:
     weekday = F.col("ahead") % 7
     pattern = F.col("by_weekday")[weekday] + PATTERN_PRIOR_ORDERS * network_shares[weekday]
     share = pattern / (F.col("total") + PATTERN_PRIOR_ORDERS)
-    forecasts = districts.withColumn("ahead", F.explode(F.sequence(F.lit(0), F.lit(days - 1)))).select(
+    ahead = F.explode(F.sequence(F.lit(0), F.lit(days - 1)))
+    forecasts = districts.withColumn("ahead", ahead).select(
         "district",
         F.date_add(F.lit(start), "ahead").alias("day"),
         (F.col("weekly_level") * share).alias("forecast_orders"),

@@ -58,9 +58,12 @@ class TargetMeans:
 
     FOLDS = 5
 
-    def __init__(self, history: DataFrame, row_id: str, factors: Sequence[str], targets: Sequence[str]):
+    def __init__(
+        self, history: DataFrame, row_id: str, factors: Sequence[str], targets: Sequence[str]
+    ):
+        fold = F.pmod(F.xxhash64(row_id), F.lit(self.FOLDS)).alias("fold")
         self.factors = factors
-        self.history = written(history.withColumn("fold", F.pmod(F.xxhash64(row_id), F.lit(self.FOLDS))))
+        self.history = written(history.select(fold, *factors, *targets))
         overall = self.history.agg(*map(F.avg, targets)).first()
         self.overall = {target: mean or 0.0 for target, mean in zip(targets, overall)}
         as_text = [F.col(factor).cast("string") for factor in factors]
@@ -72,14 +75,16 @@ class TargetMeans:
         )
         measures = ["rows", *targets]
         value = Window.partitionBy("factor", "value")
+        everywhere = [F.sum(name).over(value).alias(name) for name in measures]
+        elsewhere = [(F.sum(name).over(value) - F.col(name)).alias(name) for name in measures]
         self.table = written(
             folds.select(
                 "factor",
                 "value",
                 "fold",
                 (F.col("fold") == F.min("fold").over(value)).alias("is_first_fold"),
-                F.struct(*(F.sum(m).over(value).alias(m) for m in measures)).alias("all_folds"),
-                F.struct(*((F.sum(m).over(value) - F.col(m)).alias(m) for m in measures)).alias("other_folds"),
+                F.struct(*everywhere).alias("all_folds"),
+                F.struct(*elsewhere).alias("other_folds"),
             )
         )
 
@@ -97,7 +102,9 @@ class TargetMeans:
         means = [(s[target] + overall * prior_rows) / (s["rows"] + prior_rows) for s in seen]
         return [F.coalesce(mean, F.lit(overall)) for mean in means]
 
-    def _attach(self, rows: DataFrame, table: DataFrame, seen: str, also_by: list[str]) -> DataFrame:
+    def _attach(
+        self, rows: DataFrame, table: DataFrame, seen: str, also_by: list[str]
+    ) -> DataFrame:
         for factor in self.factors:
             values = table.where(F.col("factor") == factor)
             rows = lookup(

@@ -10,7 +10,7 @@ from lastleg.models.learning import TargetMeans, fit_probability, fit_regression
 from lastleg.plans.events import having
 from lastleg.plans.orders import order_facts
 
-FACTORS = ("requestor_id", "requestor_kind", "pin_code", "district", "area_class", "hour", "weekday")
+FACTORS = ("requestor_id", "kind", "pin_code", "district", "area_class", "hour", "weekday")
 
 # Longer deliveries are mostly forgotten status updates. They are learned as this long.
 LONGEST_MINUTES = 240
@@ -25,7 +25,7 @@ def placings(events: DataFrame, pin_areas: DataFrame) -> DataFrame:
     orders = having(order_facts(events), "pending_at").join(pin_areas, "pin_code", "left")
     return orders.withColumns(
         {
-            "requestor_kind": F.substring_index("requestor_id", "-", 1),
+            "kind": F.substring_index("requestor_id", "-", 1),
             "area_class": F.round(2 * F.log("area_km2")),
             "hour": F.hour("pending_at"),
             "weekday": F.weekday("pending_at"),
@@ -33,7 +33,9 @@ def placings(events: DataFrame, pin_areas: DataFrame) -> DataFrame:
     )
 
 
-def predict_delivery_minutes(events: DataFrame, pin_areas: DataFrame, cutoff: datetime) -> DataFrame:
+def predict_delivery_minutes(
+    events: DataFrame, pin_areas: DataFrame, cutoff: datetime
+) -> DataFrame:
     """Actual and predicted minutes for the delivered orders placed from the cutoff on.
 
     The model is linear in the logarithm: effects multiply, and it aims at the median rather than
@@ -41,8 +43,9 @@ def predict_delivery_minutes(events: DataFrame, pin_areas: DataFrame, cutoff: da
     """
     minutes = F.col("deliver_minutes")
     past, future = (orders.where(minutes >= 0) for orders in _split(events, pin_areas, cutoff))
-    log_minutes = F.log1p(F.least(minutes, F.lit(LONGEST_MINUTES))).alias("log_minutes")
-    means = TargetMeans(past.select("order_id", *FACTORS, log_minutes), "order_id", FACTORS, ["log_minutes"])
+    log_minutes = F.log1p(F.least(minutes, F.lit(LONGEST_MINUTES)))
+    history = past.withColumn("log_minutes", log_minutes)
+    means = TargetMeans(history, "order_id", FACTORS, ["log_minutes"])
     features = means.features("log_minutes", prior_rows=10)
     estimate = fit_regression(means.training_rows(), features, "log_minutes")
     bounded = F.greatest(F.lit(0.0), F.least(F.expm1(estimate), F.lit(LONGEST_MINUTES)))
@@ -55,7 +58,7 @@ def predict_outcomes(events: DataFrame, pin_areas: DataFrame, cutoff: datetime)
     """The risks of cancellation and failure for the orders placed from the cutoff on."""
     outcomes = {"was_cancelled": "cancel_risk", "has_failed": "failure_risk"}
     past, future = _split(events, pin_areas, cutoff)
-    history = past.select("order_id", *FACTORS, *(F.col(name).cast("int") for name in outcomes))
+    history = past.withColumns({name: F.col(name).cast("int") for name in outcomes})
     means = TargetMeans(history, "order_id", FACTORS, list(outcomes))
     risks = []
     for outcome, risk in outcomes.items():
@@ -64,7 +67,9 @@ def predict_outcomes(events: DataFrame, pin_areas: DataFrame, cutoff: datetime)
     return means.encode(future).select("order_id", *outcomes, *risks)
 
 
-def _split(events: DataFrame, pin_areas: DataFrame, cutoff: datetime) -> tuple[DataFrame, DataFrame]:
+def _split(
+    events: DataFrame, pin_areas: DataFrame, cutoff: datetime
+) -> tuple[DataFrame, DataFrame]:
     """The orders as they were known at the cutoff, and the orders placed from then on."""
     past = placings(events.where(F.col("event_time") < moment(cutoff)), pin_areas)
     return past, placings(events, pin_areas).where(F.col("pending_at") >= moment(cutoff))

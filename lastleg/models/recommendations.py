@@ -49,7 +49,8 @@ def recommend_partners(events: DataFrame, cutoff: datetime, count: int = 5) -> D
     )
     known = checkpointed(history.select("requestor_id", "partner_id").distinct())
     wanted = lookup(_positions_to_fetch(known, count), homes, ["requestor_id"])
-    offers = lookup(wanted.withColumn("area", _areas()), _area_rankings(history), ["area", "position"])
+    rankings = _area_rankings(history)
+    offers = lookup(wanted.withColumn("area", _areas()), rankings, ["area", "position"])
     candidates = (
         having(offers, "partner_id")
         .groupBy("requestor_id", "partner_id")

@@ -111,7 +111,8 @@ class Groups:
         if groups.heavy is not None:
             # The row id lets even identical rows be cut apart. Ids and cuts would come out
             # differently if a lost task were rerun, so each is pinned by a checkpoint.
-            numbered = checkpointed(groups.heavy.withColumn("_row", F.monotonically_increasing_id()))
+            row_id = F.monotonically_increasing_id()
+            numbered = checkpointed(groups.heavy.withColumn("_row", row_id))
             ranges = numbered.repartitionByRange(self.slices, *self.keys, *order, "_row")
             sliced = checkpointed(ranges.withColumn(SLICE, F.spark_partition_id()))
             groups = replace(groups, heavy=sliced)

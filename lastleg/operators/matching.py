@@ -40,14 +40,15 @@ def greedy_matching(edges: DataFrame, sequential_edges: int = SEQUENTIAL_EDGES)
 
 
 def _best_at_both_ends(ranked: DataFrame) -> DataFrame:
-    ends = ranked.select("edge", F.posexplode(F.array("edge.left", "edge.right")).alias("side", "node"))
-    best = ends.groupBy("side", "node").agg(F.min("edge").alias("edge"))
+    ends = F.posexplode(F.array("edge.left", "edge.right")).alias("side", "node")
+    best = ranked.select("edge", ends).groupBy("side", "node").agg(F.min("edge").alias("edge"))
     return best.groupBy("edge").count().where(F.col("count") == 2).select("edge")
 
 
 def _walk_strongest(ranked: DataFrame, count: int) -> DataFrame:
     def take_if_free(taken: Column, edge: Column) -> Column:
-        blocked = F.exists(taken, lambda t: (t["left"] == edge["left"]) | (t["right"] == edge["right"]))
+        left, right = edge["left"], edge["right"]
+        blocked = F.exists(taken, lambda other: (other["left"] == left) | (other["right"] == right))
         return F.when(blocked, taken).otherwise(F.array_append(taken, edge))
 
     in_order = F.sort_array(F.collect_list("edge"))

@@ -51,12 +51,17 @@ class Handoffs:
             .rows()
             .where(fan > 0)
         )
+        narrow = roles.where(fan <= MAX_FAN)
         droppers, deliverers = (
-            roles.where((fan <= MAX_FAN) & F.col(role)).select("order_id", F.col("partner_id").alias(role))
+            narrow.where(role).select("order_id", F.col("partner_id").alias(role))
             for role in ("dropper", "deliverer")
         )
-        pairs = droppers.join(deliverers, "order_id").where(F.col("dropper") != F.col("deliverer"))
-        self.edges = written(pairs.groupBy("dropper", "deliverer").agg(F.count("*").alias("weight")))
+        self.edges = written(
+            droppers.join(deliverers, "order_id")
+            .where(F.col("dropper") != F.col("deliverer"))
+            .groupBy("dropper", "deliverer")
+            .agg(F.count("*").alias("weight"))
+        )
         hubs = roles.where(fan > MAX_FAN)
         self.hubs = None if hubs.isEmpty() else written(hubs)
         self.partners = roles.select("partner_id").distinct()

@@ -32,7 +32,8 @@ def key_violations(events: DataFrame) -> DataFrame:
 
     def broken(keys: DataFrame, layout: ReportLayout) -> DataFrame:
         rule = F.explode(layout.broken_key_rules()).alias("broken_rule")
-        return keys.select(F.lit(layout.name).alias("report_name"), *layout.key, rule, "event_count")
+        report_name = F.lit(layout.name).alias("report_name")
+        return keys.select(report_name, *layout.key, rule, "event_count")
 
     violations = broken(partner_keys, PARTNER_REPORT).unionByName(
         broken(requestor_keys, REQUESTOR_REPORT), allowMissingColumns=True

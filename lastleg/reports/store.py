@@ -72,7 +72,7 @@ class ReportTable:
         self.register()
 
     def restate_month(self, rows: DataFrame, month: date) -> None:
-        """Replace one month with its share of `rows`; the files of other months stay as they are."""
+        """Replace one month with its share of `rows`; other months keep their files."""
         inside = F.col("year_of_order").eqNullSafe(month.year)
         inside &= F.col("month_of_order").eqNullSafe(month.month)
         restated = self.layout.validate(rows.where(inside))

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from lastleg.functions.times import month_start
 from lastleg.operators.groups import Groups
 from lastleg.operators.joins import join_null_safe, narrow_to
-from lastleg.operators.lineage import written
+from lastleg.operators.lineage import checkpointed, written
 from lastleg.operators.totals import add_up
 from lastleg.plans.events import batch_numbers, having
 from lastleg.reports import partner, requestor
@@ -52,15 +52,19 @@ def update_partner_report(report: ReportTable, events: DataFrame, arrivals: Data
 def update_requestor_report(report: ReportTable, events: DataFrame, arrivals: DataFrame) -> None:
     """Apply the batches that the stored requestor report doesn't hold yet.
 
-    Favourites don't add up, so the counts behind them are kept in a second table.
+    Favourites don't add up, so the counts behind them are kept in a second table. Its batches are
+    numbered by the report's commits, so counts from before a rebuild never pass as current.
     """
     key, usage_path = requestor.KEY, report.warehouse.path("requestor_usage")
     staged_usage = requestor.usage_counts(events)
     usage = Table(events.sparkSession, usage_path, staged_usage.schema)
     if not report.table.holds(STAGED):
-        usage.replace(staged_usage, STAGED)
+        staged_usage = checkpointed(staged_usage)
         totals = requestor.requestor_totals(requestor.order_activity(events))
-        report.publish(requestor.finish_rows(totals, usage.read()), STAGED)
+        report.publish(requestor.finish_rows(totals, staged_usage), STAGED)
+    start = report.table.current()
+    if start.batch == STAGED and not usage.holds(start.number):
+        usage.replace(staged_usage, start.number)
     if batches := _open_batches(report, arrivals):
         log = _numbered_log(events, arrivals, requestor.ORDER_KEY, batches[0])
         moved = volume_changes(written(requestor.order_activity(log, "batch_no")), batches[0])
@@ -70,7 +74,8 @@ def update_requestor_report(report: ReportTable, events: DataFrame, arrivals: Da
         both = [moved, new_usage.withColumns(unmoved)]
         changes = written(add_up(both, ["batch", *key], requestor.TOTALS))
         for batch in batches:
-            usage.append(new_usage.where(F.col("batch_no") == batch), batch)
+            next_commit = report.table.current().number + 1
+            usage.append(new_usage.where(F.col("batch_no") == batch), next_commit)
             change = changes.where(F.col("batch") == batch)
             totals = add_up([report.rows_of(change), change], key, requestor.TOTALS)
             counts = narrow_to(usage.read(), change, key)

@@ -24,10 +24,9 @@ def volume_trends(events: DataFrame) -> DataFrame:
         Window.partitionBy("requestor_id").orderBy("active_month")
     )
     # Each active month brings along the silent ones that follow it.
-    months = active.withColumn("until", F.coalesce(F.add_months(next_active, -1), latest)).select(
-        "*", F.explode(F.sequence(F.lit(0), months_apart("active_month", "until"))).alias("idle_months")
-    )
-    filled = months.select(
+    stretches = active.withColumn("until", F.coalesce(F.add_months(next_active, -1), latest))
+    idle_months = F.explode(F.sequence(F.lit(0), months_apart("active_month", "until")))
+    filled = stretches.withColumn("idle_months", idle_months).select(
         "requestor_id",
         F.add_months("active_month", "idle_months").alias("month_start"),
         F.when(F.col("idle_months") == 0, F.col("order_count")).otherwise(0).alias("order_count"),

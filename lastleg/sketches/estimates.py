@@ -1,6 +1,7 @@
 """Distinct counts, percentiles and frequent pairs, each with a known error."""
 
 import math
+from fractions import Fraction
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -61,34 +62,38 @@ def monthly_span_percentiles(events: DataFrame, rank_error: float = 0.0005) -> D
 
 
 def frequent_pairs(
-    events: DataFrame, min_share: float = 0.0005, max_error: float = 0.0001
+    events: DataFrame,
+    min_share: Fraction = Fraction(5, 10_000),
+    max_error: Fraction = Fraction(1, 10_000),
 ) -> DataFrame:
     """The requestor and PIN pairs with at least `min_share` of all events, in one pass.
 
     Each task keeps one Misra-Gries summary of fixed size. An estimate is never too low, and too
     high by at most `max_error` of all events, so no frequent pair is missed.
     """
-    counters = math.ceil(3.5 / max_error)
-    most_pairs = math.ceil(1 / (min_share - max_error))
+    counters = F.lit(math.ceil(3.5 / max_error))
+    most_pairs = F.lit(math.ceil(1 / (min_share - max_error)))
     # The summary takes one string, so the pair is written with the length of its first part.
     pair = F.concat_ws(":", F.length("requestor_id"), F.concat("requestor_id", "pin_code"))
-    partial = F.call_function("approx_top_k_accumulate", F.col("pair"), F.lit(counters))
-    merged = F.call_function("approx_top_k_combine", F.col("summary"), F.lit(counters))
+    partial = F.call_function("approx_top_k_accumulate", F.col("pair"), counters)
+    merged = F.call_function("approx_top_k_combine", F.col("summary"), counters)
+    # The constant group gives no row for an empty log, where merging no summaries would fail.
     summary = (
         having(events, "requestor_id", "pin_code")
         .select(pair.alias("pair"), (F.spark_partition_id() % MERGE_GROUPS).alias("merge_group"))
         .groupBy("merge_group")
         .agg(partial.alias("summary"), F.count("*").alias("total_events"))
+        .groupBy(F.lit("all"))
         .agg(merged.alias("summary"), *sums("total_events"))
-        .where(F.col("total_events") > 0)
     )
-    top = F.call_function("approx_top_k_estimate", F.col("summary"), F.lit(most_pairs))
-    found = summary.select(F.inline(top), "total_events")
+    top = F.call_function("approx_top_k_estimate", F.col("summary"), most_pairs)
+    count, total = F.col("count"), F.col("total_events")
+    found = summary.select(F.inline(top), total)
     parts = F.split("item", ":", 2)
     first_length, text = parts[0].cast("int"), parts[1]
-    return found.where(F.col("count") >= F.col("total_events") * F.lit(min_share).cast("decimal(18,17)")).select(
+    return found.where(count * min_share.denominator >= total * min_share.numerator).select(
         F.left(text, first_length).alias("requestor_id"),
         F.substr(text, first_length + 1).alias("pin_code"),
-        F.col("count").alias("approx_events"),
-        "total_events",
+        count.alias("approx_events"),
+        total,
     )

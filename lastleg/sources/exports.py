@@ -88,14 +88,14 @@ def _fields(text: Column) -> Column:
     """The line's six values without their quotes; null if it isn't made of six fields."""
 
     def unquote(field: Column) -> Column:
-        inner = field.substr(F.lit(2), F.length(field) - 2)
-        return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
-
-    plain = F.split(text, ",")
-    quoted = F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(f"({FIELD}),"))
-    return F.when(~text.contains('"'), F.when(F.size(plain) == len(EVENT_COLUMNS), plain)).when(
-        text.rlike(LINE), F.transform(quoted, unquote)
-    )
+        inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+        return F.when(field.startswith('"'), inner).otherwise(field)
+
+    pieces = F.split(text, ",")
+    plain = F.when(F.size(pieces) == len(EVENT_COLUMNS), pieces)
+    matches = F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(f"({FIELD}),"))
+    quoted = F.when(text.rlike(LINE), F.transform(matches, unquote))
+    return F.when(text.contains('"'), quoted).otherwise(plain)
 
 
 def _named_lines(text: DataFrame) -> DataFrame:

@@ -43,10 +43,13 @@ class Intake:
     def load_new_files(self, lines: DataFrame) -> None:
         """Load the lines of those files that no earlier load has seen."""
         last = self.lines.current().batch
-        if last is not None:
-            self._audit_load(last)
-            lines = lines.join(self.loads.read(), "file_name", "left_anti")
-        self.load(lines, 0 if last is None else last + 1)
+        if last is None:
+            self.load(lines, 0)
+            return
+        self._audit_load(last)
+        new_lines = lines.join(self.loads.read(), "file_name", "left_anti")
+        if not new_lines.isEmpty():
+            self.load(new_lines, last + 1)
 
     def load(self, lines: DataFrame, load_no: int) -> None:
         """Store one numbered load. Repeating it only finishes what a stop left undone."""

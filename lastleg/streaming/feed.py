@@ -119,7 +119,8 @@ def _judged_offers(feed: DataFrame, patience: timedelta) -> DataFrame:
         )
     )
     deadline_at = F.col("pending_at") + F.lit(patience)
-    answered = (F.col("latest_answer") >= F.col("pending_at")) | (F.col("next_answer") <= deadline_at)
+    answered = F.col("latest_answer") >= F.col("pending_at")
+    answered |= F.col("next_answer") <= deadline_at
     return periods.select("*", F.inline("offers")).select(
         *ALERT_KEY,
         "pin_code",

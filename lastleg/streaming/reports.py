@@ -4,8 +4,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lastleg.functions.columns import sums
-from lastleg.functions.events import status_totals
-from lastleg.operators.joins import join_null_safe, narrow_to
 from lastleg.operators.lineage import written
 from lastleg.operators.totals import add_up
 from lastleg.reports import partner, requestor

@@ -4,7 +4,7 @@ from lastleg.operators.groups import HEAVY_ROWS_SETTING
 from lastleg.session import build_session
 from lastleg.sources.warehouse import Warehouse
 from tests.hostile import hostile_tables
-from tests.support import settings, write_tables
+from tests.support import sample_data, settings, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -37,3 +37,8 @@ def split_early(spark):
     """Let groups of test size count as heavy."""
     with settings(spark, {HEAVY_ROWS_SETTING: 4}):
         yield
+
+
+@pytest.fixture(params=["sample", "hostile"])
+def any_data(request, hostile_data):
+    return hostile_data if request.param == "hostile" else sample_data("sf0.01")

@@ -11,7 +11,8 @@ from datetime import datetime, timedelta
 from lastleg.sources.exports import HEADER
 from tests.support import HAPPY_PATH, STATUSES, Event
 
-REQUESTORS = [*(f"shop-{i}" for i in range(9)), "café-1", "CAFE-1", "café-1 ", "", "é" * 50, "🛵" * 51]
+ODD_REQUESTORS = ["café-1", "CAFE-1", "café-1 ", "", "é" * 50, "🛵" * 51]
+REQUESTORS = [*(f"shop-{i}" for i in range(9)), *ODD_REQUESTORS]
 PARTNERS = [*(f"C{i}" for i in range(9)), "c1", " ", "～", "🛵" * 50, "x" * 51]
 PINS = ["010001", "010001", "010002", "011001", "520001", "999999", "", "0123456789", "01234567890"]
 ODD_STATUSES = [None, "", "Lost", "delivered", "Cancélled", "PENDINGASSIGNMENT", "Accepted "]

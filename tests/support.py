@@ -2,8 +2,9 @@
 
 import os
 from collections.abc import Iterable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import datetime, timedelta
+from io import StringIO
 from pathlib import Path
 from typing import NamedTuple
 
@@ -154,3 +155,23 @@ def settings(spark: SparkSession, values: dict[str, object]) -> Iterator[None]:
                 spark.conf.unset(name)
             else:
                 spark.conf.set(name, value)
+
+
+def planned(rows: DataFrame) -> str:
+    with redirect_stdout(StringIO()) as text:
+        rows.explain()
+    return text.getvalue()
+
+
+def executed_plan(rows: DataFrame) -> str:
+    """The plan as adaptive execution left it."""
+    rows.collect()
+    return planned(rows).split("== Initial Plan ==")[0]
+
+
+def greedy_by_hand(edges: Iterable[tuple]) -> list[tuple]:
+    taken = []
+    for left, right, weight in sorted(edges, key=lambda edge: (-edge[2], *edge)):
+        if all(left != other[0] and right != other[1] for other in taken):
+            taken.append((left, right, weight))
+    return taken

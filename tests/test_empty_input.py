@@ -1,0 +1,23 @@
+"""Every job copes with tables that hold nothing usable."""
+
+import pytest
+
+from lastleg.registry import all_jobs
+from lastleg.specs import has_specification
+from tests.support import assert_meets_specification, write_tables
+
+JOBS = all_jobs()
+
+
+@pytest.fixture(scope="module")
+def empty_data(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.mark.parametrize("name", JOBS)
+def test_empty_tables(spark, empty_data, name):
+    result = JOBS[name](spark, empty_data)
+    if has_specification(name):
+        assert_meets_specification(result, name, empty_data)
+    else:
+        assert result.collect() == []
