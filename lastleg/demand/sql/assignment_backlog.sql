@@ -15,6 +15,7 @@ WITH starts AS (
         AND other.started_at <= this.started_at AND other.ended_at > this.started_at
     GROUP BY 1, 2, 3
 )
-SELECT district, started_at::DATE AS wait_day, count(*) AS waits_started, max(waiting) AS peak_waiting
+SELECT district, started_at::DATE AS wait_day, count(*) AS waits_started,
+    max(waiting) AS peak_waiting
 FROM crowds
 GROUP BY 1, 2

@@ -1,7 +1,7 @@
 """Waiting orders and active partners per district.
 
 Districts are few and large, so no window here runs over a district's orders or partners. Changes
-are first summed per hour or day, and only those sums are accumulated per district.
+are first summed per day, and only those sums are accumulated per district.
 """
 
 from collections.abc import Sequence
@@ -13,6 +13,7 @@ from lastleg.functions.columns import sums
 from lastleg.functions.events import first_time, has_status, is_assigned
 from lastleg.functions.times import calendar_day
 from lastleg.operators.groups import Groups
+from lastleg.operators.lineage import checkpointed
 from lastleg.plans.events import having, timeline_events
 from lastleg.schema import ACCEPTED, CANCELLED, PENDING
 
@@ -40,28 +41,25 @@ def peak_backlog(events: DataFrame, pin_areas: DataFrame) -> DataFrame:
         F.struct(F.col("started_at").alias("at"), F.lit(1).alias("change")),
         F.struct(F.col("ended_at").alias("at"), F.lit(-1).alias("change")),
     )
-    instants = (
+    instants = checkpointed(
         assignment_waits(events)
         .join(pin_areas, "pin_code")
         .select("district", F.inline(changes))
-        .groupBy("district", "at")
+        .groupBy("district", calendar_day("at").alias("wait_day"), "at")
         .agg(*sums("change"), F.count_if(F.col("change") > 0).alias("waits_started"))
-        .withColumns({"wait_day": calendar_day("at"), "hour": F.hour("at")})
     )
-    hour = ["district", "wait_day", "hour"]
-    rise = F.sum("change").over(Window.partitionBy(*hour).orderBy("at"))
-    hours = (
-        instants.withColumn("rise", F.when(F.col("waits_started") > 0, rise))
-        .groupBy(*hour)
-        .agg(*sums("change", "waits_started"), F.max("rise").alias("rise"))
-    )
-    at_hour_end = F.sum("change").over(Window.partitionBy("district").orderBy("wait_day", "hour"))
-    return (
-        hours.withColumn("peak", at_hour_end - F.col("change") + F.col("rise"))
-        .where(F.col("waits_started") > 0)
+    highest_rise = F.max(F.when(F.col("waits_started") > 0, F.col("rise")))
+    days = (
+        Groups.of(instants, "district", "wait_day")
+        .ordered_by("at")
+        .with_running_totals(rise="change")
+        .rows()
         .groupBy("district", "wait_day")
-        .agg(*sums("waits_started"), F.max("peak").alias("peak_waiting"))
+        .agg(*sums("change", "waits_started"), highest_rise.alias("rise"))
     )
+    at_day_end = F.sum("change").over(Window.partitionBy("district").orderBy("wait_day"))
+    peaks = days.withColumn("peak_waiting", at_day_end - F.col("change") + F.col("rise"))
+    return peaks.where(F.col("waits_started") > 0).drop("change", "rise")
 
 
 def active_partners(

@@ -13,6 +13,7 @@ WITH RECURSIVE links AS MATERIALIZED (
     UNION
     SELECT 'partner', partner_id, pool_id FROM pools JOIN links USING (requestor_id)
 )
-SELECT *, count(*) FILTER (member_type = 'requestor') OVER (PARTITION BY pool_id) AS pool_requestors,
+SELECT *,
+    count(*) FILTER (member_type = 'requestor') OVER (PARTITION BY pool_id) AS pool_requestors,
     count(*) FILTER (member_type = 'partner') OVER (PARTITION BY pool_id) AS pool_partners
 FROM members

@@ -9,7 +9,8 @@ WITH steps AS (
     FROM steps
 )
 SELECT order_id, stint::INT AS stint_no, partner_id, min(event_time) AS started_at,
-    max(event_time) AS ended_at, last(status ORDER BY step_no) AS last_status, count(*) AS event_count,
+    max(event_time) AS ended_at, last(status ORDER BY step_no) AS last_status,
+        count(*) AS event_count,
     lead(partner_id) OVER (PARTITION BY order_id ORDER BY stint) AS next_partner_id
 FROM numbered
 GROUP BY order_id, stint, partner_id

@@ -20,7 +20,8 @@ WITH orders AS (${opened_orders}), accepted AS (
     GROUP BY 1
 )
 SELECT pin_code, month_start, count(*) AS order_count, count(pending_at) AS reached_pending,
-    count(accepted.reached_at) AS reached_accepted, count(picked_up.reached_at) AS reached_picked_up,
+    count(accepted.reached_at) AS reached_accepted,
+        count(picked_up.reached_at) AS reached_picked_up,
     count(doorstep.reached_at) AS reached_doorstep, count(delivered.reached_at) AS reached_delivered
 FROM orders
 LEFT JOIN accepted USING (order_id)

@@ -8,7 +8,8 @@ WITH RECURSIVE steps AS MATERIALIZED (
     SELECT order_id, step_no, verdict, if(verdict = 'accepted', status, state)
     FROM (
         SELECT steps.*, state, CASE
-            WHEN to_status IS NOT NULL OR (state IS NULL AND status = 'PendingAssignment') THEN 'accepted'
+            WHEN to_status IS NOT NULL OR (state IS NULL AND status = 'PendingAssignment')
+                THEN 'accepted'
             WHEN status = state THEN 'repeated'
             ELSE 'rejected'
         END AS verdict

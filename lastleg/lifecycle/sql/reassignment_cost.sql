@@ -4,7 +4,8 @@ SELECT month_start, dropping_partners, count(*) AS order_count,
 FROM (${opened_orders})
 JOIN (
     SELECT order_id, bool_or(status = 'Cancelled') AS cancelled,
-        count(DISTINCT partner_id) FILTER (status = 'Dropped' AND partner_id <> '') AS dropping_partners
+        count(DISTINCT partner_id) FILTER (status = 'Dropped' AND partner_id <> '')
+            AS dropping_partners
     FROM (${dated_events})
     GROUP BY order_id
 ) USING (order_id)

@@ -1,5 +1,6 @@
 WITH spans AS (
-    SELECT pin_code, month_start, span_name, count(*) AS order_count, list_sort(list(minutes)) AS ascending
+    SELECT pin_code, month_start, span_name, count(*) AS order_count,
+        list_sort(list(minutes)) AS ascending
     FROM (${opened_orders}) UNPIVOT (minutes FOR span_name IN (
         accept_minutes AS accept, pickup_minutes AS pickup,
         doorstep_minutes AS doorstep, deliver_minutes AS deliver

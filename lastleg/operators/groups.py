@@ -9,8 +9,8 @@ Heavy groups get the same answers without ever being gathered:
 * ordered functions run in range-partitioned slices, and one summary row per slice carries
   neighbours and running totals across the cuts.
 
-The sample decides only the route that a group takes, never a result. With P shuffle partitions
-there are at most 2P heavy keys and 10P slices, which bounds everything that is broadcast.
+The sample decides only the route that a group takes, never a result. There are at most
+`MAX_HEAVY_KEYS` heavy keys and a few slices for each, which bounds everything that is broadcast.
 """
 
 from __future__ import annotations
@@ -26,18 +26,23 @@ from lastleg.functions.columns import ColumnOrName, as_column
 from lastleg.operators.joins import join_null_safe
 from lastleg.operators.lineage import checkpointed
 
-# A group with fewer rows than this is never worth splitting.
+# A group is heavy if it would fill half of an average shuffle partition, or has more rows than
+# `ALWAYS_HEAVY_ROWS`. Below the number of rows in the setting it is never worth splitting.
 HEAVY_ROWS_SETTING = "spark.lastleg.heavyGroupRows"
 DEFAULT_HEAVY_ROWS = 50_000
+ALWAYS_HEAVY_ROWS = 500_000
+MAX_HEAVY_KEYS = 100_000
+
+# The sampled rows, and the slices, of a group that is just heavy.
 SAMPLED_ROWS_PER_HEAVY_GROUP = 100
-SLICES_PER_PARTITION = 8
+SLICES_PER_HEAVY_GROUP = 4
 
 SLICE = "_slice"
 
 
 @dataclass(frozen=True)
 class HeavyKeys:
-    """The keys whose groups would fill more than half of an average shuffle partition."""
+    """The `values` of the keys whose groups are too large for one task, if there are any."""
 
     keys: tuple[str, ...]
     values: DataFrame | None = None
@@ -52,12 +57,13 @@ class HeavyKeys:
         rate = min(1.0, SAMPLED_ROWS_PER_HEAVY_GROUP / floor)
         sample = rows.select(*keys).sample(fraction=rate, seed=0)
         sizes = sample.groupBy(*keys).agg((F.count("*") / rate).alias("_size"))
-        total, largest = sizes.agg(F.sum("_size"), F.max("_size")).first()
-        limit = max(floor, (total or 0) / (2 * partitions))
-        if (largest or 0) <= limit:
+        total, largest = sizes.agg(F.sum("_size"), F.max("_size")).fillna(0).first()
+        too_large = min(total / (2 * partitions), ALWAYS_HEAVY_ROWS)
+        limit = max(floor, too_large, total / MAX_HEAVY_KEYS)
+        if largest <= limit:
             return cls(keys)
         values = checkpointed(sizes.where(F.col("_size") > limit).select(*keys))
-        return cls(keys, values, min(math.ceil(total / floor), SLICES_PER_PARTITION * partitions))
+        return cls(keys, values, math.ceil(total / max(floor, limit / SLICES_PER_HEAVY_GROUP)))
 
     def split(self, rows: DataFrame) -> Groups:
         """Group the sampled rows, or any rows that were derived from them."""

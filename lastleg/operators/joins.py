@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+FILTER_WORDS = 2**22
+
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """Like `left.join(right, keys, how)`, but null matches null. Not for right or full joins."""
@@ -25,11 +27,17 @@ def lookup(rows: DataFrame, values: DataFrame, keys: Sequence[str]) -> DataFrame
 
 
 def narrow_to(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Cut a large table down to the rows whose keys occur in `wanted`, and possibly a few more.
+    """Cut a large table down to the keys that occur in `wanted`, without shuffling it.
 
-    Keys are compared by an 8-byte hash, so many more of them fit under Spark's broadcast limit,
-    and the large table is then only scanned. Beyond the limit both sides are shuffled by the hash
-    and adaptive execution splits hot keys. Callers must be indifferent to a stray extra key.
+    Some other keys get through as well, each with all its rows, so callers must be indifferent to
+    them. The keys set bits in a Bloom filter that is kept as a table of at most `FILTER_WORDS`
+    64-bit words, which bounds the broadcast however many keys there are. Ten million wanted keys
+    let about 0.2% of the others through, and fifty million about 9%.
     """
-    hashes = wanted.select(*keys).distinct().select(F.xxhash64(*keys).alias("_wanted"))
-    return rows.join(hashes, F.xxhash64(*keys) == F.col("_wanted"), "left_semi")
+    code = f"xxhash64({', '.join(f'`{key}`' for key in keys)})"
+    word = F.expr(f"pmod({code}, {FILTER_WORDS})")
+    bits = [f"shiftleft(1L, int(shiftright({code}, {shift}) & 63))" for shift in (40, 46, 52, 58)]
+    mask = F.expr(" | ".join(bits))
+    words = wanted.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
+    is_set = (word == F.col("_word")) & (mask.bitwiseAND(F.col("_bits")) == mask)
+    return rows.join(F.broadcast(words), is_set, "left_semi")

@@ -1,5 +1,7 @@
 """Two ways to compute a frame once and keep it where a lost executor cannot take it along."""
 
+from urllib.parse import urlparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from lastleg.sources.files import scratch_folder, shared_folder
@@ -9,7 +11,7 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     """Checkpoint the rows in the shared folder."""
     spark = rows.sparkSession
     folder = shared_folder(spark)
-    if spark.sparkContext.getCheckpointDir() is None:
+    if urlparse(folder).path not in (spark.sparkContext.getCheckpointDir() or ""):
         spark.sparkContext.setCheckpointDir(folder)
     return rows.checkpoint()
 

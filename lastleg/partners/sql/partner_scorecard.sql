@@ -10,6 +10,8 @@ WITH months AS (
     GROUP BY 1, 2
 )
 SELECT *,
-    (SELECT ${percentage} FROM (SELECT delivered_orders AS part, handled_orders AS whole)) AS completion_rate,
-    (SELECT ${percentage} FROM (SELECT dropped_orders AS part, handled_orders AS whole)) AS drop_rate
+    (SELECT ${percentage} FROM (SELECT delivered_orders AS part, handled_orders AS whole))
+        AS completion_rate,
+    (SELECT ${percentage} FROM (SELECT dropped_orders AS part, handled_orders AS whole))
+        AS drop_rate
 FROM months

@@ -8,4 +8,5 @@ FROM (
         PARTITION BY order_id ORDER BY event_time DESC, partner_id DESC, pin_code DESC NULLS LAST
     ) = 1
 )
-JOIN (SELECT order_id, ${milestone_columns} FROM (${dated_events}) GROUP BY order_id) USING (order_id)
+JOIN (SELECT order_id, ${milestone_columns} FROM (${dated_events}) GROUP BY order_id)
+    USING (order_id)

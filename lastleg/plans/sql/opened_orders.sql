@@ -9,4 +9,5 @@ FROM (
             requestor_id NULLS LAST, pin_code NULLS LAST
     ) = 1
 )
-JOIN (SELECT order_id, ${milestone_columns} FROM (${dated_events}) GROUP BY order_id) USING (order_id)
+JOIN (SELECT order_id, ${milestone_columns} FROM (${dated_events}) GROUP BY order_id)
+    USING (order_id)

@@ -11,6 +11,7 @@ from lastleg.reports.store import ReportTable
 from lastleg.schema import ACCEPT_SPAN, DELIVER_SPAN, DOORSTEP_SPAN, PICKUP_SPAN
 from lastleg.sources.inputs import read_arrivals, read_events
 from lastleg.sources.warehouse import Warehouse
+from lastleg.staging.spellings import unify_spellings
 
 
 def refresh_all_reports(
@@ -176,6 +177,11 @@ def value_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     return requestor.usage_counts(read_events(spark, data_dir))
 
 
+def rank_by_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each requestor's PINs and partners of a month, ranked by their events."""
+    return requestor.rank_usage(value_frequency(spark, data_dir))
+
+
 def most_used_pin(spark: SparkSession, data_dir: str) -> DataFrame:
     """The PIN with the most events per requestor and month."""
     pins = value_frequency(spark, data_dir).where("kind = 'pin'")
@@ -188,6 +194,16 @@ def most_frequent_partner(spark: SparkSession, data_dir: str) -> DataFrame:
     return requestor.favourites(partners).select(*requestor.KEY, "most_frequent_partner_id")
 
 
+def delivery_statistics_case_blind(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The partner report with case and accents ignored."""
+    return partner.partner_report(unify_spellings(read_events(spark, data_dir)))
+
+
+def requestor_statistics_case_blind(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The requestor report with case and accents ignored, also in choosing its favourites."""
+    return requestor.requestor_report(unify_spellings(read_events(spark, data_dir)))
+
+
 def requestor_volumes_case_blind(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requestor volumes and rates with case and accents ignored."""
     return requestor.case_blind_volumes(read_events(spark, data_dir))

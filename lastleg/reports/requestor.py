@@ -10,13 +10,15 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lastleg.functions.columns import commonest, minimums, sums
+from lastleg.functions.columns import commonest, minimums, nulls_last, sums
 from lastleg.functions.events import event_count, has_status, is_assigned
 from lastleg.functions.numbers import percentage, reported_mean
 from lastleg.functions.times import month_and_year, month_start
+from lastleg.operators.groups import Groups
+from lastleg.operators.lineage import checkpointed
 from lastleg.plans.orders import order_facts
 from lastleg.reports.layout import REQUESTOR_REPORT
-from lastleg.schema import CANCELLED, FAILED, PENDING, STATUS_TOTALS
+from lastleg.schema import CANCELLED, CASE_BLIND, FAILED, PENDING, STATUS_TOTALS
 
 KEY = REQUESTOR_REPORT.key
 ORDER_KEY = ["requestor_id", "order_id"]
@@ -27,8 +29,6 @@ RATES = ("cancellation_rate", "failure_rate")
 # long as it has events, even if none of them names an order.
 TOTALS = (*VOLUMES, "event_count")
 
-CASE_BLIND = "UNICODE_CI_AI"
-
 
 def order_activity(
     events: DataFrame, *also_by: str, status_is: Callable[[str], Column] = has_status
@@ -120,6 +120,13 @@ def usage_counts(events: DataFrame, *also_by: str) -> DataFrame:
     return count(events, "pin", "pin_code").unionByName(partners)
 
 
+def rank_usage(usage: DataFrame) -> DataFrame:
+    """Number the `usage_counts` of each requestor, month and kind; the favourite is number 1."""
+    lists = Groups.of(checkpointed(usage), *KEY, "kind")
+    by_use = lists.ordered_by(-F.col("event_count"), *nulls_last("value"))
+    return by_use.with_position("rank_no").rows()
+
+
 def favourites(usage: DataFrame) -> DataFrame:
     """The most used PIN and partner per requestor and month, from `usage_counts`."""
     kind = F.col("kind")

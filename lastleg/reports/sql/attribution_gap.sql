@@ -1,7 +1,8 @@
 WITH orders AS (
     SELECT *
     FROM (${final_partner})
-    JOIN (SELECT order_id, ${milestone_columns} FROM delivery_events GROUP BY order_id) USING (order_id)
+    JOIN (SELECT order_id, ${milestone_columns} FROM delivery_events GROUP BY order_id)
+        USING (order_id)
 ), touched AS (
     SELECT partner_id, count(DISTINCT order_id) AS touched_orders,
         avg(deliver_minutes) AS event_weighted_minutes

@@ -11,4 +11,5 @@ SELECT requestor_id, month_of_order, year_of_order,
     earlier.total_delivery_failed AS old_failed, later.total_delivery_failed AS new_failed
 FROM earlier FULL JOIN later USING (requestor_id, month_of_order, year_of_order)
 WHERE requestor_id IS NOT NULL AND month_of_order IS NOT NULL
-    AND [old_placed, old_cancelled, old_failed] IS DISTINCT FROM [new_placed, new_cancelled, new_failed]
+    AND [old_placed, old_cancelled, old_failed]
+        IS DISTINCT FROM [new_placed, new_cancelled, new_failed]

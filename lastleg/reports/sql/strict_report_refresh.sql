@@ -1,5 +1,6 @@
 WITH keys AS (
-    SELECT pin_code, partner_id, date_trunc('month', event_time) AS month, bool_or(staged) AS staged,
+    SELECT pin_code, partner_id, date_trunc('month', event_time) AS month,
+        bool_or(staged) AS staged,
         (length(pin_code) <= 10 AND length(partner_id) <= 50 AND month IS NOT NULL) IS TRUE AS valid
     FROM (
         SELECT pin_code, partner_id, event_time, true AS staged FROM delivery_events

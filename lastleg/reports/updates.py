@@ -108,8 +108,7 @@ def restate_partner_month(report: ReportTable, log: DataFrame, month: date) -> N
     """
     inside = month_start("event_time").eqNullSafe(F.lit(month.replace(day=1)))
     own = log.where(inside)
-    orders = written(own.select("order_id").distinct())
-    elsewhere = written(narrow_to(having(log, "order_id").where(~inside), orders, ["order_id"]))
+    elsewhere = written(narrow_to(having(log, "order_id").where(~inside), own, ["order_id"]))
     report.restate_month(partner.partner_rows(own.unionByName(elsewhere)), month)
 
 

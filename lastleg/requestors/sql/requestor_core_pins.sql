@@ -1,6 +1,8 @@
 WITH ranked AS (
-    SELECT requestor_id, pin_code, count(*) AS order_count, (row_number() OVER busiest)::INT AS rank_no,
-        sum(count(*)) OVER busiest AS so_far, sum(count(*)) OVER (PARTITION BY requestor_id) AS total
+    SELECT requestor_id, pin_code, count(*) AS order_count,
+        (row_number() OVER busiest)::INT AS rank_no,
+        sum(count(*)) OVER busiest AS so_far,
+            sum(count(*)) OVER (PARTITION BY requestor_id) AS total
     FROM (${opened_orders})
     WHERE requestor_id IS NOT NULL AND pin_code IS NOT NULL
     GROUP BY 1, 2

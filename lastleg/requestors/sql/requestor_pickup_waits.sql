@@ -6,7 +6,8 @@ WITH arrivals AS (
 ), visits AS (
     SELECT requestor_id, arrived_at, bool_or(status = 'DelayedatPickup') AS delayed,
         date_sub(
-            'minute', arrived_at, min(event_time) FILTER (status = 'PickedUp' AND event_time >= arrived_at)
+            'minute', arrived_at,
+                min(event_time) FILTER (status = 'PickedUp' AND event_time >= arrived_at)
         ) AS wait
     FROM arrivals JOIN (${dated_events}) USING (order_id, requestor_id, partner_id)
     GROUP BY order_id, requestor_id, partner_id, arrived_at

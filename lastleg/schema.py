@@ -13,6 +13,9 @@ EVENT_SCHEMA = (
 PIN_WIDTH = 10
 ID_WIDTH = 50
 
+# The collation under which case and accents don't matter.
+CASE_BLIND = "UNICODE_CI_AI"
+
 # The statuses of an order, spelled as devices send them.
 PENDING = "PendingAssignment"
 ACCEPTED = "Accepted"

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from lastleg.schema import EVENT_COLUMNS, TEXT_COLUMNS
 from lastleg.sources.files import create_text, list_names, read_text
-from lastleg.sources.inputs import MICRO_BATCH_BYTES, read_export_lines
+from lastleg.sources.inputs import STREAM_OPTIONS, read_export_lines
 from lastleg.sources.warehouse import Warehouse
 
 # The export format.
@@ -37,7 +37,7 @@ def read_exports(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_exports(spark: SparkSession, folder: str) -> DataFrame:
     """Like `read_exports`, as a stream that picks up files when they land."""
-    reader = spark.readStream.options(**_TEXT_OPTIONS, maxBytesPerTrigger=MICRO_BATCH_BYTES)
+    reader = spark.readStream.options(**_TEXT_OPTIONS, **STREAM_OPTIONS)
     return _named_lines(reader.format("text").load(folder))
 
 

@@ -21,8 +21,9 @@ SCHEMAS = {
     "status_moves": "from_status string, to_status string",
 }
 
-# A stream works off a backlog in micro-batches of about this much input.
-MICRO_BATCH_BYTES = 32 * 2**30
+# A stream works off a backlog in micro-batches of limited size. By default it would also skip a
+# file that lands with a modification time over a week old, as a restored or copied one may.
+STREAM_OPTIONS = {"maxBytesPerTrigger": str(32 * 2**30), "maxFileAge": "36500d"}
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -33,8 +34,7 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table as a stream, which picks up the files that are added to its folder."""
     # As a glob the path may also match a single file, which the file source otherwise refuses.
     pattern = f"{data_dir}/{{{name}.parquet}}"
-    reader = spark.readStream.schema(SCHEMAS[name])
-    return reader.option("maxBytesPerTrigger", MICRO_BATCH_BYTES).parquet(pattern)
+    return spark.readStream.schema(SCHEMAS[name]).options(**STREAM_OPTIONS).parquet(pattern)
 
 
 def read_events(spark: SparkSession, data_dir: str) -> DataFrame:

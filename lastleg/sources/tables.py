@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lastleg.operators.joins import narrow_to
+from lastleg.operators.joins import join_null_safe, narrow_to
 from lastleg.sources.files import create_text, list_names, read_text
 
 
@@ -51,7 +51,14 @@ class Table:
 
     def read(self) -> DataFrame:
         """The rows as they are now; later writes don't change the returned frame."""
-        return self._scan(self.current().folders)
+        return self.scan(self.current().folders)
+
+    def scan(self, folders: Sequence[str]) -> DataFrame:
+        """The rows in some of the folders that a commit lists."""
+        if not folders:
+            columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema]
+            return self.spark.range(1).select(*columns).limit(0)
+        return self.spark.read.schema(self.schema).parquet(*map(self._locate, folders))
 
     def replace(self, rows: DataFrame, batch: int | None = None) -> None:
         """Make `rows` the whole table, which then holds the batches up to `batch`."""
@@ -76,12 +83,6 @@ class Table:
     def _locate(self, folder: str) -> str:
         return f"{self.path}/data/{folder}"
 
-    def _scan(self, folders: Sequence[str]) -> DataFrame:
-        if not folders:
-            columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema]
-            return self.spark.range(0).select(*columns)
-        return self.spark.read.schema(self.schema).parquet(*map(self._locate, folders))
-
     def _write(self, rows: DataFrame, folder: str) -> list[str]:
         rows.write.parquet(self._locate(folder))
         return [folder]
@@ -116,7 +117,7 @@ class PartitionedTable(Table):
         self.rebalance = rebalance
 
     def read_parts(self, parts: Collection[str]) -> DataFrame:
-        return self._scan([f for f in self.current().folders if _part_of(f) in parts])
+        return self.scan([f for f in self.current().folders if _part_of(f) in parts])
 
     def replace_parts(self, rows: DataFrame, parts: Collection[str], batch: int | None) -> None:
         """Make `rows`, all of which belong to `parts`, the whole content of those parts."""
@@ -161,11 +162,17 @@ class KeyedTable:
         return self.versions.holds(batch)
 
     def read(self) -> DataFrame:
-        return self._newest(self.versions.read())
+        """All rows. Those of the first and usually largest version are only filtered."""
+        folders = self.versions.current().folders
+        rows, changes = self.versions.scan(folders[:1]), self.versions.scan(folders[1:])
+        if len(folders) > 1:
+            unchanged = join_null_safe(rows, changes.select(*self.key), self.key, "left_anti")
+            rows = unchanged.unionByName(self._newest(changes))
+        return self._present(rows)
 
     def read_near(self, keys: DataFrame) -> DataFrame:
-        """The rows of the given keys, and possibly a few more."""
-        return self._newest(narrow_to(self.versions.read(), keys, self.key))
+        """The rows of the given keys, and possibly some more."""
+        return self._present(self._newest(narrow_to(self.versions.read(), keys, self.key)))
 
     def replace(self, rows: DataFrame, batch: int | None = None) -> None:
         self.versions.replace(self._stamped(rows, F.lit(False)), batch)
@@ -183,10 +190,11 @@ class KeyedTable:
         return rows.withColumns({"version": version, "deleted": deleted})
 
     def _newest(self, versions: DataFrame) -> DataFrame:
-        if len(self.versions.current().folders) > 1:
-            age = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc("version")))
-            versions = versions.withColumn("age", age).where(F.col("age") == 1)
-        return versions.where(~F.col("deleted")).select(*self.columns)
+        age = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc("version")))
+        return versions.withColumn("age", age).where(F.col("age") == 1).drop("age")
+
+    def _present(self, newest: DataFrame) -> DataFrame:
+        return newest.where(~F.col("deleted")).select(*self.columns)
 
 
 def _as_schema(schema: StructType | str) -> StructType:

@@ -11,6 +11,7 @@ from lastleg.staging import quality
 from lastleg.staging.archive import TieredLog
 from lastleg.staging.arrivals import merge_into_staging, upsert_milestones
 from lastleg.staging.intake import Intake
+from lastleg.staging.spellings import find_variants
 
 
 def staging_load_csv(
@@ -62,6 +63,11 @@ def staging_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.column_profile(read_events(spark, data_dir))
 
 
+def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ids and statuses that differ from a commoner spelling only in case or accents."""
+    return find_variants(read_events(spark, data_dir))
+
+
 def collapse_resent_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log without the events that devices sent again within a minute."""
     return quality.collapse_bursts(read_events(spark, data_dir))

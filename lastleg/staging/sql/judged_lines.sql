@@ -17,7 +17,8 @@ WITH split AS (
 )
 SELECT file_name, fields, event_time,
     CASE
-        WHEN text IN ('', 'OrderID,OrderRequestorID,PINCode,PartnerID,Status,Timestamp') THEN 'skipped'
+        WHEN text IN ('', 'OrderID,OrderRequestorID,PINCode,PartnerID,Status,Timestamp')
+            THEN 'skipped'
         WHEN NOT well_formed THEN 'bad_shape'
         WHEN event_time IS NULL AND fields[6] <> '\N' THEN 'bad_time'
         ELSE 'loaded'

@@ -1,0 +1,11 @@
+-- The staging log with every variant replaced by its standard spelling.
+WITH standards AS (
+    SELECT map(list(column_name || ':' || spelling), list(standard)) AS standard
+    FROM (${spelling_variants})
+)
+SELECT coalesce(standard['order_id:' || order_id], order_id) AS order_id,
+    coalesce(standard['requestor_id:' || requestor_id], requestor_id) AS requestor_id,
+    coalesce(standard['pin_code:' || pin_code], pin_code) AS pin_code,
+    coalesce(standard['partner_id:' || partner_id], partner_id) AS partner_id,
+    coalesce(standard['status:' || status], status) AS status, event_time
+FROM (SELECT *, (FROM standards) AS standard FROM delivery_events)

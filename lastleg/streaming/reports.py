@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lastleg.functions.columns import sums
+from lastleg.operators.joins import narrow_to
 from lastleg.operators.lineage import written
 from lastleg.operators.totals import add_up
 from lastleg.reports import partner, requestor
@@ -65,7 +66,9 @@ def track_requestor_rates(events: DataFrame, warehouse: Warehouse) -> DataFrame:
 
     def store(arrived: DataFrame, batch: int) -> None:
         activity.append(numbered_activity(arrived, batch), batch)
-        change = written(volume_changes(activity.read(), batch))
+        history = activity.read()
+        touched = narrow_to(history, history.where(F.col("batch_no") == batch), requestor.ORDER_KEY)
+        change = written(volume_changes(touched, batch))
         totals = add_up([rates.read_near(change), change], key, requestor.TOTALS)
         rates.upsert(requestor.with_rates(totals), batch, delete_where=F.col("event_count") == 0)
 

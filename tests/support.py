@@ -135,11 +135,17 @@ def assert_same_rows(actual: DataFrame | Iterable, expected: DataFrame | Iterabl
     assert rows_of(actual) == wanted
 
 
-def assert_meets_specification(actual: DataFrame, name: str, data_dir: str) -> None:
+def specified_result(name: str, data_dir: str) -> tuple[list[str], list[tuple]]:
+    """The columns and rows that a job's SQL gives."""
     connection = connect(data_dir)
-    expected = connection.sql(specification(name))
-    assert actual.columns == expected.columns
-    assert_same_rows(actual, expected.fetchall())
+    result = connection.sql(specification(name))
+    return result.columns, result.fetchall()
+
+
+def assert_meets_specification(actual: DataFrame, name: str, data_dir: str) -> None:
+    columns, rows = specified_result(name, data_dir)
+    assert actual.columns == columns
+    assert_same_rows(actual, rows)
 
 
 @contextmanager

@@ -1,5 +1,6 @@
 """Parsing and loading CSV exports. The damaged lines here are made up for the tests."""
 
+import os
 from datetime import datetime
 
 import pytest
@@ -65,8 +66,10 @@ def test_each_file_that_lands_is_loaded_once(spark, tmp_path, warehouse, job, ta
         "hub 1+2.csv": f"{HEADER}\r\nO1,M,1,,Accepted,{TIME}\r\nO1,M,1,,Accepted,{TIME}\r\n",
         "hub3.csv": f"{HEADER}\nO2,M,1,\\N,Accepted,{TIME}\n\nO3;cut short",
     }
-    for name, text in files.items():
+    for years_old, (name, text) in enumerate(files.items()):
         (folder / name).write_bytes(text.encode())
+        modified = datetime(2024 - years_old, 1, 1).timestamp()
+        os.utime(folder / name, (modified, modified))
         job(spark, str(tmp_path), warehouse, exports=str(folder))
     job(spark, str(tmp_path), warehouse, exports=str(folder))
 

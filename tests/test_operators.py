@@ -8,9 +8,8 @@ from itertools import combinations, pairwise
 import pytest
 from pyspark.sql import functions as F
 
-from lastleg.operators import similarity
+from lastleg.operators import joins, similarity
 from lastleg.operators.components import component_roots
-from lastleg.operators.joins import lookup, narrow_to
 from lastleg.operators.matching import greedy_matching, pair_in_order
 from lastleg.operators.ranking import exact_percentiles
 from lastleg.operators.small import collect_small
@@ -90,8 +89,7 @@ def test_percentiles_take_the_value_at_the_ceiling_position(spark):
     )
 
 
-@pytest.mark.parametrize("join", [lookup, narrow_to])
-def test_a_hot_key_is_split_when_the_other_side_is_too_large_to_broadcast(spark, join):
+def test_a_lookup_splits_a_hot_key_when_it_cannot_broadcast(spark):
     rows = spark.range(60_000).withColumn("key", F.expr("if(id % 3 > 0, 0, id)"))
     scaled_down = {
         "spark.sql.autoBroadcastJoinThreshold": -1,
@@ -99,7 +97,18 @@ def test_a_hot_key_is_split_when_the_other_side_is_too_large_to_broadcast(spark,
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
     }
     with settings(spark, scaled_down):
-        assert "skew=true" in executed_plan(join(rows, rows.groupBy("key").count(), ["key"]))
+        joined = joins.lookup(rows, rows.groupBy("key").count(), ["key"])
+        assert "skew=true" in executed_plan(joined)
+
+
+def test_narrowing_keeps_every_wanted_key_and_few_others_without_a_shuffle(spark, monkeypatch):
+    monkeypatch.setattr(joins, "FILTER_WORDS", 420)
+    rows = spark.range(100_000).select(F.expr("nullif(id, 100)").alias("key"))
+    wanted = rows.where("key % 100 = 0 OR key IS NULL")
+    narrowed = joins.narrow_to(rows, wanted, ["key"])
+    assert set(wanted.collect()) < set(narrowed.collect())
+    assert narrowed.count() - wanted.count() < 0.003 * rows.count()
+    assert "hashpartitioning(key" not in executed_plan(narrowed)
 
 
 def test_a_frame_that_is_not_small_is_an_error_rather_than_cut_short(spark):
