@@ -14,6 +14,7 @@ from lastleg.functions.events import first_time, has_status, is_assigned
 from lastleg.functions.times import calendar_day
 from lastleg.operators.groups import Groups
 from lastleg.operators.lineage import checkpointed
+from lastleg.operators.windows import RunningTotal
 from lastleg.plans.events import having, timeline_events
 from lastleg.schema import ACCEPTED, CANCELLED, PENDING
 
@@ -52,7 +53,7 @@ def peak_backlog(events: DataFrame, pin_areas: DataFrame) -> DataFrame:
     days = (
         Groups.of(instants, "district", "wait_day")
         .ordered_by("at")
-        .with_running_totals(rise="change")
+        .with_windows(rise=RunningTotal("change"))
         .rows()
         .groupBy("district", "wait_day")
         .agg(*sums("change", "waits_started"), highest_rise.alias("rise"))

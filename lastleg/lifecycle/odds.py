@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from lastleg.functions.events import has_status
 from lastleg.operators.groups import HeavyKeys
+from lastleg.operators.windows import RunningTotal, following
 from lastleg.plans.events import having, timeline_events
 from lastleg.schema import ENDINGS
 
@@ -19,8 +20,7 @@ def observed_moves(events: DataFrame, status_codes: DataFrame) -> DataFrame:
         HeavyKeys.find(located, "order_id")
         .split(located.join(status_codes, "status"))
         .ordered_by("event_time", "status_no", "status", "pin_code")
-        .with_next(next_status="status")
-        .with_running_totals(endings=has_status(*ENDINGS))
+        .with_windows(next_status=following("status"), endings=RunningTotal(has_status(*ENDINGS)))
     )
     under_way = steps.rows().where(F.col("endings") == 0)
     return under_way.groupBy("pin_code", "status", "next_status").agg(F.count("*").alias("moves"))

@@ -1,12 +1,16 @@
 """Questions about consecutive events of an order."""
 
+from operator import eq
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lastleg.functions.events import event_count, is_assigned, lifecycle_order, stage_order
+from lastleg.functions.events import is_assigned, lifecycle_order, stage_order
 from lastleg.functions.times import minutes_between, month_start
 from lastleg.operators.groups import SLICE, HeavyKeys, OrderedGroups
 from lastleg.operators.lineage import checkpointed
+from lastleg.operators.runs import collapse_runs
+from lastleg.operators.windows import following, position
 from lastleg.plans.events import having, timeline_events, with_status_numbers
 
 
@@ -19,10 +23,8 @@ def histories(events: DataFrame, status_codes: DataFrame, order: list[Column]) -
 def numbered_steps(events: DataFrame, status_codes: DataFrame) -> DataFrame:
     """Each event with its place in the order, the next status and the minutes until then."""
     events = having(events, "order_id").drop("requestor_id", "pin_code")
-    steps = (
-        histories(events, status_codes, lifecycle_order())
-        .with_position("step_no")
-        .with_next(next_status="status", next_time="event_time")
+    steps = histories(events, status_codes, lifecycle_order()).with_windows(
+        step_no=position(), next_status=following("status"), next_time=following("event_time")
     )
     return steps.rows().select(
         "order_id",
@@ -40,8 +42,10 @@ def transition_matrix(
 ) -> DataFrame:
     """Per month, how often one status follows another, how soon, and whether it may."""
     events = having(timeline_events(events), "status").select("order_id", "status", "event_time")
-    steps = histories(events, status_codes, stage_order())
-    moves = having(steps.with_next(to_status="status", next_time="event_time").rows(), "to_status")
+    steps = histories(events, status_codes, stage_order()).with_windows(
+        to_status=following("status"), next_time=following("event_time")
+    )
+    moves = having(steps.rows(), "to_status")
     counted = moves.groupBy(
         month_start("event_time"), F.col("status").alias("from_status"), "to_status"
     ).agg(
@@ -99,20 +103,17 @@ def _join_slices(slices: DataFrame) -> DataFrame:
 
 def partner_stints(events: DataFrame, status_codes: DataFrame) -> DataFrame:
     """Each unbroken stretch in which one partner held an order, and who came next."""
-    partner = F.col("partner_id")
     events = timeline_events(events).where(is_assigned()).drop("requestor_id", "pin_code")
-    steps = (
-        histories(events, status_codes, lifecycle_order())
-        .with_previous(previous_partner=partner)
-        .with_next(next_partner=partner)
-        .with_running_totals(stint_no=~partner.eqNullSafe(F.col("previous_partner")))
-    )
-    is_last = ~partner.eqNullSafe(F.col("next_partner"))
-    stints = steps.rows().groupBy("order_id", F.col("stint_no").cast("int"), "partner_id")
-    return stints.agg(
-        F.min("event_time").alias("started_at"),
-        F.max("event_time").alias("ended_at"),
-        F.max(F.when(is_last, F.col("status"))).alias("last_status"),
-        event_count(),
-        F.max(F.when(is_last, F.col("next_partner"))).alias("next_partner_id"),
+    steps = histories(events, status_codes, lifecycle_order())
+    stints = collapse_runs(steps, "partner_id", eq, ended_at="event_time", last_status="status")
+    numbered = stints.with_windows(stint_no=position()).rows()
+    return numbered.select(
+        "order_id",
+        F.col("stint_no").cast("int"),
+        "partner_id",
+        F.col("event_time").alias("started_at"),
+        "ended_at",
+        "last_status",
+        F.col("run_length").alias("event_count"),
+        F.col("next_value").alias("next_partner_id"),
     )

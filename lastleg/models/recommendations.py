@@ -19,6 +19,7 @@ from lastleg.operators.groups import Groups
 from lastleg.operators.joins import lookup
 from lastleg.operators.lineage import checkpointed, written
 from lastleg.operators.ranking import top_per_group
+from lastleg.operators.windows import position
 from lastleg.plans.events import having
 from lastleg.plans.ties import named_deliveries
 
@@ -75,7 +76,7 @@ def _area_rankings(history: DataFrame) -> DataFrame:
         Groups.of(checkpointed(busy), "area")
         .with_aggregates(total=F.sum("weight"))
         .ordered_by(-F.col("weight"), "partner_id")
-        .with_position("position")
+        .with_windows(position=position())
     )
     score = (F.col("weight") / F.col("total")).alias("score")
     return ranked.rows().select("area", "position", "partner_id", score)
@@ -83,7 +84,8 @@ def _area_rankings(history: DataFrame) -> DataFrame:
 
 def _positions_to_fetch(known: DataFrame, count: int) -> DataFrame:
     """Positions 1 to `count` for every requestor, and one more for each partner that it knows."""
-    numbered = Groups.of(known, "requestor_id").ordered_by("partner_id").with_position("number")
+    in_order = Groups.of(known, "requestor_id").ordered_by("partner_id")
+    numbered = in_order.with_windows(number=position())
     number = F.col("number")
     positions = F.sequence(F.when(number == 1, 1).otherwise(number + count), number + count)
     return numbered.rows().select("requestor_id", F.explode(positions).alias("position"))

@@ -19,12 +19,13 @@ import math
 from collections.abc import Callable
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lastleg.functions.columns import ColumnOrName, as_column
 from lastleg.operators.joins import join_null_safe
 from lastleg.operators.lineage import checkpointed
+from lastleg.operators.windows import WindowFunction
 
 # A group is heavy if it would fill half of an average shuffle partition, or has more rows than
 # `ALWAYS_HEAVY_ROWS`. Below the number of rows in the setting it is never worth splitting.
@@ -131,6 +132,7 @@ class OrderedGroups:
 
     groups: Groups
     order: tuple[str, ...]
+    is_spread: bool = False
 
     def unordered(self) -> Groups:
         return self.groups.transform(lambda rows: rows.drop(*self.order, "_row", SLICE))
@@ -138,80 +140,57 @@ class OrderedGroups:
     def rows(self) -> DataFrame:
         return self.unordered().rows()
 
-    def with_previous(self, **values: ColumnOrName) -> OrderedGroups:
-        """Add values of the preceding row; null on a group's first row."""
-        return self._with_neighbour(values, F.lag, F.max_by)
+    def where(self, condition: Column) -> OrderedGroups:
+        """Filter the rows. Heavy ones are checkpointed, so later summaries don't redo windows."""
+        kept = self.groups.where(condition)
+        if kept.heavy is not None:
+            kept = replace(kept, heavy=checkpointed(kept.heavy))
+        return OrderedGroups(kept, self.order)
 
-    def with_next(self, **values: ColumnOrName) -> OrderedGroups:
-        """Add values of the following row; null on a group's last row."""
-        return self._with_neighbour(values, F.lead, F.min_by)
+    def with_columns(self, **columns: Column) -> OrderedGroups:
+        return replace(self, groups=self.groups.transform(lambda rows: rows.withColumns(columns)))
 
-    def with_position(self, name: str) -> OrderedGroups:
-        """Number each group's rows from 1."""
-        return self.with_running_totals(**{name: F.lit(1)})
-
-    def with_running_totals(self, **amounts: ColumnOrName) -> OrderedGroups:
-        """Add the sums of non-null whole amounts, or counts of flags, up to and with each row."""
-        totals = {name: F.sum(as_column(amount).cast("bigint")) for name, amount in amounts.items()}
-        so_far = (Window.unboundedPreceding, Window.currentRow)
-        in_group = self._in_group().rowsBetween(*so_far)
-        light = self.groups.light.withColumns({n: t.over(in_group) for n, t in totals.items()})
-        if self.groups.heavy is None:
-            return self._holding(light, None)
-        earlier = self._across_slices().rowsBetween(Window.unboundedPreceding, -1)
-        offsets = {name: F.sum(F.col("_summary")[name]).over(earlier) for name in totals}
-        heavy = self._with_carry(F.struct(*_named(totals)), F.struct(*_named(offsets)))
-        in_slice = self._in_slice().rowsBetween(*so_far)
-        columns = {
-            name: total.over(in_slice) + F.coalesce(F.col("_carry")[name], F.lit(0))
-            for name, total in totals.items()
-        }
-        return self._holding(light, heavy.withColumns(columns).drop("_carry"))
+    def with_windows(self, **functions: WindowFunction) -> OrderedGroups:
+        """Add a column for each window function."""
+        keys, heavy = self.groups.keys, self.groups.heavy
+        group = Window.partitionBy(*keys).orderBy(*self.order)
+        light = self.groups.light.withColumns({n: f.in_group(group) for n, f in functions.items()})
+        if heavy is not None:
+            carries = F.broadcast(self._carries(functions))
+            in_slice = Window.partitionBy(*keys, SLICE).orderBy(*self.order, "_row")
+            columns = {n: f.in_slice(in_slice, F.col("_carry")[n]) for n, f in functions.items()}
+            carrying = join_null_safe(self._spread(), carries, [*keys, SLICE], "inner")
+            heavy = carrying.withColumns(columns).drop("_carry")
+        return replace(self, groups=replace(self.groups, light=light, heavy=heavy), is_spread=True)
 
     def to_arrays(
         self, name: str, value: ColumnOrName, *aggregates: Column
     ) -> tuple[DataFrame, DataFrame | None]:
         """Ordered arrays of a value: one per light group, and one per `SLICE` of a heavy group."""
         items = F.sort_array(F.collect_list(F.struct(*self.order, as_column(value).alias("value"))))
-        columns = [items["value"].alias(name), *aggregates]
-        keys, heavy = self.groups.keys, self.groups.heavy
+        keys, columns = self.groups.keys, [items["value"].alias(name), *aggregates]
         whole = self.groups.light.groupBy(*keys).agg(*columns)
-        return whole, None if heavy is None else heavy.groupBy(*keys, SLICE).agg(*columns)
-
-    def _with_neighbour(
-        self, values: dict[str, ColumnOrName], shift: Callable, at_edge: Callable
-    ) -> OrderedGroups:
-        shifted = {name: shift(value).over(self._in_group()) for name, value in values.items()}
-        light = self.groups.light.withColumns(shifted)
         if self.groups.heavy is None:
-            return self._holding(light, None)
-        packed = F.struct(*_named(values))
-        edge = at_edge(packed, F.struct(*self.order, "_row"))
-        heavy = self._with_carry(edge, shift("_summary").over(self._across_slices()))
-        neighbour = F.coalesce(shift(packed).over(self._in_slice()), F.col("_carry"))
-        heavy = heavy.withColumn("_carry", neighbour)
-        heavy = heavy.withColumns({name: F.col("_carry")[name] for name in values})
-        return self._holding(light, heavy.drop("_carry"))
-
-    def _with_carry(self, summary: Column, carry: Column) -> DataFrame:
-        """Heavy rows with `_carry`, a function of the `_summary` of their group's other slices."""
-        slice_key = [*self.groups.keys, SLICE]
-        summaries = self.groups.heavy.groupBy(*slice_key).agg(summary.alias("_summary"))
-        carries = checkpointed(summaries.select(*slice_key, carry.alias("_carry")))
-        return join_null_safe(self.groups.heavy, F.broadcast(carries), slice_key, "inner")
-
-    def _holding(self, light: DataFrame, heavy: DataFrame | None) -> OrderedGroups:
-        return replace(self, groups=replace(self.groups, light=light, heavy=heavy))
+            return whole, None
+        return whole, self._spread().groupBy(*keys, SLICE).agg(*columns)
 
-    def _in_group(self) -> WindowSpec:
-        return Window.partitionBy(*self.groups.keys).orderBy(*self.order)
+    def _carries(self, functions: dict[str, WindowFunction]) -> DataFrame:
+        """One row per slice, with what each function needs to know of the group's other slices."""
+        keys, order = self.groups.keys, F.struct(*self.order, "_row")
+        summaries = {name: function.summary(order) for name, function in functions.items()}
+        across = Window.partitionBy(*keys).orderBy(SLICE)
+        carry = F.struct(*_named({n: f.carry(F.col(n), across) for n, f in functions.items()}))
+        slices = self.groups.heavy.groupBy(*keys, SLICE).agg(*_named(summaries))
+        return checkpointed(slices.select(*keys, SLICE, carry.alias("_carry")))
 
-    def _in_slice(self) -> WindowSpec:
-        return Window.partitionBy(*self.groups.keys, SLICE).orderBy(*self.order, "_row")
+    def _spread(self) -> DataFrame:
+        """The heavy rows with a task per slice.
 
-    def _across_slices(self) -> WindowSpec:
-        return Window.partitionBy(*self.groups.keys).orderBy(SLICE)
+        Adaptive execution would otherwise merge the slices again where copies compress well.
+        """
+        heavy = self.groups.heavy
+        return heavy if self.is_spread else heavy.repartitionById(self.groups.slices, SLICE)
 
 
-def _named(columns: dict[str, ColumnOrName]) -> list[Column]:
-    return [as_column(column).alias(name) for name, column in columns.items()]
+def _named(columns: dict[str, Column]) -> list[Column]:
+    return [column.alias(name) for name, column in columns.items()]

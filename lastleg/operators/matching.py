@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from lastleg.operators.groups import Groups
 from lastleg.operators.lineage import written
+from lastleg.operators.windows import position
 
 # How many of the strongest open edges each iteration settles one by one.
 SEQUENTIAL_EDGES = 3_000
@@ -66,6 +67,6 @@ def pair_in_order(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Dat
 
     def numbered(side: DataFrame) -> DataFrame:
         (value,) = side.drop(*keys).columns
-        return Groups.of(side, *keys).ordered_by(value).with_position("_place").rows()
+        return Groups.of(side, *keys).ordered_by(value).with_windows(_place=position()).rows()
 
     return numbered(left).join(numbered(right), [*keys, "_place"], "full").drop("_place")

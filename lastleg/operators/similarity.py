@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from lastleg.operators.groups import HeavyKeys
 from lastleg.operators.joins import lookup
 from lastleg.operators.lineage import written
+from lastleg.operators.windows import position
 
 # The sets that hold one item are compared in blocks of about this many.
 BLOCK_SIZE = 2_000
@@ -33,7 +34,7 @@ def similar_sets(members: DataFrame, threshold: Fraction, min_size: int = 1) ->
         .with_aggregates(size=F.count("*"))
         .where(F.col("size") >= min_size)
         .ordered_by("frequency", "item")
-        .with_position("position")
+        .with_windows(position=position())
         .rows()
     )
     small_items = ranked.select(F.col("set_id").alias("small_id"), "item")

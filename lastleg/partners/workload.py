@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from lastleg.functions.columns import sums
 from lastleg.functions.events import any_status, event_count, is_assigned
-from lastleg.operators.groups import HeavyKeys
-from lastleg.operators.sessions import number_sessions
+from lastleg.operators.groups import Groups, HeavyKeys
+from lastleg.operators.runs import number_runs, within
+from lastleg.operators.windows import RunningTotal
 from lastleg.plans.events import having, timeline_events
 from lastleg.schema import DELIVERED
 
@@ -22,13 +23,13 @@ def work_sessions(events: DataFrame, max_gap: timedelta = timedelta(minutes=60))
     work = having(events, "event_time").where(is_assigned()).drop("requestor_id", "pin_code")
 
     def summarise(rows: DataFrame) -> DataFrame:
-        orders = rows.groupBy("partner_id", "session_no", "order_id").agg(
+        orders = rows.groupBy("partner_id", "run_no", "order_id").agg(
             F.min("event_time").alias("first_at"),
             F.max("event_time").alias("last_at"),
             any_status(DELIVERED).alias("delivered"),
             event_count(),
         )
-        return orders.groupBy("partner_id", "session_no").agg(
+        return orders.groupBy("partner_id", "run_no").agg(
             F.min("first_at").alias("started_at"),
             F.max("last_at").alias("ended_at"),
             *sums("event_count"),
@@ -36,8 +37,9 @@ def work_sessions(events: DataFrame, max_gap: timedelta = timedelta(minutes=60))
             F.count(F.when(F.col("delivered"), F.col("order_id"))).alias("delivered_orders"),
         )
 
-    sessions = number_sessions(work, ["partner_id"], "event_time", max_gap)
-    return sessions.transform(summarise).rows().drop("session_no")
+    in_time = Groups.of(work, "partner_id").ordered_by("event_time")
+    sessions = number_runs(in_time, "event_time", within(max_gap))
+    return sessions.unordered().transform(summarise).rows().drop("run_no")
 
 
 def concurrent_holds(events: DataFrame) -> DataFrame:
@@ -57,7 +59,7 @@ def concurrent_holds(events: DataFrame) -> DataFrame:
         HeavyKeys.find(work, "partner_id")
         .split(marks)
         .ordered_by(F.when(mark == _END, F.col("held_until")).otherwise(F.col("held_from")), mark)
-        .with_running_totals(started=mark == _START, ended=mark == _END)
+        .with_windows(started=RunningTotal(mark == _START), ended=RunningTotal(mark == _END))
     )
 
     def count_at(which: int, count: str) -> Column:

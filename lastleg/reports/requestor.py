@@ -16,6 +16,7 @@ from lastleg.functions.numbers import percentage, reported_mean
 from lastleg.functions.times import month_and_year, month_start
 from lastleg.operators.groups import Groups
 from lastleg.operators.lineage import checkpointed
+from lastleg.operators.windows import position
 from lastleg.plans.orders import order_facts
 from lastleg.reports.layout import REQUESTOR_REPORT
 from lastleg.schema import CANCELLED, CASE_BLIND, FAILED, PENDING, STATUS_TOTALS
@@ -124,7 +125,7 @@ def rank_usage(usage: DataFrame) -> DataFrame:
     """Number the `usage_counts` of each requestor, month and kind; the favourite is number 1."""
     lists = Groups.of(checkpointed(usage), *KEY, "kind")
     by_use = lists.ordered_by(-F.col("event_count"), *nulls_last("value"))
-    return by_use.with_position("rank_no").rows()
+    return by_use.with_windows(rank_no=position()).rows()
 
 
 def favourites(usage: DataFrame) -> DataFrame:

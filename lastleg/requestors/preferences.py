@@ -9,6 +9,7 @@ from lastleg.operators.groups import Groups
 from lastleg.operators.joins import lookup
 from lastleg.operators.lineage import checkpointed
 from lastleg.operators.ranking import top_per_group
+from lastleg.operators.windows import RunningTotal, position
 from lastleg.plans.events import having
 from lastleg.plans.orders import order_facts
 from lastleg.plans.ties import working_ties
@@ -42,7 +43,7 @@ def core_area(events: DataFrame, coverage: Fraction = Fraction(4, 5)) -> DataFra
         Groups.of(checkpointed(pins), "requestor_id")
         .with_aggregates(total=F.sum(count))
         .ordered_by(-count, "pin_code")
-        .with_running_totals(rank_no=F.lit(1), so_far=count)
+        .with_windows(rank_no=position(), so_far=RunningTotal(count))
         .rows()
     )
     still_short = (so_far - count) * coverage.denominator < total * coverage.numerator

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from lastleg.functions.columns import commonest
 from lastleg.functions.times import calendar_day, month_start, seconds_between
-from lastleg.operators.sessions import number_sessions
+from lastleg.operators.groups import Groups
+from lastleg.operators.runs import collapse_runs, within
 from lastleg.plans.events import timeline_events
 from lastleg.schema import EVENT_COLUMNS, TEXT_COLUMNS
 
@@ -41,18 +42,13 @@ def collapse_bursts(events: DataFrame, max_gap: timedelta = timedelta(seconds=60
     A burst is alike in all but time and has no pause over `max_gap`. Events without an order or
     a time can't be recognised as resent and stay as they are.
     """
-    bursts = number_sessions(timeline_events(events), TEXT_COLUMNS, "event_time", max_gap)
-    collapsed = bursts.transform(
-        lambda rows: rows.groupBy(*TEXT_COLUMNS, "session_no").agg(
-            F.min("event_time").alias("event_time"),
-            F.max("event_time").alias("last_sent_at"),
-            F.count("*").alias("copies"),
-        )
-    )
+    alike = Groups.of(timeline_events(events), *TEXT_COLUMNS).ordered_by("event_time")
+    bursts = collapse_runs(alike, "event_time", within(max_gap), last_sent_at="event_time").rows()
+    collapsed = bursts.select(*EVENT_COLUMNS, "last_sent_at", F.col("run_length").alias("copies"))
     single = events.where(F.col("order_id").isNull() | F.col("event_time").isNull()).select(
         *EVENT_COLUMNS, F.col("event_time").alias("last_sent_at"), F.lit(1).alias("copies")
     )
-    return collapsed.rows().drop("session_no").unionByName(single)
+    return collapsed.unionByName(single)
 
 
 def lateness_by_day(arrivals: DataFrame) -> DataFrame:

@@ -1,12 +1,14 @@
 """Heavy groups are really split, and get the answers that a plain window gives."""
 
 import random
+from collections import Counter
 
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from lastleg.operators.groups import SLICE, Groups, HeavyKeys
+from lastleg.operators.windows import RunningTotal, following, position, preceding
 from tests.support import assert_same_rows, frame, rows_of
 
 
@@ -42,22 +44,18 @@ def test_aggregates_match_a_window(rows, split_early):
 def test_ordered_functions_match_a_window(rows, split_early):
     window = Window.partitionBy("key").orderBy("seq")
     functions = [F.lag("label"), F.lead("label"), F.row_number(), F.sum("amount")]
-    split = (
-        Groups.of(rows, "key")
-        .ordered_by("seq")
-        .with_previous(before="label")
-        .with_next(after="label")
-        .with_position("position")
-        .with_running_totals(so_far="amount")
-    )
+    ordered = Groups.of(rows, "key").ordered_by("seq")
+    split = ordered.with_windows(before=preceding("label"), after=following("label"))
+    split = split.with_windows(position=position(), so_far=RunningTotal("amount"))
     assert_same_rows(split.rows(), rows.select("*", *(f.over(window) for f in functions)))
 
 
 def test_identical_rows_are_cut_apart_and_still_numbered_once_each(spark, split_early):
     copies = frame(spark, [("hot", 1)] * 2_000, "key string, seq bigint")
     ordered = Groups.of(copies, "key").ordered_by("seq")
-    assert max(size for _, size in ordered.groups.heavy.groupBy(SLICE).count().collect()) < 100
-    positions = ordered.with_position("position").rows().collect()
+    numbered = ordered.with_windows(position=position()).rows()
+    positions = numbered.withColumn("task", F.spark_partition_id()).collect()
+    assert max(Counter(row.task for row in positions).values()) < 100
     assert sorted(row.position for row in positions) == list(range(1, 2_001))
 
 

@@ -23,10 +23,17 @@ def test_the_partner_report_reads_the_log_once_and_joins_nothing(plan_of):
 
 @pytest.mark.parametrize(
     "name",
-    ["next_status_duration", "assignment_stints", "isolate_dropped", "partner_work_sessions"],
+    [
+        "next_status_duration",
+        "assignment_stints",
+        "collapse_resent_events",
+        "isolate_dropped",
+        "partner_work_sessions",
+    ],
 )
-def test_chained_window_functions_share_one_shuffle(plan_of, name):
-    assert plan_of(name).count("Exchange hashpartitioning") == 1
+def test_chained_window_functions_share_one_shuffle_and_one_sort(plan_of, name):
+    plan = plan_of(name)
+    assert (plan.count("Exchange hashpartitioning"), plan.count("Sort [")) == (1, 1)
 
 
 @pytest.mark.parametrize("name", ["filter_status", "sla_breach_rates", "failed_delivery_returns"])
