@@ -40,7 +40,7 @@ def similar_sets(members: DataFrame, threshold: Fraction, min_size: int = 1) ->
     small_items = ranked.select(F.col("set_id").alias("small_id"), "item")
     large_items = ranked.select(F.col("set_id").alias("large_id"), "item")
     pairs = (
-        _candidates(ranked, threshold)
+        _spread(_candidates(ranked, threshold), "small_id", "large_id")
         .join(small_items, "small_id")
         .join(large_items, ["large_id", "item"])
         .groupBy("small_id", "large_id", "sizes")
@@ -55,6 +55,11 @@ def similar_sets(members: DataFrame, threshold: Fraction, min_size: int = 1) ->
     )
 
 
+def _spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Use every shuffle partition before a join that makes much work out of few bytes."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def _is_enough(shared: Column, sizes: Column, threshold: Fraction) -> Column:
     return shared * threshold.denominator >= (sizes - shared) * threshold.numerator
 
@@ -81,7 +86,8 @@ def _candidates(ranked: DataFrame, threshold: Fraction) -> DataFrame:
     large = side("large", _is_enough(left, size + left, threshold), own_block)
     sizes = F.col("small_size") + F.col("large_size")
     return (
-        small.join(large, ["item", "block"])
+        _spread(small, "item", "block")
+        .join(_spread(large, "item", "block"), ["item", "block"])
         .where(F.struct("small_size", "small_id") < F.struct("large_size", "large_id"))
         .where(_is_enough(F.least("small_left", "large_left"), sizes, threshold))
         .select("small_id", "large_id", sizes.alias("sizes"))

@@ -111,7 +111,7 @@ def handoff_ranks(events: DataFrame, iterations: int = 20, damping: float = 0.85
         inboxes = partners.withColumn("amount", F.lit(0.0)).unionByName(messages, True)
         received = written(add_up([inboxes], ["partner_id"], totals))
         # Whatever didn't travel along an edge is shared by all.
-        travelled = received.agg(F.sum("amount")).scalar()
+        travelled = received.agg(F.sum("amount")).first()[0] or 0.0
         score = damping * F.col("amount") + (1 - damping * travelled) / count
         ranks = received.select(*partners.columns, score.alias("score"))
     return ranks

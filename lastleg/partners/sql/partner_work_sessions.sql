@@ -4,8 +4,8 @@ WITH gaps AS (
     FROM delivery_events
     WHERE event_time IS NOT NULL AND partner_id <> ''
 ), sessions AS (
-    SELECT *,
-        count(*) FILTER (after_pause) OVER (PARTITION BY partner_id ORDER BY event_time) AS session_no
+    SELECT *, count(*) FILTER (after_pause)
+        OVER (PARTITION BY partner_id ORDER BY event_time) AS session_no
     FROM gaps
 )
 SELECT partner_id, min(event_time) AS started_at, max(event_time) AS ended_at,

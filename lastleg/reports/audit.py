@@ -13,6 +13,9 @@ from lastleg.reports.layout import PARTNER_REPORT, REQUESTOR_REPORT, ReportLayou
 from lastleg.reports.store import RefusedWrite, ReportTable
 from lastleg.schema import EVENT_COLUMNS, STATUS_TOTALS
 
+# The key columns of the two reports together.
+ANY_KEY = ("pin_code", "partner_id", *requestor.KEY)
+
 ATTEMPT_SCHEMA = (
     "attempt_no int, candidate_rows bigint, violating_rows bigint, "
     "published boolean, stored_rows bigint"
@@ -38,9 +41,7 @@ def key_violations(events: DataFrame) -> DataFrame:
     violations = broken(partner_keys, PARTNER_REPORT).unionByName(
         broken(requestor_keys, REQUESTOR_REPORT), allowMissingColumns=True
     )
-    return violations.select(
-        "report_name", "pin_code", "partner_id", *requestor.KEY, "broken_rule", "event_count"
-    )
+    return violations.select("report_name", *ANY_KEY, "broken_rule", "event_count")
 
 
 def refresh_strictly(report: ReportTable, events: DataFrame) -> None:
@@ -70,6 +71,23 @@ def attempt_strict_refreshes(report: ReportTable, logs: Sequence[DataFrame]) ->
     return literal_rows(report.warehouse.spark, attempts, ATTEMPT_SCHEMA)
 
 
+def quarantined_rows(partner_report: ReportTable, requestor_report: ReportTable) -> DataFrame:
+    """The rejected rows of both reports. A requestor row shows its favourite PIN and partner."""
+    names = {
+        "total_orders": "order_count",
+        "total_orders_placed": "order_count",
+        "most_used_pin": "pin_code",
+        "most_frequent_partner_id": "partner_id",
+    }
+    first, second = (
+        report.rejected().withColumnsRenamed(names).withColumn("name", F.lit(report.layout.name))
+        for report in (partner_report, requestor_report)
+    )
+    return first.unionByName(second, allowMissingColumns=True).select(
+        F.col("name").alias("report_name"), *ANY_KEY, "order_count", "reject_reason"
+    )
+
+
 def reconcile(events: DataFrame, published: DataFrame) -> DataFrame:
     """Account for each month's staged events as rejected, of unknown status, or reported.
 

@@ -104,6 +104,20 @@ def report_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.key_violations(read_events(spark, data_dir))
 
 
+def report_quarantine(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
+    """The rows that the stored reports rejected, and why; store a missing report first."""
+    warehouse = warehouse or Warehouse(spark)
+    partners = ReportTable(warehouse, PARTNER_REPORT)
+    requestors = ReportTable(warehouse, REQUESTOR_REPORT)
+    if not partners.table.exists():
+        delivery_statistics_refresh(spark, data_dir, warehouse)
+    if not requestors.table.exists():
+        requestor_statistics_refresh(spark, data_dir, warehouse)
+    return audit.quarantined_rows(partners, requestors)
+
+
 def report_reconciliation(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:

@@ -2,8 +2,9 @@ WITH cancellations AS (
     SELECT order_id, requestor_id, event_time AS cancelled_at
     FROM (${dated_events})
     WHERE status = 'Cancelled'
-    QUALIFY row_number() OVER (PARTITION BY order_id
-        ORDER BY event_time, requestor_id NULLS LAST) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY order_id ORDER BY event_time, requestor_id NULLS LAST
+    ) = 1
 ), orders AS (
     SELECT cancellations.requestor_id, date_sub('minute', min(event_time), cancelled_at) AS minutes,
         coalesce(

@@ -6,7 +6,9 @@ WITH orders AS (
 )
 SELECT cohort_month, date_diff('month', cohort_month, month_start)::INT AS months_since,
     part AS active_requestors, whole AS cohort_size, ${percentage} AS retention_rate
-FROM (SELECT cohort_month, month_start, count(DISTINCT requestor_id) AS part
-    FROM orders GROUP BY 1, 2)
-JOIN (SELECT cohort_month, count(DISTINCT requestor_id) AS whole FROM orders GROUP BY 1)
-    USING (cohort_month)
+FROM (
+    SELECT cohort_month, month_start, count(DISTINCT requestor_id) AS part FROM orders GROUP BY 1, 2
+)
+JOIN (
+    SELECT cohort_month, count(DISTINCT requestor_id) AS whole FROM orders GROUP BY 1
+) USING (cohort_month)

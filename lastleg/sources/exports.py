@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lastleg.schema import EVENT_COLUMNS, TEXT_COLUMNS
-from lastleg.sources.files import create_text, list_names, read_text
+from lastleg.sources.files import create_text, exists, read_text
 from lastleg.sources.inputs import STREAM_OPTIONS, read_export_lines
 from lastleg.sources.warehouse import Warehouse
 
@@ -52,11 +52,12 @@ def unpack_exports(lines: DataFrame, folder: str) -> None:
 def export_folder(warehouse: Warehouse, data_dir: str) -> str:
     """A folder with the exports of the input tables as files, unpacked once per warehouse."""
     spark, base = warehouse.spark, warehouse.path("unpacked_exports")
-    if "finished" not in list_names(spark, base):
+    marker = f"{base}/finished"
+    if not exists(spark, marker):
         attempt = uuid4().hex
         unpack_exports(read_export_lines(spark, data_dir), f"{base}/{attempt}")
-        create_text(spark, f"{base}/finished", attempt)
-    return f"{base}/{read_text(spark, f'{base}/finished')}"
+        create_text(spark, marker, attempt)
+    return f"{base}/{read_text(spark, marker)}"
 
 
 def judge_lines(lines: DataFrame) -> DataFrame:

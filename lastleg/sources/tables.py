@@ -7,6 +7,7 @@ that file exists is never seen. Nothing is overwritten or deleted. A table has o
 """
 
 import json
+from bisect import bisect_left
 from collections.abc import Collection, Sequence
 from typing import NamedTuple
 from uuid import uuid4
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lastleg.operators.joins import join_null_safe, narrow_to
-from lastleg.sources.files import create_text, list_names, read_text
+from lastleg.sources.files import create_text, exists, list_names, read_text
 
 
 class Commit(NamedTuple):
@@ -36,10 +37,18 @@ class Table:
         self.schema = _as_schema(schema)
 
     def current(self) -> Commit:
-        names = [n for n in list_names(self.spark, f"{self.path}/commits") if n.endswith(".json")]
-        if not names:
+        """The latest commit. Numbers have no gaps, so it is found by bisection, not by listing."""
+
+        def is_free(number: int) -> bool:
+            return not exists(self.spark, self._commit_file(number))
+
+        beyond = 1
+        while not is_free(beyond):
+            beyond *= 2
+        latest = bisect_left(range(1, beyond), True, key=is_free)
+        if latest == 0:
             return Commit()
-        return Commit(**json.loads(read_text(self.spark, f"{self.path}/commits/{names[-1]}")))
+        return Commit(**json.loads(read_text(self.spark, self._commit_file(latest))))
 
     def exists(self) -> bool:
         return self.current().number > 0
@@ -53,6 +62,11 @@ class Table:
         """The rows as they are now; later writes don't change the returned frame."""
         return self.scan(self.current().folders)
 
+    def read_last_write(self) -> DataFrame:
+        """The rows that the latest commit wrote, without a look at any older file."""
+        number, _, folders = self.current()
+        return self.scan([folder for folder in folders if folder.startswith(f"{number:010d}")])
+
     def scan(self, folders: Sequence[str]) -> DataFrame:
         """The rows in some of the folders that a commit lists."""
         if not folders:
@@ -80,6 +94,9 @@ class Table:
         names = list_names(self.spark, f"{self.path}/data")
         return [self._locate(name) for name in names if name not in used]
 
+    def _commit_file(self, number: int) -> str:
+        return f"{self.path}/commits/{number:010d}.json"
+
     def _locate(self, folder: str) -> str:
         return f"{self.path}/data/{folder}"
 
@@ -94,7 +111,7 @@ class Table:
         casts = [f"cast(`{f.name}` AS {f.dataType.simpleString()})" for f in self.schema]
         written = self._write(rows.selectExpr(*casts), f"{number:010d}-{uuid4().hex[:8]}")
         text = json.dumps(Commit(number, batch, [*kept, *written])._asdict())
-        create_text(self.spark, f"{self.path}/commits/{number:010d}.json", text)
+        create_text(self.spark, self._commit_file(number), text)
 
 
 class PartitionedTable(Table):

@@ -59,7 +59,7 @@ class Intake:
         self._audit_load(load_no)
 
     def _audit_load(self, load_no: int) -> None:
-        files = self.lines.read().where(F.col("load_no") == load_no).groupBy("file_name")
+        files = self.lines.read_last_write().where(F.col("load_no") == load_no).groupBy("file_name")
         counts = files.agg(
             F.count("*").alias("line_count"),
             *(F.count_if(F.col("verdict") == v).alias(f"{v}_lines") for v in VERDICTS),

@@ -13,6 +13,8 @@ from lastleg.staging.arrivals import merge_into_staging, upsert_milestones
 from lastleg.staging.intake import Intake
 from lastleg.staging.spellings import find_variants
 
+LOADED_EXPORTS = "loaded_exports"
+
 
 def staging_load_csv(
     spark: SparkSession,
@@ -25,11 +27,22 @@ def staging_load_csv(
     `exports` is a folder of files. Without it, the exports kept in the input tables are loaded.
     """
     warehouse = warehouse or Warehouse(spark)
-    intake = Intake(warehouse, "loaded_exports")
+    intake = Intake(warehouse, LOADED_EXPORTS)
     intake.load_new_files(read_exports(spark, exports or export_folder(warehouse, data_dir)))
     return intake.staged()
 
 
+def staging_quarantine(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
+    """The damaged lines that `staging_load_csv` set aside, and why; load first if it never ran."""
+    warehouse = warehouse or Warehouse(spark)
+    intake = Intake(warehouse, LOADED_EXPORTS)
+    if not intake.lines.exists():
+        staging_load_csv(spark, data_dir, warehouse)
+    return intake.quarantined()
+
+
 def staging_merge_arrivals(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:

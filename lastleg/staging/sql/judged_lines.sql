@@ -1,6 +1,6 @@
 -- Every export line with its verdict and, where it has six, its fields.
 WITH split AS (
-    SELECT file_name, regexp_replace(line_text, '\r$', '') AS text,
+    SELECT file_name, line_text, regexp_replace(line_text, '\r$', '') AS text,
         regexp_full_match(text, '("([^"]|"")*"|[^,"]*)(,("([^"]|"")*"|[^,"]*)){5}') AS well_formed,
         list_transform(
             regexp_extract_all(text || ',', '("(?:[^"]|"")*"|[^,"]*),', 1),
@@ -15,7 +15,7 @@ WITH split AS (
     ) AS event_time
     FROM split
 )
-SELECT file_name, fields, event_time,
+SELECT file_name, line_text, fields, event_time,
     CASE
         WHEN text IN ('', 'OrderID,OrderRequestorID,PINCode,PartnerID,Status,Timestamp')
             THEN 'skipped'

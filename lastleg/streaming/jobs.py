@@ -1,7 +1,7 @@
 """Streaming jobs over a folder of input tables.
 
 Each reads the files that are new since it last ran on the same warehouse, and then returns its
-stored table. Run it on a schedule, or in a loop, to stay current.
+stored table. Run it on a schedule, or set `spark.lastleg.streamTrigger` to keep it running.
 """
 
 from pyspark.sql import DataFrame, SparkSession

@@ -66,8 +66,7 @@ def track_requestor_rates(events: DataFrame, warehouse: Warehouse) -> DataFrame:
 
     def store(arrived: DataFrame, batch: int) -> None:
         activity.append(numbered_activity(arrived, batch), batch)
-        history = activity.read()
-        touched = narrow_to(history, history.where(F.col("batch_no") == batch), requestor.ORDER_KEY)
+        touched = narrow_to(activity.read(), activity.read_last_write(), requestor.ORDER_KEY)
         change = written(volume_changes(touched, batch))
         totals = add_up([rates.read_near(change), change], key, requestor.TOTALS)
         rates.upsert(requestor.with_rates(totals), batch, delete_where=F.col("event_count") == 0)

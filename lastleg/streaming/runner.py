@@ -5,9 +5,14 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lastleg.sources.tables import KeyedTable
+from lastleg.sources.tables import KeyedTable, Table
 from lastleg.sources.warehouse import Warehouse
 
+StoreBatch = Callable[[DataFrame, int], None]
+
+# Set to an interval such as "30 seconds" to keep streams running instead of returning.
+TRIGGER_SETTING = "spark.lastleg.streamTrigger"
+
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -17,19 +22,20 @@ STATE_SETTINGS = {
 }
 
 
-def catch_up(
-    stream: DataFrame, warehouse: Warehouse, name: str, store: Callable[[DataFrame, int], None]
-) -> None:
-    """Pass all input that is new since the last call to `store`, in micro-batches, and return.
+def catch_up(stream: DataFrame, warehouse: Warehouse, name: str, store: StoreBatch) -> None:
+    """Pass all input that is new since the last call to `store`, in micro-batches.
 
+    This returns when the input is used up or, under `TRIGGER_SETTING`, when the query is stopped.
     `store` gets the rows that a micro-batch changed, and its number. After a stop Spark repeats
     the unfinished micro-batch under the same number, and a table that holds it already skips it.
     """
+    interval = stream.sparkSession.conf.get(TRIGGER_SETTING, None)
+    trigger = {"processingTime": interval} if interval else {"availableNow": True}
     with _state_settings(stream.sparkSession):
         query = (
             stream.writeStream.outputMode("update")
             .option("checkpointLocation", warehouse.path(f"{name}/stream"))
-            .trigger(availableNow=True)
+            .trigger(**trigger)
             .foreachBatch(store)
             .start()
         )
@@ -45,7 +51,7 @@ def keep_current(
     return table.read()
 
 
-def unless_held(table, store: Callable[[DataFrame, int], None]) -> Callable[[DataFrame, int], None]:
+def unless_held(table: Table | KeyedTable, store: StoreBatch) -> StoreBatch:
     """Skip `store` for a micro-batch that the table holds, but still let it update the state."""
 
     def store_once(rows: DataFrame, batch: int) -> None:

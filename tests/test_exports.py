@@ -1,6 +1,8 @@
 """Parsing and loading CSV exports. The damaged lines here are made up for the tests."""
 
 import os
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 
 import pytest
@@ -9,7 +11,8 @@ from lastleg.sources.exports import HEADER, judge_lines
 from lastleg.staging.intake import Intake
 from lastleg.staging.jobs import staging_load_csv
 from lastleg.streaming.jobs import stream_file_ingest
-from tests.support import assert_same_rows, frame, rows_of
+from lastleg.streaming.runner import TRIGGER_SETTING
+from tests.support import assert_same_rows, frame, rows_of, settings
 
 TIME = "2024-02-29 23:59:59"
 VERDICTS = {
@@ -52,8 +55,8 @@ def test_verdicts(spark):
 
 def test_values_are_unquoted_but_otherwise_untouched(spark):
     (row,) = judged(spark, [rf' a\ ,"say ""hi"", 🛵","\N",,\\N,"{TIME}.5"']).collect()
-    time = datetime(2024, 2, 29, 23, 59, 59, 500_000)
-    assert row[2:] == (" a\\ ", 'say "hi", 🛵', None, "", r"\\N", time)
+    sent_at = datetime(2024, 2, 29, 23, 59, 59, 500_000)
+    assert row[2:] == (" a\\ ", 'say "hi", 🛵', None, "", r"\\N", sent_at)
 
 
 @pytest.mark.parametrize(
@@ -79,3 +82,22 @@ def test_each_file_that_lands_is_loaded_once(spark, tmp_path, warehouse, job, ta
     assert rows_of(intake.quarantined()) == [("hub3.csv", "bad_shape", "O3;cut short")]
     audit = [("hub 1+2.csv", 3, 1, 0, 0, 2, 2), ("hub3.csv", 4, 2, 1, 0, 1, 0)]
     assert_same_rows(intake.audit(), audit)
+
+
+def test_a_running_stream_picks_up_files_as_they_land(spark, tmp_path, warehouse):
+    folder, intake = tmp_path / "exports", Intake(warehouse, "streamed_exports")
+    folder.mkdir()
+    with settings(spark, {TRIGGER_SETTING: "100 milliseconds"}), ThreadPoolExecutor(1) as pool:
+        running = pool.submit(stream_file_ingest, spark, str(tmp_path), warehouse, str(folder))
+        try:
+            for number in range(2):
+                (tmp_path / "upload").write_text(f"O{number},M,1,,Accepted,{TIME}")
+                (tmp_path / "upload").rename(folder / f"{number}.csv")
+                deadline = time.monotonic() + 120
+                while not intake.loads.holds(number):
+                    assert time.monotonic() < deadline and not running.done()
+                    time.sleep(0.1)
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+        assert running.result().count() == 2
