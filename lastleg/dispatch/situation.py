@@ -22,6 +22,8 @@ class DispatchPolicy:
     # The history from which a partner's speed and drop risk are estimated.
     track_record: timedelta = timedelta(days=90)
     longest_pickup_minutes: int = 120
+    # An id with fewer orders than this is more likely a misspelling than a courier.
+    min_orders: int = 2
     # An unknown partner's figures, and how many real orders they weigh as.
     prior_pickup_minutes: float = 15.0
     prior_drop_rate: float = 0.1
@@ -90,9 +92,10 @@ def available_partners(
         commonest("place", "orders").alias("home"),
         estimate("minutes", "pickups", policy.prior_pickup_minutes).alias("pickup_minutes"),
         estimate("drops", "orders", policy.prior_drop_rate).alias("drop_risk"),
-        F.max("seen_at").alias("seen_at"),
+        (F.max("seen_at") > moment(as_of - policy.available_for)).alias("is_around"),
+        (F.sum("orders") >= policy.min_orders).alias("is_known"),
     )
-    available = partners.where(F.col("seen_at") > moment(as_of - policy.available_for))
+    available = partners.where("is_around AND is_known")
     return available.select("partner_id", "home.*", "pickup_minutes", "drop_risk")
 
 

@@ -4,7 +4,7 @@ from hashlib import sha256
 
 from pyspark.sql import SparkSession
 
-from lastleg.sources.files import scratch_folder
+from lastleg.sources.files import qualified, scratch_folder
 
 
 class Warehouse:
@@ -17,7 +17,8 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, root: str | None = None, namespace: str | None = None):
         self.spark = spark
-        self.root = root or scratch_folder(spark)
+        # The catalog would resolve a relative path against its own folder.
+        self.root = qualified(spark, root or scratch_folder(spark))
         self.namespace = namespace or f"delivery_{sha256(self.root.encode()).hexdigest()[:12]}"
 
     def path(self, name: str) -> str:

@@ -6,7 +6,8 @@ from itertools import permutations
 import pytest
 
 from lastleg.dispatch import jobs
-from lastleg.dispatch.assignment import DispatchPolicy, assign_waiting_orders
+from lastleg.dispatch.assignment import assign_waiting_orders
+from lastleg.dispatch.situation import DispatchPolicy
 from lastleg.sources.inputs import SCHEMAS
 from lastleg.specs import specification
 from tests.support import (
@@ -19,8 +20,8 @@ from tests.support import (
     greedy_by_hand,
 )
 
-# Without priors, a partner's figures are exactly those of its own trips.
-POLICY = DispatchPolicy(capacity=2, prior_orders=0)
+# Without priors, a partner's figures are exactly those of its one trip.
+POLICY = DispatchPolicy(capacity=2, prior_orders=0, min_orders=1)
 NOW = NOON + timedelta(hours=5)
 
 
@@ -35,10 +36,10 @@ def waiting(order_id, minutes=200, **columns):
     return [event("PendingAssignment", minutes, order_id=order_id, partner_id="", **columns)]
 
 
-def assign(spark, *histories):
+def assign(spark, *histories, policy=POLICY):
     areas = frame(spark, LOOKUP_TABLES["pin_areas"], SCHEMAS["pin_areas"])
     events = frame(spark, [row for history in histories for row in history])
-    plan = assign_waiting_orders(events, areas, NOW, POLICY)
+    plan = assign_waiting_orders(events, areas, NOW, policy)
     return {row.order_id: row for row in plan.collect()}
 
 
@@ -103,6 +104,11 @@ def test_an_order_does_not_go_back_to_the_partner_who_dropped_it(spark):
     assert plan["dropped"].partner_id == "B"
 
 
+def test_by_default_an_id_seen_on_one_order_gets_none(spark):
+    histories = [trip("a", 1), trip("A", 30), trip("A", 30, start=60), waiting("O1")]
+    assert assign(spark, *histories, policy=DispatchPolicy())["O1"].partner_id == "A"
+
+
 def test_a_hostile_log_gives_a_feasible_plan(spark, hostile_data, split_early):
     plan = jobs.dispatch_optimization(spark, hostile_data, datetime(2024, 6, 1)).collect()
     slots = [(row.partner_id, row.slot_no) for row in plan if row.basis != "unassigned"]

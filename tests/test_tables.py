@@ -11,8 +11,9 @@ from lastleg.reports import audit, partner, requestor
 from lastleg.reports.layout import PARTNER_REPORT, REQUESTOR_REPORT
 from lastleg.reports.store import RefusedWrite, ReportTable
 from lastleg.reports.updates import restate_partner_month
-from lastleg.sources.files import create_text, shared_folder
+from lastleg.sources.files import create_text, read_text, shared_folder
 from lastleg.sources.tables import KeyedTable, Table
+from lastleg.sources.warehouse import Warehouse
 from tests.support import assert_same_rows, event, frame, rows_of
 
 PAIRS = "key string, value int"
@@ -63,7 +64,11 @@ def test_a_commit_number_can_be_taken_only_once(spark, warehouse):
     create_text(spark, warehouse.path("1.json"), "first")
     with pytest.raises(FileExistsError):
         create_text(spark, warehouse.path("1.json"), "second")
-    assert Path(warehouse.path("1.json")).read_text() == "first"
+    assert read_text(spark, warehouse.path("1.json")) == "first"
+
+
+def test_a_relative_warehouse_path_is_made_absolute(spark):
+    assert Warehouse(spark, "reports").root == f"file:{Path.cwd()}/reports"
 
 
 def test_a_cluster_must_name_its_shared_folder():
