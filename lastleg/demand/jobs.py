@@ -7,20 +7,32 @@ from lastleg.sources.inputs import read_events, read_pin_areas
 
 
 def regional_demand_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Monthly demand density at PIN, district, region and network level."""
+    """Orders, requestors and orders per km² each month, from PIN up to the whole network.
+
+    Density decides where more partners pay off.
+    """
     return patterns.density_by_place(read_events(spark, data_dir), read_pin_areas(spark, data_dir))
 
 
 def demand_by_hour_of_week(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each PIN's demand and time to accept by weekday and hour."""
+    """Each PIN's orders and mean time to accept for every hour of the week.
+
+    Busy hours with slow acceptance are the ones to staff.
+    """
     return patterns.weekly_profile(read_events(spark, data_dir))
 
 
 def assignment_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each district's daily peak of orders waiting for a partner."""
+    """The most orders that were waiting for a partner at once, per district and day.
+
+    The peak, not the daily total, sets how many partners are needed.
+    """
     return supply.peak_backlog(read_events(spark, data_dir), read_pin_areas(spark, data_dir))
 
 
 def rolling_active_partners(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each district's distinct active partners over the last 1, 7 and 28 days."""
+    """The partners seen in each district on a day, in the week to it and in four weeks to it.
+
+    The gap between the three is the reserve that could be called on.
+    """
     return supply.active_partners(read_events(spark, data_dir), read_pin_areas(spark, data_dir))

@@ -13,12 +13,18 @@ from lastleg.sources.inputs import read_arrivals, read_events, read_pin_areas
 
 
 def dispatch_pools(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pools of requestors and partners that can be dispatched separately."""
+    """Clusters of requestors and partners that work mostly with one another.
+
+    No strong tie crosses between pools, so each can have its own dispatcher.
+    """
     return pools.linked_pools(read_events(spark, data_dir))
 
 
 def preferred_partner_matching(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One dedicated partner per requestor, strongest working ties first."""
+    """Pairs of one requestor and one partner, made from the strongest ties down.
+
+    It is the basis for offering merchants a courier of their own.
+    """
     return pools.dedicated_partners(read_events(spark, data_dir))
 
 

@@ -44,14 +44,20 @@ def order_milestones(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def order_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each order's one reporting month."""
+    """The single month in which each order is counted.
+
+    It is that of the first pending event, or of the first event where none was reported.
+    """
     return orders.order_months(read_events(spark, data_dir))
 
 
 def order_lifecycle_facts(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Publish one row per order with its milestones, durations and outcome."""
+    """Store and return a table of orders with their milestones, durations and outcome.
+
+    Most questions about orders can be answered from it without going back to the events.
+    """
     facts = orders.order_facts(read_events(spark, data_dir)).select(
         "order_id",
         "requestor_id",
@@ -68,73 +74,112 @@ def order_lifecycle_facts(
 
 
 def next_status_duration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each event with the order's next status and the minutes until it."""
+    """Each event with its step number, the status after it and the minutes in between.
+
+    It shows in which status an order's time is spent.
+    """
     codes = read_status_codes(spark, data_dir)
     return sequences.numbered_steps(read_events(spark, data_dir), codes)
 
 
 def status_transition_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How orders move from status to status each month."""
+    """Per month, how often and how soon each status follows each other one.
+
+    Frequent moves that aren't allowed point to missing events or a faulty app.
+    """
     codes, moves = read_status_codes(spark, data_dir), read_status_moves(spark, data_dir)
     return sequences.transition_matrix(read_events(spark, data_dir), codes, moves)
 
 
 def lifecycle_variants(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every distinct status path that orders take."""
+    """The status sequences that occur, with their share of orders and mean length in minutes.
+
+    It shows how many orders take the plain route, and what the detours cost.
+    """
     codes = read_status_codes(spark, data_dir)
     return sequences.path_variants(read_events(spark, data_dir), codes)
 
 
 def assignment_stints(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each order's history as stretches held by one partner."""
+    """The spells in which one partner held an order, and who took over.
+
+    It is the record to consult when a reassignment is disputed.
+    """
     codes = read_status_codes(spark, data_dir)
     return sequences.partner_stints(read_events(spark, data_dir), codes)
 
 
 def lifecycle_state_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each order replayed against the allowed status moves."""
+    """Each order's events checked one by one against the allowed moves.
+
+    The first rejected event marks where its history stops making sense.
+    """
     codes, moves = read_status_codes(spark, data_dir), read_status_moves(spark, data_dir)
     return replay.replay_histories(read_events(spark, data_dir), codes, moves)
 
 
 def order_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The orders whose events contradict each other."""
+    """Orders with several requestors, PINs or deliverers, two endings, or time running backwards.
+
+    Such orders are counted more than once or drag the means, and need a look.
+    """
     return conflicts.find_conflicts(read_events(spark, data_dir))
 
 
 def lifecycle_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many orders pass the five milestones in the right order, per PIN and month."""
+    """Per PIN and month, the orders that get through each milestone in turn.
+
+    The steepest fall marks the stage at which orders, or their events, get lost.
+    """
     return progress.milestone_funnel(read_events(spark, data_dir))
 
 
 def open_orders_as_of(
     spark: SparkSession, data_dir: str, as_of: datetime = datetime(2024, 6, 1)
 ) -> DataFrame:
-    """The orders that were unfinished at a moment, and where each was stuck."""
+    """The orders without an ending at a moment, with their last event and idle time.
+
+    It is the list to chase at a month's close.
+    """
     codes = read_status_codes(spark, data_dir)
     return progress.open_orders(read_events(spark, data_dir), codes, as_of)
 
 
 def reassignment_cost(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Delivery time and cancellations by the number of partners who dropped an order."""
+    """Deliveries, cancellations and delivery time by how many partners dropped the order.
+
+    It puts a price on a drop.
+    """
     return progress.cost_of_drops(read_events(spark, data_dir))
 
 
 def failed_delivery_returns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every failed delivery, followed to its retry or return."""
+    """Each order with a failed delivery, and the delivery or return that settled it.
+
+    The unresolved ones are parcels that nobody has accounted for.
+    """
     return progress.failure_resolutions(read_events(spark, data_dir))
 
 
 def span_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The exact median and tail of the four durations per PIN and month."""
+    """The exact 50th, 90th and 99th percentile of each duration per PIN and month.
+
+    A mean hides the slow tail that customers complain about.
+    """
     return durations.duration_percentiles(read_events(spark, data_dir))
 
 
 def slow_delivery_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The deliveries that were far slower than is usual for their PIN."""
+    """Deliveries more than three interquartile ranges above their PIN's third quartile.
+
+    A few of them can explain a bad monthly mean.
+    """
     return durations.slow_deliveries(read_events(spark, data_dir))
 
 
 def status_outcome_odds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per PIN, the chance that an order in a status ends delivered, returned or cancelled."""
+    """Per PIN and status, the probability of each ending.
+
+    It tells which open orders are most at risk.
+    """
     return odds.ending_odds(read_events(spark, data_dir), read_status_codes(spark, data_dir))

@@ -2,7 +2,7 @@
 
 An order starts with a pending event. After that an allowed move is accepted and changes the state,
 an event equal to the state is repeated, and any other is rejected and skipped. Each event is thus
-judged against the last *accepted* one, which no `lag` can see: the replay is a fold.
+checked against the last *accepted* one, which no `lag` can see: the replay is a fold.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -56,7 +56,7 @@ class _Rules:
 def replay_histories(
     events: DataFrame, status_codes: DataFrame, status_moves: DataFrame
 ) -> DataFrame:
-    """Each order's end state, its events by verdict, and the first event that was rejected."""
+    """Each order's end state, its three counts of events, and the first event that was rejected."""
     moves = status_moves.select("from_status", "to_status")
     rules = _Rules(collect_small(moves, "status moves", MAX_MOVES))
     events = timeline_events(events).select("order_id", "status", "event_time")

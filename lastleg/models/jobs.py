@@ -15,7 +15,10 @@ from lastleg.sources.inputs import read_events, read_pin_areas
 def delivery_time_model(
     spark: SparkSession, data_dir: str, cutoff: datetime = datetime(2024, 4, 1)
 ) -> DataFrame:
-    """Predict each order's delivery time at the moment it is placed."""
+    """Predicted beside actual delivery minutes for the orders placed from the cutoff on.
+
+    It uses only what is known at placing, so it can quote the customer a time.
+    """
     events, areas = read_events(spark, data_dir), read_pin_areas(spark, data_dir)
     return predict_delivery_minutes(events, areas, cutoff)
 
@@ -23,31 +26,46 @@ def delivery_time_model(
 def order_outcome_model(
     spark: SparkSession, data_dir: str, cutoff: datetime = datetime(2024, 4, 1)
 ) -> DataFrame:
-    """Predict at placing time whether an order will be cancelled or its delivery will fail."""
+    """The risk of cancellation and of failure for the orders placed from the cutoff on.
+
+    A risky order can be confirmed before a partner sets out.
+    """
     return predict_outcomes(read_events(spark, data_dir), read_pin_areas(spark, data_dir), cutoff)
 
 
 def requestor_churn_model(
     spark: SparkSession, data_dir: str, cutoff: date = date(2024, 4, 15)
 ) -> DataFrame:
-    """Predict which active requestors are about to stop ordering."""
+    """Each active requestor's risk of placing no order in the 60 days from the cutoff.
+
+    It says whom to call while there is still time.
+    """
     return churn_risks(read_events(spark, data_dir), cutoff)
 
 
 def requestor_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cluster requestors into five behaviour segments."""
+    """Requestors sorted into five groups of similar size, reach and trouble.
+
+    Terms and support can then be set per group.
+    """
     return segment_requestors(read_events(spark, data_dir))
 
 
 def partner_recommendations(
     spark: SparkSession, data_dir: str, cutoff: datetime = datetime(2024, 4, 1)
 ) -> DataFrame:
-    """Recommend to each requestor five partners who haven't delivered for it yet."""
+    """For each requestor, the five partners new to it who are likeliest to serve it next.
+
+    They widen a merchant's pool before its usual couriers leave.
+    """
     return recommend_partners(read_events(spark, data_dir), cutoff)
 
 
 def district_demand_forecast(
     spark: SparkSession, data_dir: str, start: date = date(2024, 5, 6)
 ) -> DataFrame:
-    """Forecast each district's daily orders four weeks ahead."""
+    """Expected beside actual orders per district for each of 28 days.
+
+    Recruiting and shifts are planned from it.
+    """
     return forecast_demand(read_events(spark, data_dir), read_pin_areas(spark, data_dir), start)

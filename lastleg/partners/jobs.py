@@ -7,41 +7,65 @@ from lastleg.sources.inputs import read_events, read_pin_areas
 
 
 def partner_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each partner's monthly reliability, counted in orders."""
+    """Days worked and orders handled, delivered, dropped and failed per partner and month.
+
+    It counts orders rather than events, so resends don't flatter or harm anyone.
+    """
     return performance.monthly_scorecards(read_events(spark, data_dir))
 
 
 def sla_breach_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each partner's monthly record against the promised delivery times."""
+    """Per partner and month, the deliveries that took longer than promised, and by how much.
+
+    Each order is held to its own PIN's promise, which makes areas comparable.
+    """
     events, areas = read_events(spark, data_dir), read_pin_areas(spark, data_dir)
     return performance.promise_breaches(events, areas)
 
 
 def partner_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The three fastest partners in each PIN and month."""
+    """The three partners with the lowest mean delivery time in each PIN and month.
+
+    It takes three orders to enter, so that one lucky trip doesn't win.
+    """
     return performance.fastest_partners(read_events(spark, data_dir))
 
 
 def partner_adjusted_speed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each partner's pace, separated from the difficulty of the PINs served."""
+    """Each partner's ride time relative to what the PINs served demand.
+
+    Plain means would punish whoever works the large or congested areas.
+    """
     return performance.pace_factors(read_events(spark, data_dir))
 
 
 def partner_work_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each partner's working sessions and the orders handled in them."""
+    """The stretches in which a partner was never silent for over an hour.
+
+    The log has no shifts; these stand in for them when measuring output per hour.
+    """
     return workload.work_sessions(read_events(spark, data_dir))
 
 
 def partner_concurrent_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every order that a partner handled, the other orders held at the same time."""
+    """How many other orders a partner was holding during each order.
+
+    It shows who stacks orders, which may explain slow deliveries.
+    """
     return workload.concurrent_holds(read_events(spark, data_dir))
 
 
 def substitute_partners(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pairs of partners who serve largely the same requestors."""
+    """Pairs of partners who share at least half of the requestors that either serves.
+
+    Either can step in for the other at counters that they already know.
+    """
     return network.substitutes(read_events(spark, data_dir))
 
 
 def partner_handoff_rank(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far the network relies on each partner to rescue dropped orders."""
+    """A PageRank over who delivers the orders that others dropped.
+
+    High scores mark the partners whom the network would miss most.
+    """
     return network.handoff_ranks(read_events(spark, data_dir))

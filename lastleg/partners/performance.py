@@ -1,6 +1,6 @@
 """Reliability and speed of partners."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lastleg.functions.events import any_status, is_assigned
@@ -89,7 +89,7 @@ def pace_factors(events: DataFrame, iterations: int = 10) -> DataFrame:
         )
     )
 
-    def unexplained(effect: str):
+    def unexplained(effect: str) -> Column:
         return F.sum(F.col("log_minutes") - F.col("orders") * F.col(effect)) / F.sum("orders")
 
     partners = rides.select("partner_id", F.lit(0.0).alias("log_factor")).distinct()

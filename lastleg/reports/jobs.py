@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lastleg.plans.events import with_arrivals
 from lastleg.reports import attribution, audit, partner, requestor, updates
-from lastleg.reports.layout import PARTNER_REPORT, REQUESTOR_REPORT
+from lastleg.reports.layout import LAYOUTS, PARTNER_REPORT, REQUESTOR_REPORT
+from lastleg.reports.refresh import attempt_strict_refreshes, refresh_report, stored_report
 from lastleg.reports.store import ReportTable
 from lastleg.schema import ACCEPT_SPAN, DELIVER_SPAN, DOORSTEP_SPAN, PICKUP_SPAN
 from lastleg.sources.inputs import read_arrivals, read_events
@@ -17,51 +18,60 @@ from lastleg.staging.spellings import unify_spellings
 def refresh_all_reports(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Rebuild both reports from the staging log and return their stored row counts."""
-    warehouse = warehouse or Warehouse(spark)
-    delivery_statistics_refresh(spark, data_dir, warehouse)
-    requestor_statistics_refresh(spark, data_dir, warehouse)
-    counts = ReportTable(warehouse, PARTNER_REPORT).row_counts()
-    return counts.unionByName(ReportTable(warehouse, REQUESTOR_REPORT).row_counts())
+    """Rebuild both reports and say how many rows each stored and rejected.
+
+    This is the nightly job. If it is stopped anywhere, run it again.
+    """
+    warehouse, events = warehouse or Warehouse(spark), read_events(spark, data_dir)
+    first, second = (refresh_report(warehouse, layout, events).row_counts() for layout in LAYOUTS)
+    return first.unionByName(second)
 
 
 def delivery_statistics_refresh(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Rebuild and publish the partner report, quarantining rows with bad keys."""
-    report = ReportTable(warehouse or Warehouse(spark), PARTNER_REPORT)
-    report.publish(partner.partner_rows(read_events(spark, data_dir)))
-    return report.read()
+    """Rebuild and publish the partner report.
+
+    Rows with unusable keys go to quarantine, so one bad event doesn't hold up the rest.
+    """
+    events = read_events(spark, data_dir)
+    return refresh_report(warehouse or Warehouse(spark), PARTNER_REPORT, events).read()
 
 
 def requestor_statistics_refresh(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Rebuild and publish the requestor report, quarantining rows that don't fit it."""
-    report = ReportTable(warehouse or Warehouse(spark), REQUESTOR_REPORT)
-    report.publish(requestor.requestor_rows(read_events(spark, data_dir)))
-    return report.read()
+    """Rebuild and publish the requestor report.
+
+    Rows with unusable keys or over-long favourites go to quarantine.
+    """
+    events = read_events(spark, data_dir)
+    return refresh_report(warehouse or Warehouse(spark), REQUESTOR_REPORT, events).read()
 
 
 def strict_report_refresh(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Refresh the partner report all or nothing, in three attempts, and return their record.
+    """Three all-or-nothing refreshes of the partner report, and how each went.
 
-    The clean part of the staging log goes first. Then everything is tried as it was received,
-    which any bad key refuses, and last everything but the events with bad keys.
+    For readers who prefer an old report to an incomplete one. The clean part of the staging log
+    goes first. Then everything is tried as it was received, which any bad key refuses, and last
+    everything but the events with bad keys.
     """
     events = read_events(spark, data_dir)
     received = with_arrivals(events, read_arrivals(spark, data_dir))
     logs = [audit.reportable_events(events), received, audit.reportable_events(received)]
     report = ReportTable(warehouse or Warehouse(spark), PARTNER_REPORT)
-    return audit.attempt_strict_refreshes(report, logs)
+    return attempt_strict_refreshes(report, logs)
 
 
 def delivery_statistics_incremental(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Bring the stored partner report up to date with the arrival batches."""
+    """Add the open arrival batches to the stored partner report.
+
+    The result equals a rebuild, but only the orders in those batches are recomputed.
+    """
     report = ReportTable(warehouse or Warehouse(spark), PARTNER_REPORT)
     events, arrivals = read_events(spark, data_dir), read_arrivals(spark, data_dir)
     updates.update_partner_report(report, events, arrivals)
@@ -71,7 +81,10 @@ def delivery_statistics_incremental(
 def requestor_statistics_incremental(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Bring the stored requestor report up to date with the arrival batches."""
+    """Add the open arrival batches to the stored requestor report.
+
+    A late pending event can move an order to another month, so rows may also disappear.
+    """
     report = ReportTable(warehouse or Warehouse(spark), REQUESTOR_REPORT)
     events, arrivals = read_events(spark, data_dir), read_arrivals(spark, data_dir)
     updates.update_requestor_report(report, events, arrivals)
@@ -84,48 +97,65 @@ def delivery_statistics_month_backfill(
     warehouse: Warehouse | None = None,
     month: date = date(2024, 5, 1),
 ) -> DataFrame:
-    """Restate one month of the stored partner report with the events that arrived late."""
-    report = ReportTable(warehouse or Warehouse(spark), PARTNER_REPORT)
+    """Recompute one month of the stored partner report with the arrivals included.
+
+    A closed month can be corrected while the figures of all others stay as people saw them.
+    """
     events = read_events(spark, data_dir)
-    if not report.table.exists():
-        report.publish(partner.partner_rows(events))
+    report = stored_report(warehouse or Warehouse(spark), PARTNER_REPORT, events)
     log = with_arrivals(events, read_arrivals(spark, data_dir))
     updates.restate_partner_month(report, log, month)
     return report.read()
 
 
 def requestor_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The published requestor volumes that the arrivals would add, change or remove."""
+    """Requestor volumes before and after the arrivals, where they differ.
+
+    It tells account managers which figures will change before an update changes them.
+    """
     return updates.volume_restatements(read_events(spark, data_dir), read_arrivals(spark, data_dir))
 
 
 def report_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The keys that either report would have to reject, found before a refresh is tried."""
+    """Every null or over-long report key, with the rule it breaks and its events.
+
+    Run it ahead of a refresh to see what would be rejected.
+    """
     return audit.key_violations(read_events(spark, data_dir))
 
 
 def report_quarantine(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """The rows that the stored reports rejected, and why; store a missing report first."""
-    warehouse = warehouse or Warehouse(spark)
-    partners = ReportTable(warehouse, PARTNER_REPORT)
-    requestors = ReportTable(warehouse, REQUESTOR_REPORT)
-    if not partners.table.exists():
-        delivery_statistics_refresh(spark, data_dir, warehouse)
-    if not requestors.table.exists():
-        requestor_statistics_refresh(spark, data_dir, warehouse)
-    return audit.quarantined_rows(partners, requestors)
+    """The rows that the stored reports rejected, with their reasons.
+
+    It shows how many orders the published figures leave out. A missing report is stored first.
+    """
+    warehouse, events = warehouse or Warehouse(spark), read_events(spark, data_dir)
+    return audit.quarantined_rows(*(stored_report(warehouse, layout, events) for layout in LAYOUTS))
+
+
+def report_row_counts(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
+    """The published and quarantined rows of each stored report.
+
+    It is a cheap health check between refreshes. A missing report is stored first.
+    """
+    warehouse, events = warehouse or Warehouse(spark), read_events(spark, data_dir)
+    first, second = (stored_report(warehouse, layout, events).row_counts() for layout in LAYOUTS)
+    return first.unionByName(second)
 
 
 def report_reconciliation(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Reconcile the stored partner report with the staging log; store it first if it's missing."""
-    report = ReportTable(warehouse or Warehouse(spark), PARTNER_REPORT)
+    """Each month's staged events, accounted for as reported, rejected or of unknown status.
+
+    If the three don't add up, the stored report is out of date. A missing one is stored first.
+    """
     events = read_events(spark, data_dir)
-    if not report.table.exists():
-        report.publish(partner.partner_rows(events))
+    report = stored_report(warehouse or Warehouse(spark), PARTNER_REPORT, events)
     return audit.reconcile(events, report.read())
 
 
@@ -135,7 +165,10 @@ def delivery_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def delivery_statistics_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """True monthly subtotals of the partner report per PIN, per partner and overall."""
+    """The partner report's measures per month for each PIN, each partner and overall.
+
+    Orders and means can't be added up from report rows, because an order is in several.
+    """
     return partner.partner_subtotals(read_events(spark, data_dir))
 
 
@@ -219,30 +252,48 @@ def requestor_statistics_case_blind(spark: SparkSession, data_dir: str) -> DataF
 
 
 def requestor_volumes_case_blind(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Requestor volumes and rates with case and accents ignored."""
+    """Requestor volumes and rates with case and accents ignored.
+
+    A merchant whose id is spelled in several ways is then counted as one.
+    """
     return requestor.case_blind_volumes(read_events(spark, data_dir))
 
 
 def requestor_avg_time_to_deliver(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The real mean delivery time per requestor and month."""
+    """Mean minutes from placing to delivery per requestor and month.
+
+    The requestor report has a column for this but leaves it at zero.
+    """
     return requestor.mean_delivery_times(read_events(spark, data_dir))
 
 
 def final_partner(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The partner who finally holds each order."""
+    """The one partner to whom each order is credited.
+
+    That is whoever delivered it, or else whoever still held it last.
+    """
     return attribution.final_partners(read_events(spark, data_dir))
 
 
 def isolate_dropped(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every event, flagged if it is a drop or belongs to a superseded partner."""
+    """Every event, flagged if it is a drop or comes from a partner who was replaced.
+
+    Filter on the flag to measure only the work that counted.
+    """
     return attribution.flag_isolated(read_events(spark, data_dir))
 
 
 def final_partner_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The partner report with each order credited once, to its final partner."""
+    """The partner report with each order credited once, to its final partner.
+
+    Nobody then shares in the delivery time of an order that someone else finished.
+    """
     return attribution.final_partner_report(read_events(spark, data_dir))
 
 
 def attribution_gap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How each partner's figures differ between per-event and final-partner attribution."""
+    """Each partner's orders and delivery time under both ways of crediting.
+
+    It shows whose standing depends on the choice between them.
+    """
     return attribution.compare_attributions(read_events(spark, data_dir))

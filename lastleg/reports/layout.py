@@ -111,3 +111,5 @@ REQUESTOR_REPORT = ReportLayout(
     ),
     workings=("event_count",),
 )
+
+LAYOUTS = (PARTNER_REPORT, REQUESTOR_REPORT)

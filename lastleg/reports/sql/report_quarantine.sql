@@ -1,4 +1,4 @@
-WITH judged AS (
+WITH validated AS (
     SELECT 'delivery_statistics' AS report_name, pin_code, partner_id, NULL AS requestor_id,
         month_of_order, year_of_order, total_orders AS order_count,
         concat_ws(
@@ -23,4 +23,4 @@ WITH judged AS (
         )
     FROM (${requestor_statistics})
 )
-SELECT * FROM judged WHERE reject_reason <> ''
+SELECT * FROM validated WHERE reject_reason <> ''

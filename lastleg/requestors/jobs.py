@@ -7,36 +7,57 @@ from lastleg.sources.inputs import read_events, read_status_codes
 
 
 def requestor_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each requestor's order volume month by month, silent months included."""
+    """Each requestor's orders for every month since its first, with recent changes.
+
+    Months without orders appear as zero, so a merchant who is drifting away stays visible.
+    """
     return loyalty.volume_trends(read_events(spark, data_dir))
 
 
 def requestor_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many requestors of each starting month still order in later months."""
+    """Of the requestors who started in a month, the share that orders in each later one.
+
+    It shows whether newer merchants stay as long as earlier ones did.
+    """
     return loyalty.cohort_retention(read_events(spark, data_dir))
 
 
 def cancellation_stages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each requestor's cancellations by how far the order had come."""
+    """Each requestor's cancelled orders by the status that they were in.
+
+    Cancelling while pending points to a lack of partners, and at the counter to the merchant.
+    """
     events, codes = read_events(spark, data_dir), read_status_codes(spark, data_dir)
     return friction.cancellations_by_stage(events, codes)
 
 
 def failure_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The requestor and PIN pairs whose deliveries fail markedly often."""
+    """Requestor and PIN pairs whose failures are two standard deviations above the norm.
+
+    Such clusters tend to have a cause that can be fixed, such as bad addresses.
+    """
     return friction.failing_routes(read_events(spark, data_dir))
 
 
 def requestor_pickup_waits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How long partners wait at each requestor's counter."""
+    """Minutes between a partner's arrival and the pickup, per requestor and month.
+
+    That time is the merchant's doing and shouldn't be held against the partner.
+    """
     return friction.counter_waits(read_events(spark, data_dir))
 
 
 def requestor_partner_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each requestor's three most used partners, and how much stronger than chance the tie is."""
+    """The three partners who deliver most for each requestor, with share and lift.
+
+    Lift tells a real preference from a partner who is simply busy everywhere.
+    """
     return preferences.strongest_partners(read_events(spark, data_dir))
 
 
 def requestor_core_pins(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fewest PINs that carry 80% of each requestor's orders."""
+    """Each requestor's busiest PINs, down to 80% of its orders.
+
+    They are where coverage matters to that merchant.
+    """
     return preferences.core_area(read_events(spark, data_dir))

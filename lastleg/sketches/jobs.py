@@ -11,7 +11,10 @@ from lastleg.sources.warehouse import Warehouse
 def approx_distinct_orders(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Store summaries per PIN and month, and estimate distinct orders and partners from them."""
+    """Estimated distinct orders and partners per PIN, per month, both and overall.
+
+    The summaries behind them are stored, and unlike counts they can be merged in any grouping.
+    """
     summaries = estimates.distinct_summaries(read_events(spark, data_dir))
     path = (warehouse or Warehouse(spark)).path("distinct_summaries")
     table = Table(spark, path, summaries.schema)
@@ -20,10 +23,16 @@ def approx_distinct_orders(
 
 
 def approx_span_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated monthly percentiles of the four durations across the network."""
+    """Estimated percentiles of each duration in seconds, per month across the network.
+
+    A whole month is too much to sort just for three figures.
+    """
     return estimates.monthly_span_percentiles(read_events(spark, data_dir))
 
 
 def approx_frequent_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The requestor and PIN pairs that dominate the log, found in fixed memory."""
+    """The requestor and PIN pairs with at least 0.05% of all events.
+
+    It finds the log's hot keys in one pass, without counting every pair.
+    """
     return estimates.frequent_pairs(read_events(spark, data_dir))

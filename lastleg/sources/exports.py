@@ -1,4 +1,4 @@
-"""Raw CSV exports of the event log: reading a folder of them and judging each line.
+"""Raw CSV exports of the event log: reading a folder of them and classifying each line.
 
 Spark's CSV reader can't be used. It turns the blank partner into null, repairs stray quotes
 instead of reporting them and drops empty lines uncounted. Files are read as text, which splits a
@@ -23,7 +23,7 @@ LINE = rf"\A{FIELD}(?:,{FIELD}){{5}}\z"
 TIME = r"\A(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d(?:\.\d{1,6})?\z"
 
 # What can become of a line.
-SKIPPED, BAD_SHAPE, BAD_TIME, LOADED = VERDICTS = ("skipped", "bad_shape", "bad_time", "loaded")
+SKIPPED, BAD_SHAPE, BAD_TIME, LOADED = LINE_CLASSES = ("skipped", "bad_shape", "bad_time", "loaded")
 
 # An export is a single file, or a folder `export=<name>` that holds it in several parts.
 _PARTS_FOLDER = "export"
@@ -60,8 +60,8 @@ def export_folder(warehouse: Warehouse, data_dir: str) -> str:
     return f"{base}/{read_text(spark, marker)}"
 
 
-def judge_lines(lines: DataFrame) -> DataFrame:
-    """Add each line's `verdict` and, for a loaded line, the six event columns."""
+def classify_lines(lines: DataFrame) -> DataFrame:
+    """Add each line's `line_class` and, for a loaded line, the six event columns."""
     text, fields = F.col("_text"), F.col("_fields")
     raw = F.col("line_text")
     without_return = F.when(raw.endswith("\r"), F.left(raw, F.length(raw) - 1)).otherwise(raw)
@@ -71,18 +71,18 @@ def judge_lines(lines: DataFrame) -> DataFrame:
     timed = split.withColumn(
         "event_time", F.when(time_text.rlike(TIME), time_text.try_cast("timestamp_ntz"))
     )
-    verdict = (
+    line_class = (
         F.when(text.isin("", HEADER), SKIPPED)
         .when(fields.isNull(), BAD_SHAPE)
         .when(F.col("event_time").isNull() & (time_text != NULL_MARKER), BAD_TIME)
         .otherwise(LOADED)
     )
     values = {
-        name: F.when((F.col("verdict") == LOADED) & (fields[i] != NULL_MARKER), fields[i])
+        name: F.when((F.col("line_class") == LOADED) & (fields[i] != NULL_MARKER), fields[i])
         for i, name in enumerate(TEXT_COLUMNS)
     }
-    judged = timed.withColumn("verdict", verdict).withColumns(values)
-    return judged.select(*lines.columns, "verdict", *EVENT_COLUMNS)
+    classified = timed.withColumn("line_class", line_class).withColumns(values)
+    return classified.select(*lines.columns, "line_class", *EVENT_COLUMNS)
 
 
 def _fields(text: Column) -> Column:

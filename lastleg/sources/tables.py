@@ -27,6 +27,10 @@ class Commit(NamedTuple):
     batch: int | None = None
     folders: Sequence[str] = ()
 
+    def holds(self, batch: int) -> bool:
+        """Whether this batch was applied already. Batches are applied in ascending order."""
+        return self.batch is not None and batch <= self.batch
+
 
 class Table:
     """A table that is replaced as a whole or appended to."""
@@ -54,9 +58,7 @@ class Table:
         return self.current().number > 0
 
     def holds(self, batch: int) -> bool:
-        """Whether this batch was applied already. Batches are applied in ascending order."""
-        last = self.current().batch
-        return last is not None and batch <= last
+        return self.current().holds(batch)
 
     def read(self) -> DataFrame:
         """The rows as they are now; later writes don't change the returned frame."""
@@ -80,8 +82,8 @@ class Table:
 
     def append(self, rows: DataFrame, batch: int) -> None:
         """Add a batch's rows, unless the table holds that batch already."""
-        if not self.holds(batch):
-            before = self.current()
+        before = self.current()
+        if not before.holds(batch):
             self._commit(before, rows, before.folders, batch)
 
     def compact(self) -> None:
@@ -179,7 +181,7 @@ class KeyedTable:
         return self.versions.holds(batch)
 
     def read(self) -> DataFrame:
-        """All rows. Those of the first and usually largest version are only filtered."""
+        """All rows. While the changes fit in a broadcast, the first version isn't shuffled."""
         folders = self.versions.current().folders
         rows, changes = self.versions.scan(folders[:1]), self.versions.scan(folders[1:])
         if len(folders) > 1:

@@ -31,8 +31,8 @@ def assign_stores(events: DataFrame, cutoff: datetime) -> DataFrame:
     time = F.col("event_time")
     is_exception = (store_for(F.min(time)) != store_for(F.max(time))) | F.bool_or(time.isNull())
     orders = having(events, "order_id").groupBy("order_id")
-    verdicts = orders.agg(store_for(F.max(time)).alias("order_store"), is_exception.alias("keep"))
-    exceptions = written(verdicts.where("keep").drop("keep"))
+    stores = orders.agg(store_for(F.max(time)).alias("order_store"), is_exception.alias("keep"))
+    exceptions = written(stores.where("keep").drop("keep"))
     store_name = F.coalesce("order_store", store_for(time)).alias("store_name")
     return lookup(events, exceptions, ["order_id"]).select(*EVENT_COLUMNS, store_name)
 

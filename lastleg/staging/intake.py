@@ -5,22 +5,25 @@ from pyspark.sql import functions as F
 
 from lastleg.functions.columns import sums
 from lastleg.schema import EVENT_COLUMNS, EVENT_SCHEMA
-from lastleg.sources.exports import BAD_SHAPE, BAD_TIME, LOADED, VERDICTS, judge_lines
+from lastleg.sources.exports import BAD_SHAPE, BAD_TIME, LOADED, LINE_CLASSES, classify_lines
 from lastleg.sources.tables import PartitionedTable, Table
 from lastleg.sources.warehouse import Warehouse
 
-AUDIT_COUNTS = ("line_count", *(f"{verdict}_lines" for verdict in VERDICTS), "blank_partner_lines")
+LINE_SCHEMA = (
+    f"{EVENT_SCHEMA}, file_name string, line_class string, line_text string, load_no bigint"
+)
+AUDIT_COUNTS = ("line_count", *(f"{name}_lines" for name in LINE_CLASSES), "blank_partner_lines")
 
 
 class Intake:
-    """Lines are parsed once and stored by verdict, so staging and quarantine change together."""
+    """Lines are parsed once and stored by class, so staging and quarantine change together."""
 
     def __init__(self, warehouse: Warehouse, name: str):
         self.lines = PartitionedTable(
             warehouse.spark,
             warehouse.path(f"{name}/lines"),
-            f"{EVENT_SCHEMA}, file_name string, verdict string, line_text string, load_no bigint",
-            part=F.col("verdict"),
+            LINE_SCHEMA,
+            part=F.col("line_class"),
         )
         counts = ", ".join(f"{count} bigint" for count in AUDIT_COUNTS)
         self.loads = Table(
@@ -34,10 +37,10 @@ class Intake:
     def quarantined(self) -> DataFrame:
         """The damaged lines as they were received, with their file and the reason."""
         damaged = self.lines.read_parts([BAD_SHAPE, BAD_TIME])
-        return damaged.select("file_name", F.col("verdict").alias("reason"), "line_text")
+        return damaged.select("file_name", F.col("line_class").alias("reason"), "line_text")
 
     def audit(self) -> DataFrame:
-        """Per file, its lines by verdict."""
+        """Per file, its lines by class."""
         return self.loads.read().groupBy("file_name").agg(*sums(*AUDIT_COUNTS))
 
     def load_new_files(self, lines: DataFrame) -> None:
@@ -53,16 +56,16 @@ class Intake:
 
     def load(self, lines: DataFrame, load_no: int) -> None:
         """Store one numbered load. Repeating it only finishes what a stop left undone."""
-        damaged_text = F.when(F.col("verdict").isin(BAD_SHAPE, BAD_TIME), F.col("line_text"))
+        damaged_text = F.when(F.col("line_class").isin(BAD_SHAPE, BAD_TIME), F.col("line_text"))
         stored = {"line_text": damaged_text, "load_no": F.lit(load_no)}
-        self.lines.append(judge_lines(lines).withColumns(stored), load_no)
+        self.lines.append(classify_lines(lines).withColumns(stored), load_no)
         self._audit_load(load_no)
 
     def _audit_load(self, load_no: int) -> None:
         files = self.lines.read_last_write().where(F.col("load_no") == load_no).groupBy("file_name")
         counts = files.agg(
             F.count("*").alias("line_count"),
-            *(F.count_if(F.col("verdict") == v).alias(f"{v}_lines") for v in VERDICTS),
+            *(F.count_if(F.col("line_class") == c).alias(f"{c}_lines") for c in LINE_CLASSES),
             F.count_if(F.col("partner_id") == "").alias("blank_partner_lines"),
         )
         self.loads.append(counts, load_no)

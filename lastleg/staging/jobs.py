@@ -22,9 +22,10 @@ def staging_load_csv(
     warehouse: Warehouse | None = None,
     exports: str | None = None,
 ) -> DataFrame:
-    """Load new CSV exports into a staging table, quarantining damaged lines.
+    """Load the CSV exports not seen before, and return the staging table.
 
-    `exports` is a folder of files. Without it, the exports kept in the input tables are loaded.
+    Damaged lines go to quarantine rather than being guessed at. `exports` is a folder of files;
+    without it, the exports kept in the input tables are loaded.
     """
     warehouse = warehouse or Warehouse(spark)
     intake = Intake(warehouse, LOADED_EXPORTS)
@@ -35,7 +36,10 @@ def staging_load_csv(
 def staging_quarantine(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """The damaged lines that `staging_load_csv` set aside, and why; load first if it never ran."""
+    """The damaged lines that `staging_load_csv` set aside, with file and reason.
+
+    Send them back to the hub for correction. If no load has run yet, one runs first.
+    """
     warehouse = warehouse or Warehouse(spark)
     intake = Intake(warehouse, LOADED_EXPORTS)
     if not intake.lines.exists():
@@ -46,7 +50,10 @@ def staging_quarantine(
 def staging_merge_arrivals(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Merge the arrival batches into a stored staging table, skipping events that it holds."""
+    """A stored copy of the log, extended by the arrivals that are new to it.
+
+    The feed replays events, and appending it blindly would count them twice.
+    """
     events, arrivals = read_events(spark, data_dir), read_arrivals(spark, data_dir)
     return merge_into_staging(warehouse or Warehouse(spark), events, arrivals).read()
 
@@ -54,7 +61,10 @@ def staging_merge_arrivals(
 def order_milestones_upsert(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Upsert the arrival batches into a stored table of each order's milestones."""
+    """A stored table of each order's milestones, brought up to date batch by batch.
+
+    After the first run it needs only the arrivals, not the log.
+    """
     events, arrivals = read_events(spark, data_dir), read_arrivals(spark, data_dir)
     return upsert_milestones(warehouse or Warehouse(spark), events, arrivals).read()
 
@@ -65,27 +75,42 @@ def staging_archive_old_orders(
     warehouse: Warehouse | None = None,
     cutoff: datetime = datetime(2024, 1, 1),
 ) -> DataFrame:
-    """Archive the orders that ended before the cutoff, and count what each store then holds."""
+    """Split the log into an archive and a smaller staging table, and count both.
+
+    Orders move whole, once their last event is before the cutoff, so durations stay right.
+    """
     log = TieredLog(warehouse or Warehouse(spark))
     log.split(read_events(spark, data_dir), cutoff)
     return log.contents()
 
 
 def staging_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A monthly profile of each text column, to catch a broken feed."""
+    """Nulls, blanks, padding, variety and the top value of each text column per month.
+
+    A jump from one month to the next usually means that a sender has changed or broken.
+    """
     return quality.column_profile(read_events(spark, data_dir))
 
 
 def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ids and statuses that differ from a commoner spelling only in case or accents."""
+    """The ids and statuses that differ from a standard spelling only in case or accents.
+
+    Each one splits or loses counts in the exact reports until its sender is corrected.
+    """
     return find_variants(read_events(spark, data_dir))
 
 
 def collapse_resent_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The log without the events that devices sent again within a minute."""
+    """The log with each burst of resent events reduced to one row.
+
+    Devices retry within a minute, and the reports would count every retry.
+    """
     return quality.collapse_bursts(read_events(spark, data_dir))
 
 
 def arrival_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How late events arrive each day, to decide how long a month must stay open."""
+    """Per day of receipt, how far behind their own time the events came in.
+
+    It tells how long to wait before treating a month's figures as final.
+    """
     return quality.lateness_by_day(read_arrivals(spark, data_dir))

@@ -29,8 +29,8 @@ def find_variants(events: DataFrame) -> DataFrame:
     alike = Groups.of(spellings, "column_name", "blind").with_aggregates(best=F.min(preference))
     proper_status = F.when(F.col("column_name") == "status", _proper_status(blind))
     standard = F.coalesce(proper_status, "best.spelling").alias("standard")
-    judged = alike.rows().select("column_name", "spelling", standard, "event_count")
-    return judged.where(F.col("spelling") != F.col("standard"))
+    paired = alike.rows().select("column_name", "spelling", standard, "event_count")
+    return paired.where(F.col("spelling") != F.col("standard"))
 
 
 def unify_spellings(events: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
--- Every export line with its verdict and, where it has six, its fields.
+-- Every export line with its class and, where it has six, its fields.
 WITH split AS (
     SELECT file_name, line_text, regexp_replace(line_text, '\r$', '') AS text,
         regexp_full_match(text, '("([^"]|"")*"|[^,"]*)(,("([^"]|"")*"|[^,"]*)){5}') AS well_formed,
@@ -22,5 +22,5 @@ SELECT file_name, line_text, fields, event_time,
         WHEN NOT well_formed THEN 'bad_shape'
         WHEN event_time IS NULL AND fields[6] <> '\N' THEN 'bad_time'
         ELSE 'loaded'
-    END AS verdict
+    END AS line_class
 FROM timed

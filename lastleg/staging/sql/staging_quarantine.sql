@@ -1,3 +1,3 @@
-SELECT file_name, verdict AS reason, line_text
-FROM (${judged_lines})
-WHERE verdict IN ('bad_shape', 'bad_time')
+SELECT file_name, line_class AS reason, line_text
+FROM (${classified_lines})
+WHERE line_class IN ('bad_shape', 'bad_time')

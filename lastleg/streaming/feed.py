@@ -93,12 +93,12 @@ def track_unanswered_offers(
         changes = offers.where(~F.col("answered")).unionByName(withdrawn)
         alerts.upsert(changes, batch, delete_where=F.col("answered"))
 
-    catch_up(_judged_offers(feed, patience), warehouse, name, unless_held(alerts, store))
+    catch_up(_changed_offers(feed, patience), warehouse, name, unless_held(alerts, store))
     return alerts.read()
 
 
-def _judged_offers(feed: DataFrame, patience: timedelta) -> DataFrame:
-    """A stream of the offers whose verdict a micro-batch may have changed.
+def _changed_offers(feed: DataFrame, patience: timedelta) -> DataFrame:
+    """A stream of the offers that a micro-batch may have made or `answered`.
 
     State is kept per order and period of length `patience`, so an order that bounces for months
     has many small entries rather than one large one. An offer's deadline lies in the next period,

@@ -20,9 +20,10 @@ def stream_file_ingest(
     warehouse: Warehouse | None = None,
     exports: str | None = None,
 ) -> DataFrame:
-    """Load each CSV export that lands exactly once, and return an audit row per file.
+    """Watch a folder of CSV exports, load each once, and count its lines by class.
 
-    `exports` is the folder to watch. Without it, the exports kept in the input tables are loaded.
+    Events reach staging as soon as a hub uploads them. `exports` is the folder; without it, the
+    exports kept in the input tables are loaded.
     """
     warehouse, name = warehouse or Warehouse(spark), "streamed_exports"
     intake = Intake(warehouse, name)
@@ -34,7 +35,10 @@ def stream_file_ingest(
 def stream_partner_status_counts(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Keep the partner report's order and status counts current."""
+    """The partner report's counts, updated as events stream in.
+
+    They stay exact between refreshes, however an order's events are spread over time.
+    """
     events = stream_table(spark, data_dir, "delivery_events")
     return reports.track_partner_counts(events, warehouse or Warehouse(spark))
 
@@ -42,7 +46,10 @@ def stream_partner_status_counts(
 def stream_requestor_rates(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Keep requestor volumes and rates current, correcting months for late pending events."""
+    """Requestor volumes and rates, updated as events stream in.
+
+    A rise in cancellations shows the same day. Orders are moved when their pending event is late.
+    """
     events = stream_table(spark, data_dir, "delivery_events")
     return reports.track_requestor_rates(events, warehouse or Warehouse(spark))
 
@@ -50,7 +57,10 @@ def stream_requestor_rates(
 def stream_order_tracker(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Keep every order's current status and partner up to date from the live feed."""
+    """Where each order on the live feed stands now, and with whom.
+
+    Events come out of order, so the latest is chosen by its own time, not by its arrival.
+    """
     arrivals = stream_table(spark, data_dir, "event_arrivals")
     codes = read_status_codes(spark, data_dir)
     return feed.track_orders(arrivals, codes, warehouse or Warehouse(spark))
@@ -59,7 +69,10 @@ def stream_order_tracker(
 def stream_acceptance_timeouts(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Alert on orders that nobody accepts within ten minutes of becoming pending."""
+    """Offers on the live feed that went ten minutes without an answer.
+
+    Dispatchers can step in. An alert is withdrawn if the answer was merely reported late.
+    """
     arrivals = stream_table(spark, data_dir, "event_arrivals")
     return feed.track_unanswered_offers(arrivals, warehouse or Warehouse(spark))
 
@@ -67,7 +80,10 @@ def stream_acceptance_timeouts(
 def stream_district_load_windows(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Monitor each district's demand, acceptances, drops and deliveries over a sliding hour."""
+    """Offers, acceptances, drops and deliveries per district in overlapping hours.
+
+    Offers running ahead of acceptances show where partners are short right now.
+    """
     arrivals = stream_table(spark, data_dir, "event_arrivals")
     areas = read_pin_areas(spark, data_dir)
     return feed.track_district_load(arrivals, areas, warehouse or Warehouse(spark))
@@ -76,6 +92,9 @@ def stream_district_load_windows(
 def stream_dedup_arrivals(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Turn the live feed, which replays events, into a table that holds each event once."""
+    """The live feed without its replays, as a stored table.
+
+    Whatever reads that table can count rows without checking for copies.
+    """
     arrivals = stream_table(spark, data_dir, "event_arrivals")
     return feed.store_distinct_events(arrivals, warehouse or Warehouse(spark))

@@ -7,7 +7,7 @@ from datetime import datetime
 
 import pytest
 
-from lastleg.sources.exports import HEADER, judge_lines
+from lastleg.sources.exports import HEADER, classify_lines
 from lastleg.staging.intake import Intake
 from lastleg.staging.jobs import staging_load_csv
 from lastleg.streaming.jobs import stream_file_ingest
@@ -15,7 +15,7 @@ from lastleg.streaming.runner import TRIGGER_SETTING
 from tests.support import assert_same_rows, frame, rows_of, settings
 
 TIME = "2024-02-29 23:59:59"
-VERDICTS = {
+LINE_CLASSES = {
     "": "skipped",
     "\r": "skipped",
     HEADER + "\r": "skipped",
@@ -45,16 +45,17 @@ VERDICTS = {
 }
 
 
-def judged(spark, lines):
-    return judge_lines(frame(spark, [(line,) for line in lines], "line_text string"))
+def classified(spark, lines):
+    return classify_lines(frame(spark, [(line,) for line in lines], "line_text string"))
 
 
-def test_verdicts(spark):
-    assert dict(judged(spark, VERDICTS).select("line_text", "verdict").collect()) == VERDICTS
+def test_line_classes(spark):
+    found = classified(spark, LINE_CLASSES).select("line_text", "line_class")
+    assert dict(found.collect()) == LINE_CLASSES
 
 
 def test_values_are_unquoted_but_otherwise_untouched(spark):
-    (row,) = judged(spark, [rf' a\ ,"say ""hi"", 🛵","\N",,\\N,"{TIME}.5"']).collect()
+    (row,) = classified(spark, [rf' a\ ,"say ""hi"", 🛵","\N",,\\N,"{TIME}.5"']).collect()
     sent_at = datetime(2024, 2, 29, 23, 59, 59, 500_000)
     assert row[2:] == (" a\\ ", 'say "hi", 🛵', None, "", r"\\N", sent_at)
 

@@ -7,8 +7,9 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from lastleg.reports import audit, partner, requestor
+from lastleg.reports import partner, requestor
 from lastleg.reports.layout import PARTNER_REPORT, REQUESTOR_REPORT
+from lastleg.reports.refresh import refresh_strictly
 from lastleg.reports.store import RefusedWrite, ReportTable
 from lastleg.reports.updates import restate_partner_month
 from lastleg.sources.files import create_text, read_text, shared_folder
@@ -119,9 +120,9 @@ def test_a_refused_refresh_leaves_the_earlier_report(spark, warehouse):
     report = ReportTable(warehouse, PARTNER_REPORT)
     good = frame(spark, [event("Accepted")])
     bad = frame(spark, [event("Delivered"), event("Delivered", partner_id=None)])
-    audit.refresh_strictly(report, good)
+    refresh_strictly(report, good)
     with pytest.raises(RefusedWrite, match="1 of 2 rows"):
-        audit.refresh_strictly(report, bad)
+        refresh_strictly(report, bad)
     with pytest.raises(RefusedWrite, match="1 of 2 rows"):
         report.publish_strictly(partner.partner_rows(bad))
     assert_same_rows(report.read(), partner.partner_report(good))
