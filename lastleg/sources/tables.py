@@ -189,9 +189,9 @@ class KeyedTable:
             rows = unchanged.unionByName(self._newest(changes))
         return self._present(rows)
 
-    def read_near(self, keys: DataFrame) -> DataFrame:
-        """The rows of the given keys, and possibly some more."""
-        return self._present(self._newest(narrow_to(self.versions.read(), keys, self.key)))
+    def read_near(self, wanted: DataFrame, by: Sequence[str] | None = None) -> DataFrame:
+        """The rows that match `wanted` in the key or its columns `by`, and possibly some more."""
+        return self._present(self._newest(narrow_to(self.versions.read(), wanted, by or self.key)))
 
     def replace(self, rows: DataFrame, batch: int | None = None) -> None:
         self.versions.replace(self._stamped(rows, F.lit(False)), batch)

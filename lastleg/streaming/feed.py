@@ -1,32 +1,17 @@
 """Operational views of the live feed."""
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lastleg.functions.events import event_count, first_time, has_status, lifecycle_order
-from lastleg.functions.times import minutes_between, period_number
-from lastleg.operators.lineage import written
+from lastleg.functions.times import minutes_between
 from lastleg.plans.events import having, timeline_events, with_status_numbers
-from lastleg.schema import (
-    ACCEPTED,
-    CANCELLED,
-    DELIVERED,
-    DROPPED,
-    EVENT_COLUMNS,
-    EVENT_SCHEMA,
-    PENDING,
-)
-from lastleg.sources.tables import KeyedTable, Table
+from lastleg.schema import ACCEPTED, DELIVERED, DROPPED, EVENT_COLUMNS, EVENT_SCHEMA, PENDING
+from lastleg.sources.tables import Table
 from lastleg.sources.warehouse import Warehouse
 from lastleg.streaming.novelty import count_sightings
 from lastleg.streaming.runner import catch_up, keep_current, unless_held
 
-ALERT_KEY = ["order_id", "pending_at"]
-ALERT_SCHEMA = (
-    "order_id string, pending_at timestamp_ntz, pin_code string, deadline_at timestamp_ntz"
-)
 LOAD_COUNTS = {
     "pending_events": PENDING,
     "accepted_events": ACCEPTED,
@@ -68,62 +53,3 @@ def track_district_load(feed: DataFrame, pin_areas: DataFrame, warehouse: Wareho
         .select("district", F.col("window.start").alias("window_start"), *LOAD_COUNTS)
     )
     return keep_current(hours, warehouse, "district_load", ["district", "window_start"])
-
-
-def track_unanswered_offers(
-    feed: DataFrame, warehouse: Warehouse, patience: timedelta = timedelta(minutes=10)
-) -> DataFrame:
-    """Keep an alert for each pending event that no acceptance or cancellation answers in time.
-
-    An alert is stored at once and is due at its `deadline_at`. An answer withdraws it, however
-    late the answer arrives.
-    """
-    name = "acceptance_alerts"
-    alerts = KeyedTable(warehouse.spark, warehouse.path(name), ALERT_SCHEMA, ALERT_KEY)
-
-    def store(changed: DataFrame, batch: int) -> None:
-        offers = written(
-            changed.groupBy(*ALERT_KEY, "deadline_at", "answered").agg(
-                F.min("pin_code").alias("pin_code")
-            ),
-            read_with=warehouse.spark,
-        )
-        answered = offers.where("answered")
-        withdrawn = answered.join(alerts.read_near(answered), ALERT_KEY, "left_semi")
-        changes = offers.where(~F.col("answered")).unionByName(withdrawn)
-        alerts.upsert(changes, batch, delete_where=F.col("answered"))
-
-    catch_up(_changed_offers(feed, patience), warehouse, name, unless_held(alerts, store))
-    return alerts.read()
-
-
-def _changed_offers(feed: DataFrame, patience: timedelta) -> DataFrame:
-    """A stream of the offers that a micro-batch may have made or `answered`.
-
-    State is kept per order and period of length `patience`, so an order that bounces for months
-    has many small entries rather than one large one. An offer's deadline lies in the next period,
-    so two answers decide all offers of a period: its own latest and the next one's earliest.
-    """
-    time, is_offer = F.col("event_time"), has_status(PENDING)
-    relevant = timeline_events(feed).where(has_status(PENDING, ACCEPTED, CANCELLED))
-    periods_back = F.explode(F.when(is_offer, F.lit([0])).otherwise(F.lit([0, 1])))
-    back = F.col("periods_back")
-    offer = F.struct(time.alias("pending_at"), "pin_code")
-    periods = (
-        relevant.withColumn("periods_back", periods_back)
-        .groupBy("order_id", (period_number(time, patience) - back).alias("period"))
-        .agg(
-            F.collect_set(F.when(is_offer, offer)).alias("offers"),
-            F.max(F.when(~is_offer & (back == 0), time)).alias("latest_answer"),
-            F.min(F.when(back == 1, time)).alias("next_answer"),
-        )
-    )
-    deadline_at = F.col("pending_at") + F.lit(patience)
-    answered = F.col("latest_answer") >= F.col("pending_at")
-    answered |= F.col("next_answer") <= deadline_at
-    return periods.select("*", F.inline("offers")).select(
-        *ALERT_KEY,
-        "pin_code",
-        deadline_at.alias("deadline_at"),
-        answered.eqNullSafe(True).alias("answered"),
-    )

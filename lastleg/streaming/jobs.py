@@ -10,7 +10,7 @@ from lastleg.sources.exports import export_folder, stream_exports
 from lastleg.sources.inputs import read_pin_areas, read_status_codes, stream_table
 from lastleg.sources.warehouse import Warehouse
 from lastleg.staging.intake import Intake
-from lastleg.streaming import feed, reports
+from lastleg.streaming import alerts, feed, reports
 from lastleg.streaming.runner import catch_up
 
 
@@ -74,7 +74,7 @@ def stream_acceptance_timeouts(
     Dispatchers can step in. An alert is withdrawn if the answer was merely reported late.
     """
     arrivals = stream_table(spark, data_dir, "event_arrivals")
-    return feed.track_unanswered_offers(arrivals, warehouse or Warehouse(spark))
+    return alerts.track_unanswered_offers(arrivals, warehouse or Warehouse(spark))
 
 
 def stream_district_load_windows(
