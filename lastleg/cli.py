@@ -14,6 +14,7 @@ _READERS = {date: date.fromisoformat, datetime: datetime.fromisoformat}
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """One subcommand per job, with an option for each of the job's parameters."""
     parser = argparse.ArgumentParser("lastleg", description="Analytics for delivery event logs.")
     commands = parser.add_subparsers(title="jobs", metavar="JOB", dest="job", required=True)
     for name, job in all_jobs().items():

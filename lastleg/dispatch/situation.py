@@ -14,6 +14,8 @@ from lastleg.schema import ACCEPTED, DROPPED, ENDINGS, PENDING, PICKED_UP, STATU
 
 @dataclass(frozen=True)
 class DispatchPolicy:
+    """The assumptions behind an assignment. The log has no shifts, so they stand in for them."""
+
     # The orders that a partner may hold at once.
     capacity: int = 3
     # How long after its last event a partner counts as available, and an order as live.

@@ -89,6 +89,7 @@ class TargetMeans:
         )
 
     def training_rows(self) -> DataFrame:
+        """The history, prepared for `features` without each row's own fold."""
         return self._attach(self.history, self.table, "other_folds", ["fold"])
 
     def encode(self, rows: DataFrame) -> DataFrame:

@@ -86,6 +86,7 @@ class Groups:
 
     @staticmethod
     def of(rows: DataFrame, *keys: str) -> Groups:
+        """Sample and split the same rows; use `HeavyKeys` if they are costly to compute."""
         return HeavyKeys.find(rows, *keys).split(rows)
 
     def rows(self) -> DataFrame:
@@ -135,6 +136,7 @@ class OrderedGroups:
     is_spread: bool = False
 
     def unordered(self) -> Groups:
+        """The groups without the helper columns of the order."""
         return self.groups.transform(lambda rows: rows.drop(*self.order, "_row", SLICE))
 
     def rows(self) -> DataFrame:

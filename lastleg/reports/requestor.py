@@ -72,6 +72,7 @@ def requestor_totals(
 
 
 def with_rates(totals: DataFrame) -> DataFrame:
+    """Add cancelled and failed orders in percent of those placed; null without orders."""
     return totals.withColumns(
         {
             "cancellation_rate": percentage("total_cancelled", "total_orders_placed"),

@@ -11,27 +11,25 @@ of all open batches come from one scan of the log, and are then committed batch
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lastleg.functions.columns import minimums
+from lastleg.functions.events import span_minutes
 from lastleg.functions.times import month_start
-from lastleg.operators.groups import Groups
 from lastleg.operators.joins import join_null_safe, narrow_to
 from lastleg.operators.lineage import checkpointed, written
 from lastleg.operators.totals import add_up
 from lastleg.plans.events import batch_numbers, having
 from lastleg.reports import partner, requestor
 from lastleg.reports.store import ReportTable
-from lastleg.schema import EVENT_COLUMNS
+from lastleg.schema import EVENT_COLUMNS, MILESTONES, SPANS, STATUS_TOTALS
 from lastleg.sources.tables import Table
 
 # The batch of the staging log itself. A report that was written in any other way than here holds
 # no batch, not even this one, and is rebuilt before batches are added to it.
 STAGED = -(2**63)
 
-# An order's history just before (sign -1) or just after (sign 1) a batch.
-VIEW = ("batch", "sign")
-
 
 def update_partner_report(report: ReportTable, events: DataFrame, arrivals: DataFrame) -> None:
     """Apply the batches that the stored partner report doesn't hold yet."""
@@ -88,17 +86,52 @@ def update_requestor_report(report: ReportTable, events: DataFrame, arrivals: Da
 
 
 def partner_changes(shares: DataFrame, first_batch: int) -> DataFrame:
-    """What each `batch` from the first on adds to the partner totals, from shares by `batch_no`."""
-    views = _views(shares, ["order_id"], first_batch)
-    orders = Groups.of(views, "order_id", *VIEW)
-    merged = orders.transform(lambda rows: partner.merge_shares(rows, *VIEW))
-    return _net(partner.partner_totals(merged, *VIEW), partner.KEY, partner.TOTALS)
+    """What each `batch` from the first on adds to the partner totals, from shares by `batch_no`.
+
+    A batch's own shares count in full. An order's earlier shares count only where the batch moves
+    one of its milestones, and then by the difference that this makes to its spans.
+    """
+    batch_no, batch = F.col("batch_no"), F.col("batch")
+    # Both windows see one row per batch, however large the order is.
+    so_far = Window.partitionBy("order_id").orderBy("batch")
+    first_in_row = batch_no == F.min(batch_no).over(Window.partitionBy("order_id", *partner.KEY))
+    spans = F.struct(*(minutes.alias(name) for name, minutes in span_minutes().items()))
+    steps = (
+        shares.groupBy("order_id", batch_no.alias("batch"))
+        .agg(*minimums(*MILESTONES))
+        .withColumns({name: F.min(name).over(so_far) for name in MILESTONES})
+        .withColumn("new", F.when(F.col("order_id").isNotNull(), spans))
+        .select("order_id", batch, "new", F.lag("new").over(so_far).alias("old"))
+        .where(batch >= first_batch)
+    )
+    is_revised = (batch_no < batch) & ~F.col("new").eqNullSafe(F.col("old"))
+    affected = (
+        join_null_safe(shares.withColumn("is_first", first_in_row), steps, ["order_id"], "inner")
+        .withColumn("own", batch_no == batch)
+        .where(F.col("own") | is_revised)
+    )
+    changes = ["count(if(own AND is_first, order_id, NULL)) AS total_orders"]
+    changes += [f"sum(if(own, {name}, 0)) AS {name}" for name in STATUS_TOTALS]
+    for span in SPANS:
+        new, old = f"new.{span.minutes}", f"if(own, NULL, old.{span.minutes})"
+        changes.append(f"sum(weight * (nvl({new}, 0) - nvl({old}, 0))) AS {span.name}_sum")
+        known = f"nvl2({new}, 1, 0) - nvl2({old}, 1, 0)"
+        changes.append(f"sum(weight * ({known})) AS {span.name}_weight")
+    return affected.groupBy(batch, *partner.KEY).agg(*map(F.expr, changes))
 
 
 def volume_changes(activity: DataFrame, first_batch: int) -> DataFrame:
-    """Like `partner_changes`, for the requestor totals and from activity by `batch_no`."""
-    views = _views(activity, requestor.ORDER_KEY, first_batch)
-    return _net(requestor.requestor_totals(views, *VIEW), requestor.KEY, requestor.TOTALS)
+    """Like `partner_changes`, for the requestor totals and from activity by `batch_no`.
+
+    Each order of a batch is counted as it was before (`sign` -1) and as it is now (`sign` 1).
+    """
+    batch_no, batch, order = F.col("batch_no"), F.col("batch"), requestor.ORDER_KEY
+    touches = activity.where(batch_no >= first_batch).select(*order, batch_no.alias("batch"))
+    known = join_null_safe(activity, touches.distinct(), order, "inner").where(batch_no <= batch)
+    signs = F.when(batch_no < batch, F.lit([-1, 1])).otherwise(F.lit([1]))
+    totals = requestor.requestor_totals(known.withColumn("sign", F.explode(signs)), "batch", "sign")
+    signed = [F.expr(f"sum(sign * {name}) AS {name}") for name in requestor.TOTALS]
+    return totals.groupBy(batch, *requestor.KEY).agg(*signed)
 
 
 def restate_partner_month(report: ReportTable, log: DataFrame, month: date) -> None:
@@ -148,17 +181,3 @@ def _numbered_log(
     staged = events.select(*EVENT_COLUMNS, F.lit(STAGED).alias("batch_no"))
     log = staged.unionByName(arrivals.select(*staged.columns))
     return narrow_to(log, arrivals.where(F.col("batch_no") >= first_batch), order_key)
-
-
-def _views(history: DataFrame, order_key: list[str], first_batch: int) -> DataFrame:
-    """A copy of an order's history for each `VIEW` of each open batch that touches the order."""
-    batch_no, batch = F.col("batch_no"), F.col("batch")
-    touches = history.where(batch_no >= first_batch).select(*order_key, batch_no.alias("batch"))
-    known = join_null_safe(history, touches.distinct(), order_key, "inner").where(batch_no <= batch)
-    signs = F.when(batch_no < batch, F.lit([-1, 1])).otherwise(F.lit([1]))
-    return known.withColumn("sign", F.explode(signs))
-
-
-def _net(by_view: DataFrame, key: list[str], totals: tuple[str, ...]) -> DataFrame:
-    signed = [F.expr(f"sum(sign * {name}) AS {name}") for name in totals]
-    return by_view.groupBy("batch", *key).agg(*signed)

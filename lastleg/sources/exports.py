@@ -44,9 +44,14 @@ def stream_exports(spark: SparkSession, folder: str) -> DataFrame:
 def unpack_exports(lines: DataFrame, folder: str) -> None:
     """Turn exports that are kept as a table of lines back into files in a new folder."""
     # Cutting by range keeps a small export in one part and spreads a large one over many tasks.
-    in_ranges = lines.repartitionByRange("file_name", "line_id")
-    named = in_ranges.select(F.url_encode("file_name").alias(_PARTS_FOLDER), "line_text")
-    named.write.partitionBy(_PARTS_FOLDER).text(folder)
+    # A line with a byte order mark goes last, since the reader strips one that opens a file.
+    has_mark = F.col("line_text").startswith("\ufeff")
+    parts = (
+        lines.repartitionByRange("file_name", "line_id")
+        .withColumn(_PARTS_FOLDER, F.url_encode("file_name"))
+        .sortWithinPartitions(_PARTS_FOLDER, has_mark, "line_no")
+    )
+    parts.select(_PARTS_FOLDER, "line_text").write.partitionBy(_PARTS_FOLDER).text(folder)
 
 
 def export_folder(warehouse: Warehouse, data_dir: str) -> str:

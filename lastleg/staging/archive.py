@@ -52,9 +52,11 @@ class TieredLog:
         )
 
     def split(self, events: DataFrame, cutoff: datetime) -> None:
+        """Fill both stores anew from the whole log."""
         self.table.replace(assign_stores(events, cutoff))
 
     def read(self, store_name: str) -> DataFrame:
+        """The events in `ARCHIVE` or in `STAGING`."""
         parts = {part for part, _ in self.table.locations() if part.startswith(store_name)}
         return self.table.read_parts(parts).select(*EVENT_COLUMNS)
 

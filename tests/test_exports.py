@@ -7,7 +7,8 @@ from datetime import datetime
 
 import pytest
 
-from lastleg.sources.exports import HEADER, classify_lines
+from lastleg.sources.exports import HEADER, classify_lines, read_exports, unpack_exports
+from lastleg.sources.inputs import SCHEMAS
 from lastleg.staging.intake import Intake
 from lastleg.staging.jobs import staging_load_csv
 from lastleg.streaming.jobs import stream_file_ingest
@@ -60,6 +61,14 @@ def test_values_are_unquoted_but_otherwise_untouched(spark):
     assert row[2:] == (" a\\ ", 'say "hi", 🛵', None, "", r"\\N", sent_at)
 
 
+def test_unpacked_exports_read_back_unchanged(spark, tmp_path):
+    texts = ["\ufeff" + HEADER, "", "\r", "a\rb", " padded ", "🛵", "🛵"]
+    lines = [(name, text) for name in ("hub 1+2%.csv", "north/é=3", "_4", "") for text in texts]
+    numbered = [(i, name, i + 1, text) for i, (name, text) in enumerate(lines)]
+    unpack_exports(frame(spark, numbered, SCHEMAS["event_file_lines"]), str(tmp_path / "files"))
+    assert_same_rows(read_exports(spark, str(tmp_path / "files")), lines)
+
+
 @pytest.mark.parametrize(
     "job, table", [(staging_load_csv, "loaded_exports"), (stream_file_ingest, "streamed_exports")]
 )
