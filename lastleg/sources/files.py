@@ -6,6 +6,7 @@ from uuid import uuid4
 from pyspark.sql import SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_WRITE_BYTES = 2**22
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -60,14 +61,19 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def create_text(spark: SparkSession, path: str, text: str) -> None:
-    """Make a new file that appears with its whole text or not at all."""
+def create_file(spark: SparkSession, path: str, content: bytes) -> None:
+    """Make a new file that appears with its whole content or not at all."""
     system, location = _locate(spark, path)
     draft = location.suffix(f".{uuid4().hex}.draft")
     stream = system.create(draft, False)
     try:
-        stream.write(text.encode())
+        for start in range(0, len(content), _WRITE_BYTES):
+            stream.write(content[start : start + _WRITE_BYTES])
     finally:
         stream.close()
     if system.exists(location) or not system.rename(draft, location):
         raise FileExistsError(f"{path} was created by another writer")
+
+
+def create_text(spark: SparkSession, path: str, text: str) -> None:
+    create_file(spark, path, text.encode())
