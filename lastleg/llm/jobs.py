@@ -4,13 +4,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lastleg.llm.articles import extract_articles
-from lastleg.llm.corpus import read_corpus
+from lastleg.llm.convnet import fit_quality, score_quality
+from lastleg.llm.corpus import is_held_out, read_corpus
+from lastleg.llm.decontamination import find_contamination
 from lastleg.llm.identifiers import labelled_samples
+from lastleg.llm.jaccard import Similarity, duplicate_groups
+from lastleg.llm.languages import fit_languages, identify_languages
 from lastleg.llm.packing import pack_documents
 from lastleg.llm.privacy import ENTITIES, sanitise
+from lastleg.llm.rules import judge_quality
 from lastleg.llm.secrets import PATTERNS, fit_randomness, scan_secrets
 from lastleg.llm.spans import span_summary
 from lastleg.llm.urls import judge_urls
+from lastleg.operators.joins import lookup
 from lastleg.operators.small import literal_rows
 
 # The standing URL rules: host, path and verdict.
@@ -38,6 +44,58 @@ def html_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
     return extract_articles(read_corpus(spark, data_dir, "pages"))
 
 
+def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's main language and its mixture of languages, judged by its text alone.
+
+    A quarter of the documents are `held_out` from learning, to measure the accuracy on.
+    """
+    docs, held_out = read_corpus(spark, data_dir, "documents"), is_held_out(folds=4, fold=2)
+    found = identify_languages(docs, fit_languages(docs.where(~held_out)))
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "mixture")
+
+
+def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document is long and varied enough, and reads like others in its language."""
+    return judge_quality(read_corpus(spark, data_dir, "documents"))
+
+
+def quality_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's chance of being labelled as good, learned from the labelled ones.
+
+    A third of the documents are `held_out` from learning, to measure the accuracy on.
+    """
+    docs, held_out = read_corpus(spark, data_dir, "documents"), is_held_out(folds=3, fold=1)
+    labels = read_corpus(spark, data_dir, "labels").where(~held_out)
+    network = fit_quality(docs, labels.select("doc_id", F.col("quality").alias("label")))
+    predicted = (F.col("score") >= 0.5).cast("int")
+    return score_quality(docs, network).select(
+        "doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted")
+    )
+
+
+def jaccard_join(
+    spark: SparkSession, data_dir: str, shingle_words: int = 4, min_percent: int = 85
+) -> DataFrame:
+    """Each document's group of exact and near copies, named by its smallest id."""
+    docs = read_corpus(spark, data_dir, "documents")
+    return duplicate_groups(docs, Similarity(shingle_words, min_percent))
+
+
+def decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document holds benchmark items, which would inflate a model's scores, and which."""
+    docs = read_corpus(spark, data_dir, "documents")
+    matches = find_contamination(docs, read_corpus(spark, data_dir, "benchmark"))
+    found = matches.groupBy("doc_id").agg(
+        F.sort_array(F.collect_set("item_id")).alias("item_ids"), F.min("edits").alias("min_edits")
+    )
+    return lookup(docs.select("doc_id"), found, ["doc_id"]).select(
+        "doc_id",
+        F.col("min_edits").isNotNull().alias("contaminated"),
+        F.coalesce("item_ids", F.array()).alias("item_ids"),
+        "min_edits",
+    )
+
+
 def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each document holds passwords, keys or other random-looking tokens.
 
