@@ -12,9 +12,6 @@ from lastleg.plans.orders import order_facts
 
 FACTORS = ("requestor_id", "kind", "pin_code", "district", "area_class", "hour", "weekday")
 
-# Longer deliveries are mostly forgotten status updates. They are learned as this long.
-LONGEST_MINUTES = 240
-
 
 def placings(events: DataFrame, pin_areas: DataFrame) -> DataFrame:
     """The orders that have a pending event, with `FACTORS` as known from that event alone.
@@ -43,14 +40,13 @@ def predict_delivery_minutes(
     """
     minutes = F.col("deliver_minutes")
     past, future = (orders.where(minutes >= 0) for orders in _split(events, pin_areas, cutoff))
-    log_minutes = F.log1p(F.least(minutes, F.lit(LONGEST_MINUTES)))
-    history = past.withColumn("log_minutes", log_minutes)
+    history = past.withColumn("log_minutes", F.log1p(minutes))
     means = TargetMeans(history, "order_id", FACTORS, ["log_minutes"])
     features = means.features("log_minutes", prior_rows=10)
     estimate = fit_regression(means.training_rows(), features, "log_minutes")
-    bounded = F.greatest(F.lit(0.0), F.least(F.expm1(estimate), F.lit(LONGEST_MINUTES)))
+    predicted = F.greatest(F.lit(0.0), F.expm1(estimate))
     return means.encode(future).select(
-        "order_id", minutes.alias("actual_minutes"), bounded.alias("predicted_minutes")
+        "order_id", minutes.alias("actual_minutes"), predicted.alias("predicted_minutes")
     )
 
 

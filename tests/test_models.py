@@ -65,6 +65,17 @@ def test_delivery_times_beat_the_median(spark, data_dir, sql):
     assert error <= 0.8 * (result.actual_minutes - median).abs().median()
 
 
+def test_long_deliveries_are_predicted_as_long(spark, hostile_data):
+    events = [
+        event(status, 24 * 60 * day + minutes, order_id=str(day))
+        for day in range(100)
+        for status, minutes in (("PendingAssignment", 0), ("Delivered", 590 + day % 21))
+    ]
+    areas = read_pin_areas(spark, hostile_data)
+    predicted = predict_delivery_minutes(frame(spark, events), areas, HOSTILE_CUTOFF).collect()
+    assert predicted and all(580 < order.predicted_minutes < 620 for order in predicted)
+
+
 def test_outcome_risks_rank_well_and_are_calibrated(spark, data_dir, sql):
     result = jobs.order_outcome_model(spark, data_dir).toPandas()
     outcomes = sql("""
