@@ -2,22 +2,29 @@
 
 import argparse
 import inspect
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date, datetime
 from typing import get_args
 
 from lastleg.registry import Job, all_jobs
+from lastleg.reports.commands import publish_report
+from lastleg.reports.store import RefusedWrite
 from lastleg.session import build_session
+from lastleg.sources.batches import ChangedBatch
 from lastleg.sources.warehouse import Warehouse
 
 _READERS = {date: date.fromisoformat, datetime: datetime.fromisoformat}
 
 
-def build_parser() -> argparse.ArgumentParser:
+def delivery_commands() -> dict[str, Job]:
+    return {"publish_report": publish_report, **all_jobs()}
+
+
+def build_parser(jobs: Mapping[str, Job], program: str = "lastleg") -> argparse.ArgumentParser:
     """One subcommand per job, with an option for each of the job's parameters."""
-    parser = argparse.ArgumentParser("lastleg", description="Analytics for delivery event logs.")
+    parser = argparse.ArgumentParser(program, description="Run a job over a folder of tables.")
     commands = parser.add_subparsers(title="jobs", metavar="JOB", dest="job", required=True)
-    for name, job in all_jobs().items():
+    for name, job in jobs.items():
         text = inspect.getdoc(job)
         summary = text.splitlines()[0].replace("%", "%%")
         _add_options(commands.add_parser(name, help=summary, description=text), job)
@@ -34,11 +41,13 @@ def _add_options(command: argparse.ArgumentParser, job: Job) -> None:
             command.add_argument("--namespace", help="catalog database for the report tables")
         else:
             kind, *_ = get_args(parameter.annotation) or [parameter.annotation]
+            is_required = parameter.default is parameter.empty
             command.add_argument(
                 f"--{name.replace('_', '-')}",
                 type=_READERS.get(kind, kind),
+                required=is_required,
                 default=parameter.default,
-                help="default: %(default)s",
+                help=None if is_required else "default: %(default)s",
             )
 
 
@@ -48,8 +57,16 @@ def _own_parameters(job: Job) -> dict[str, inspect.Parameter]:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    args = build_parser().parse_args(argv)
-    job = all_jobs()[args.job]
+    try:
+        run(delivery_commands(), argv)
+    except (RefusedWrite, ChangedBatch) as refusal:
+        raise SystemExit(f"refused: {refusal}") from refusal
+
+
+def run(jobs: Mapping[str, Job], argv: Sequence[str] | None, program: str = "lastleg") -> None:
+    """Run the job that the arguments name, and show or save its result."""
+    args = build_parser(jobs, program).parse_args(argv)
+    job = jobs[args.job]
     spark = build_session(args.master)
     if "output" in args:
         args.warehouse = Warehouse(spark, args.output, args.namespace)

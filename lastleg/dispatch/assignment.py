@@ -1,17 +1,18 @@
 """Assigning the orders that wait at one moment to the open slots of partners.
 
-1. In each district the most urgent orders get the slots with the fewest expected minutes. No other
-   choice of as many slots has a lower total. Live orders go before stale ones, then old before new.
-2. Who takes which order doesn't change that total, so the chosen slots are dealt out again: first
-   to the waiting requestor that the partner has delivered for most, then by urgency.
-3. Orders left over go to the best spare slots in their region. So does an order that would have
-   gone back to the partner who last dropped it.
+Live orders are served in three passes, the oldest first:
 
-Every step pairs two sorted lists, so no order is ever compared with all partners.
+1. In each district they are due the slots with the fewest expected minutes. Who takes which of
+   those doesn't change the total, so a slot first goes to the waiting requestor that its partner
+   has delivered for most.
+2. The other orders get the best open slots of their district,
+3. and those left over the best of their region.
+
+Only then do stale orders get what is still open, by district and by region. No order ever goes to a
+partner who has dropped it.
 """
 
 from datetime import datetime
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,10 +23,10 @@ from lastleg.dispatch.situation import (
     open_slots,
     unfinished_orders,
 )
+from lastleg.dispatch.slots import Plan
 from lastleg.functions.columns import commonest
 from lastleg.functions.times import minutes_between, moment
-from lastleg.operators.joins import lookup
-from lastleg.operators.lineage import checkpointed, written
+from lastleg.operators.lineage import written
 from lastleg.operators.matching import pair_in_order
 from lastleg.plans.events import having
 from lastleg.plans.ties import working_ties
@@ -51,20 +52,14 @@ def assign_waiting_orders(
     partners = available_partners(known, pin_areas, as_of, policy)
     slots = open_slots(partners, unfinished, policy).select(F.struct(*_SLOT).alias("slot"))
 
-    chosen, spare = _pair(_together(orders, checkpointed(slots)), "district")
-    earmarked = _earmark_slots(chosen, working_ties(known))
-    by_affinity, others = _settle(earmarked, "district", "is_stale", "requestor_id")
-    by_district, refused = _settle(others, "district", "is_stale")
-    by_region, unmatched = _settle(_together(spare, refused.select("order")), "region_name")
-
-    outcomes = {
-        "affinity": by_affinity,
-        "district": by_district,
-        "region": by_region,
-        "unassigned": having(unmatched, "order").select("order"),
-    }
-    labelled = [rows.withColumn("basis", F.lit(basis)) for basis, rows in outcomes.items()]
-    return _together(*labelled).select(
+    plan = Plan(written(orders), written(slots))
+    live = plan.orders.where(~F.col("order.is_stale"))
+    plan.fill("affinity", *_earmarked(live, plan.slots, working_ties(known)))
+    for is_stale in (False, True):
+        for basis, key in (("district", "district"), ("region", "region_name")):
+            asking = plan.orders.where(F.col("order.is_stale") == is_stale)
+            plan.fill(basis, _keyed(asking, key), _keyed(plan.slots, key))
+    return plan.rows().select(
         "order.order_id",
         "order.requestor_id",
         "order.pin_code",
@@ -79,39 +74,21 @@ def assign_waiting_orders(
     )
 
 
-def _earmark_slots(chosen: DataFrame, ties: DataFrame) -> DataFrame:
-    """Keep each slot for live or for stale orders, and name the waiting requestor it prefers."""
-    partners = chosen.select("slot.partner_id", "slot.district").distinct()
-    requestors = chosen.select("order.district", "order.requestor_id").distinct()
-    favourites = (
-        ties.join(partners, "partner_id")
-        .join(requestors, ["district", "requestor_id"])
-        .groupBy("partner_id")
-        .agg(commonest("requestor_id", "deliveries").alias("favourite"))
-    )
-    slot = F.col("slot").withField("is_stale", F.col("order.is_stale"))
-    slot = slot.withField("requestor_id", F.col("favourite"))
-    marked = lookup(chosen.select("*", "slot.partner_id"), favourites, ["partner_id"])
-    return checkpointed(marked.select("order", slot.alias("slot")))
+def _keyed(rows: DataFrame, key: str) -> DataFrame:
+    (name,) = rows.columns
+    return rows.select(f"{name}.{key}", name)
 
 
-def _pair(rows: DataFrame, *keys: str) -> tuple[DataFrame, DataFrame]:
-    """Pair the `order`s and `slot`s in `rows` anew within the keys: the pairs, and the rest."""
-    orders, slots = (
-        having(rows, side).select(*(f"{side}.{key}" for key in keys), side)
-        for side in ("order", "slot")
+def _earmarked(orders: DataFrame, slots: DataFrame, ties: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The orders and slots that are due in each district, by the requestor that each prefers."""
+    pairs = pair_in_order(_keyed(orders, "district"), _keyed(slots, "district"), ["district"])
+    due = written(having(pairs, "order", "slot"))
+    due_orders = due.select("district", "order.requestor_id", "order")
+    due_slots = due.select("district", "slot.partner_id", "slot")
+    favourites = (
+        ties.join(due_slots.drop("slot").distinct(), "partner_id")
+        .join(due_orders, ["district", "requestor_id"], "semi")
+        .groupBy("partner_id")
+        .agg(commonest("requestor_id", "deliveries").alias("requestor_id"))
     )
-    pairs = checkpointed(pair_in_order(orders, slots, keys).select("order", "slot"))
-    complete = F.col("order").isNotNull() & F.col("slot").isNotNull()
-    return pairs.where(complete), pairs.where(~complete)
-
-
-def _settle(rows: DataFrame, *keys: str) -> tuple[DataFrame, DataFrame]:
-    """Like `_pair`, but an order and the partner who dropped it stay among the rest."""
-    pairs, rest = _pair(rows, *keys)
-    goes_back = F.col("slot.partner_id").eqNullSafe(F.col("order.dropped_by"))
-    return pairs.where(~goes_back), _together(rest, pairs.where(goes_back))
-
-
-def _together(*frames: DataFrame) -> DataFrame:
-    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
+    return due_orders, written(due_slots.join(favourites, "partner_id").drop("partner_id"))

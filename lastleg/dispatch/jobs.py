@@ -1,15 +1,16 @@
 """Dispatch jobs over a folder of input tables."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lastleg.dispatch import pools
 from lastleg.dispatch.assignment import assign_waiting_orders
+from lastleg.dispatch.rounds import plan_rounds
 from lastleg.dispatch.situation import DispatchPolicy
 from lastleg.plans.events import with_arrivals
-from lastleg.sources.inputs import read_arrivals, read_events, read_pin_areas
+from lastleg.sources.inputs import read_arrivals, read_events, read_pin_areas, read_table
 
 
 def dispatch_pools(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,11 +30,19 @@ def preferred_partner_matching(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dispatch_optimization(
-    spark: SparkSession, data_dir: str, as_of: datetime | None = None
+    spark: SparkSession,
+    data_dir: str,
+    as_of: datetime | None = None,
+    capacity: int = 3,
+    available_days: float = 14,
+    live_days: float = 1,
+    half_life_days: float = 90,
 ) -> DataFrame:
     """Assign waiting orders to available partners by speed, load, drop risk and affinity.
 
-    `as_of` defaults to the feed's last receipt, or with an empty feed to the log's last event.
+    `as_of` defaults to the feed's last receipt, or with an empty feed to the log's last event. A
+    partner is available, and an order live, for so many days after its last event. A partner's past
+    orders lose half their weight every `half_life_days`.
     """
     events, arrivals = read_events(spark, data_dir), read_arrivals(spark, data_dir)
     as_of = (
@@ -42,5 +51,15 @@ def dispatch_optimization(
         or events.agg(F.max("event_time")).first()[0]
         or datetime.now()
     )
-    areas = read_pin_areas(spark, data_dir)
-    return assign_waiting_orders(with_arrivals(events, arrivals), areas, as_of, DispatchPolicy())
+    spans = (timedelta(days=days) for days in (available_days, live_days, half_life_days))
+    policy, areas = DispatchPolicy(capacity, *spans), read_pin_areas(spark, data_dir)
+    return assign_waiting_orders(with_arrivals(events, arrivals), areas, as_of, policy)
+
+
+def dispatch_rounds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Assign each dispatch round's waiting orders to nearby partners who have room.
+
+    It works from shifts and positions, where `dispatch_optimization` has only the log.
+    """
+    queue, shifts = (read_table(spark, data_dir, t) for t in ("dispatch_queue", "partner_shifts"))
+    return plan_rounds(queue, shifts)

@@ -1,13 +1,14 @@
 """The state of the network at one moment: which orders wait, and who could take them."""
 
+import math
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lastleg.functions.columns import commonest
-from lastleg.functions.events import any_status, first_time, has_status, is_assigned
+from lastleg.functions.columns import commonest, sums
+from lastleg.functions.events import any_status, first_time, has_status, names_courier
 from lastleg.functions.times import minutes_between, moment
 from lastleg.schema import ACCEPTED, DROPPED, ENDINGS, PENDING, PICKED_UP, STATUS_TOTALS
 
@@ -21,11 +22,8 @@ class DispatchPolicy:
     # How long after its last event a partner counts as available, and an order as live.
     available_for: timedelta = timedelta(days=14)
     live_for: timedelta = timedelta(days=1)
-    # The history from which a partner's speed and drop risk are estimated.
-    track_record: timedelta = timedelta(days=90)
-    longest_pickup_minutes: int = 120
-    # An id with fewer orders than this is more likely a misspelling than a courier.
-    min_orders: int = 2
+    # Speed and drop risk come from a partner's whole history. An order this old weighs half.
+    half_life: timedelta = timedelta(days=90)
     # An unknown partner's figures, and how many real orders they weigh as.
     prior_pickup_minutes: float = 15.0
     prior_drop_rate: float = 0.1
@@ -49,10 +47,11 @@ def unfinished_orders(events: DataFrame, as_of: datetime, policy: DispatchPolicy
     offered, held, dropped = range(3)
     stage = F.when(has_status(PENDING), offered).when(has_status(DROPPED), dropped).otherwise(held)
     last = F.max(F.struct(time, stage.alias("stage"), "partner_id"))
+    dropper = F.when(has_status(DROPPED), F.col("partner_id"))
     orders = events.where(has_status(*STATUS_TOTALS.values())).groupBy("order_id")
     states = orders.agg(
         *(latest(n, F.col(n).isNotNull()).alias(n) for n in ("requestor_id", "pin_code")),
-        latest("partner_id", has_status(DROPPED)).alias("dropped_by"),
+        F.sort_array(F.collect_set(dropper)).alias("dropped_by"),
         F.min(time).alias("placed_at"),
         (F.max(time) <= moment(as_of - policy.live_for)).alias("is_stale"),
         (last["stage"] != held).alias("is_waiting"),
@@ -65,40 +64,42 @@ def unfinished_orders(events: DataFrame, as_of: datetime, policy: DispatchPolicy
 def available_partners(
     events: DataFrame, pin_areas: DataFrame, as_of: datetime, policy: DispatchPolicy
 ) -> DataFrame:
-    """Recently seen partners with their usual district, `pickup_minutes` and `drop_risk`."""
+    """Recently seen partners with their usual district, `pickup_minutes` and `drop_risk`.
+
+    Every pickup counts, in a geometric mean, which a few forgotten status updates hardly move.
+    """
     pickup = minutes_between(first_time(ACCEPTED), first_time(PICKED_UP))
+    age = minutes_between(F.max("event_time"), moment(as_of))
+    weight = F.pow(0.5, age / (policy.half_life / timedelta(minutes=1)))
+    timed = F.when(pickup >= 0, weight)
     places = (
-        events.where(is_assigned() & (F.col("event_time") > moment(as_of - policy.track_record)))
+        events.where(names_courier())
         .join(pin_areas, "pin_code")
         .groupBy("partner_id", "region_name", "district", "order_id")
         .agg(
-            F.when(pickup.between(0, policy.longest_pickup_minutes), pickup).alias("pickup"),
-            any_status(DROPPED).alias("dropped"),
+            weight.alias("orders"),
+            F.when(any_status(DROPPED), weight).alias("drops"),
+            timed.alias("pickups"),
+            (timed * F.log1p(pickup)).alias("log_minutes"),
             F.max("event_time").alias("seen_at"),
         )
         .groupBy("partner_id", F.struct("region_name", "district").alias("place"))
-        .agg(
-            F.count("*").alias("orders"),
-            F.count_if("dropped").alias("drops"),
-            F.count("pickup").alias("pickups"),
-            F.sum("pickup").alias("minutes"),
-            F.max("seen_at").alias("seen_at"),
-        )
+        .agg(*sums("orders", "drops", "pickups", "log_minutes"), F.max("seen_at").alias("seen_at"))
     )
 
     def estimate(total: str, count: str, prior: float) -> Column:
-        observed = F.coalesce(F.sum(total), F.lit(0))
-        return (observed + prior * policy.prior_orders) / (F.sum(count) + policy.prior_orders)
+        observed, orders = (F.coalesce(F.sum(name), F.lit(0)) for name in (total, count))
+        blend = F.try_divide(observed + prior * policy.prior_orders, orders + policy.prior_orders)
+        return F.coalesce(blend, F.lit(prior))
 
+    log_minutes = estimate("log_minutes", "pickups", math.log1p(policy.prior_pickup_minutes))
     partners = places.groupBy("partner_id").agg(
         commonest("place", "orders").alias("home"),
-        estimate("minutes", "pickups", policy.prior_pickup_minutes).alias("pickup_minutes"),
+        F.expm1(log_minutes).alias("pickup_minutes"),
         estimate("drops", "orders", policy.prior_drop_rate).alias("drop_risk"),
         (F.max("seen_at") > moment(as_of - policy.available_for)).alias("is_around"),
-        (F.sum("orders") >= policy.min_orders).alias("is_known"),
     )
-    available = partners.where("is_around AND is_known")
-    return available.select("partner_id", "home.*", "pickup_minutes", "drop_risk")
+    return partners.where("is_around").select("partner_id", "home.*", "pickup_minutes", "drop_risk")
 
 
 def open_slots(partners: DataFrame, unfinished: DataFrame, policy: DispatchPolicy) -> DataFrame:
@@ -117,5 +118,5 @@ def open_slots(partners: DataFrame, unfinished: DataFrame, policy: DispatchPolic
         partners.join(holders.agg(F.count("*").alias("load")), "partner_id", "left")
         .withColumn("slot_no", F.explode(F.sequence(F.lit(1), F.lit(policy.capacity))))
         .where(F.col("slot_no") > F.coalesce("load", F.lit(0)))
-        .withColumn("expected_minutes", expected_minutes)
+        .withColumn("expected_minutes", F.round(expected_minutes, 6))
     )

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from lastleg.functions.columns import nulls_last
 from lastleg.functions.times import minutes_between
-from lastleg.schema import MILESTONES, SPANS, STATUS_TOTALS
+from lastleg.schema import CASE_BLIND, MILESTONES, SPANS, STATUS_TOTALS
 
 
 def has_status(*statuses: str) -> Column:
@@ -21,6 +21,17 @@ def is_assigned() -> Column:
     return F.col("partner_id").isNotNull() & (F.col("partner_id") != "")
 
 
+def names_courier() -> Column:
+    """Whether `partner_id` could be sent an order: unlike `is_assigned`, white space can't."""
+    return F.col("partner_id").rlike(r"(?U)\S").eqNullSafe(True)
+
+
+def proper_status(column: str) -> Column:
+    """The known status that a text spells if case and accents are ignored, else null."""
+    blind = F.collate(column, CASE_BLIND)
+    return F.coalesce(*(F.when(blind == status, status) for status in STATUS_TOTALS.values()))
+
+
 def any_status(*statuses: str) -> Column:
     """Aggregate: whether some event has one of the statuses."""
     return F.bool_or(has_status(*statuses))

@@ -21,6 +21,7 @@ def reported_mean(total: ColumnOrName, count: ColumnOrName) -> Column:
     """A mean as the reports state it: to 4 places and then to 2, so 51/101 is 0.51.
 
     It is null for no values, and for a mean beyond the column's eight digits, which in minutes
-    (190 years) only a broken clock can produce.
+    (190 years) only a broken clock can produce. A stored report tells the two apart by the count,
+    and quarantines a row with such a mean.
     """
     return _ratio(total, count).try_cast("decimal(10,2)")

@@ -32,6 +32,11 @@ def period_number(time: ColumnOrName, length: timedelta) -> Column:
     return F.floor(seconds_between(moment(date(1970, 1, 1)), time) / int(length.total_seconds()))
 
 
+def period_start(number: Column, length: timedelta) -> Column:
+    """The time at which the period with a `period_number` begins."""
+    return moment(date(1970, 1, 1)) + F.lit(length) * number
+
+
 def calendar_day(time: ColumnOrName) -> Column:
     return as_column(time).cast("date")
 

@@ -5,13 +5,15 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lastleg.functions.times import minutes_between
+from lastleg.functions.columns import nulls_last, sums
+from lastleg.functions.events import first_time, has_status
+from lastleg.functions.times import minutes_between, month_start
 from lastleg.operators.joins import lookup
 from lastleg.operators.lineage import written
 from lastleg.operators.ranking import exact_percentiles
-from lastleg.plans.events import having
+from lastleg.plans.events import having, timeline_events
 from lastleg.plans.orders import order_facts
-from lastleg.schema import SPANS
+from lastleg.schema import DELIVERED, PENDING, SPANS
 
 
 def one_row_per_span(
@@ -44,3 +46,52 @@ def slow_deliveries(events: DataFrame, min_orders: int = 20, fence: int = 3) ->
     q1, q3 = F.col("q1_minutes"), F.col("q3_minutes")
     is_slow = F.col("deliver_minutes") > q3 + fence * (q3 - q1)
     return lookup(timed, quartiles, ["pin_code"]).where(is_slow).select(*timed.columns, q1, q3)
+
+
+def explain_mean_changes(events: DataFrame) -> DataFrame:
+    """Each PIN's part in a month's change of the overall mean delivery minutes.
+
+    `speed_effect` is the change of the PIN's mean at its average share of orders, and `mix_effect`
+    the change of its share at its average mean. Over a month's PINs they add up to the whole change.
+    A PIN without orders in one of the two months takes its mean from the other.
+    """
+    placing = F.min(F.when(has_status(PENDING), F.struct("event_time", *nulls_last("pin_code"))))
+    orders = (
+        timeline_events(events)
+        .where(has_status(PENDING, DELIVERED))
+        .groupBy("order_id")
+        .agg(
+            month_start(placing["event_time"]),
+            placing["pin_code"].alias("pin_code"),
+            minutes_between(placing["event_time"], first_time(DELIVERED)).alias("minutes"),
+        )
+    )
+    key = ["month_start", "pin_code"]
+    timed = having(orders, "minutes").groupBy(*key)
+    pins = timed.agg(F.count("*").alias("orders"), *sums("minutes"))
+    # A month's figures are needed in its own row and, as the prior ones, in the next month's.
+    twice = pins.withColumn("lag", F.explode(F.lit([0, 1])))
+    both = twice.withColumn("month_start", F.add_months("month_start", "lag")).groupBy(*key)
+
+    def side(lag: int, count: str, mean: str) -> list[Column]:
+        own = F.col("lag") == lag
+        return [
+            F.sum(F.when(own, F.col("orders")).otherwise(0)).alias(count),
+            F.max(F.when(own, F.col("minutes") / F.col("orders"))).alias(mean),
+        ]
+
+    pairs = written(both.agg(*side(0, "order_count", "now"), *side(1, "prior_orders", "before")))
+    months = pairs.groupBy("month_start").agg(
+        F.sum("order_count").alias("total"), F.sum("prior_orders").alias("prior_total")
+    )
+    mean, prior_mean = F.coalesce("now", "before"), F.coalesce("before", "now")
+    share, prior_share = F.expr("order_count / total"), F.expr("prior_orders / prior_total")
+    return pairs.join(months.where("total > 0 AND prior_total > 0"), "month_start").select(
+        *key,
+        "order_count",
+        "prior_orders",
+        mean.alias("mean_minutes"),
+        prior_mean.alias("prior_mean_minutes"),
+        ((mean - prior_mean) * (share + prior_share) / 2).alias("speed_effect"),
+        ((share - prior_share) * (mean + prior_mean) / 2).alias("mix_effect"),
+    )

@@ -177,6 +177,14 @@ def slow_delivery_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     return durations.slow_deliveries(read_events(spark, data_dir))
 
 
+def delivery_time_change_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's change in mean delivery time, split by PIN into changed speed and shifted demand.
+
+    The network can get slower while every PIN gets faster, if orders move to the slow ones.
+    """
+    return durations.explain_mean_changes(read_events(spark, data_dir))
+
+
 def status_outcome_odds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per PIN and status, the probability of each ending.
 

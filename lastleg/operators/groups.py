@@ -9,8 +9,9 @@ Heavy groups get the same answers without ever being gathered:
 * ordered functions run in range-partitioned slices, and one summary row per slice carries
   neighbours and running totals across the cuts.
 
-The sample decides only the route that a group takes, never a result. There are at most
-`MAX_HEAVY_KEYS` heavy keys and a few slices for each, which bounds everything that is broadcast.
+The sample decides only the route that a group takes, never a result. However large the table is,
+no light group and no slice is much above `ALWAYS_HEAVY_ROWS`. Heavy keys and slice summaries are
+broadcast only up to `MAX_BROADCAST_ROWS`; beyond that they are joined, and Spark splits hot keys.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ from pyspark.sql import functions as F
 
 from lastleg.functions.columns import ColumnOrName, as_column
 from lastleg.operators.joins import join_null_safe
-from lastleg.operators.lineage import checkpointed
+from lastleg.operators.lineage import checkpointed, written
 from lastleg.operators.windows import WindowFunction
 
 # A group is heavy if it would fill half of an average shuffle partition, or has more rows than
@@ -32,7 +33,7 @@ from lastleg.operators.windows import WindowFunction
 HEAVY_ROWS_SETTING = "spark.lastleg.heavyGroupRows"
 DEFAULT_HEAVY_ROWS = 50_000
 ALWAYS_HEAVY_ROWS = 500_000
-MAX_HEAVY_KEYS = 100_000
+MAX_BROADCAST_ROWS = 500_000
 
 # The sampled rows, and the slices, of a group that is just heavy.
 SAMPLED_ROWS_PER_HEAVY_GROUP = 100
@@ -57,21 +58,30 @@ class HeavyKeys:
         floor = int(conf.get(HEAVY_ROWS_SETTING, str(DEFAULT_HEAVY_ROWS)))
         rate = min(1.0, SAMPLED_ROWS_PER_HEAVY_GROUP / floor)
         sample = rows.select(*keys).sample(fraction=rate, seed=0)
-        sizes = sample.groupBy(*keys).agg((F.count("*") / rate).alias("_size"))
-        total, largest = sizes.agg(F.sum("_size"), F.max("_size")).fillna(0).first()
-        too_large = min(total / (2 * partitions), ALWAYS_HEAVY_ROWS)
-        limit = max(floor, too_large, total / MAX_HEAVY_KEYS)
-        if largest <= limit:
-            return cls(keys)
-        values = checkpointed(sizes.where(F.col("_size") > limit).select(*keys))
-        return cls(keys, values, math.ceil(total / max(floor, limit / SLICES_PER_HEAVY_GROUP)))
-
-    def split(self, rows: DataFrame) -> Groups:
-        """Group the sampled rows, or any rows that were derived from them."""
+        sizes = sample.groupBy(*keys).agg((F.count("*") / rate).alias("_size")).persist()
+        try:
+            total, largest = sizes.agg(F.sum("_size"), F.max("_size")).fillna(0).first()
+            limit = max(floor, min(total / (2 * partitions), ALWAYS_HEAVY_ROWS))
+            if largest <= limit:
+                return cls(keys)
+            heavy = checkpointed(sizes.where(F.col("_size") > limit))
+        finally:
+            sizes.unpersist()
+        heavy_rows = heavy.agg(F.sum("_size")).first()[0]
+        slices = math.ceil(heavy_rows / max(floor, limit / SLICES_PER_HEAVY_GROUP))
+        return cls(keys, heavy.select(*keys), slices)
+
+    def split(self, rows: DataFrame, costly: bool = False) -> Groups:
+        """Group the sampled rows, or any rows that were derived from them.
+
+        Rows that are `costly` to compute are written once if there is more than one route to take.
+        """
         if self.values is None:
             return Groups(self.keys, rows, None, 0)
-        light = join_null_safe(rows, F.broadcast(self.values), self.keys, "left_anti")
-        heavy = join_null_safe(rows, F.broadcast(self.values), self.keys, "left_semi")
+        rows = written(rows) if costly else rows
+        values = _broadcast_if_few(self.values, self.slices)
+        light = join_null_safe(rows, values, self.keys, "left_anti")
+        heavy = join_null_safe(rows, values, self.keys, "left_semi")
         return Groups(self.keys, light, heavy, self.slices)
 
 
@@ -106,9 +116,9 @@ class Groups:
         light = self.light.withColumns({name: a.over(group) for name, a in aggregates.items()})
         if self.heavy is None:
             return replace(self, light=light)
-        totals = self.heavy.groupBy(*self.keys).agg(*_named(aggregates))
+        totals = checkpointed(self.heavy.groupBy(*self.keys).agg(*_named(aggregates)))
         heavy = join_null_safe(
-            self.heavy.drop(*aggregates), F.broadcast(checkpointed(totals)), self.keys, "inner"
+            self.heavy.drop(*aggregates), _broadcast_if_few(totals, self.slices), self.keys, "inner"
         )
         return replace(self, light=light, heavy=heavy)
 
@@ -158,7 +168,7 @@ class OrderedGroups:
         group = Window.partitionBy(*keys).orderBy(*self.order)
         light = self.groups.light.withColumns({n: f.in_group(group) for n, f in functions.items()})
         if heavy is not None:
-            carries = F.broadcast(self._carries(functions))
+            carries = _broadcast_if_few(self._carries(functions), self.groups.slices)
             in_slice = Window.partitionBy(*keys, SLICE).orderBy(*self.order, "_row")
             columns = {n: f.in_slice(in_slice, F.col("_carry")[n]) for n, f in functions.items()}
             carrying = join_null_safe(self._spread(), carries, [*keys, SLICE], "inner")
@@ -194,5 +204,10 @@ class OrderedGroups:
         return heavy if self.is_spread else heavy.repartitionById(self.groups.slices, SLICE)
 
 
+def _broadcast_if_few(summaries: DataFrame, slices: int) -> DataFrame:
+    """Every heavy key fills a slice, so there are under two pairs of key and slice per slice."""
+    return F.broadcast(summaries) if 2 * slices <= MAX_BROADCAST_ROWS else summaries
+
+
 def _named(columns: dict[str, Column]) -> list[Column]:
     return [column.alias(name) for name, column in columns.items()]

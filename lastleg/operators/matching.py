@@ -64,9 +64,10 @@ def pair_in_order(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Dat
     Each side has the keys and one more column, which also gives its order. Whatever is left over
     on the longer side comes back paired with null. This takes two sorts, and never forms all pairs.
     """
+    return with_places(left, keys).join(with_places(right, keys), [*keys, "place"], "full").drop("place")
 
-    def numbered(side: DataFrame) -> DataFrame:
-        (value,) = side.drop(*keys).columns
-        return Groups.of(side, *keys).ordered_by(value).with_windows(_place=position()).rows()
 
-    return numbered(left).join(numbered(right), [*keys, "_place"], "full").drop("_place")
+def with_places(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Number the rows of each key from 1, as `place`, in the order of their one other column."""
+    (value,) = rows.drop(*keys).columns
+    return Groups.of(rows, *keys).ordered_by(value).with_windows(place=position()).rows()

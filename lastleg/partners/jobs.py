@@ -2,8 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lastleg.partners import network, performance, workload
-from lastleg.sources.inputs import read_events, read_pin_areas
+from lastleg.operators.lineage import written
+from lastleg.partners import clocks, network, performance, workload
+from lastleg.sources.inputs import read_events, read_pin_areas, read_table
+from lastleg.sources.tables import Table
+from lastleg.sources.warehouse import Warehouse
 
 
 def partner_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,3 +72,19 @@ def partner_handoff_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     High scores mark the partners whom the network would miss most.
     """
     return network.handoff_ranks(read_events(spark, data_dir))
+
+
+def partner_clock_offsets(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
+    """How far each partner's device clock is off, and the negative durations that explains.
+
+    Every message is stored with its corrected time beside the original, in `corrected_messages`.
+    """
+    messages = read_table(spark, data_dir, "device_events")
+    offsets = written(clocks.estimate_offsets(messages))
+    corrected = clocks.correct_times(messages, offsets)
+    path = (warehouse or Warehouse(spark)).path("corrected_messages")
+    table = Table(spark, path, corrected.schema)
+    table.replace(corrected)
+    return clocks.effect_of_correction(table.read(), offsets)

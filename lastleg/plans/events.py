@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from lastleg.functions.events import first_time
 from lastleg.operators.groups import Groups
-from lastleg.operators.small import collect_small
 from lastleg.schema import EVENT_COLUMNS, MILESTONES, PENDING
 
 
@@ -26,12 +25,6 @@ def with_arrivals(events: DataFrame, arrivals: DataFrame) -> DataFrame:
     return events.select(*EVENT_COLUMNS).unionByName(arrivals.select(*EVENT_COLUMNS))
 
 
-def batch_numbers(arrivals: DataFrame) -> list[int]:
-    """The load batches present, in the order in which they are to be applied."""
-    batches = collect_small(arrivals.select("batch_no").distinct(), "batches")
-    return sorted(row.batch_no for row in batches)
-
-
 def with_status_numbers(events: DataFrame, status_codes: DataFrame) -> DataFrame:
     """Add `status_no`, which is null for unlisted statuses."""
     return events.join(status_codes, "status", "left")
@@ -40,9 +33,8 @@ def with_status_numbers(events: DataFrame, status_codes: DataFrame) -> DataFrame
 def with_milestones(events: DataFrame) -> DataFrame:
     """Put the order's five milestones on each event; an event without an order has none."""
     times = {name: first_time(status) for name, status in MILESTONES.items()}
-    annotated = Groups.of(events, "order_id").with_aggregates(**times).rows()
-    has_order = F.col("order_id").isNotNull()
-    return annotated.withColumns({name: F.when(has_order, F.col(name)) for name in MILESTONES})
+    annotated = Groups.of(having(events, "order_id"), "order_id").with_aggregates(**times).rows()
+    return annotated.unionByName(events.where("order_id IS NULL"), allowMissingColumns=True)
 
 
 def with_first_pending(events: DataFrame) -> DataFrame:

@@ -18,19 +18,24 @@ from lastleg.functions.events import (
     milestone_times,
     status_totals,
 )
+from lastleg.functions.numbers import reported_mean
 from lastleg.functions.times import minutes_between, month_and_year
 from lastleg.operators.groups import Groups, HeavyKeys
+from lastleg.operators.lineage import written
 from lastleg.plans.events import having
+from lastleg.plans.orders import order_facts
 from lastleg.reports.layout import PARTNER_REPORT
 from lastleg.reports.partner import merge_shares, partner_totals, with_means
-from lastleg.schema import DELIVERED, DROPPED, EVENT_COLUMNS
+from lastleg.reports.requestor import usage_counts, with_favourites
+from lastleg.schema import CANCELLED, DELIVERED, DROPPED, EVENT_COLUMNS, FAILED
 
 
-def final_partners(events: DataFrame) -> DataFrame:
-    """Each order's `final_partner_id`."""
-    partners = having(events, "order_id").groupBy("order_id", "partner_id").agg(_best_claim())
-    orders = partners.groupBy("order_id").agg(F.max("claim").alias("claim"))
-    return orders.select("order_id", _final_partner().alias("final_partner_id"))
+def final_partners(events: DataFrame, **flags: str) -> DataFrame:
+    """Each order's `final_partner_id`, and per flag whether any of its events has that status."""
+    partners = having(events, "order_id").groupBy("order_id", "partner_id")
+    claims = partners.agg(_best_claim(), *(any_status(s).alias(name) for name, s in flags.items()))
+    orders = claims.groupBy("order_id").agg(*(F.max(n).alias(n) for n in ("claim", *flags)))
+    return orders.select("order_id", _final_partner().alias("final_partner_id"), *flags)
 
 
 def flag_isolated(events: DataFrame) -> DataFrame:
@@ -49,6 +54,11 @@ def final_partner_report(events: DataFrame) -> DataFrame:
 
     Milestones come from the remaining events, and each order weighs once in a mean.
     """
+    return final_partner_rows(events).select(*PARTNER_REPORT.columns)
+
+
+def final_partner_rows(events: DataFrame) -> DataFrame:
+    """The rows of `final_partner_report` together with their workings, as they are stored."""
     events = having(events, "order_id")
     shares = events.groupBy("order_id", "pin_code", "partner_id").agg(
         _best_claim(),
@@ -66,13 +76,35 @@ def final_partner_report(events: DataFrame) -> DataFrame:
 
     orders = (
         HeavyKeys.find(events, "order_id")
-        .split(shares)
+        .split(shares, costly=True)
         .with_aggregates(
             claim=F.max("claim"), opened_at=F.min("pending_at"), first_at=F.min("first_at")
         )
         .transform(credit_to_final_partner)
     )
-    return with_means(partner_totals(orders)).select(*PARTNER_REPORT.columns)
+    return with_means(partner_totals(orders))
+
+
+def attributed_requestor_rows(events: DataFrame) -> DataFrame:
+    """The requestor report with each order counted once, and its mean delivery time filled in.
+
+    The order's opening event gives its requestor, month and PIN, and its partner is the final one.
+    """
+    openings = order_facts(events).select(
+        "order_id", "requestor_id", "pin_code", F.col("placed_at").alias("event_time"), "deliver_minutes"
+    )
+    endings = final_partners(events, cancelled=CANCELLED, failed=FAILED)
+    orders = written(openings.join(endings, "order_id"))
+    timed = F.count("deliver_minutes")
+    totals = orders.groupBy("requestor_id", *month_and_year("event_time")).agg(
+        F.count("*").alias("total_orders_placed"),
+        F.count_if("cancelled").alias("total_cancelled"),
+        F.count_if("failed").alias("total_delivery_failed"),
+        timed.alias("timed_orders"),
+        reported_mean(F.sum("deliver_minutes"), timed).alias("avg_time_to_deliver"),
+    )
+    usage = usage_counts(orders.withColumnRenamed("final_partner_id", "partner_id"))
+    return with_favourites(totals, usage)
 
 
 def compare_attributions(events: DataFrame) -> DataFrame:
@@ -83,7 +115,7 @@ def compare_attributions(events: DataFrame) -> DataFrame:
     )
     orders = (
         HeavyKeys.find(events, "order_id")
-        .split(shares)
+        .split(shares, costly=True)
         .with_aggregates(
             claim=F.max("claim"), pending_at=F.min("pending_at"), delivered_at=F.min("delivered_at")
         )

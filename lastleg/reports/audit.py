@@ -1,14 +1,15 @@
 """Checks around a refresh: which keys would be refused, and whether the result adds up."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lastleg.functions.events import event_count, has_status
 from lastleg.functions.times import month_and_year, month_start
 from lastleg.reports import partner, requestor
-from lastleg.reports.layout import PARTNER_REPORT, REQUESTOR_REPORT, ReportLayout
+from lastleg.reports.layout import LAYOUTS, PARTNER_REPORT, REQUESTOR_REPORT, ReportLayout
 from lastleg.reports.store import ReportTable
 from lastleg.schema import EVENT_COLUMNS, STATUS_TOTALS
+from lastleg.staging.archive import ARCHIVE, STAGING
 
 # The key columns of the two reports together.
 ANY_KEY = ("pin_code", "partner_id", *requestor.KEY)
@@ -71,8 +72,7 @@ def reconcile(events: DataFrame, published: DataFrame) -> DataFrame:
             F.count_distinct("order_id").alias("distinct_orders"),
         )
     )
-    month = F.make_date("year_of_order", "month_of_order", F.lit(1)).alias("month_start")
-    reported = published.groupBy(month).agg(
+    reported = published.groupBy(_report_month()).agg(
         F.sum(sum(map(F.col, STATUS_TOTALS))).alias("reported_events"),
         F.sum("total_orders").alias("reported_orders"),
     )
@@ -88,5 +88,53 @@ def reconcile(events: DataFrame, published: DataFrame) -> DataFrame:
     )
 
 
+def control_totals(partner_report: ReportTable, requestor_report: ReportTable) -> DataFrame:
+    """Per stored report and month, its rows and the sums to check another system against."""
+    is_published = F.col("reject_reason").isNull()
+
+    def totals(report: ReportTable, name: str, mean: str) -> DataFrame:
+        months = report.candidates().groupBy(
+            F.lit(name).alias("report_name"), "month_of_order", "year_of_order"
+        )
+        return months.agg(
+            F.count_if(is_published).alias("row_count"),
+            F.count("reject_reason").alias("rejected_count"),
+            _total(report.layout.order_total, is_published).alias("order_total"),
+            _total("total_cancelled", is_published).alias("cancelled_total"),
+            _total(mean, is_published).cast("decimal(20,2)").alias("deliver_minutes_sum"),
+        )
+
+    partners = totals(partner_report, LAYOUTS.partner.name, "time_to_deliver")
+    return partners.union(totals(requestor_report, LAYOUTS.requestor.name, "avg_time_to_deliver"))
+
+
+def monthly_account(staged: DataFrame, partners: DataFrame, requestors: DataFrame) -> DataFrame:
+    """Per month of the events, which have a `store_name`: where they are and what was published."""
+    stores = staged.groupBy(month_start("event_time")).agg(
+        F.count_if(F.col("store_name") == STAGING).alias("staged_events"),
+        F.count_if(F.col("store_name") == ARCHIVE).alias("archived_events"),
+    )
+    partner_months = partners.groupBy(_report_month()).agg(
+        F.count("*").alias("partner_rows"),
+        F.sum("total_orders").alias("partner_orders"),
+        F.sum("time_to_deliver").alias("deliver_minutes_sum"),
+    )
+    requestor_months = requestors.groupBy(_report_month()).agg(
+        F.count("*").alias("requestor_rows"),
+        F.sum("total_orders_placed").alias("orders_placed"),
+        F.sum("total_cancelled").alias("orders_cancelled"),
+    )
+    months = stores.join(partner_months, "month_start", "left")
+    return months.join(requestor_months, "month_start", "left").fillna(0)
+
+
+def _total(column: str, where: Column) -> Column:
+    return F.coalesce(F.sum(F.when(where, F.col(column))), F.lit(0))
+
+
+def _report_month() -> Column:
+    return F.make_date("year_of_order", "month_of_order", F.lit(1)).alias("month_start")
+
+
 def _with_partner_key(events: DataFrame) -> DataFrame:
     return events.select("*", *month_and_year("event_time"))

@@ -1,30 +1,68 @@
 """Report jobs over a folder of input tables."""
 
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from lastleg.plans.events import with_arrivals
-from lastleg.reports import attribution, audit, partner, requestor, updates
-from lastleg.reports.layout import LAYOUTS, PARTNER_REPORT, REQUESTOR_REPORT
-from lastleg.reports.refresh import attempt_strict_refreshes, refresh_report, stored_report
+from lastleg.reports import attribution, audit, case_blind, partner, requestor, updates
+from lastleg.reports.layout import (
+    ATTRIBUTED_LAYOUTS,
+    CASE_BLIND_LAYOUTS,
+    LAYOUTS,
+    PARTNER_REPORT,
+    REQUESTOR_REPORT,
+)
+from lastleg.reports.refresh import (
+    attempt_each_report,
+    attempt_strict_refreshes,
+    refresh_report,
+    stored_report,
+)
 from lastleg.reports.store import ReportTable
 from lastleg.schema import ACCEPT_SPAN, DELIVER_SPAN, DOORSTEP_SPAN, PICKUP_SPAN
-from lastleg.sources.inputs import read_arrivals, read_events
+from lastleg.sources.inputs import log_origin, read_arrivals, read_events
 from lastleg.sources.warehouse import Warehouse
-from lastleg.staging.spellings import unify_spellings
+from lastleg.staging.jobs import staging_load_csv
+from lastleg.staging.log import INPUT, StagedLog, open_log
+
+
+def load_and_publish_reports(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    exports: str | None = None,
+    source: str = INPUT,
+    cutoff: datetime = datetime(2024, 1, 1),
+) -> DataFrame:
+    """Load exports, merge arrivals, archive old orders, publish both reports, and account for it all.
+
+    This is the nightly job. If it is stopped anywhere, run it again. The first run starts the
+    staging table from `source`, which is `input` or the name of a catalog table.
+    """
+    warehouse = warehouse or Warehouse(spark)
+    log = StagedLog(warehouse)
+    log.start_from(open_log(spark, data_dir, source))
+    staging_load_csv(spark, data_dir, warehouse, exports)
+    log.merge(read_arrivals(spark, data_dir))
+    log.archive(cutoff)
+    published = [refresh_report(warehouse, layout, log.events()).read() for layout in LAYOUTS]
+    return audit.monthly_account(log.events("store_name"), *published)
 
 
 def refresh_all_reports(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, source: str = INPUT
 ) -> DataFrame:
     """Rebuild both reports and say how many rows each stored and rejected.
 
-    This is the nightly job. If it is stopped anywhere, run it again.
+    `source` is `input`, `staging` for the stored staging table with its archive, or the name of a
+    catalog table. If the job is stopped anywhere, run it again.
     """
-    warehouse, events = warehouse or Warehouse(spark), read_events(spark, data_dir)
-    first, second = (refresh_report(warehouse, layout, events).row_counts() for layout in LAYOUTS)
-    return first.unionByName(second)
+    warehouse = warehouse or Warehouse(spark)
+    events = open_log(spark, data_dir, source, warehouse)
+    origin = log_origin(spark, data_dir) if source == INPUT else {}
+    first, second = (refresh_report(warehouse, layout, events, origin) for layout in LAYOUTS)
+    return first.row_counts().unionByName(second.row_counts())
 
 
 def delivery_statistics_refresh(
@@ -34,8 +72,8 @@ def delivery_statistics_refresh(
 
     Rows with unusable keys go to quarantine, so one bad event doesn't hold up the rest.
     """
-    events = read_events(spark, data_dir)
-    return refresh_report(warehouse or Warehouse(spark), PARTNER_REPORT, events).read()
+    events, origin = read_events(spark, data_dir), log_origin(spark, data_dir)
+    return refresh_report(warehouse or Warehouse(spark), PARTNER_REPORT, events, origin).read()
 
 
 def requestor_statistics_refresh(
@@ -45,8 +83,48 @@ def requestor_statistics_refresh(
 
     Rows with unusable keys or over-long favourites go to quarantine.
     """
-    events = read_events(spark, data_dir)
-    return refresh_report(warehouse or Warehouse(spark), REQUESTOR_REPORT, events).read()
+    events, origin = read_events(spark, data_dir), log_origin(spark, data_dir)
+    return refresh_report(warehouse or Warehouse(spark), REQUESTOR_REPORT, events, origin).read()
+
+
+def attributed_reports_refresh(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, source: str = INPUT
+) -> DataFrame:
+    """Publish both reports with each order counted once, and return the requestor report.
+
+    An order goes to its final partner and to the month in which it was placed, and the mean delivery
+    time is filled in. The tables' names end in `_attributed`.
+    """
+    warehouse = warehouse or Warehouse(spark)
+    events = open_log(spark, data_dir, source, warehouse)
+    refresh_report(warehouse, ATTRIBUTED_LAYOUTS.partner, events)
+    return refresh_report(warehouse, ATTRIBUTED_LAYOUTS.requestor, events).read()
+
+
+def case_blind_reports_refresh(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, source: str = INPUT
+) -> DataFrame:
+    """Publish both reports with case and accents ignored, and return their monthly totals.
+
+    They can be checked against a database that compares text so. The names end in `_case_blind`.
+    """
+    warehouse = warehouse or Warehouse(spark)
+    events = open_log(spark, data_dir, source, warehouse)
+    reports = [refresh_report(warehouse, layout, events) for layout in CASE_BLIND_LAYOUTS]
+    return audit.control_totals(*reports)
+
+
+def scheduled_report_refresh(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
+    """Refresh each report all or nothing from the log with its arrivals, and say how each went.
+
+    A refusal of one doesn't hold up the other. A missing report is stored from the log first. To
+    have a refusal fail the run, use the command `publish_report`.
+    """
+    warehouse, events = warehouse or Warehouse(spark), read_events(spark, data_dir)
+    reports = [stored_report(warehouse, layout, events) for layout in LAYOUTS]
+    return attempt_each_report(reports, with_arrivals(events, read_arrivals(spark, data_dir)))
 
 
 def strict_report_refresh(
@@ -74,7 +152,7 @@ def delivery_statistics_incremental(
     """
     report = ReportTable(warehouse or Warehouse(spark), PARTNER_REPORT)
     events, arrivals = read_events(spark, data_dir), read_arrivals(spark, data_dir)
-    updates.update_partner_report(report, events, arrivals)
+    updates.update_partner_report(report, events, arrivals, log_origin(spark, data_dir))
     return report.read()
 
 
@@ -87,7 +165,7 @@ def requestor_statistics_incremental(
     """
     report = ReportTable(warehouse or Warehouse(spark), REQUESTOR_REPORT)
     events, arrivals = read_events(spark, data_dir), read_arrivals(spark, data_dir)
-    updates.update_requestor_report(report, events, arrivals)
+    updates.update_requestor_report(report, events, arrivals, log_origin(spark, data_dir))
     return report.read()
 
 
@@ -243,12 +321,12 @@ def most_frequent_partner(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def delivery_statistics_case_blind(spark: SparkSession, data_dir: str) -> DataFrame:
     """The partner report with case and accents ignored."""
-    return partner.partner_report(unify_spellings(read_events(spark, data_dir)))
+    return case_blind.partner_rows(read_events(spark, data_dir)).select(*PARTNER_REPORT.columns)
 
 
 def requestor_statistics_case_blind(spark: SparkSession, data_dir: str) -> DataFrame:
     """The requestor report with case and accents ignored, also in choosing its favourites."""
-    return requestor.requestor_report(unify_spellings(read_events(spark, data_dir)))
+    return case_blind.requestor_rows(read_events(spark, data_dir)).select(*REQUESTOR_REPORT.columns)
 
 
 def requestor_volumes_case_blind(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -256,7 +334,7 @@ def requestor_volumes_case_blind(spark: SparkSession, data_dir: str) -> DataFram
 
     A merchant whose id is spelled in several ways is then counted as one.
     """
-    return requestor.case_blind_volumes(read_events(spark, data_dir))
+    return case_blind.requestor_volumes(read_events(spark, data_dir))
 
 
 def requestor_avg_time_to_deliver(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,23 +1,27 @@
 """The declared shape of each report, and the rules that a row must keep to be published."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lastleg.functions.columns import labels_where
-from lastleg.schema import ID_WIDTH, PIN_WIDTH, SPANS, STATUS_TOTALS
+from lastleg.schema import CASE_BLIND, ID_WIDTH, PIN_WIDTH, SPANS, STATUS_TOTALS
 
 
 class Field(NamedTuple):
-    """A report column. `noun` names it in a broken rule, as in `null_pin` or `long_partner`."""
+    """A report column. `noun` names it in a broken rule, as in `null_pin` or `long_partner`.
+
+    A mean has a `weight`: the column of the workings that counts its values.
+    """
 
     name: str
     type: str
     noun: str | None = None
     width: int | None = None
     default: str | None = None
+    weight: str | None = None
 
 
 @dataclass(frozen=True)
@@ -28,6 +32,7 @@ class ReportLayout:
     key_fields: tuple[Field, ...]
     value_fields: tuple[Field, ...]
     workings: tuple[str, ...]
+    collation: str | None = None
 
     @property
     def fields(self) -> tuple[Field, ...]:
@@ -45,6 +50,11 @@ class ReportLayout:
     def columns(self) -> list[str]:
         return [field.name for field in self.fields]
 
+    @property
+    def order_total(self) -> str:
+        """The column that counts a row's orders."""
+        return self.value_fields[0].name
+
     def conform(self, rows: DataFrame) -> DataFrame:
         """Order and type the columns; one that `rows` lacks takes its default, else null."""
         given = set(rows.columns)
@@ -62,8 +72,14 @@ class ReportLayout:
 
     def validate(self, rows: DataFrame) -> DataFrame:
         """Conform the rows and add `reject_reason`: the rules broken, or null for a valid row."""
-        repeated = F.count("*").over(Window.partitionBy(*self.key)) > 1
-        rules = {**self._key_rules(), **_width_rules(self.value_fields), "duplicate_key": repeated}
+        key = [
+            F.collate(f.name, self.collation) if self.collation and f.type == "string" else f.name
+            for f in self.key_fields
+        ]
+        rules = {**self._key_rules(), **_width_rules(self.value_fields)}
+        for mean in (field for field in self.value_fields if field.weight):
+            rules[f"oversized_{mean.name}"] = F.col(mean.name).isNull() & (F.col(mean.weight) > 0)
+        rules["duplicate_key"] = F.count("*").over(Window.partitionBy(*key)) > 1
         reasons = F.concat_ws(",", *(F.when(broken, rule) for rule, broken in rules.items()))
         return self.conform(rows).withColumn("reject_reason", F.when(reasons != "", reasons))
 
@@ -91,7 +107,7 @@ PARTNER_REPORT = ReportLayout(
     value_fields=(
         Field("total_orders", "bigint"),
         *(Field(name, "bigint") for name in STATUS_TOTALS),
-        *(Field(span.report_column, "decimal(10,2)") for span in SPANS),
+        *(Field(s.report_column, "decimal(10,2)", weight=f"{s.name}_weight") for s in SPANS),
     ),
     workings=tuple(f"{span.name}_{part}" for span in SPANS for part in ("sum", "weight")),
 )
@@ -105,11 +121,21 @@ REQUESTOR_REPORT = ReportLayout(
         Field("total_delivery_failed", "bigint", default="0"),
         Field("cancellation_rate", "decimal(5,2)", default="0.00"),
         Field("failure_rate", "decimal(5,2)", default="0.00"),
-        Field("avg_time_to_deliver", "decimal(10,2)", default="0.00"),
+        Field("avg_time_to_deliver", "decimal(10,2)", default="0.00", weight="timed_orders"),
         Field("most_used_pin", "string", "pin", PIN_WIDTH),
         Field("most_frequent_partner_id", "string", "partner", ID_WIDTH),
     ),
-    workings=("event_count",),
+    workings=("event_count", "timed_orders"),
 )
 
-LAYOUTS = (PARTNER_REPORT, REQUESTOR_REPORT)
+
+class LayoutPair(NamedTuple):
+    partner: ReportLayout
+    requestor: ReportLayout
+
+
+LAYOUTS = LayoutPair(PARTNER_REPORT, REQUESTOR_REPORT)
+ATTRIBUTED_LAYOUTS = LayoutPair(*(replace(one, name=f"{one.name}_attributed") for one in LAYOUTS))
+CASE_BLIND_LAYOUTS = LayoutPair(
+    *(replace(one, name=f"{one.name}_case_blind", collation=CASE_BLIND) for one in LAYOUTS)
+)

@@ -6,9 +6,12 @@ Three of its rules are easy to miss:
 * An order's milestones come from its whole history, whatever the partner, PIN or month.
 * A mean runs over events, so an order weighs once for each event that it has in the row.
 
-The log is read once and at once folded into *shares*: an order's events within one report row.
+After a sample of its order ids, the log is read once and at once folded into *shares*: an order's
+events within one report row.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,6 +20,7 @@ from lastleg.functions.events import milestone_times, span_minutes, status_total
 from lastleg.functions.numbers import reported_mean
 from lastleg.functions.times import month_and_year
 from lastleg.operators.groups import Groups, HeavyKeys
+from lastleg.plans.events import having
 from lastleg.reports.layout import PARTNER_REPORT
 from lastleg.schema import MILESTONES, SPANS, STATUS_TOTALS
 
@@ -37,16 +41,24 @@ def order_shares(events: DataFrame, *also_by: str) -> DataFrame:
     return shares.agg(F.count("*").alias("weight"), *status_totals(), *milestone_times())
 
 
-def merge_shares(shares: DataFrame) -> DataFrame:
-    """Fold several shares of one order and report key into one."""
+def merge_shares(shares: DataFrame, carried: Sequence[Column] = ()) -> DataFrame:
+    """Fold several shares of one order and report key into one, with further aggregates."""
     merged = shares.groupBy("order_id", *KEY)
-    return merged.agg(*sums("weight", *STATUS_TOTALS), *minimums(*MILESTONES))
+    return merged.agg(*sums("weight", *STATUS_TOTALS), *minimums(*MILESTONES), *carried)
+
+
+def group_by_order(events: DataFrame, shares: DataFrame) -> Groups:
+    """The events' shares by order. One without an order needs no other, and is a group alone."""
+    alone = F.when(F.col("order_id").isNull(), F.hash(*KEY)).otherwise(0)
+    orders = having(events, "order_id").withColumn("alone", F.lit(0))
+    heavy = HeavyKeys.find(orders, "order_id", "alone")
+    return heavy.split(shares.withColumn("alone", alone), costly=True)
 
 
-def partner_totals(orders: Groups) -> DataFrame:
-    """`TOTALS` per report key, from shares that are grouped by order."""
+def partner_totals(orders: Groups, carried: Sequence[Column] = ()) -> DataFrame:
+    """`TOTALS` and further aggregates per report key, from shares that are grouped by order."""
     rows = _with_order_spans(orders).groupBy(*KEY)
-    return rows.agg(F.count("order_id").alias("total_orders"), *_event_sums())
+    return rows.agg(F.count("order_id").alias("total_orders"), *_event_sums(), *carried)
 
 
 def with_means(totals: DataFrame) -> DataFrame:
@@ -93,7 +105,7 @@ def partner_subtotals(events: DataFrame) -> DataFrame:
 
 
 def _shares_by_order(events: DataFrame) -> Groups:
-    return HeavyKeys.find(events, "order_id").split(order_shares(events))
+    return group_by_order(events, order_shares(events))
 
 
 def _with_order_spans(orders: Groups) -> DataFrame:

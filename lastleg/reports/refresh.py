@@ -1,29 +1,59 @@
 """Rebuilding a stored report from the whole log."""
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lastleg.operators.small import literal_rows
-from lastleg.reports import partner, requestor
-from lastleg.reports.layout import PARTNER_REPORT, REQUESTOR_REPORT, ReportLayout
-from lastleg.reports.store import RefusedWrite, ReportTable
+from lastleg.reports import attribution, case_blind, partner, requestor
+from lastleg.reports.layout import (
+    ATTRIBUTED_LAYOUTS,
+    CASE_BLIND_LAYOUTS,
+    LAYOUTS,
+    PARTNER_REPORT,
+    ReportLayout,
+)
+from lastleg.reports.store import RefusedWrite, ReportTable, require_valid
+from lastleg.sources.tables import Notes
 from lastleg.sources.warehouse import Warehouse
 
-ROWS_OF = {PARTNER_REPORT: partner.partner_rows, REQUESTOR_REPORT: requestor.requestor_rows}
+ROWS_OF = {
+    LAYOUTS.partner: partner.partner_rows,
+    LAYOUTS.requestor: requestor.requestor_rows,
+    ATTRIBUTED_LAYOUTS.partner: attribution.final_partner_rows,
+    ATTRIBUTED_LAYOUTS.requestor: attribution.attributed_requestor_rows,
+    CASE_BLIND_LAYOUTS.partner: case_blind.partner_rows,
+    CASE_BLIND_LAYOUTS.requestor: case_blind.requestor_rows,
+}
+
+_ATTEMPT_SCHEMA = "candidate_rows bigint, violating_rows bigint, published boolean, stored_rows bigint"
+
+
+class _Attempt(NamedTuple):
+    candidate_rows: int
+    violating_rows: int
+    published: bool
+    stored_rows: int
+
+
+def layout_named(name: str) -> ReportLayout:
+    layouts = {layout.name: layout for layout in ROWS_OF}
+    if name not in layouts:
+        raise ValueError(f"there is no report {name}; choose from {', '.join(layouts)}")
+    return layouts[name]
 
-ATTEMPT_SCHEMA = (
-    "attempt_no int, candidate_rows bigint, violating_rows bigint, "
-    "published boolean, stored_rows bigint"
-)
 
+def refresh_report(
+    warehouse: Warehouse, layout: ReportLayout, events: DataFrame, origin: Notes = {}
+) -> ReportTable:
+    """Replace the report's rows, quarantining bad ones; its table is created if it is missing.
 
-def refresh_report(warehouse: Warehouse, layout: ReportLayout, events: DataFrame) -> ReportTable:
-    """Create the report's table if it is missing and replace its rows, quarantining bad ones."""
+    `origin` identifies the log, so that batches can later be added without a rebuild.
+    """
     report = ReportTable(warehouse, layout)
-    report.create()
-    report.publish(ROWS_OF[layout](events))
+    report.publish(ROWS_OF[layout](events), origin)
     return report
 
 
@@ -34,27 +64,38 @@ def stored_report(warehouse: Warehouse, layout: ReportLayout, events: DataFrame)
 
 
 def refresh_strictly(report: ReportTable, events: DataFrame) -> None:
-    """Rebuild the partner report, or raise `RefusedWrite` and leave it alone.
-
-    A bad key shows on a single event, so a doomed refresh stops before any order is looked at.
-    """
-    keys, is_bad = events.select(*partner.event_key()), PARTNER_REPORT.has_bad_key()
-    if not keys.where(is_bad).isEmpty():
-        candidates, violations = keys.distinct().agg(F.count("*"), F.count_if(is_bad)).first()
-        raise RefusedWrite(PARTNER_REPORT.name, candidates, violations)
-    report.publish_strictly(partner.partner_rows(events))
+    """Rebuild a report, or raise `RefusedWrite` and leave it alone."""
+    layout = report.layout
+    if layout == PARTNER_REPORT:
+        # A bad key shows on a single event, so a doomed refresh stops before any order is looked at.
+        keys, is_bad = events.select(*partner.event_key()), layout.has_bad_key()
+        if not keys.where(is_bad).isEmpty():
+            reason = F.when(is_bad, F.array_join(layout.broken_key_rules(), ","))
+            require_valid(layout.name, keys.distinct().withColumn("reject_reason", reason))
+    report.publish_strictly(ROWS_OF[layout](events))
 
 
 def attempt_strict_refreshes(report: ReportTable, logs: Sequence[DataFrame]) -> DataFrame:
-    """Refresh the partner report all or nothing from each log in turn, and say how each went."""
-    attempts = []
-    for attempt_no, log in enumerate(logs, start=1):
-        try:
-            refresh_strictly(report, log)
-        except RefusedWrite as refusal:
-            outcome = (refusal.candidate_rows, refusal.violating_rows, False, report.read().count())
-        else:
-            stored = report.read().count()
-            outcome = (stored, 0, True, stored)
-        attempts.append((attempt_no, *outcome))
-    return literal_rows(report.warehouse.spark, attempts, ATTEMPT_SCHEMA)
+    """Refresh one report all or nothing from each log in turn, and say how each went."""
+    attempts = [(number, *_attempt(report, log)) for number, log in enumerate(logs, start=1)]
+    return literal_rows(report.warehouse.spark, attempts, f"attempt_no int, {_ATTEMPT_SCHEMA}")
+
+
+def attempt_each_report(reports: Sequence[ReportTable], log: DataFrame) -> DataFrame:
+    """Refresh each report all or nothing, whatever became of the others, and say how each went."""
+    outcomes = []
+    for report in reports:
+        previous_rows, attempt = report.read().count(), _attempt(report, log)
+        orders = report.read().agg(F.sum(report.layout.order_total)).first()[0]
+        outcomes.append((report.layout.name, previous_rows, *attempt, orders or 0))
+    schema = f"report_name string, previous_rows bigint, {_ATTEMPT_SCHEMA}, stored_orders bigint"
+    return literal_rows(log.sparkSession, outcomes, schema)
+
+
+def _attempt(report: ReportTable, log: DataFrame) -> _Attempt:
+    try:
+        refresh_strictly(report, log)
+    except RefusedWrite as refusal:
+        return _Attempt(refusal.candidate_rows, refusal.violating_rows, False, report.read().count())
+    stored = report.read().count()
+    return _Attempt(stored, 0, True, stored)

@@ -5,13 +5,13 @@ own time if there is none. The favourite PIN and partner go by each event's own
 matched to the volumes' rows.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lastleg.functions.columns import commonest, minimums, nulls_last, sums
-from lastleg.functions.events import event_count, has_status, is_assigned
+from lastleg.functions.columns import commonest, nulls_last, sums
+from lastleg.functions.events import event_count, has_status
 from lastleg.functions.numbers import percentage, reported_mean
 from lastleg.functions.times import month_and_year, month_start
 from lastleg.operators.groups import Groups
@@ -19,7 +19,7 @@ from lastleg.operators.lineage import checkpointed
 from lastleg.operators.windows import position
 from lastleg.plans.orders import order_facts
 from lastleg.reports.layout import REQUESTOR_REPORT
-from lastleg.schema import CANCELLED, CASE_BLIND, FAILED, PENDING, STATUS_TOTALS
+from lastleg.schema import CANCELLED, FAILED, PENDING
 
 KEY = REQUESTOR_REPORT.key
 ORDER_KEY = ["requestor_id", "order_id"]
@@ -31,14 +31,12 @@ RATES = ("cancellation_rate", "failure_rate")
 TOTALS = (*VOLUMES, "event_count")
 
 
-def order_activity(
-    events: DataFrame, *also_by: str, status_is: Callable[[str], Column] = has_status
-) -> DataFrame:
+def order_activity(events: DataFrame, *also_by: str) -> DataFrame:
     """What happened per requestor, order and month of `event_time`."""
     return events.groupBy(*ORDER_KEY, month_start("event_time"), *also_by).agg(
-        F.min(F.when(status_is(PENDING), F.col("event_time"))).alias("pending_at"),
-        F.bool_or(status_is(CANCELLED)).alias("cancelled"),
-        F.bool_or(status_is(FAILED)).alias("failed"),
+        F.min(F.when(has_status(PENDING), F.col("event_time"))).alias("pending_at"),
+        F.bool_or(has_status(CANCELLED)).alias("cancelled"),
+        F.bool_or(has_status(FAILED)).alias("failed"),
         event_count(),
     )
 
@@ -86,40 +84,20 @@ def volumes_and_rates(events: DataFrame) -> DataFrame:
     return with_rates(requestor_totals(order_activity(events))).select(*KEY, *VOLUMES, *RATES)
 
 
-def case_blind_volumes(events: DataFrame) -> DataFrame:
-    """`volumes_and_rates` with ids and statuses compared regardless of case and accents.
-
-    A row shows the smallest spelling of its requestor. Collated comparison is slow, so it applies
-    only after identical spellings were folded, and only to statuses that aren't spelled properly.
-    """
-
-    def status_is(status: str) -> Column:
-        proper = has_status(*STATUS_TOTALS.values())
-        loosely = F.collate("status", CASE_BLIND).eqNullSafe(status)
-        return F.when(proper, has_status(status)).otherwise(loosely)
-
-    activity = (
-        order_activity(events, status_is=status_is)
-        .withColumn("spelling", F.col("requestor_id"))
-        .withColumns({name: F.collate(name, CASE_BLIND) for name in ORDER_KEY})
-    )
-    totals = requestor_totals(activity, carried=minimums("spelling"))
-    spelled = totals.withColumn("requestor_id", F.col("spelling"))
-    return with_rates(spelled).select(*KEY, *VOLUMES, *RATES)
-
-
 def usage_counts(events: DataFrame, *also_by: str) -> DataFrame:
     """Events per requestor, month of `event_time` and `value` of each `kind`: pin or partner.
 
     A null PIN is a value like any other; events without a partner don't count for partners.
     """
-
-    def count(rows: DataFrame, kind: str, column: str) -> DataFrame:
-        used = [F.lit(kind).alias("kind"), F.col(column).alias("value"), *also_by]
-        return rows.groupBy("requestor_id", *month_and_year("event_time"), *used).agg(event_count())
-
-    partners = count(events.where(is_assigned()), "partner", "partner_id")
-    return count(events, "pin", "pin_code").unionByName(partners)
+    month, used = month_and_year("event_time"), {"pin_code": "pin", "partner_id": "partner"}
+    return (
+        events.select("requestor_id", *month, *also_by, *used)
+        .withColumnsRenamed(used)
+        .unpivot([*KEY, *also_by], None, "kind", "value")
+        .where((F.col("kind") == "pin") | (F.col("value") != ""))
+        .groupBy(*KEY, "kind", "value", *also_by)
+        .agg(event_count())
+    )
 
 
 def rank_usage(usage: DataFrame) -> DataFrame:
@@ -138,14 +116,15 @@ def favourites(usage: DataFrame) -> DataFrame:
     )
 
 
-def finish_rows(totals: DataFrame, usage: DataFrame) -> DataFrame:
-    """Complete rows of `TOTALS` to stored report rows. Favourites never create a row."""
-    return REQUESTOR_REPORT.conform(with_rates(totals).join(favourites(usage), KEY, "left"))
+def with_favourites(totals: DataFrame, usage: DataFrame) -> DataFrame:
+    """Add rates and favourites to rows of `TOTALS`. Favourites never create a row."""
+    return with_rates(totals).join(favourites(usage), KEY, "left")
 
 
 def requestor_rows(events: DataFrame) -> DataFrame:
     """The report's rows together with their workings, as they are stored."""
-    return finish_rows(requestor_totals(order_activity(events)), usage_counts(events))
+    rows = with_favourites(requestor_totals(order_activity(events)), usage_counts(events))
+    return REQUESTOR_REPORT.conform(rows)
 
 
 def requestor_report(events: DataFrame) -> DataFrame:

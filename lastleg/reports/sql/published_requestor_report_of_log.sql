@@ -1,5 +1,2 @@
 -- The valid rows of the requestor report over the events in `log`.
-SELECT * FROM (${requestor_report_of_log})
-WHERE length(requestor_id) <= 50 AND month_of_order IS NOT NULL
-    AND coalesce(length(most_used_pin), 0) <= 10
-    AND coalesce(length(most_frequent_partner_id), 0) <= 50
+SELECT * FROM (${requestor_report_of_log}) WHERE ${valid_requestor_row}

@@ -1,14 +1,4 @@
--- Stripping case and accents agrees with the Unicode collation for Latin letters.
-WITH log AS (
-    SELECT strip_accents(lower(order_id)) AS order_id,
-        strip_accents(lower(requestor_id)) AS requestor_id, requestor_id AS spelling, event_time,
-        CASE strip_accents(lower(status))
-            WHEN 'pendingassignment' THEN 'PendingAssignment'
-            WHEN 'cancelled' THEN 'Cancelled'
-            WHEN 'deliveryfailed' THEN 'DeliveryFailed'
-        END AS status
-    FROM delivery_events
-)
-SELECT min(spelling) AS requestor_id, month_of_order, year_of_order, ${volume_columns}
+WITH log AS (${blind_events})
+SELECT min(requestor_spelling) AS requestor_id, month_of_order, year_of_order, ${volume_columns}
 FROM (${log_dated_by_order}) AS dated
 GROUP BY dated.requestor_id, 2, 3

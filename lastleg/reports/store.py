@@ -1,5 +1,6 @@
-"""A published report: valid rows by month, rejected rows in quarantine, and a catalog table."""
+"""A published report: valid rows by month, rejected rows in quarantine, and a view for SQL."""
 
+from collections.abc import Collection, Iterable
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -9,7 +10,9 @@ from lastleg.operators.joins import join_null_safe
 from lastleg.operators.lineage import checkpointed
 from lastleg.operators.small import collect_small
 from lastleg.reports.layout import ReportLayout
-from lastleg.sources.tables import PartitionedTable
+from lastleg.sources.catalog import catalog_name, create_namespace, expose_folders
+from lastleg.sources.keyed import KeyedTable
+from lastleg.sources.tables import Notes, PartitionedTable
 from lastleg.sources.warehouse import Warehouse
 
 QUARANTINE = "rejected"
@@ -18,10 +21,21 @@ QUARANTINE = "rejected"
 class RefusedWrite(ValueError):
     """A strict refresh met invalid rows and left the stored report alone."""
 
-    def __init__(self, report: str, candidate_rows: int, violating_rows: int):
-        super().__init__(f"{report}: {violating_rows} of {candidate_rows} rows are invalid")
+    def __init__(self, report: str, candidate_rows: int, violating_rows: int, rules: Iterable[str]):
         self.candidate_rows = candidate_rows
         self.violating_rows = violating_rows
+        self.rules = sorted(rules)
+        broken = ", ".join(self.rules)
+        super().__init__(f"{report}: {violating_rows} of {candidate_rows} rows break {broken}")
+
+
+def require_valid(report: str, validated: DataFrame) -> None:
+    """Raise `RefusedWrite` if any of the rows has a `reject_reason`."""
+    counts = dict(validated.groupBy("reject_reason").count().collect())
+    valid_rows, violating_rows = counts.pop(None, 0), sum(counts.values())
+    if violating_rows:
+        rules = {rule for reason in counts for rule in reason.split(",")}
+        raise RefusedWrite(report, valid_rows + violating_rows, violating_rows, rules)
 
 
 class ReportTable:
@@ -30,7 +44,7 @@ class ReportTable:
     def __init__(self, warehouse: Warehouse, layout: ReportLayout):
         self.warehouse = warehouse
         self.layout = layout
-        self.catalog_name = f"`{warehouse.namespace}`.{layout.name}"
+        self.catalog_name = catalog_name(warehouse, layout.name)
         columns = [f"{field.name} {field.type}" for field in layout.stored_fields]
         month = F.concat_ws("_", "year_of_order", "month_of_order")
         self.table = PartitionedTable(
@@ -41,99 +55,84 @@ class ReportTable:
             rebalance=True,
         )
 
+    def candidates(self, parts: Collection[str] | None = None) -> DataFrame:
+        """The stored rows, published or not, with their workings and `reject_reason`."""
+        rows = self.table.read() if parts is None else self.table.read_parts(parts)
+        revisions, key = self.revisions(), self.layout.key
+        if not revisions.versions.exists():
+            return rows
+        revised = revisions.versions.read().select(*key)
+        return join_null_safe(rows, revised, key, "left_anti").unionByName(revisions.read())
+
     def read(self) -> DataFrame:
         """The published rows."""
-        return self.table.read_parts(self._months()).select(*self.layout.columns)
+        return self.candidates().where("reject_reason IS NULL").select(*self.layout.columns)
 
     def rejected(self) -> DataFrame:
         """The quarantined rows, with the rules that each breaks."""
-        return self.table.read_parts([QUARANTINE]).select(*self.layout.columns, "reject_reason")
+        rows = self.candidates([QUARANTINE]).where("reject_reason IS NOT NULL")
+        return rows.select(*self.layout.columns, "reject_reason")
 
     def row_counts(self) -> DataFrame:
         """One row with the numbers of published and quarantined rows."""
-        counts = self.table.read().agg(
+        counts = self.candidates().agg(
             F.count_if(F.col("reject_reason").isNull()).alias("row_count"),
             F.count("reject_reason").alias("rejected_count"),
         )
         return counts.select(F.lit(self.layout.name).alias("report_name"), "*")
 
-    def publish(self, rows: DataFrame, batch: int | None = None) -> None:
+    def publish(self, rows: DataFrame, notes: Notes = {}) -> None:
         """Replace the whole report, quarantining invalid rows."""
-        self.table.replace(self.layout.validate(rows), batch)
+        self.table.replace(self.layout.validate(rows), notes=notes)
         self.register()
 
     def publish_strictly(self, rows: DataFrame) -> None:
         """Replace the whole report, or raise `RefusedWrite` if any row is invalid."""
         validated = checkpointed(self.layout.validate(rows))
-        candidates, violations = validated.agg(F.count("*"), F.count("reject_reason")).first()
-        if violations:
-            raise RefusedWrite(self.layout.name, candidates, violations)
+        require_valid(self.layout.name, validated)
         self.table.replace(validated)
         self.register()
 
     def restate_month(self, rows: DataFrame, month: date) -> None:
         """Replace one month with its share of `rows`; other months keep their files."""
+        self.fold_revisions()
         inside = F.col("year_of_order").eqNullSafe(month.year)
         inside &= F.col("month_of_order").eqNullSafe(month.month)
         restated = self.layout.validate(rows.where(inside))
         still_rejected = self.table.read_parts([QUARANTINE]).where(~inside)
         parts = [f"{month.year}_{month.month}", QUARANTINE]
-        self.table.replace_parts(restated.unionByName(still_rejected), parts, batch=None)
+        self.table.replace_parts(restated.unionByName(still_rejected), parts)
         self.register()
 
-    def rows_of(self, keys: DataFrame) -> DataFrame:
-        """The stored rows of the given keys with their workings, quarantined ones included."""
-        key = self.layout.key
-        return join_null_safe(self.table.read(), keys.select(*key), key, "left_semi")
+    def revisions(self) -> KeyedTable:
+        """The rows that batches have changed since the months were last written."""
+        path = f"{self.table.path}/revisions/{self.table.current().number}"
+        return KeyedTable(self.warehouse.spark, path, self.table.schema, self.layout.key)
+
+    def fold_revisions(self) -> None:
+        """Rewrite the months that have revised rows. `register` then shows those to SQL."""
+        revised = self.revisions().versions
+        if revised.exists():
+            months = revised.read().select("year_of_order", "month_of_order").dropna().distinct()
+            parts = [QUARANTINE, *(f"{y}_{m}" for y, m in collect_small(months, "months"))]
+            last = revised.current()
+            notes = {**self.table.current().notes, **last.notes}
+            self.table.replace_parts(self.candidates(parts), parts, last.batch, notes)
 
-    def replace_keys(self, keys: DataFrame, rows: DataFrame, batch: int) -> None:
-        """Make `rows` all that is stored for `keys`, rewriting only the months that those lie in.
+    def register(self) -> None:
+        """Create the namespace and the typed table where missing, and show the stored months.
 
-        The catalog table keeps showing the earlier state until `register` is called.
+        SQL readers use a view of that table, which one statement switches from old files to new.
         """
-        key = self.layout.key
-        months = keys.select("year_of_order", "month_of_order").dropna().distinct()
-        parts = [QUARANTINE, *(f"{y}_{m}" for y, m in collect_small(months, "months"))]
-        others = join_null_safe(self.table.read_parts(parts), keys.select(*key), key, "left_anti")
-        self.table.replace_parts(others.unionByName(self.layout.validate(rows)), parts, batch)
-
-    def create(self) -> None:
-        """Create the namespace and the typed, empty catalog table, where they are missing."""
+        create_namespace(self.warehouse)
         columns = ", ".join(
             f"{field.name} {field.type}" + (f" DEFAULT {field.default}" if field.default else "")
             for field in self.layout.fields
         )
+        months = self.table.folders_of(self.table.parts() - {QUARANTINE})
+        source = expose_folders(self.table, f"{self.catalog_name}_files", columns, months)
         spark = self.warehouse.spark
+        verb = "ALTER" if spark.catalog.tableExists(self.catalog_name) else "CREATE"
         spark.sql(
-            f"CREATE DATABASE IF NOT EXISTS `{self.warehouse.namespace}` "
-            f"LOCATION {_quoted(self.warehouse.root)}"
+            f"{verb} VIEW {self.catalog_name} AS SELECT {', '.join(self.layout.columns)} {source}"
         )
-        spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.catalog_name} ({columns}) USING parquet "
-            f"PARTITIONED BY (year_of_order, month_of_order) LOCATION {_quoted(self.table.path)}"
-        )
-
-    def register(self) -> None:
-        """Point the catalog table's partitions at the months as they are now stored."""
-        self.create()
-        spark, alter = self.warehouse.spark, f"ALTER TABLE {self.catalog_name}"
-        listed = spark.sql(f"SHOW PARTITIONS {self.catalog_name}").collect()
-        known = {row.partition.replace("/", ", ") for row in listed}
-        wanted = {
-            "year_of_order={}, month_of_order={}".format(*month.split("_")): _quoted(path)
-            for month, path in self._months().items()
-        }
-        for spec in known - wanted.keys():
-            spark.sql(f"{alter} DROP PARTITION ({spec})")
-        for spec in known & wanted.keys():
-            spark.sql(f"{alter} PARTITION ({spec}) SET LOCATION {wanted[spec]}")
-        new = [f"PARTITION ({spec}) LOCATION {wanted[spec]}" for spec in wanted.keys() - known]
-        if new:
-            spark.sql(f"{alter} ADD {' '.join(new)}")
-
-    def _months(self) -> dict[str, str]:
-        return {part: path for part, path in self.table.locations() if part != QUARANTINE}
-
-
-def _quoted(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

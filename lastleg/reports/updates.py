@@ -6,85 +6,112 @@ sums over orders, though. A batch therefore takes back what its orders contribut
 what they contribute now, and no other order is looked at.
 
 `arrivals` always means every batch received since `events` was staged, applied or not. The changes
-of all open batches come from one scan of the log, and are then committed batch by batch.
+of all open batches come from one scan of the log, and each batch then commits just the rows that
+it revises. Those are folded into the report's months once, at the end of the run.
+
+`origin` identifies `events`. A report that was stored from any other log is rebuilt first.
 """
 
+from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lastleg.functions.columns import minimums
+from lastleg.functions.columns import minimums, sums
 from lastleg.functions.events import span_minutes
 from lastleg.functions.times import month_start
 from lastleg.operators.joins import join_null_safe, narrow_to
-from lastleg.operators.lineage import checkpointed, written
+from lastleg.operators.lineage import written
 from lastleg.operators.totals import add_up
-from lastleg.plans.events import batch_numbers, having
+from lastleg.plans.events import having
 from lastleg.reports import partner, requestor
 from lastleg.reports.store import ReportTable
 from lastleg.schema import EVENT_COLUMNS, MILESTONES, SPANS, STATUS_TOTALS
-from lastleg.sources.tables import Table
+from lastleg.sources.batches import Batches
+from lastleg.sources.tables import Notes, Table
 
-# The batch of the staging log itself. A report that was written in any other way than here holds
-# no batch, not even this one, and is rebuilt before batches are added to it.
+# The batch number under which the staging log's own events come before all arrivals.
 STAGED = -(2**63)
 
 
-def update_partner_report(report: ReportTable, events: DataFrame, arrivals: DataFrame) -> None:
+def update_partner_report(
+    report: ReportTable, events: DataFrame, arrivals: DataFrame, origin: Notes
+) -> None:
     """Apply the batches that the stored partner report doesn't hold yet."""
-    if not report.table.holds(STAGED):
-        report.publish(partner.partner_rows(events), STAGED)
-    if batches := _open_batches(report, arrivals):
+    if not _is_from(report.table, origin):
+        report.publish(partner.partner_rows(events), origin)
+    feed = Batches(arrivals)
+    if batches := feed.open(report.table.current()):
         # Staged events without an order share in no span, so no arrival changes what they add.
         log = _numbered_log(having(events, "order_id"), arrivals, ["order_id"], batches[0])
         shares = written(partner.order_shares(log, "batch_no"))
         changes = written(partner_changes(shares, batches[0]))
-        for batch in batches:
-            change = changes.where(F.col("batch") == batch)
-            totals = add_up([report.rows_of(change), change], partner.KEY, partner.TOTALS)
-            report.replace_keys(change, partner.with_means(totals), batch)
+        _revise(report, feed, changes, partner.TOTALS, lambda totals, _: partner.with_means(totals))
     report.register()
 
 
-def update_requestor_report(report: ReportTable, events: DataFrame, arrivals: DataFrame) -> None:
+def update_requestor_report(
+    report: ReportTable, events: DataFrame, arrivals: DataFrame, origin: Notes
+) -> None:
     """Apply the batches that the stored requestor report doesn't hold yet.
 
-    Favourites don't add up, so the counts behind them are kept in a second table. Its batches are
-    numbered by the report's commits, so counts from before a rebuild never pass as current.
+    Favourites don't add up, so the staged counts behind them are kept in a second table.
     """
-    key, usage_path = requestor.KEY, report.warehouse.path("requestor_usage")
-    staged_usage = requestor.usage_counts(events)
-    usage = Table(events.sparkSession, usage_path, staged_usage.schema)
-    if not report.table.holds(STAGED):
-        staged_usage = checkpointed(staged_usage)
+    key, staged_usage = requestor.KEY, requestor.usage_counts(events)
+    usage = Table(events.sparkSession, report.warehouse.path("requestor_usage"), staged_usage.schema)
+    if not _is_from(usage, origin):
+        usage.replace(staged_usage, notes=origin)
+    if not _is_from(report.table, origin):
         totals = requestor.requestor_totals(requestor.order_activity(events))
-        report.publish(requestor.finish_rows(totals, staged_usage), STAGED)
-    start = report.table.current()
-    if start.batch == STAGED and not usage.holds(start.number):
-        usage.replace(staged_usage, start.number)
-    if batches := _open_batches(report, arrivals):
+        report.publish(requestor.with_favourites(totals, usage.read()), origin)
+    feed = Batches(arrivals)
+    if batches := feed.open(report.table.current()):
         log = _numbered_log(events, arrivals, requestor.ORDER_KEY, batches[0])
         moved = volume_changes(written(requestor.order_activity(log, "batch_no")), batches[0])
-        new_usage = written(requestor.usage_counts(arrivals, "batch_no"))
+        arrived = requestor.usage_counts(arrivals, "batch_no").withColumnRenamed("batch_no", "batch")
         # A month's favourites can change while its volumes stay the same.
-        unmoved = {"batch": F.col("batch_no"), **dict.fromkeys(requestor.TOTALS, F.lit(0))}
-        both = [moved, new_usage.withColumns(unmoved)]
-        changes = written(add_up(both, ["batch", *key], requestor.TOTALS))
-        for batch in batches:
-            next_commit = report.table.current().number + 1
-            usage.append(new_usage.where(F.col("batch_no") == batch), next_commit)
-            change = changes.where(F.col("batch") == batch)
-            totals = add_up([report.rows_of(change), change], key, requestor.TOTALS)
-            counts = narrow_to(usage.read(), change, key)
-            rows = requestor.finish_rows(
-                totals.where(F.col("event_count") > 0),
-                add_up([counts], [*key, "kind", "value"], ["event_count"]),
-            )
-            report.replace_keys(change, rows, batch)
+        unmoved = arrived.where(F.col("batch") >= batches[0]).withColumns(
+            dict.fromkeys(requestor.TOTALS, F.lit(0))
+        )
+        changes = written(add_up([moved, unmoved], ["batch", *key], requestor.TOTALS))
+        all_usage = usage.read().withColumn("batch", F.lit(STAGED)).unionByName(arrived)
+        counts = written(narrow_to(all_usage, changes, key))
+
+        def finish(totals: DataFrame, batch: int) -> DataFrame:
+            so_far = [counts.where(F.col("batch") <= batch)]
+            summed = add_up(so_far, [*key, "kind", "value"], ["event_count"])
+            return requestor.with_favourites(totals, summed)
+
+        _revise(report, feed, changes, requestor.TOTALS, finish, F.col("event_count") == 0)
     report.register()
 
 
+def _is_from(table: Table, origin: Notes) -> bool:
+    return table.exists() and origin.items() <= table.current().notes.items()
+
+
+def _revise(
+    report: ReportTable,
+    feed: Batches,
+    changes: DataFrame,
+    totals: Sequence[str],
+    finish: Callable[[DataFrame, int], DataFrame],
+    delete_where: Column | None = None,
+) -> None:
+    """Add each open batch's changes to the totals of its rows, and store what `finish` makes of them."""
+    key, revisions = report.layout.key, report.revisions()
+    folded, revised = report.table.current(), revisions.versions.current()
+    stored = join_null_safe(report.table.read(), changes.select(*key), key, "left_semi")
+    before = written(stored.select(F.lit(STAGED).alias("batch"), *key, *totals))
+    for batch in feed.open(revised._replace(notes={**folded.notes, **revised.notes})):
+        rows = before.unionByName(changes.where(F.col("batch") <= batch)).groupBy(*key)
+        touched = rows.agg(*sums(*totals), (F.max("batch") == batch).alias("own")).where("own")
+        validated = report.layout.validate(finish(touched, batch))
+        revisions.upsert(validated, batch, delete_where, feed.receipt(batch))
+    report.fold_revisions()
+
+
 def partner_changes(shares: DataFrame, first_batch: int) -> DataFrame:
     """What each `batch` from the first on adds to the partner totals, from shares by `batch_no`.
 
@@ -170,10 +197,6 @@ def volume_restatements(events: DataFrame, arrivals: DataFrame) -> DataFrame:
     return having(restated, "change_type")
 
 
-def _open_batches(report: ReportTable, arrivals: DataFrame) -> list[int]:
-    return [batch for batch in batch_numbers(arrivals) if not report.table.holds(batch)]
-
-
 def _numbered_log(
     events: DataFrame, arrivals: DataFrame, order_key: list[str], first_batch: int
 ) -> DataFrame:

@@ -5,13 +5,15 @@ instead of reporting them and drops empty lines uncounted. Files are read as tex
 large one over many tasks, and each line is taken apart by built-in string functions.
 """
 
+import re
+from collections.abc import Sequence
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lastleg.schema import EVENT_COLUMNS, TEXT_COLUMNS
-from lastleg.sources.files import create_text, exists, read_text
+from lastleg.sources.files import create_text, exists, qualified, read_text
 from lastleg.sources.inputs import STREAM_OPTIONS, read_export_lines
 from lastleg.sources.warehouse import Warehouse
 
@@ -25,33 +27,39 @@ TIME = r"\A(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d(?:\.\d{1,6})?\z"
 # What can become of a line.
 SKIPPED, BAD_SHAPE, BAD_TIME, LOADED = LINE_CLASSES = ("skipped", "bad_shape", "bad_time", "loaded")
 
-# An export is a single file, or a folder `export=<name>` that holds it in several parts.
-_PARTS_FOLDER = "export"
-_TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
+# An export is a file, named by its path within the folder. Exports that were kept as a table come
+# as a bundle instead: a folder of parts in which each line follows its export's name and a space.
+# Any name fits there, and no line opens a file, where the reader would take its byte order mark.
+_BUNDLE = "exports.bundle"
+_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
 
 
-def read_exports(spark: SparkSession, folder: str) -> DataFrame:
-    """`file_name` and `line_text` for every line in the folder's exports."""
-    return _named_lines(spark.read.options(**_TEXT_OPTIONS).format("text").load(folder))
+def list_exports(spark: SparkSession, folder: str) -> DataFrame:
+    """`source_file`, the path within the folder, and `address` of each file. None is opened."""
+    files = spark.read.options(**_OPTIONS).format("binaryFile").load(folder)
+    return files.select(_source_file(spark, folder), F.col("_metadata.file_path").alias("address"))
+
+
+def read_exports(
+    spark: SparkSession, folder: str, addresses: Sequence[str] | None = None
+) -> DataFrame:
+    """`source_file`, `file_name` and `line_text` for every line in all files, or only in some."""
+    text = spark.read.options(**_OPTIONS).format("text").load(folder)
+    if addresses is not None:
+        text = text.where(F.col("_metadata.file_path").isin(addresses))
+    return _named_lines(text, folder)
 
 
 def stream_exports(spark: SparkSession, folder: str) -> DataFrame:
     """Like `read_exports`, as a stream that picks up files when they land."""
-    reader = spark.readStream.options(**_TEXT_OPTIONS, **STREAM_OPTIONS)
-    return _named_lines(reader.format("text").load(folder))
+    reader = spark.readStream.options(**_OPTIONS, **STREAM_OPTIONS)
+    return _named_lines(reader.format("text").load(folder), folder)
 
 
 def unpack_exports(lines: DataFrame, folder: str) -> None:
-    """Turn exports that are kept as a table of lines back into files in a new folder."""
-    # Cutting by range keeps a small export in one part and spreads a large one over many tasks.
-    # A line with a byte order mark goes last, since the reader strips one that opens a file.
-    has_mark = F.col("line_text").startswith("\ufeff")
-    parts = (
-        lines.repartitionByRange("file_name", "line_id")
-        .withColumn(_PARTS_FOLDER, F.url_encode("file_name"))
-        .sortWithinPartitions(_PARTS_FOLDER, has_mark, "line_no")
-    )
-    parts.select(_PARTS_FOLDER, "line_text").write.partitionBy(_PARTS_FOLDER).text(folder)
+    """Write exports that are kept as a table of lines to a new folder, as a bundle."""
+    named = lines.select(F.concat_ws(" ", F.url_encode("file_name"), "line_text"))
+    named.write.text(f"{folder}/{_BUNDLE}", lineSep="\n")
 
 
 def export_folder(warehouse: Warehouse, data_dir: str) -> str:
@@ -104,17 +112,19 @@ def _fields(text: Column) -> Column:
     return F.when(text.contains('"'), quoted).otherwise(plain)
 
 
-def _named_lines(text: DataFrame) -> DataFrame:
-    path = F.col("_metadata.file_path")
+def _source_file(spark: SparkSession, folder: str) -> Column:
+    depth = len(re.findall("[^/]+", qualified(spark, folder)))
+    within = F.regexp_replace("_metadata.file_path", f"^(?:[^/]+/+){{0,{depth}}}", "")
+    return F.url_decode(F.replace(within, F.lit("+"), F.lit("%2B"))).alias("source_file")
 
-    def unescape(name: Column) -> Column:
-        return F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
 
-    # A folder's name was escaped three times: by `unpack_exports`, as a partition and as a URI.
-    folder = F.regexp_extract(path, f"/{_PARTS_FOLDER}=([^/]+)/[^/]+$", 1)
-    file_name = (
-        F.when(folder == "", unescape(F.col("_metadata.file_name")))
-        .when(folder == "__HIVE_DEFAULT_PARTITION__", "")
-        .otherwise(F.url_decode(unescape(unescape(folder))))
+def _named_lines(text: DataFrame, folder: str) -> DataFrame:
+    source, value = F.col("source_file"), F.col("value")
+    is_bundled = source.startswith(f"{_BUNDLE}/")
+    name = F.url_decode(F.substring_index(value, " ", 1))
+    line = F.substr(value, F.instr(value, " ") + 1)
+    return text.select(_source_file(text.sparkSession, folder), value).select(
+        source,
+        F.when(is_bundled, name).otherwise(source).alias("file_name"),
+        F.when(is_bundled, line).otherwise(value).alias("line_text"),
     )
-    return text.select(file_name.alias("file_name"), F.col("value").alias("line_text"))

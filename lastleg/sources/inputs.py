@@ -6,9 +6,12 @@ The lookup tables (areas, status codes and moves) carry no broadcast hint anywhe
 their file sizes, broadcasts them while they are small and shuffles otherwise.
 """
 
+from hashlib import sha256
+
 from pyspark.sql import DataFrame, SparkSession
 
 from lastleg.schema import EVENT_SCHEMA
+from lastleg.sources.files import size_of
 
 SCHEMAS = {
     "delivery_events": EVENT_SCHEMA,
@@ -19,6 +22,15 @@ SCHEMAS = {
     ),
     "status_codes": "status string, status_no int",
     "status_moves": "from_status string, to_status string",
+    "device_events": f"message_id bigint, received_at timestamp_ntz, {EVENT_SCHEMA}",
+    "partner_shifts": (
+        "shift_id bigint, round_id bigint, partner_id string, on_duty_since timestamp_ntz, "
+        "x_m int, y_m int, held_orders int, max_orders int"
+    ),
+    "dispatch_queue": (
+        "request_id bigint, round_id bigint, order_id string, requestor_id string, "
+        "pin_code string, pending_at timestamp_ntz, x_m int, y_m int, dropped_by array<string>"
+    ),
 }
 
 # A stream works off a backlog in micro-batches of limited size. By default it would also skip a
@@ -42,6 +54,13 @@ def read_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "delivery_events")
 
 
+def log_origin(spark: SparkSession, data_dir: str) -> dict[str, str]:
+    """A note by which a stored table can tell that the staging log is still the same."""
+    files = sorted(read_events(spark, data_dir).inputFiles())
+    size = size_of(spark, f"{data_dir}/delivery_events.parquet")
+    return {"log": sha256(repr((files, size)).encode()).hexdigest()}
+
+
 def read_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events received since the staging log was filled, in numbered batches."""
     return read_table(spark, data_dir, "event_arrivals")

@@ -8,24 +8,35 @@ that file exists is never seen. Nothing is overwritten or deleted. A table has o
 
 import json
 from bisect import bisect_left
-from collections.abc import Collection, Sequence
+from collections import Counter
+from collections.abc import Callable, Collection, Mapping, Sequence
 from typing import NamedTuple
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lastleg.operators.joins import join_null_safe, narrow_to
 from lastleg.sources.files import create_text, exists, list_names, read_text
 
+# Every 8th commit merges what the last 8 appended, every 64th what the last 64 did, and so on. Both
+# the number of folders and the rewrites of a row thus grow with the logarithm of the commits.
+MERGE_EVERY = 8
+
+Notes = Mapping[str, int | str]
+Merge = Callable[[DataFrame], DataFrame]
+
 
 class Commit(NamedTuple):
-    """One state of a table; number 0 is the state before the first write."""
+    """One state of a table; number 0 is the state before the first write.
+
+    `notes` are what the writers recorded about the input that the table holds.
+    """
 
     number: int = 0
     batch: int | None = None
     folders: Sequence[str] = ()
+    notes: Notes = {}
 
     def holds(self, batch: int) -> bool:
         """Whether this batch was applied already. Batches are applied in ascending order."""
@@ -38,7 +49,7 @@ class Table:
     def __init__(self, spark: SparkSession, path: str, schema: StructType | str):
         self.spark = spark
         self.path = path
-        self.schema = _as_schema(schema)
+        self.schema = as_schema(schema)
 
     def current(self) -> Commit:
         """The latest commit. Numbers have no gaps, so it is found by bisection, not by listing."""
@@ -55,7 +66,7 @@ class Table:
         return Commit(**json.loads(read_text(self.spark, self._commit_file(latest))))
 
     def exists(self) -> bool:
-        return self.current().number > 0
+        return exists(self.spark, self._commit_file(1))
 
     def holds(self, batch: int) -> bool:
         return self.current().holds(batch)
@@ -64,56 +75,71 @@ class Table:
         """The rows as they are now; later writes don't change the returned frame."""
         return self.scan(self.current().folders)
 
-    def read_last_write(self) -> DataFrame:
-        """The rows that the latest commit wrote, without a look at any older file."""
-        number, _, folders = self.current()
-        return self.scan([folder for folder in folders if folder.startswith(f"{number:010d}")])
+    def read_since(self, number: int) -> DataFrame:
+        """The rows that the commits after `number` wrote, without a look at any older file."""
+        return self.scan([f for f in self.current().folders if _commit_of(f) > number])
 
     def scan(self, folders: Sequence[str]) -> DataFrame:
         """The rows in some of the folders that a commit lists."""
         if not folders:
             columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema]
             return self.spark.range(1).select(*columns).limit(0)
-        return self.spark.read.schema(self.schema).parquet(*map(self._locate, folders))
+        return self.spark.read.schema(self.schema).parquet(*map(self.locate, folders))
 
-    def replace(self, rows: DataFrame, batch: int | None = None) -> None:
+    def replace(self, rows: DataFrame, batch: int | None = None, notes: Notes = {}) -> None:
         """Make `rows` the whole table, which then holds the batches up to `batch`."""
-        self._commit(self.current(), rows, [], batch)
+        number = self.current().number + 1
+        self._commit(Commit(number, batch, self._store(rows, number, "whole"), notes))
 
-    def append(self, rows: DataFrame, batch: int) -> None:
-        """Add a batch's rows, unless the table holds that batch already."""
+    def append(
+        self,
+        rows: DataFrame,
+        batch: int | None = None,
+        notes: Notes = {},
+        merge: Merge | None = None,
+    ) -> None:
+        """Add rows and notes, unless they are of a batch that the table holds already.
+
+        With `merge`, appended folders are now and then rewritten as one through that function.
+        """
         before = self.current()
-        if not before.holds(batch):
-            self._commit(before, rows, before.folders, batch)
+        if batch is not None and before.holds(batch):
+            return
+        number = before.number + 1
+        folders = [*before.folders, *self._store(rows, number, "added")]
+        if merge is not None and (due := _due_for_merging(folders, number)):
+            folders = [folder for folder in folders if folder not in due]
+            folders += self._store(merge(self.scan(due)), number, "added")
+        latest = before.batch if batch is None else batch
+        self._commit(Commit(number, latest, folders, {**before.notes, **notes}))
 
     def compact(self) -> None:
         """Rewrite the same rows into one folder."""
-        self.replace(self.read(), self.current().batch)
+        before = self.current()
+        self.replace(self.scan(before.folders), before.batch, before.notes)
 
     def unused_folders(self) -> list[str]:
         """Superseded and abandoned data folders, for the site's retention policy to expire."""
         used = {folder.split("/")[0] for folder in self.current().folders}
         names = list_names(self.spark, f"{self.path}/data")
-        return [self._locate(name) for name in names if name not in used]
+        return [self.locate(name) for name in names if name not in used]
+
+    def locate(self, folder: str) -> str:
+        return f"{self.path}/data/{folder}"
 
     def _commit_file(self, number: int) -> str:
         return f"{self.path}/commits/{number:010d}.json"
 
-    def _locate(self, folder: str) -> str:
-        return f"{self.path}/data/{folder}"
+    def _store(self, rows: DataFrame, number: int, kind: str) -> list[str]:
+        casts = [f"cast(`{f.name}` AS {f.dataType.simpleString()})" for f in self.schema]
+        return self._write(rows.selectExpr(*casts), f"{number:010d}-{kind}-{uuid4().hex[:8]}")
 
     def _write(self, rows: DataFrame, folder: str) -> list[str]:
-        rows.write.parquet(self._locate(folder))
+        rows.write.parquet(self.locate(folder))
         return [folder]
 
-    def _commit(
-        self, before: Commit, rows: DataFrame, kept: Sequence[str], batch: int | None
-    ) -> None:
-        number = before.number + 1
-        casts = [f"cast(`{f.name}` AS {f.dataType.simpleString()})" for f in self.schema]
-        written = self._write(rows.selectExpr(*casts), f"{number:010d}-{uuid4().hex[:8]}")
-        text = json.dumps(Commit(number, batch, [*kept, *written])._asdict())
-        create_text(self.spark, self._commit_file(number), text)
+    def _commit(self, commit: Commit) -> None:
+        create_text(self.spark, self._commit_file(commit.number), json.dumps(commit._asdict()))
 
 
 class PartitionedTable(Table):
@@ -135,90 +161,54 @@ class PartitionedTable(Table):
         self.part = part
         self.rebalance = rebalance
 
+    def parts(self) -> set[str]:
+        return set(map(_part_of, self.current().folders))
+
+    def folders_of(self, parts: Collection[str]) -> list[str]:
+        return [folder for folder in self.current().folders if _part_of(folder) in parts]
+
     def read_parts(self, parts: Collection[str]) -> DataFrame:
-        return self.scan([f for f in self.current().folders if _part_of(f) in parts])
+        return self.scan(self.folders_of(parts))
 
-    def replace_parts(self, rows: DataFrame, parts: Collection[str], batch: int | None) -> None:
-        """Make `rows`, all of which belong to `parts`, the whole content of those parts."""
+    def replace_parts(
+        self, rows: DataFrame, parts: Collection[str], batch: int | None = None, notes: Notes = {}
+    ) -> None:
+        """Put `rows` in the place of all that `parts` hold."""
         before = self.current()
-        self._commit(before, rows, [f for f in before.folders if _part_of(f) not in parts], batch)
-
-    def locations(self) -> list[tuple[str, str]]:
-        """The part and the path of each folder in use."""
-        return [(_part_of(folder), self._locate(folder)) for folder in self.current().folders]
+        number, kept = before.number + 1, [f for f in before.folders if _part_of(f) not in parts]
+        self._commit(Commit(number, batch, [*kept, *self._store(rows, number, "whole")], notes))
 
     def _write(self, rows: DataFrame, folder: str) -> list[str]:
-        by_part = rows.withColumn("part", self.part)
-        if self.rebalance:
-            by_part = by_part.hint("rebalance", "part")
-        by_part.write.partitionBy("part").parquet(self._locate(folder))
-        names = list_names(self.spark, self._locate(folder))
+        self._write_parts(rows.withColumn("part", self.part), self.locate(folder))
+        names = list_names(self.spark, self.locate(folder))
         return [f"{folder}/{name}" for name in names if name.startswith("part=")]
 
+    def _write_parts(self, rows: DataFrame, path: str) -> None:
+        arranged = rows.hint("rebalance", "part") if self.rebalance else rows
+        arranged.write.partitionBy("part").parquet(path)
 
-class KeyedTable:
-    """A table with one row per key, to which a batch writes only the rows that it changes.
 
-    Reading keeps each key's newest version. The versions are folded together every `MAX_VERSIONS`
-    writes, which bounds the rows per key. Null is a key value like any other.
-    """
+def unchanged(rows: DataFrame) -> DataFrame:
+    """The merge for a table in which every appended row stays."""
+    return rows
 
-    MAX_VERSIONS = 16
 
-    def __init__(
-        self, spark: SparkSession, path: str, schema: StructType | str, key: Sequence[str]
-    ):
-        fields = list(_as_schema(schema))
-        self.key = list(key)
-        self.columns = [field.name for field in fields]
-        versioned = StructType(fields).add("version", "long").add("deleted", "boolean")
-        self.versions = Table(spark, path, versioned)
+def as_schema(schema: StructType | str) -> StructType:
+    return StructType.fromDDL(schema) if isinstance(schema, str) else schema
 
-    def exists(self) -> bool:
-        return self.versions.exists()
 
-    def holds(self, batch: int) -> bool:
-        return self.versions.holds(batch)
+def _due_for_merging(folders: Sequence[str], number: int) -> list[str]:
+    span = 1
+    while number % (span * MERGE_EVERY) == 0:
+        span *= MERGE_EVERY
+    recent = [f for f in folders if "-added-" in f and _commit_of(f) > number - span]
+    per_part = Counter(map(_part_of, recent))
+    return [folder for folder in recent if per_part[_part_of(folder)] > 1]
 
-    def read(self) -> DataFrame:
-        """All rows. While the changes fit in a broadcast, the first version isn't shuffled."""
-        folders = self.versions.current().folders
-        rows, changes = self.versions.scan(folders[:1]), self.versions.scan(folders[1:])
-        if len(folders) > 1:
-            unchanged = join_null_safe(rows, changes.select(*self.key), self.key, "left_anti")
-            rows = unchanged.unionByName(self._newest(changes))
-        return self._present(rows)
-
-    def read_near(self, wanted: DataFrame, by: Sequence[str] | None = None) -> DataFrame:
-        """The rows that match `wanted` in the key or its columns `by`, and possibly some more."""
-        return self._present(self._newest(narrow_to(self.versions.read(), wanted, by or self.key)))
-
-    def replace(self, rows: DataFrame, batch: int | None = None) -> None:
-        self.versions.replace(self._stamped(rows, F.lit(False)), batch)
-
-    def upsert(self, rows: DataFrame, batch: int, delete_where: Column | None = None) -> None:
-        """Insert, update or delete the rows' keys, unless the table holds that batch already."""
-        deleted = F.lit(False) if delete_where is None else delete_where
-        self.versions.append(self._stamped(rows, deleted), batch)
-        after = self.versions.current()
-        if len(after.folders) >= self.MAX_VERSIONS:
-            self.replace(self.read(), after.batch)
-
-    def _stamped(self, rows: DataFrame, deleted: Column) -> DataFrame:
-        version = F.lit(self.versions.current().number + 1)
-        return rows.withColumns({"version": version, "deleted": deleted})
-
-    def _newest(self, versions: DataFrame) -> DataFrame:
-        age = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc("version")))
-        return versions.withColumn("age", age).where(F.col("age") == 1).drop("age")
-
-    def _present(self, newest: DataFrame) -> DataFrame:
-        return newest.where(~F.col("deleted")).select(*self.columns)
-
-
-def _as_schema(schema: StructType | str) -> StructType:
-    return StructType.fromDDL(schema) if isinstance(schema, str) else schema
+
+def _commit_of(folder: str) -> int:
+    return int(folder.partition("-")[0])
 
 
 def _part_of(folder: str) -> str:
-    return folder.rpartition("=")[2]
+    return folder.partition("=")[2]

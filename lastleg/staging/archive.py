@@ -1,24 +1,20 @@
-"""Moving old orders out of the staging log without splitting any order's history."""
+"""Which orders belong in the archive, without splitting any order's history."""
 
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lastleg.functions.events import event_count
-from lastleg.functions.times import moment, month_start
+from lastleg.functions.times import moment
 from lastleg.operators.joins import lookup
 from lastleg.operators.lineage import written
 from lastleg.plans.events import having
-from lastleg.schema import EVENT_COLUMNS, EVENT_SCHEMA
-from lastleg.sources.tables import PartitionedTable
-from lastleg.sources.warehouse import Warehouse
 
 ARCHIVE, STAGING = "archive", "staging"
 
 
 def assign_stores(events: DataFrame, cutoff: datetime) -> DataFrame:
-    """Add `store_name`: the archive if the order's last event is before the cutoff, else staging.
+    """Add `due_store`: the archive if the order's last event is before the cutoff, else staging.
 
     An event without an order goes by its own time. So, in effect, do nearly all others: the
     exceptions are the orders that straddle the cutoff or have undated events. Only those are joined
@@ -33,38 +29,5 @@ def assign_stores(events: DataFrame, cutoff: datetime) -> DataFrame:
     orders = having(events, "order_id").groupBy("order_id")
     stores = orders.agg(store_for(F.max(time)).alias("order_store"), is_exception.alias("keep"))
     exceptions = written(stores.where("keep").drop("keep"))
-    store_name = F.coalesce("order_store", store_for(time)).alias("store_name")
-    return lookup(events, exceptions, ["order_id"]).select(*EVENT_COLUMNS, store_name)
-
-
-class TieredLog:
-    """The archive and the reduced staging log, each by month.
-
-    One commit replaces both, so no stop can leave an event in both stores or in neither.
-    """
-
-    def __init__(self, warehouse: Warehouse):
-        self.table = PartitionedTable(
-            warehouse.spark,
-            warehouse.path("tiered_log"),
-            f"{EVENT_SCHEMA}, store_name string",
-            part=F.concat_ws("_", "store_name", F.year("event_time"), F.month("event_time")),
-        )
-
-    def split(self, events: DataFrame, cutoff: datetime) -> None:
-        """Fill both stores anew from the whole log."""
-        self.table.replace(assign_stores(events, cutoff))
-
-    def read(self, store_name: str) -> DataFrame:
-        """The events in `ARCHIVE` or in `STAGING`."""
-        parts = {part for part, _ in self.table.locations() if part.startswith(store_name)}
-        return self.table.read_parts(parts).select(*EVENT_COLUMNS)
-
-    def contents(self) -> DataFrame:
-        """What each store holds per month, counted from its files."""
-        months = self.table.read().groupBy("store_name", month_start("event_time"))
-        return months.agg(
-            event_count(),
-            F.count_if(F.col("partner_id") == "").alias("blank_partner_events"),
-            F.count_distinct("order_id").alias("order_count"),
-        )
+    due_store = F.coalesce("order_store", store_for(time)).alias("due_store")
+    return lookup(events, exceptions, ["order_id"]).select(*events.columns, due_store)

@@ -1,24 +1,32 @@
-"""Loading CSV exports into a staging table, with a quarantine and an audit per file."""
+"""Loading CSV exports line by line, with a quarantine and an audit per file."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lastleg.functions.columns import sums
 from lastleg.schema import EVENT_COLUMNS, EVENT_SCHEMA
-from lastleg.sources.exports import BAD_SHAPE, BAD_TIME, LOADED, LINE_CLASSES, classify_lines
-from lastleg.sources.tables import PartitionedTable, Table
+from lastleg.sources.exports import (
+    BAD_SHAPE,
+    BAD_TIME,
+    LINE_CLASSES,
+    LOADED,
+    classify_lines,
+    list_exports,
+    read_exports,
+)
+from lastleg.sources.tables import PartitionedTable, Table, unchanged
 from lastleg.sources.warehouse import Warehouse
 
-LINE_SCHEMA = (
-    f"{EVENT_SCHEMA}, file_name string, line_class string, line_text string, load_no bigint"
-)
+FILE_SCHEMA = "source_file string, file_name string"
+LINE_SCHEMA = f"{EVENT_SCHEMA}, {FILE_SCHEMA}, line_class string, line_text string, load_no bigint"
 AUDIT_COUNTS = ("line_count", *(f"{name}_lines" for name in LINE_CLASSES), "blank_partner_lines")
 
 
 class Intake:
-    """Lines are parsed once and stored by class, so staging and quarantine change together."""
+    """Lines are parsed once and stored by class, so events and quarantine change together."""
 
     def __init__(self, warehouse: Warehouse, name: str):
+        self.name = name
         self.lines = PartitionedTable(
             warehouse.spark,
             warehouse.path(f"{name}/lines"),
@@ -27,12 +35,18 @@ class Intake:
         )
         counts = ", ".join(f"{count} bigint" for count in AUDIT_COUNTS)
         self.loads = Table(
-            warehouse.spark, warehouse.path(f"{name}/loads"), f"file_name string, {counts}"
+            warehouse.spark, warehouse.path(f"{name}/loads"), f"{FILE_SCHEMA}, {counts}"
         )
 
-    def staged(self) -> DataFrame:
-        """The events loaded so far."""
-        return self.lines.read_parts([LOADED]).select(*EVENT_COLUMNS)
+    def load_count(self) -> int:
+        """The number of loads so far. They are numbered from 0, and each is one commit."""
+        last = self.lines.current().batch
+        return 0 if last is None else last + 1
+
+    def staged(self, first_load: int = 0) -> DataFrame:
+        """The events of the loads from `first_load` on."""
+        is_wanted = (F.col("line_class") == LOADED) & (F.col("load_no") >= first_load)
+        return self.lines.read_since(first_load).where(is_wanted).select(*EVENT_COLUMNS)
 
     def quarantined(self) -> DataFrame:
         """The damaged lines as they were received, with their file and the reason."""
@@ -43,29 +57,30 @@ class Intake:
         """Per file, its lines by class."""
         return self.loads.read().groupBy("file_name").agg(*sums(*AUDIT_COUNTS))
 
-    def load_new_files(self, lines: DataFrame) -> None:
-        """Load the lines of those files that no earlier load has seen."""
-        last = self.lines.current().batch
-        if last is None:
-            self.load(lines, 0)
+    def load_new_files(self, folder: str) -> None:
+        """Load those files of the folder that no earlier load has seen. No other is opened."""
+        spark, load_no = self.lines.spark, self.load_count()
+        if load_no == 0:
+            self.load(read_exports(spark, folder), load_no)
             return
-        self._audit_load(last)
-        new_lines = lines.join(self.loads.read(), "file_name", "left_anti")
-        if not new_lines.isEmpty():
-            self.load(new_lines, last + 1)
+        self._audit_load(load_no - 1)
+        new = list_exports(spark, folder).join(self.loads.read(), "source_file", "left_anti")
+        # Spark itself holds the list of all files in the folder, and these are some of them.
+        if addresses := [row.address for row in new.collect()]:
+            self.load(read_exports(spark, folder, addresses), load_no)
 
     def load(self, lines: DataFrame, load_no: int) -> None:
         """Store one numbered load. Repeating it only finishes what a stop left undone."""
         damaged_text = F.when(F.col("line_class").isin(BAD_SHAPE, BAD_TIME), F.col("line_text"))
         stored = {"line_text": damaged_text, "load_no": F.lit(load_no)}
-        self.lines.append(classify_lines(lines).withColumns(stored), load_no)
+        self.lines.append(classify_lines(lines).withColumns(stored), load_no, merge=unchanged)
         self._audit_load(load_no)
 
     def _audit_load(self, load_no: int) -> None:
-        files = self.lines.read_last_write().where(F.col("load_no") == load_no).groupBy("file_name")
-        counts = files.agg(
+        lines = self.lines.read_since(load_no).where(F.col("load_no") == load_no)
+        counts = lines.groupBy("source_file", "file_name").agg(
             F.count("*").alias("line_count"),
             *(F.count_if(F.col("line_class") == c).alias(f"{c}_lines") for c in LINE_CLASSES),
             F.count_if(F.col("partner_id") == "").alias("blank_partner_lines"),
         )
-        self.loads.append(counts, load_no)
+        self.loads.append(counts, load_no, merge=unchanged)

@@ -4,13 +4,15 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lastleg.sources.exports import export_folder, read_exports
+from lastleg.sources.exports import export_folder
 from lastleg.sources.inputs import read_arrivals, read_events
+from lastleg.sources.tables import Table
 from lastleg.sources.warehouse import Warehouse
 from lastleg.staging import quality
-from lastleg.staging.archive import TieredLog
-from lastleg.staging.arrivals import merge_into_staging, upsert_milestones
 from lastleg.staging.intake import Intake
+from lastleg.staging.log import StagedLog
+from lastleg.staging.milestones import upsert_milestones
+from lastleg.staging.repair import repair_keys
 from lastleg.staging.spellings import find_variants
 
 LOADED_EXPORTS = "loaded_exports"
@@ -28,9 +30,10 @@ def staging_load_csv(
     without it, the exports kept in the input tables are loaded.
     """
     warehouse = warehouse or Warehouse(spark)
-    intake = Intake(warehouse, LOADED_EXPORTS)
-    intake.load_new_files(read_exports(spark, exports or export_folder(warehouse, data_dir)))
-    return intake.staged()
+    intake, log = Intake(warehouse, LOADED_EXPORTS), StagedLog(warehouse)
+    intake.load_new_files(exports or export_folder(warehouse, data_dir))
+    log.take_loads(intake)
+    return log.events()
 
 
 def staging_quarantine(
@@ -50,12 +53,14 @@ def staging_quarantine(
 def staging_merge_arrivals(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """A stored copy of the log, extended by the arrivals that are new to it.
+    """The staging table, started from the log and extended by the arrivals that are new to it.
 
     The feed replays events, and appending it blindly would count them twice.
     """
-    events, arrivals = read_events(spark, data_dir), read_arrivals(spark, data_dir)
-    return merge_into_staging(warehouse or Warehouse(spark), events, arrivals).read()
+    log = StagedLog(warehouse or Warehouse(spark))
+    log.start_from(read_events(spark, data_dir))
+    log.merge(read_arrivals(spark, data_dir))
+    return log.events("batch_no")
 
 
 def order_milestones_upsert(
@@ -75,15 +80,29 @@ def staging_archive_old_orders(
     warehouse: Warehouse | None = None,
     cutoff: datetime = datetime(2024, 1, 1),
 ) -> DataFrame:
-    """Split the log into an archive and a smaller staging table, and count both.
+    """Move old orders from the staging table to its archive, and count both.
 
     Orders move whole, once their last event is before the cutoff, so durations stay right.
     """
-    log = TieredLog(warehouse or Warehouse(spark))
-    log.split(read_events(spark, data_dir), cutoff)
+    log = StagedLog(warehouse or Warehouse(spark))
+    log.start_from(read_events(spark, data_dir))
+    log.archive(cutoff)
     return log.contents()
 
 
+def staging_repair_keys(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
+    """Store and return a copy of the log with null and over-long ids repaired where possible.
+
+    An order's other events usually know the missing id, so fewer report rows are rejected.
+    """
+    repaired = repair_keys(read_events(spark, data_dir))
+    table = Table(spark, (warehouse or Warehouse(spark)).path("repaired_log"), repaired.schema)
+    table.replace(repaired)
+    return table.read()
+
+
 def staging_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls, blanks, padding, variety and the top value of each text column per month.
 

@@ -1,18 +1,17 @@
 """Values that differ only in case or accents.
 
 Everything else in this package compares text exactly. Many databases don't: under their default
-collation `Café` and `CAFE` are one merchant. To get the figures that such a database would give,
-pass the log through `unify_spellings` before any other function.
+collation `Café` and `CAFE` are one merchant. `reports.case_blind` gives the figures that such a
+database would; this module shows the spellings that make the difference.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lastleg.functions.events import event_count
+from lastleg.functions.events import event_count, proper_status
 from lastleg.operators.groups import Groups
-from lastleg.operators.joins import lookup
 from lastleg.operators.lineage import written
-from lastleg.schema import CASE_BLIND, EVENT_COLUMNS, STATUS_TOTALS, TEXT_COLUMNS
+from lastleg.schema import CASE_BLIND, TEXT_COLUMNS
 
 
 def find_variants(events: DataFrame) -> DataFrame:
@@ -27,25 +26,7 @@ def find_variants(events: DataFrame) -> DataFrame:
     spellings = written(counted.agg(event_count())).withColumn("blind", blind)
     preference = F.struct(-F.col("event_count"), "spelling")
     alike = Groups.of(spellings, "column_name", "blind").with_aggregates(best=F.min(preference))
-    proper_status = F.when(F.col("column_name") == "status", _proper_status(blind))
-    standard = F.coalesce(proper_status, "best.spelling").alias("standard")
+    known_status = F.when(F.col("column_name") == "status", proper_status("spelling"))
+    standard = F.coalesce(known_status, "best.spelling").alias("standard")
     paired = alike.rows().select("column_name", "spelling", standard, "event_count")
     return paired.where(F.col("spelling") != F.col("standard"))
-
-
-def unify_spellings(events: DataFrame) -> DataFrame:
-    """The log with every variant replaced by its standard spelling.
-
-    Collated comparison is slow, so it is applied to distinct values only. The log then meets just
-    the few that change.
-    """
-    variants = written(find_variants(events))
-    for column in TEXT_COLUMNS:
-        own = variants.where(F.col("column_name") == column)
-        matched = lookup(events, own.select(F.col("spelling").alias(column), "standard"), [column])
-        events = matched.withColumn(column, F.coalesce("standard", column)).select(*EVENT_COLUMNS)
-    return events
-
-
-def _proper_status(blind: Column) -> Column:
-    return F.coalesce(*(F.when(blind == status, status) for status in STATUS_TOTALS.values()))

@@ -4,20 +4,22 @@ An offer is a pending event, and an answer an acceptance or cancellation of its
 into periods as long as the patience. An offer's deadline then lies in the next period, so two times
 decide all of an order's offers in a period: that period's latest answer and the next one's
 earliest. State is one fixed-size entry per period and one per offer, however an order bounces.
+Alerts are stored by month, and a micro-batch reads only the months that its answers can affect.
 """
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lastleg.functions.events import has_status
-from lastleg.functions.times import period_number
+from lastleg.functions.times import period_number, period_start
 from lastleg.operators.joins import lookup
 from lastleg.operators.lineage import written
+from lastleg.operators.small import collect_small
 from lastleg.plans.events import having, timeline_events
 from lastleg.schema import ACCEPTED, CANCELLED, PENDING
-from lastleg.sources.tables import KeyedTable
+from lastleg.sources.keyed import KeyedTable
 from lastleg.sources.warehouse import Warehouse
 from lastleg.streaming.runner import catch_up, unless_held
 
@@ -35,9 +37,10 @@ def track_unanswered_offers(
     An alert is stored at once and is due at its `deadline_at`. An answer withdraws it, however
     late the answer arrives.
     """
-    name = "acceptance_alerts"
-    alerts = KeyedTable(warehouse.spark, warehouse.path(name), ALERT_SCHEMA, ALERT_KEY)
-    pending_at = F.col("pending_at")
+    name, pending_at = "acceptance_alerts", F.col("pending_at")
+    alerts = KeyedTable(
+        warehouse.spark, warehouse.path(name), ALERT_SCHEMA, ALERT_KEY, part=_month(pending_at)
+    )
     deadline_at = pending_at + F.lit(patience)
     answered = (F.col("latest_answer") >= pending_at) | (F.col("next_answer") <= deadline_at)
 
@@ -45,7 +48,11 @@ def track_unanswered_offers(
         changed = written(entries, read_with=warehouse.spark)
         periods = changed.where(pending_at.isNull()).drop("pending_at", "pin_code")
         arrived = having(changed, "pending_at").select(*ALERT_KEY, "pin_code", F.lit(False))
-        stored = alerts.read_near(periods, ["order_id"]).select(*ALERT_KEY, "pin_code", F.lit(True))
+        edges = [_month(period_start(F.col("period") + step, patience)) for step in (0, 1)]
+        with_answers = periods.where(F.coalesce("latest_answer", "next_answer").isNotNull())
+        affected = with_answers.select(F.explode(F.array(*edges))).distinct()
+        months = [month for (month,) in collect_small(affected, "months")]
+        stored = alerts.read_parts(months).select(*ALERT_KEY, "pin_code", F.lit(True))
         offers = arrived.union(stored).toDF(*ALERT_KEY, "pin_code", "is_stored")
         timed = offers.withColumns(
             {"period": period_number(pending_at, patience), "deadline_at": deadline_at}
@@ -60,6 +67,10 @@ def track_unanswered_offers(
     return alerts.read()
 
 
+def _month(time: Column) -> Column:
+    return F.concat_ws("_", F.year(time), F.month(time))
+
+
 def _state_entries(feed: DataFrame, patience: timedelta) -> DataFrame:
     """The entries of periods, whose `pending_at` is null, and of offers.
 

@@ -1,5 +1,7 @@
 """Operational views of the live feed."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,7 +9,7 @@ from lastleg.functions.events import event_count, first_time, has_status, lifecy
 from lastleg.functions.times import minutes_between
 from lastleg.plans.events import having, timeline_events, with_status_numbers
 from lastleg.schema import ACCEPTED, DELIVERED, DROPPED, EVENT_COLUMNS, EVENT_SCHEMA, PENDING
-from lastleg.sources.tables import Table
+from lastleg.sources.tables import Table, unchanged
 from lastleg.sources.warehouse import Warehouse
 from lastleg.streaming.novelty import count_sightings
 from lastleg.streaming.runner import catch_up, keep_current, unless_held
@@ -25,7 +27,7 @@ def store_distinct_events(feed: DataFrame, warehouse: Warehouse) -> DataFrame:
     name = "distinct_events"
     table = Table(warehouse.spark, warehouse.path(name), EVENT_SCHEMA)
     new = count_sightings(feed.select(*EVENT_COLUMNS)).where("is_new")
-    catch_up(new, warehouse, name, unless_held(table, table.append))
+    catch_up(new, warehouse, name, unless_held(table, partial(table.append, merge=unchanged)))
     return table.read()
 
 

@@ -10,6 +10,7 @@ from lastleg.sources.exports import export_folder, stream_exports
 from lastleg.sources.inputs import read_pin_areas, read_status_codes, stream_table
 from lastleg.sources.warehouse import Warehouse
 from lastleg.staging.intake import Intake
+from lastleg.staging.log import StagedLog
 from lastleg.streaming import alerts, feed, reports
 from lastleg.streaming.runner import catch_up
 
@@ -26,9 +27,14 @@ def stream_file_ingest(
     exports kept in the input tables are loaded.
     """
     warehouse, name = warehouse or Warehouse(spark), "streamed_exports"
-    intake = Intake(warehouse, name)
-    lines = stream_exports(spark, exports or export_folder(warehouse, data_dir))
-    catch_up(lines, warehouse, name, intake.load)
+    intake, log = Intake(warehouse, name), StagedLog(warehouse)
+
+    def store(lines: DataFrame, batch: int) -> None:
+        intake.load(lines, batch)
+        log.take_loads(intake)
+
+    folder = exports or export_folder(warehouse, data_dir)
+    catch_up(stream_exports(spark, folder), warehouse, name, store)
     return intake.audit()
 
 

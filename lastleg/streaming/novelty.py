@@ -1,15 +1,19 @@
 """Recognising the first appearance of a value in a stream."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def count_sightings(stream: DataFrame) -> DataFrame:
-    """Each distinct row with its `sightings` so far, and `is_new` in the micro-batch of its first.
+def count_sightings(
+    stream: DataFrame, key: Sequence[str] | None = None, aggregates: Sequence[Column] = ()
+) -> DataFrame:
+    """Each distinct row, or `key`, with its `sightings` so far, and `is_new` in its first micro-batch.
 
     `dropDuplicates` would shuffle every copy of a row to one task; an aggregate sends one per map
     task. In a stream `current_timestamp` is the micro-batch's own time, which a repeat keeps.
     """
-    rows = stream.withColumn("_batch_time", F.current_timestamp()).groupBy(*stream.columns)
+    rows = stream.withColumn("_batch_time", F.current_timestamp()).groupBy(*key or stream.columns)
     is_new = F.min("_batch_time") == F.max("_batch_time")
-    return rows.agg(F.count("*").alias("sightings"), is_new.alias("is_new"))
+    return rows.agg(F.count("*").alias("sightings"), is_new.alias("is_new"), *aggregates)

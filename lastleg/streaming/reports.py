@@ -1,16 +1,20 @@
-"""The counts and rates of both reports, kept current from a stream of events."""
+"""The counts and rates of both reports, kept current from a stream of events.
+
+What a micro-batch changes follows from the stream's state alone, so it reads no stored rows.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lastleg.functions.columns import sums
-from lastleg.operators.joins import narrow_to
+from lastleg.functions.events import has_status
+from lastleg.functions.times import month_start
 from lastleg.operators.lineage import written
-from lastleg.operators.totals import add_up
 from lastleg.reports import partner, requestor
 from lastleg.reports.updates import volume_changes
-from lastleg.schema import STATUS_TOTALS
-from lastleg.sources.tables import KeyedTable, Table
+from lastleg.schema import CANCELLED, FAILED, PENDING, STATUS_TOTALS
+from lastleg.sources.keyed import SummaryTable
+from lastleg.sources.tables import Table
 from lastleg.sources.warehouse import Warehouse
 from lastleg.streaming.novelty import count_sightings
 from lastleg.streaming.runner import catch_up, unless_held
@@ -23,9 +27,10 @@ def track_partner_counts(events: DataFrame, warehouse: Warehouse) -> DataFrame:
     The first kind tells whether an order is new to the row; the second is a running count.
     """
     name, key = "live_partner_counts", partner.KEY
-    table = KeyedTable(
-        warehouse.spark, warehouse.path(name), partner.status_counts(events).schema, key
-    )
+    rows = Table(warehouse.spark, warehouse.path(name), partner.status_counts(events).schema)
+    # Running counts only grow, so the greatest is current.
+    latest = [F.max(total).alias(total) for total in STATUS_TOTALS]
+    table = SummaryTable(rows, key, [*sums("total_orders"), *latest])
     nothing = F.lit(None).cast("string")
     entries = F.array(
         F.struct("order_id", nothing.alias("status")), F.struct(nothing.alias("order_id"), "status")
@@ -38,11 +43,7 @@ def track_partner_counts(events: DataFrame, warehouse: Warehouse) -> DataFrame:
             F.max(F.when(F.col("status") == status, F.col("sightings")).otherwise(0)).alias(total)
             for total, status in STATUS_TOTALS.items()
         ]
-        news = written(changed.groupBy(*key).agg(new_orders, *running), read_with=warehouse.spark)
-        # Running counts only grow, so the greater of the stored and the new one is current.
-        latest = [F.max(total).alias(total) for total in STATUS_TOTALS]
-        rows = news.unionByName(table.read_near(news)).groupBy(*key)
-        table.upsert(rows.agg(*sums("total_orders"), *latest), batch)
+        table.upsert(changed.groupBy(*key).agg(new_orders, *running), batch)
 
     catch_up(state, warehouse, name, unless_held(table, store))
     return table.read()
@@ -52,24 +53,32 @@ def track_requestor_rates(events: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Keep requestor volumes and rates, and read them.
 
     A late pending event moves its order out of months in which it was already counted, and a
-    streaming aggregate can't take rows back. Each order's activity is therefore stored, and a
-    micro-batch replaces what its orders contributed before by what they contribute now.
+    streaming aggregate can't take rows back. So the state holds each order's facts: per month,
+    whether it was pending, cancelled, failed or otherwise seen. One more entry per fact tells if it
+    is new. A micro-batch replaces what an order's old facts contributed by what all of them do.
     """
-    name, key, spark = "live_requestor_rates", requestor.KEY, warehouse.spark
-
-    def numbered_activity(rows: DataFrame, batch: int) -> DataFrame:
-        return requestor.order_activity(rows).withColumn("batch_no", F.lit(batch).cast("bigint"))
+    name, key, order = "live_requestor_rates", requestor.KEY, requestor.ORDER_KEY
+    totals = ", ".join(f"{total} bigint" for total in requestor.TOTALS)
+    schema = f"requestor_id string, month_of_order int, year_of_order int, {totals}"
+    rows = Table(warehouse.spark, warehouse.path(name), schema)
+    table = SummaryTable(rows, key, sums(*requestor.TOTALS))
 
-    activity = Table(spark, warehouse.path(f"{name}/activity"), numbered_activity(events, 0).schema)
-    rates_schema = requestor.with_rates(requestor.requestor_totals(activity.read())).schema
-    rates = KeyedTable(spark, warehouse.path(name), rates_schema, key)
+    status = F.when(has_status(PENDING, CANCELLED, FAILED), F.col("status"))
+    fact = F.struct(month_start("event_time").alias("event_time"), status.alias("status"))
+    entry = F.explode(F.array(fact, F.lit(None)))
+    entries = events.select(*order, fact.alias("fact"), entry.alias("entry"))
+    state = count_sightings(entries, [*order, "entry"], [F.collect_set("fact").alias("facts")])
 
-    def store(arrived: DataFrame, batch: int) -> None:
-        activity.append(numbered_activity(arrived, batch), batch)
-        touched = narrow_to(activity.read(), activity.read_last_write(), requestor.ORDER_KEY)
-        change = written(volume_changes(touched, batch))
-        totals = add_up([rates.read_near(change), change], key, requestor.TOTALS)
-        rates.upsert(requestor.with_rates(totals), batch, delete_where=F.col("event_count") == 0)
+    def store(changed: DataFrame, batch: int) -> None:
+        is_new = F.bool_or(F.col("entry").isNotNull() & F.col("is_new"))
+        facts = (
+            changed.select(*order, "entry", "is_new", F.inline("facts"))
+            .groupBy(*order, "event_time", "status")
+            .agg(is_new.cast("int").alias("batch_no"))
+        )
+        activity = written(requestor.order_activity(facts, "batch_no"), read_with=warehouse.spark)
+        moves = F.greatest(*(F.col(total) != 0 for total in requestor.TOTALS))
+        table.upsert(volume_changes(activity, first_batch=1).where(moves), batch)
 
-    catch_up(events, warehouse, name, unless_held(rates, store))
-    return rates.read().drop("event_count")
+    catch_up(state, warehouse, name, unless_held(table, store))
+    return requestor.with_rates(table.read().where(F.col("event_count") > 0).drop("event_count"))

@@ -5,7 +5,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lastleg.sources.tables import KeyedTable, Table
+from lastleg.sources.keyed import KeyedTable, SummaryTable
+from lastleg.sources.tables import Table
 from lastleg.sources.warehouse import Warehouse
 
 StoreBatch = Callable[[DataFrame, int], None]
@@ -51,7 +52,7 @@ def keep_current(
     return table.read()
 
 
-def unless_held(table: Table | KeyedTable, store: StoreBatch) -> StoreBatch:
+def unless_held(table: Table | KeyedTable | SummaryTable, store: StoreBatch) -> StoreBatch:
     """Skip `store` for a micro-batch that the table holds, but still let it update the state."""
 
     def store_once(rows: DataFrame, batch: int) -> None:

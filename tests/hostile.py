@@ -98,7 +98,12 @@ def hostile_tables(seed: int) -> dict[str, list[tuple]]:
     ]
     files = ["hub 1.csv", "hub+2%.csv", "north/é=3.csv", "_4", ""]
     lines = [(i, rng.choice(files), i + 1, export_line(rng, row)) for i, row in enumerate(late)]
-    return {"delivery_events": staged, "event_arrivals": feed, "event_file_lines": lines}
+    return {
+        "delivery_events": staged,
+        "event_arrivals": feed,
+        "event_file_lines": lines,
+        "device_events": [(number, *message) for number, _, *message in feed],
+    }
 
 
 def _delay(rng: random.Random) -> timedelta:

@@ -25,6 +25,7 @@ ARROW_TYPES = {
     "double": pa.float64(),
     "boolean": pa.bool_(),
     "timestamp_ntz": pa.timestamp("us"),
+    "array<string>": pa.list_(pa.string()),
 }
 
 STATUSES = list(STATUS_TOTALS.values())
@@ -80,6 +81,8 @@ def arrivals(*batches: Sequence[Event]) -> list[tuple]:
 
 
 def sample_data(size: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("set TEST_DATA_DIR to the folder that holds the sample data sets")
     return f"{os.environ['TEST_DATA_DIR']}/{size}"
 
 
@@ -175,6 +178,21 @@ def executed_plan(rows: DataFrame) -> str:
     return planned(rows).split("== Initial Plan ==")[0]
 
 
+@contextmanager
+def plans_run(spark: SparkSession) -> Iterator[list[str]]:
+    """A list that is filled, at the end, with the plan of every query that ran in between."""
+
+    def executions() -> list:
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        store = spark._jsparkSession.sharedState().statusStore()
+        found = store.executionsList(max(store.executionsCount() - 100, 0), 100)
+        return [found.apply(i) for i in range(found.size())]
+
+    plans, last = [], max((one.executionId() for one in executions()), default=-1)
+    yield plans
+    plans += [one.physicalPlanDescription() for one in executions() if one.executionId() > last]
+
+
 def greedy_by_hand(edges: Iterable[tuple]) -> list[tuple]:
     taken = []
     for left, right, weight in sorted(edges, key=lambda edge: (-edge[2], *edge)):

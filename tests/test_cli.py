@@ -4,13 +4,20 @@ from datetime import datetime
 
 import pytest
 
-from lastleg.cli import build_parser, main
+from lastleg.cli import build_parser, delivery_commands, main
 from lastleg.registry import all_jobs
-from tests.support import assert_meets_specification, sample_data
+from tests.support import (
+    assert_meets_specification,
+    event,
+    frame,
+    rows_of,
+    sample_data,
+    write_tables,
+)
 
 
 def test_help_lists_every_job():
-    assert set(all_jobs()) <= set(build_parser().format_help().split())
+    assert set(all_jobs()) <= set(build_parser(delivery_commands()).format_help().split())
 
 
 def test_a_job_that_stores_tables_needs_an_output_folder():
@@ -34,3 +41,28 @@ def test_a_job_parameter_is_an_option(spark, tmp_path):
     main(["open_orders_as_of", *options])
     latest = max(order.last_event_at for order in spark.read.parquet(saved).collect())
     assert latest < datetime(2023, 9, 1, 6)
+
+
+def test_csv_files_and_a_catalog_table_lead_to_both_reports(spark, tmp_path):
+    (tmp_path / "exports").mkdir()
+    frame(spark, [event("PendingAssignment")]).createOrReplaceTempView("kept_so_far")
+    places = ["--input", write_tables(tmp_path / "input"), "--output", str(tmp_path / "warehouse")]
+    places += ["--namespace", "nightly"]
+    exports = ["--exports", str(tmp_path / "exports")]
+    (tmp_path / "exports/1.csv").write_text("O1,M1,010001,C1,Delivered,2024-01-10 12:30:00")
+    main(["load_and_publish_reports", *places, *exports, "--source", "kept_so_far"])
+    assert rows_of(spark.sql("SELECT time_to_deliver FROM nightly.delivery_statistics")) == [(30,)]
+    (tmp_path / "exports/2.csv").write_text("O2,M1,010001,C1,Cancelled,2024-01-11 09:00:00")
+    main(["staging_load_csv", *places, *exports])
+    main(["refresh_all_reports", *places, "--source", "staging"])
+    assert rows_of(spark.sql("SELECT cancellation_rate FROM nightly.requestor_statistics")) == [(50,)]
+
+
+def test_a_refused_report_fails_the_command_and_stays_readable(spark, tmp_path):
+    command = ["publish_report", "--report", "requestor_statistics", "--namespace", "strict"]
+    command += ["--output", str(tmp_path / "warehouse"), "--input"]
+    main([*command, write_tables(tmp_path / "good", delivery_events=[event("Accepted")])])
+    bad = write_tables(tmp_path / "bad", delivery_events=[event("Accepted", requestor_id="x" * 51)])
+    with pytest.raises(SystemExit, match="long_requestor"):
+        main([*command, bad])
+    assert rows_of(spark.sql("SELECT requestor_id FROM strict.requestor_statistics")) == [("M1",)]

@@ -1,5 +1,6 @@
 """Parsing and loading CSV exports. The damaged lines here are made up for the tests."""
 
+import gzip
 import os
 import time
 from concurrent.futures import ThreadPoolExecutor
@@ -11,6 +12,7 @@ from lastleg.sources.exports import HEADER, classify_lines, read_exports, unpack
 from lastleg.sources.inputs import SCHEMAS
 from lastleg.staging.intake import Intake
 from lastleg.staging.jobs import staging_load_csv
+from lastleg.staging.log import StagedLog
 from lastleg.streaming.jobs import stream_file_ingest
 from lastleg.streaming.runner import TRIGGER_SETTING
 from tests.support import assert_same_rows, frame, rows_of, settings
@@ -64,20 +66,21 @@ def test_values_are_unquoted_but_otherwise_untouched(spark):
 def test_unpacked_exports_read_back_unchanged(spark, tmp_path):
     texts = ["\ufeff" + HEADER, "", "\r", "a\rb", " padded ", "🛵", "🛵"]
     lines = [(name, text) for name in ("hub 1+2%.csv", "north/é=3", "_4", "") for text in texts]
+    lines += [("दिल्ली_केंद्र_दैनिक_निर्यात" * 20, "\ufeffO1")]
     numbered = [(i, name, i + 1, text) for i, (name, text) in enumerate(lines)]
     unpack_exports(frame(spark, numbered, SCHEMAS["event_file_lines"]), str(tmp_path / "files"))
-    assert_same_rows(read_exports(spark, str(tmp_path / "files")), lines)
+    assert_same_rows(read_exports(spark, str(tmp_path / "files")).drop("source_file"), lines)
 
 
 @pytest.mark.parametrize(
     "job, table", [(staging_load_csv, "loaded_exports"), (stream_file_ingest, "streamed_exports")]
 )
 def test_each_file_that_lands_is_loaded_once(spark, tmp_path, warehouse, job, table):
-    folder = tmp_path / "exports"
-    folder.mkdir()
+    folder = tmp_path / "all exports"
+    (folder / "north").mkdir(parents=True)
     files = {
         "hub 1+2.csv": f"{HEADER}\r\nO1,M,1,,Accepted,{TIME}\r\nO1,M,1,,Accepted,{TIME}\r\n",
-        "hub3.csv": f"{HEADER}\nO2,M,1,\\N,Accepted,{TIME}\n\nO3;cut short",
+        "north/hub 1+2.csv": f"{HEADER}\nO2,M,1,\\N,Accepted,{TIME}\n\nO3;cut short",
     }
     for years_old, (name, text) in enumerate(files.items()):
         (folder / name).write_bytes(text.encode())
@@ -87,13 +90,23 @@ def test_each_file_that_lands_is_loaded_once(spark, tmp_path, warehouse, job, ta
     job(spark, str(tmp_path), warehouse, exports=str(folder))
 
     intake = Intake(warehouse, table)
-    staged = intake.staged().select("order_id", "partner_id")
+    staged = StagedLog(warehouse).events().select("order_id", "partner_id")
     assert rows_of(staged) == [("O1", ""), ("O1", ""), ("O2", None)]
-    assert rows_of(intake.quarantined()) == [("hub3.csv", "bad_shape", "O3;cut short")]
-    audit = [("hub 1+2.csv", 3, 1, 0, 0, 2, 2), ("hub3.csv", 4, 2, 1, 0, 1, 0)]
+    assert rows_of(intake.quarantined()) == [("north/hub 1+2.csv", "bad_shape", "O3;cut short")]
+    audit = [("hub 1+2.csv", 3, 1, 0, 0, 2, 2), ("north/hub 1+2.csv", 4, 2, 1, 0, 1, 0)]
     assert_same_rows(intake.audit(), audit)
 
 
+def test_a_rerun_opens_only_the_new_files(spark, tmp_path, warehouse):
+    folder, line = tmp_path / "exports", f"O1,M,1,,Accepted,{TIME}".encode()
+    folder.mkdir()
+    (folder / "old.csv.gz").write_bytes(gzip.compress(line))
+    staging_load_csv(spark, str(tmp_path), warehouse, str(folder))
+    (folder / "old.csv.gz").write_bytes(b"no longer readable")
+    (folder / "new.csv").write_bytes(line)
+    assert staging_load_csv(spark, str(tmp_path), warehouse, str(folder)).count() == 2
+
+
 def test_a_running_stream_picks_up_files_as_they_land(spark, tmp_path, warehouse):
     folder, intake = tmp_path / "exports", Intake(warehouse, "streamed_exports")
     folder.mkdir()

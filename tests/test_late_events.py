@@ -2,7 +2,12 @@
 
 from datetime import date, datetime
 
+import pytest
+
+from lastleg.registry import all_jobs
 from lastleg.reports import jobs as reports
+from lastleg.sources.batches import ChangedBatch
+from lastleg.staging import jobs as staging
 from lastleg.streaming import jobs as streaming
 from tests.support import (
     add_file,
@@ -69,3 +74,51 @@ def test_only_an_answer_between_offer_and_deadline_withdraws_an_alert(spark, tmp
     add_file(data_dir, "event_arrivals", arrivals(late))
     alerts = streaming.stream_acceptance_timeouts(spark, data_dir, warehouse)
     assert rows_of(alerts.select("order_id")) == [("too early",), ("too late",)]
+
+
+def feed_with_late_rows(job, tmp_path, late_batch):
+    """Run the job on batch 2 alone, then let a row land in that batch or in an earlier one."""
+    data_dir = write_tables(tmp_path / "input", event_arrivals=arrivals([], [event("Accepted")]))
+    job(data_dir)
+    add_file(data_dir, "event_arrivals", [(9, late_batch, DECEMBER, *event("Delivered"))])
+    return data_dir
+
+
+@pytest.mark.parametrize("late_batch", [1, 2])
+def test_late_rows_of_a_merged_batch_are_merged(spark, tmp_path, warehouse, late_batch):
+    def job(data_dir):
+        return staging.staging_merge_arrivals(spark, data_dir, warehouse)
+
+    merged = job(feed_with_late_rows(job, tmp_path, late_batch)).select("status", "batch_no")
+    assert rows_of(merged) == [("Accepted", 2), ("Delivered", late_batch)]
+
+
+@pytest.mark.parametrize(
+    "name, late_batch",
+    [
+        ("order_milestones_upsert", 2),
+        ("delivery_statistics_incremental", 1),
+        ("requestor_statistics_incremental", 2),
+    ],
+)
+def test_late_rows_of_a_counted_batch_are_refused(spark, tmp_path, warehouse, name, late_batch):
+    def job(data_dir):
+        return all_jobs()[name](spark, data_dir, warehouse)
+
+    data_dir = feed_with_late_rows(job, tmp_path, late_batch)
+    with pytest.raises(ChangedBatch, match=rf"\[{late_batch}\]"):
+        job(data_dir)
+
+
+def test_an_archived_order_comes_back_whole_when_it_gets_a_new_event(spark, tmp_path, warehouse):
+    old = [event("Accepted", order_id=order, event_time=DECEMBER) for order in ("O1", "O2")]
+    data_dir = write_tables(tmp_path / "input", delivery_events=old)
+    staging.staging_archive_old_orders(spark, data_dir, warehouse)
+    add_file(data_dir, "event_arrivals", arrivals([event("Delivered"), old[1]]))
+    staging.staging_merge_arrivals(spark, data_dir, warehouse)
+    stores = staging.staging_archive_old_orders(spark, data_dir, warehouse)
+    assert rows_of(stores.selectExpr("store_name", "month(month_start)", "event_count")) == [
+        ("archive", 12, 1),
+        ("staging", 1, 1),
+        ("staging", 12, 1),
+    ]

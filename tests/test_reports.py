@@ -7,7 +7,7 @@ import pytest
 
 from lastleg.lifecycle.sequences import numbered_steps
 from lastleg.plans.orders import order_months
-from lastleg.reports import attribution, partner, requestor
+from lastleg.reports import attribution, case_blind, partner, requestor
 from lastleg.reports.layout import PARTNER_REPORT, REQUESTOR_REPORT
 from lastleg.schema import STATUS_TOTALS
 from lastleg.sources.inputs import SCHEMAS, read_events
@@ -169,7 +169,7 @@ def test_case_and_accents_are_ignored_but_spaces_are_not(spark):
         event("Cancelled ", requestor_id="strasse ", order_id="e1"),
     ]
     assert_same_rows(
-        requestor.case_blind_volumes(frame(spark, events)).drop(*requestor.RATES),
+        case_blind.requestor_volumes(frame(spark, events)).drop(*requestor.RATES),
         [("STRASSE", 1, 2024, 1, 1, 0), ("strasse ", 1, 2024, 1, 0, 0)],
     )
 

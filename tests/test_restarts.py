@@ -45,6 +45,7 @@ def run_until_done(job, monkeypatch):
         "order_milestones_upsert",
         "staging_load_csv",
         "stream_file_ingest",
+        "load_and_publish_reports",
     ],
 )
 def test_a_job_resumes_after_a_stop_at_every_commit(
@@ -56,7 +57,7 @@ def test_a_job_resumes_after_a_stop_at_every_commit(
 
 @pytest.mark.parametrize(
     "name, table",
-    [("refresh_all_reports", "requestor_statistics"), ("staging_archive_old_orders", "tiered_log")],
+    [("refresh_all_reports", "requestor_statistics"), ("staging_archive_old_orders", "staged_log")],
 )
 def test_files_written_before_a_stop_are_not_counted(
     spark, hostile_data, warehouse, monkeypatch, name, table

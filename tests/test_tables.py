@@ -12,8 +12,10 @@ from lastleg.reports.layout import PARTNER_REPORT, REQUESTOR_REPORT
 from lastleg.reports.refresh import refresh_strictly
 from lastleg.reports.store import RefusedWrite, ReportTable
 from lastleg.reports.updates import restate_partner_month
+from lastleg.sources import tables
 from lastleg.sources.files import create_text, read_text, shared_folder
-from lastleg.sources.tables import KeyedTable, Table
+from lastleg.sources.keyed import KeyedTable
+from lastleg.sources.tables import Table
 from lastleg.sources.warehouse import Warehouse
 from tests.support import assert_same_rows, event, frame, rows_of
 
@@ -50,7 +52,7 @@ def test_a_batch_is_appended_once_even_after_compaction(spark, warehouse):
 
 
 def test_upserts_and_deletes_hold_across_automatic_compaction(spark, warehouse, monkeypatch):
-    monkeypatch.setattr(KeyedTable, "MAX_VERSIONS", 3)
+    monkeypatch.setattr(tables, "MERGE_EVERY", 3)
     table = KeyedTable(spark, warehouse.path("pairs"), PAIRS, ["key"])
     expected = {}
     batches = [{"a": 1, None: 1, "": 1}, {None: 2, "a": 0}, {"b": 3}, {"a": 4, "": 0}]
@@ -96,6 +98,15 @@ def test_invalid_rows_are_quarantined_with_every_reason(spark, warehouse):
     )
 
 
+def test_a_mean_that_its_column_cannot_hold_is_quarantined(spark, warehouse):
+    events = [event("PendingAssignment", event_time=datetime(1753, 1, 1)), event("Accepted")]
+    events += [event("Accepted", order_id="O2", partner_id="C2")]
+    report = ReportTable(warehouse, PARTNER_REPORT)
+    report.publish(partner.partner_rows(frame(spark, events)))
+    assert rows_of(report.read().select("partner_id", "time_to_accept")) == [("C2", None)]
+    assert rows_of(report.rejected().select("reject_reason")) == [("oversized_time_to_accept",)] * 2
+
+
 def test_repeated_keys_are_rejected_and_missing_columns_take_their_defaults(spark, warehouse):
     keys = [("M1", 1, 2024), ("M1", 1, 2024), ("M2", 1, 2024)]
     report = ReportTable(warehouse, REQUESTOR_REPORT)
@@ -110,9 +121,10 @@ def test_the_catalog_table_follows_a_refresh_that_drops_a_month(spark, warehouse
     for events in (both_months, [event("Cancelled", event_time=FEBRUARY)], []):
         log = frame(spark, events)
         report.publish(requestor.requestor_rows(log))
-        in_catalog = spark.table(report.catalog_name).select(*REQUESTOR_REPORT.columns)
+        in_catalog = spark.table(report.catalog_name)
+        assert in_catalog.dtypes == requestor.requestor_report(log).dtypes
         assert_same_rows(in_catalog, requestor.requestor_report(log))
-    definition = spark.sql(f"SHOW CREATE TABLE {report.catalog_name}").first()[0]
+    definition = spark.sql(f"SHOW CREATE TABLE {report.catalog_name}_files").first()[0]
     assert "avg_time_to_deliver DECIMAL(10,2) DEFAULT 0.00" in definition
 
 
@@ -121,9 +133,9 @@ def test_a_refused_refresh_leaves_the_earlier_report(spark, warehouse):
     good = frame(spark, [event("Accepted")])
     bad = frame(spark, [event("Delivered"), event("Delivered", partner_id=None)])
     refresh_strictly(report, good)
-    with pytest.raises(RefusedWrite, match="1 of 2 rows"):
+    with pytest.raises(RefusedWrite, match="1 of 2 rows break null_partner"):
         refresh_strictly(report, bad)
-    with pytest.raises(RefusedWrite, match="1 of 2 rows"):
+    with pytest.raises(RefusedWrite, match="1 of 2 rows break null_partner"):
         report.publish_strictly(partner.partner_rows(bad))
     assert_same_rows(report.read(), partner.partner_report(good))
 
