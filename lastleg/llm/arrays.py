@@ -107,3 +107,14 @@ def split_words(texts: pa.Array) -> Words:
     encoded = flat.filter(is_word).dictionary_encode()
     offsets = offsets_of(is_word)[parts.offsets.to_numpy()]
     return Words(encoded.indices.to_numpy().astype(np.int64), offsets, encoded.dictionary)
+
+
+def plain_words(spaced: Words) -> Words:
+    """The runs of letters and digits in words, lower-cased. A Chinese or Japanese sign is one."""
+    plain = pc.utf8_lower(pc.utf8_normalize(spaced.vocabulary, "NFKC"))
+    plain = pc.replace_substring(plain, "ß", "ss")
+    boundary = r"([\p{Han}\p{Hiragana}\p{Katakana}])|[^\pL\pM\pN]+"
+    pieces = split_words(pc.replace_substring_regex(plain, boundary, r" \1 "))
+    counts = np.diff(pieces.offsets)[spaced.ids]
+    ids = pieces.ids[ranges(pieces.offsets[spaced.ids], counts)]
+    return Words(ids, offsets_of(counts)[spaced.offsets], pieces.vocabulary)

@@ -15,11 +15,10 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lastleg.llm.arrays import mix, offsets_of, ranges, split_words
+from lastleg.llm.arrays import mix, plain_words, ranges, split_words
 from lastleg.llm.cgk import SAMPLED_COORDINATES, WindowIndex
 from lastleg.llm.corpus import ROW_KEY, filter_rows, row_key
 from lastleg.llm.tasks import Columns, map_slices
@@ -112,18 +111,9 @@ def _match_block(texts: DataFrame, items: DataFrame, matching: Matching) -> Data
     return matches
 
 
-def plain_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of the texts' lower-cased runs of letters and digits, and their offsets."""
-    spaced = split_words(texts)
-    plain = pc.utf8_lower(pc.utf8_normalize(spaced.vocabulary, "NFKC"))
-    plain = pc.replace_substring(plain, "ß", "ss")
-    plain = pc.replace_substring_regex(
-        plain, r"([\p{Han}\p{Hiragana}\p{Katakana}])|[^\pL\pM\pN]+", r" \1 "
-    )
-    pieces = split_words(plain)
-    counts = np.diff(pieces.offsets)[spaced.ids]
-    hashes = pieces.hashes()[ranges(pieces.offsets[spaced.ids], counts)]
-    return hashes, offsets_of(counts)[spaced.offsets]
+def _hashed_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    words = plain_words(split_words(texts))
+    return words.hashes(), words.offsets
 
 
 def fewest_edits(item: Sequence[int], words: Sequence[int]) -> int:
@@ -172,7 +162,7 @@ class ItemIndex:
     """A block of benchmark items, ready to be searched for."""
 
     def __init__(self, texts: pa.Array, matching: Matching):
-        words, offsets = plain_words(texts)
+        words, offsets = _hashed_words(texts)
         self._matching = matching
         self._items = np.split(words, offsets[1:-1])
         self._sizes: list[_Size] = []
@@ -196,7 +186,7 @@ class ItemIndex:
 
     def search(self, texts: pa.Array) -> Iterator[tuple[int, int, int, int]]:
         """The text, the item, the item's length and the edits of every match."""
-        words, offsets = plain_words(texts)
+        words, offsets = _hashed_words(texts)
         candidates = sorted(set(self._candidates(words, offsets)))
         for (text, number), found in groupby(candidates, lambda candidate: candidate[:2]):
             item = self._items[number].tolist()

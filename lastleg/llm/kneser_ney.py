@@ -150,13 +150,13 @@ class SortedArrays(NamedTuple):
         backoff = self.get(_keys(language, -order, distinct >> 8), 1)
         return (mass + backoff * shorter)[ids]
 
-    def perplexities(self, batch: pa.RecordBatch) -> pa.Array:
-        """Each `text`'s perplexity per byte in its `language`; null if it has no bytes."""
-        logs, lengths = np.zeros((2, len(batch)))
+    def surprises(self, batch: pa.RecordBatch) -> np.ndarray:
+        """The negated natural logarithm of each `text`'s chance in its `language`."""
+        totals = np.zeros(len(batch))
         for language, rows, grams, offsets in _by_language(batch, self.order):
             chances = self.probabilities(language, grams, self.order)
-            logs[rows], lengths[rows] = sums_by_text(np.log(chances), offsets, float), np.diff(offsets)
-        return pa.array(np.exp(-logs / np.maximum(lengths, 1)), mask=lengths == 0)
+            totals[rows] = sums_by_text(-np.log(chances), offsets, float)
+        return totals
 
 
 def map_with_model(

@@ -2,9 +2,11 @@
 
 Text that is much harder to predict than is usual for its language is garbled or mislabelled, and
 text that is much easier is a list, a template or spam. So each language has a band with two ends.
+
+Perplexity is taken per word of letters or digits. Decoration between the words costs probability
+but adds no word, so it stands out even where it is common enough for the model to have learned it.
 """
 
-import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -13,7 +15,15 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lastleg.llm.arrays import Words, factorize, owners_of, split_words, sums_by_text, text_bytes
+from lastleg.llm.arrays import (
+    Words,
+    factorize,
+    owners_of,
+    plain_words,
+    split_words,
+    sums_by_text,
+    text_bytes,
+)
 from lastleg.llm.corpus import ROW_KEY, filter_rows, row_key
 from lastleg.llm.kneser_ney import MAX_BROADCAST_ENTRIES, SortedArrays, count_model, map_with_model
 from lastleg.llm.tasks import Columns
@@ -31,28 +41,29 @@ class QualityRules:
     """What a document has to meet.
 
     A language's band reaches from its quartiles of log perplexity `band_width` interquartile ranges
-    further out, and at least by the factor `min_tolerance`, so that a uniform corpus loses nothing.
+    further out, and at least by the share `min_margin`, so that a uniform corpus loses nothing.
     """
 
     min_words: int = 50
     max_repeat_percent: int = 50
     order: int = 5
     band_width: float = 3.0
-    min_tolerance: float = 1.15
+    min_margin: float = 0.2
     max_broadcast_entries: int = MAX_BROADCAST_ENTRIES
 
 
 def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
-    """`doc_id`, the `COUNTS`, `base_failed`, `kept`, `perplexity` and its band, for every row.
+    """`doc_id`, the `COUNTS`, `base_failed`, `kept`, `log_perplexity` and its band, for every row.
 
     Words are separated by ASCII white space. The counts are of words, code points in words, the
     characters `#*$%&|<>`, lines with a word that equal an earlier line, and words in a three-word
     window that the text has twice. `base_failed` says that there are too few words or too many
-    repeated ones. A document is `kept` if not, and if its perplexity per byte is from
-    `min_perplexity` to `max_perplexity`, ends included. The model is counted from all documents,
+    repeated ones. A document is `kept` if not, and if the logarithm of its perplexity is from
+    `band_low` to `band_high`, ends included. The model is counted from all documents,
     and the bands from all that pass the counts.
 
-    A null or empty text has counts of 0 and no perplexity, and fails. Texts of any length are read
+    A null or empty text has counts of 0 and no perplexity, and fails; one without any letter
+    or digit has no perplexity either, and isn't kept. Texts of any length are read
     whole. A null `lang` is a language of its own. Null and repeated ids are passed on, and repeated
     rows all count.
     """
@@ -73,34 +84,36 @@ def _verdicts(docs: DataFrame, rules: QualityRules) -> DataFrame:
     texts = docs.select(_key().alias("row_key"), F.xxhash64("lang").alias("language"), "text")
 
     def measure(batch: pa.RecordBatch, model: SortedArrays) -> Columns:
+        words = split_words(batch["text"])
+        n_plain = np.diff(plain_words(words).offsets)
+        per_word = pa.array(model.surprises(batch) / np.maximum(n_plain, 1), mask=n_plain == 0)
         keys = {name: batch[name] for name in ("row_key", "language")}
-        return keys | text_counts(batch["text"]) | {"perplexity": model.perplexities(batch)}
+        return keys | text_counts(batch["text"], words) | {"log_perplexity": per_word}
 
     numbers = (f"{name} bigint" for name in ("language", *COUNTS))
-    schema = ", ".join([ROW_KEY, *numbers, "perplexity double"])
+    schema = ", ".join([ROW_KEY, *numbers, "log_perplexity double"])
     model = count_model(texts, rules.order)
     too_few = F.col("n_words") < max(rules.min_words, 1)
     repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")
     measured = map_with_model(texts, model, measure, schema, rules.max_broadcast_entries)
     measured = written(measured.withColumn("base_failed", too_few | repetitive))
-    band = ["min_perplexity", "max_perplexity"]
+    band = ["band_low", "band_high"]
     bands = written(_bands(measured.where(~F.col("base_failed")), rules).toDF("language", *band))
-    kept = ~F.col("base_failed") & F.col("perplexity").between(*map(F.col, band))
-    return lookup(measured, bands, ["language"]).select(
-        "row_key", *COUNTS, "base_failed", kept.alias("kept"), "perplexity", *band
-    )
+    is_usual = F.col("log_perplexity").between(*map(F.col, band)).eqNullSafe(True)
+    kept = (~F.col("base_failed") & is_usual).alias("kept")
+    judged = lookup(measured, bands, ["language"])
+    return judged.select("row_key", *COUNTS, "base_failed", kept, "log_perplexity", *band)
 
 
 def _bands(measured: DataFrame, rules: QualityRules) -> DataFrame:
-    # Rounded, the logarithms take so few values that their exact quartiles need little memory.
-    quartiles = F.percentile(F.round(F.log("perplexity"), 3), [0.25, 0.75])
+    # Rounded to a thousandth of their size, the values are so few that exact quartiles are cheap.
+    quartiles = F.percentile(F.exp(F.round(F.log("log_perplexity"), 3)), [0.25, 0.75])
     low, high = quartiles[0], quartiles[1]
-    margin = F.greatest(rules.band_width * (high - low), F.lit(math.log(rules.min_tolerance)))
-    return measured.groupBy("language").agg(F.exp(low - margin), F.exp(high + margin))
+    margin = F.greatest(rules.band_width * (high - low), rules.min_margin * high)
+    return measured.groupBy("language").agg(low - margin, high + margin)
 
 
-def text_counts(texts: pa.Array) -> Columns:
-    words = split_words(texts)
+def text_counts(texts: pa.Array, words: Words) -> Columns:
     data, offsets = text_bytes(texts)
     lengths = pc.utf8_length(words.vocabulary).to_numpy()
     return {

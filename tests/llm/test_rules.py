@@ -12,6 +12,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from lastleg.llm import kneser_ney
+from lastleg.llm.arrays import split_words
 from lastleg.llm.kneser_ney import MAX_BROADCAST_ENTRIES, SortedArrays, count_model
 from lastleg.llm.rules import COUNTS, QualityRules, judge_quality, text_counts
 from tests.llm.support import DOCUMENTS, by_id, documents, prose, split, words
@@ -39,11 +40,12 @@ def counts_by_hand(text):
     )
 )
 def test_counts_follow_their_definitions(texts):
-    counts = text_counts(pa.array(["cut off", *texts]).slice(1))
+    array = pa.array(["cut off", *texts]).slice(1)
+    counts = text_counts(array, split_words(array))
     assert list(zip(*(counts[name] for name in COUNTS))) == list(map(counts_by_hand, texts))
 
 
-def perplexities_by_hand(texts, order):
+def log_perplexities_by_hand(texts, order):
     def grams(text):
         padded = b"\xff" * (order - 1) + text.encode()
         return [padded[i : i + order] for i in range(len(padded) - order + 1)]
@@ -69,7 +71,7 @@ def perplexities_by_hand(texts, order):
         spare = sum(discount[min(other, 3)] for other in others)
         return (count - discount[min(count, 3)] + spare * chance(gram[1:])) / sum(others)
 
-    return [math.exp(-np.mean([math.log(chance(gram)) for gram in grams(text)])) for text in texts]
+    return [-sum(math.log(chance(gram)) for gram in grams(t)) / len(split(t)) for t in texts]
 
 
 @pytest.mark.parametrize("limit", [MAX_BROADCAST_ENTRIES, 0], ids=["broadcast", "in blocks"])
@@ -80,9 +82,9 @@ def test_perplexities_equal_those_of_the_textbook_model(spark, monkeypatch, limi
     rows = [(text, lang) for lang, own in texts.items() for text in own] + [(None, "de"), ("", "xx")]
     docs = frame(spark, [(i, *row, None, None) for i, row in enumerate(rows)], DOCUMENTS)
     judged = by_id(judge_quality(docs, QualityRules(max_broadcast_entries=limit)))
-    expected = [value for own in texts.values() for value in perplexities_by_hand(own, 5)]
-    assert [row.perplexity for row in judged[:-2]] == pytest.approx(expected, rel=1e-5)
-    assert [(row.perplexity, row.base_failed, row.kept) for row in judged[-2:]] == [(None, True, False)] * 2
+    expected = [value for own in texts.values() for value in log_perplexities_by_hand(own, 5)]
+    assert [row.log_perplexity for row in judged[:-2]] == pytest.approx(expected, rel=1e-5)
+    assert [(row.log_perplexity, row.base_failed, row.kept) for row in judged[-2:]] == [(None, True, False)] * 2
 
 
 def test_chances_add_up_to_one_after_seen_and_unseen_contexts(spark):
@@ -97,12 +99,12 @@ def test_both_ends_of_a_language_band_reject(spark):
     rng = random.Random(3)
     clean = [(prose(rng, 200, lang), lang) for lang in ("en", "fi") for _ in range(100)]
     garbled = " ".join("".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=6)) for _ in range(100))
-    template = " ".join(f"{word} clickheretosubscribetoday" for word in words(rng, 100))
+    template = " ".join(f"{word} clickhere" for word in dict.fromkeys(words(rng, 300)))
     odd = [(text, "en") for text in (garbled, template, prose(rng, 49), "one two three " * 30)]
     docs = frame(spark, [(i, *row, None, None) for i, row in enumerate(clean + odd)], DOCUMENTS)
     *ordinary, hard, easy, short, repetitive = by_id(judge_quality(docs, QualityRules(order=4)))
     assert all(row.kept for row in ordinary)
-    assert ordinary[0].max_perplexity != ordinary[-1].max_perplexity
-    assert not (hard.base_failed or hard.kept) and hard.perplexity > hard.max_perplexity
-    assert not (easy.base_failed or easy.kept) and easy.perplexity < easy.min_perplexity
+    assert ordinary[0].band_high != ordinary[-1].band_high
+    assert not (hard.base_failed or hard.kept) and hard.log_perplexity > hard.band_high
+    assert not (easy.base_failed or easy.kept) and easy.log_perplexity < easy.band_low
     assert short.base_failed and repetitive.base_failed and not (short.kept or repetitive.kept)
