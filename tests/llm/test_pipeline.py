@@ -41,7 +41,7 @@ def write_corpus(folder, extra_columns=(), **tables):
     return str(folder)
 
 
-def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path):
+def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path, monkeypatch):
     rng = random.Random(1)
     clean, item = [prose(rng, 400) for _ in range(60)], prose(rng, 30)
     # The password is made up for the test.
@@ -54,16 +54,22 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path):
     }
     rows = [(i, text, "en", "web", len(text)) for i, text in [*enumerate(clean), *planted.items()]]
     data_dir = write_corpus(tmp_path, documents=rows, benchmark=[(1, item)])
-    docs, left = read_corpus(spark, data_dir, "documents"), {row[0] for row in rows}
-    for (_, stage), removed in zip(corpus_pipeline.STAGES, [{100}, {101, 102}, {103}, set()]):
-        result = written(stage(spark, docs, data_dir))
-        assert result.dtypes == docs.dtypes
-        docs, left = result, left - removed
+    results, left = [], {row[0] for row in rows}
+
+    def recorded(result):
+        results.append(written(result))
+        return results[-1]
+
+    monkeypatch.setattr(corpus_pipeline, "written", recorded)
+    packed = corpus_pipeline.run(spark, data_dir)
+    for docs, removed in zip(results, [{100}, {101, 102}, {103}, set()]):
+        assert docs.dtypes == read_corpus(spark, data_dir, "documents").dtypes
+        left -= removed
         assert sorted(row.doc_id for row in docs.collect()) == sorted(left)
-    *untouched, masked = docs.sort("doc_id").collect()
+    *untouched, masked = results[-2].sort("doc_id").collect()
     assert untouched == rows[:60]
     assert masked.text.endswith(" [secret] the end") and masked.n_chars == len(masked.text)
-    assert {row.doc_id for row in corpus_pipeline.run(spark, data_dir).collect()} == left
+    assert {row.doc_id for row in packed.collect()} == left
 
 
 def odd_tables():

@@ -99,7 +99,7 @@ def test_both_ends_of_a_language_band_reject(spark):
     rng = random.Random(3)
     clean = [(prose(rng, 200, lang), lang) for lang in ("en", "fi") for _ in range(100)]
     garbled = " ".join("".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=6)) for _ in range(100))
-    template = " ".join(f"{word} clickhere" for word in dict.fromkeys(words(rng, 300)))
+    template = " ".join(f"{word} click here" for word in dict.fromkeys(words(rng, 2000)))
     odd = [(text, "en") for text in (garbled, template, prose(rng, 49), "one two three " * 30)]
     docs = frame(spark, [(i, *row, None, None) for i, row in enumerate(clean + odd)], DOCUMENTS)
     *ordinary, hard, easy, short, repetitive = by_id(judge_quality(docs, QualityRules(order=4)))
