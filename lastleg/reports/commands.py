@@ -17,5 +17,5 @@ def publish_report(
     rules and fails. `source` is `input`, `staging` or the name of a catalog table.
     """
     table = ReportTable(warehouse, layout_named(report))
-    refresh_strictly(table, open_log(spark, data_dir, warehouse, source))
+    refresh_strictly(table, open_log(spark, data_dir, source, warehouse))
     return table.row_counts()

@@ -66,7 +66,8 @@ class ReportTable:
 
     def read(self) -> DataFrame:
         """The published rows."""
-        return self.candidates().where("reject_reason IS NULL").select(*self.layout.columns)
+        rows = self.candidates(self.table.parts() - {QUARANTINE}).where("reject_reason IS NULL")
+        return rows.select(*self.layout.columns)
 
     def rejected(self) -> DataFrame:
         """The quarantined rows, with the rules that each breaks."""

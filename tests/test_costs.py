@@ -1,7 +1,9 @@
 """What jobs read, shuffle and write, counted over all their Spark jobs rather than the last."""
 
+import os
 import re
 from datetime import timedelta
+from pathlib import Path
 
 import pytest
 
@@ -86,16 +88,18 @@ def test_the_work_of_a_micro_batch_does_not_grow_with_history(
     spark, tmp_path, warehouse, monkeypatch, name
 ):
     data_dir, scan, scanned = write_tables(tmp_path / "input"), Table.scan, []
-    for week in range(10):
-        time = NOON + timedelta(weeks=2 * week)
-        rows = [event("PendingAssignment", order_id=f"O{week}", event_time=time)]
+    for number in range(9):
+        time = NOON + timedelta(days=31 * (number // 3))
+        rows = [event("PendingAssignment", order_id=f"O{number}", event_time=time)]
         rows += [event("Accepted", order_id="other", event_time=time)]
         add_file(data_dir, "delivery_events", rows)
         add_file(data_dir, "event_arrivals", arrivals(rows))
-    monkeypatch.setattr(tables, "MERGE_EVERY", 4)
+    for path in Path(data_dir).glob("*/part-*.parquet"):
+        os.utime(path, (0, 1_700_000_000 + int(path.stem.removeprefix("part-"))))
+    monkeypatch.setattr(tables, "MERGE_EVERY", 3)
     monkeypatch.setattr("lastleg.sources.inputs.STREAM_OPTIONS", {"maxFilesPerTrigger": "1"})
     monkeypatch.setattr(Table, "scan", lambda table, some: scanned.append(len(some)) or scan(table, some))
     with settings(spark, {"spark.sql.shuffle.partitions": 1}):
         assert_meets_specification(JOBS[name](spark, data_dir, warehouse), name, data_dir)
     *per_batch, folders_in_use = scanned
-    assert max(per_batch) <= 4 and folders_in_use <= 7
+    assert max(per_batch) <= 6 and folders_in_use <= 4
