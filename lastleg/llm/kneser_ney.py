@@ -5,21 +5,25 @@ Nothing is pruned. Bytes, unlike words, need no vocabulary and no spaces, and a
 to their counts that it can be scored by a model that has seen it, and its copies.
 
 The model is a table of hashed keys and values: the discounted probability of each n-gram and the
-back-off weight of each context. Tasks hold it, or the part that they need, as two sorted arrays.
+back-off weight of each context. Tasks hold as many of its most frequent entries as may be
+broadcast, in two sorted arrays. Only the n-grams that those don't cover are looked up by a join, and
+since they are rare, none is a hot key. The texts themselves are never shuffled.
 """
 
-import math
 from collections.abc import Callable, Iterator
+from itertools import accumulate
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lastleg.llm.arrays import byte_grams, factorize, mix, sums_by_text, text_bytes
-from lastleg.llm.tasks import Columns, arrow_schema, map_groups, map_slices, slices
-from lastleg.operators.joins import join_null_safe, lookup
+from lastleg.llm.corpus import ROW_KEY
+from lastleg.llm.tasks import Columns, arrow_schema, map_slices
+from lastleg.operators.joins import lookup
 from lastleg.operators.lineage import written
 
 # An entry takes 12 bytes in a task, so at most 48 MB are broadcast.
@@ -30,6 +34,8 @@ _DISCOUNTED_COUNTS = (1, 2, 3)
 
 
 class Model(NamedTuple):
+    """`entries` have a `key`, a `value` and as `frequency` the binary logarithm of their uses."""
+
     entries: DataFrame
     order: int
 
@@ -60,23 +66,24 @@ def count_model(texts: DataFrame, order: int = 5) -> Model:
     context = Window.partitionBy(*level, F.shiftright("gram", 8))
     total = F.sum(count).over(context)
     is_first = F.col("gram") == F.min("gram").over(context)
-    values = lookup(counts, discounts, level).select(
-        *level,
-        "gram",
-        ((count - discount) / total).alias("mass"),
-        F.when(is_first, F.sum(discount).over(context) / total).alias("backoff"),
+    weights = lookup(counts, discounts, level).withColumns(
+        {
+            "mass": (count - discount) / total,
+            "backoff": F.when(is_first, F.sum(discount).over(context) / total),
+            "context_uses": F.sum("uses").over(context),
+        }
     )
+    both = "stack(2, order, gram, mass, uses, -order, shiftright(gram, 8), backoff, context_uses)"
+    values = weights.selectExpr("language", f"{both} AS (order, gram, value, uses)").dropna()
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            language, length, grams = (batch[name].to_numpy() for name in (*level, "gram"))
-            for keys, name in (
-                (_keys(language, length, grams), "mass"),
-                (_keys(language, -length, grams >> 8), "backoff"),
-            ):
-                yield pa.record_batch({"key": keys, "value": batch[name].cast("float")}).drop_null()
-
-    entries = values.mapInArrow(hashed, "key bigint, value float")
+            keys = _keys(*(batch[name].to_numpy() for name in (*level, "gram")))
+            yield batch.select(["value", "frequency"]).add_column(0, "key", pa.array(keys))
+
+    entries = values.selectExpr(
+        *level, "gram", "float(value) AS value", "int(log2(uses)) AS frequency"
+    ).mapInArrow(hashed, "key bigint, value float, frequency int")
     return Model(written(entries.sortWithinPartitions("key")), order)
 
 
@@ -94,17 +101,18 @@ def _occurrences(texts: DataFrame, order: int) -> DataFrame:
 
 
 def _adjusted_counts(occurrences: DataFrame, order: int) -> DataFrame:
-    """Occurrences for the top order; below it, the number of different bytes seen in front."""
+    """Each n-gram's `uses`, and its `count`: below the top order, the bytes seen in front of it."""
     lower_orders = F.explode(F.lit(list(range(1, order))).cast("array<bigint>"))
     ending = "gram & (shiftleft(1L, int(8 * ({}))) - 1) AS gram"
     continuations = (
         occurrences.withColumn("order", lower_orders)
-        .selectExpr("language", "order", ending.format("order + 1"))
-        .distinct()
+        .groupBy("language", "order", F.expr(ending.format("order + 1")))
+        .agg(F.sum("count").alias("uses"))
         .groupBy("language", "order", F.expr(ending.format("order")))
-        .count()
+        .agg(F.count("*").alias("count"), F.sum("uses").alias("uses"))
     )
-    return continuations.unionByName(occurrences.withColumn("order", F.lit(order)))
+    top = occurrences.withColumns({"order": F.lit(order), "uses": F.col("count")})
+    return continuations.unionByName(top)
 
 
 def _discounts(count: Column) -> Column:
@@ -124,21 +132,23 @@ class SortedArrays(NamedTuple):
 
     keys: np.ndarray
     values: np.ndarray
-    order: int
+    is_whole: bool
 
     @classmethod
-    def of(cls, entries: pa.Table, order: int) -> "SortedArrays":
-        keys, values = entries["key"].to_numpy(), entries["value"].to_numpy()
+    def of(cls, entries: DataFrame, is_whole: bool) -> "SortedArrays":
+        keys, values = (part.to_numpy() for part in entries.select("key", "value").toArrow().columns)
         ranks = np.argsort(keys)
         # A last entry above all others keeps every search inside the arrays.
-        return cls(np.append(keys[ranks], 2**63 - 1), np.append(values[ranks], np.float32(1)), order)
+        return cls(np.append(keys[ranks], 2**63 - 1), np.pad(values[ranks], (0, 1)), is_whole)
 
     def get(self, wanted: np.ndarray, default: float) -> np.ndarray:
+        """The keys' values. A part of a model can't tell that a key is absent, and gives NaN."""
         # Searching in sorted order keeps the visited keys in the cache.
         ranks = np.argsort(wanted)
         places = np.empty_like(ranks)
         places[ranks] = np.searchsorted(self.keys, wanted[ranks])
-        return np.where(self.keys[places] == wanted, self.values[places], np.float64(default))
+        absent = np.float64(default if self.is_whole else np.nan)
+        return np.where(self.keys[places] == wanted, self.values[places], absent)
 
     def probabilities(self, language: int, grams: np.ndarray, order: int) -> np.ndarray:
         """The chance of each n-gram's last byte after those before it."""
@@ -150,54 +160,84 @@ class SortedArrays(NamedTuple):
         backoff = self.get(_keys(language, -order, distinct >> 8), 1)
         return (mass + backoff * shorter)[ids]
 
-    def surprises(self, batch: pa.RecordBatch) -> np.ndarray:
-        """The negated natural logarithm of each `text`'s chance in its `language`."""
-        totals = np.zeros(len(batch))
-        for language, rows, grams, offsets in _by_language(batch, self.order):
-            chances = self.probabilities(language, grams, self.order)
-            totals[rows] = sums_by_text(-np.log(chances), offsets, float)
-        return totals
-
 
-def map_with_model(
+def with_surprise(
     texts: DataFrame,
     model: Model,
-    work: Callable[[pa.RecordBatch, SortedArrays], Columns],
+    measure: Callable[[pa.Array], Columns],
     schema: str,
     max_broadcast_entries: int = MAX_BROADCAST_ENTRIES,
 ) -> DataFrame:
-    """Apply `work` to slices of `language` and `text`, with every entry that they need at hand.
+    """`row_key`, `language` and `surprise`, the negated logarithm of the chance of its `text`.
 
-    A model of up to `max_broadcast_entries` is broadcast. With a larger one the texts are dealt
-    into blocks, and a join brings each block the entries that it asks for. The result is the same.
+    In the same pass, `measure` makes the further columns of `schema` from the texts.
+    `max_broadcast_entries` changes the work, but not the result.
     """
-    entries, order = model
-    if entries.count() <= max_broadcast_entries:
-        shared = texts.sparkSession.sparkContext.broadcast(SortedArrays.of(entries.toArrow(), order))
-        return map_slices(texts, lambda batch: work(batch, shared.value), schema)
-
-    def needed_keys(block: pa.Table) -> Columns:
-        keys = np.zeros(0, np.int64)
-        for batch in slices(block.to_batches()):
-            found = [keys]
-            for language, _, grams, _ in _by_language(batch, order):
-                for length in range(order, 0, -1):
-                    _, grams = factorize(grams % 256**length)
-                    found += [_keys(language, length, grams), _keys(language, -length, grams >> 8)]
-            _, keys = factorize(np.concatenate(found))
-        return {"block": np.full(len(keys), block["block"][0].as_py()), "key": keys}
-
-    layout = arrow_schema(schema)
-
-    def run(block: pa.Table, fetched: pa.Table) -> pa.Table:
-        arrays = SortedArrays.of(fetched, order)
-        parts = (pa.table(work(batch, arrays), layout) for batch in slices(block.to_batches()))
-        return pa.concat_tables(parts)
-
-    row_bytes = F.coalesce(F.octet_length("text"), F.lit(0)) + 64
-    n_blocks = math.ceil((texts.agg(F.sum(row_bytes)).first()[0] or 1) / BLOCK_BYTES)
-    block = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(n_blocks))
-    blocks = written(texts.withColumn("block", block))
-    requests = map_groups(blocks, "block", needed_keys, "block bigint, key bigint")
-    answers = join_null_safe(requests, entries, ["key"], "inner")
-    return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(run, schema)
+    frequent, order = _frequent(model, max_broadcast_entries), model.order
+    shared = texts.sparkSession.sparkContext.broadcast(frequent)
+
+    def score(batch: pa.RecordBatch) -> Columns:
+        totals, rare = np.zeros(len(batch)), [None] * len(batch)
+        for language, rows, grams, offsets in _by_language(batch, order):
+            chances = shared.value.probabilities(language, grams, order)
+            unknown = np.flatnonzero(np.isnan(chances))
+            chances[unknown] = 1
+            totals[rows] = sums_by_text(-np.log(chances), offsets, float)
+            cuts = np.searchsorted(unknown, offsets)
+            for text in np.flatnonzero(np.diff(cuts)):
+                rare[rows[text]] = grams[unknown[cuts[text] : cuts[text + 1]]]
+        keys = {name: batch[name] for name in ("row_key", "language")}
+        return keys | {"surprise": totals, "rare": rare} | measure(batch["text"])
+
+    columns = f"{ROW_KEY}, language bigint, surprise double, rare array<bigint>, {schema}"
+    scored = written(map_slices(texts, score, columns))
+    if frequent.is_whole:
+        return scored.drop("rare")
+    gram = ["language", "gram"]
+    uses = scored.dropna(subset="rare").dropDuplicates(["row_key"])
+    uses = uses.select("row_key", "language", F.explode("rare").alias("gram"))
+    chances = _joined_chances(uses.select(*gram).distinct(), model, shared)
+    rest = lookup(uses, chances, gram).groupBy("row_key").agg(F.sum(-F.log("chance")).alias("rest"))
+    total = F.col("surprise") + F.coalesce("rest", F.lit(0))
+    completed = lookup(scored, written(rest), ["row_key"]).withColumn("surprise", total)
+    return completed.drop("rare", "rest")
+
+
+def _frequent(model: Model, max_entries: int) -> SortedArrays:
+    """The entries of as many frequencies, from the highest down, as have `max_entries` at most."""
+    sizes = sorted(model.entries.groupBy("frequency").count().collect(), reverse=True)
+    totals = accumulate(size for _, size in sizes)
+    held = [frequency for (frequency, _), total in zip(sizes, totals) if total <= max_entries]
+    entries = model.entries.where(F.col("frequency").isin(held))
+    return SortedArrays.of(entries, is_whole=len(held) == len(sizes))
+
+
+def _joined_chances(grams: DataFrame, model: Model, shared: Broadcast) -> DataFrame:
+    """The `chance` of each `language` and `gram`, joining just the entries that `shared` lacks.
+
+    Each order, from 1 up, has two terms: the n-gram's mass and its context's back-off weight.
+    """
+    schema = "language bigint, gram bigint, terms array<double>, place bigint, key bigint"
+    layout, order = arrow_schema(schema), model.order
+
+    def missing_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            language, whole = batch["language"].to_numpy(), batch["gram"].to_numpy()
+            keys = np.empty((len(batch), 2 * order), np.int64)
+            for length in range(1, order + 1):
+                keys[:, 2 * length - 2] = _keys(language, length, whole % 256**length)
+                keys[:, 2 * length - 1] = _keys(language, -length, whole % 256**length >> 8)
+            terms = shared.value.get(keys.ravel(), np.nan).reshape(keys.shape)
+            rows, places = np.nonzero(np.isnan(terms))
+            found = [language[rows], whole[rows], list(terms[rows]), places, keys[rows, places]]
+            yield pa.record_batch(found, schema=layout)
+
+    chance = F.lit(1 / 256)
+    for place in range(0, 2 * order, 2):
+        mass, backoff = (
+            F.nanvl(F.max(F.col("terms")[own]), F.max(F.when(F.col("place") == own, F.col("value"))))
+            for own in (place, place + 1)
+        )
+        chance = F.coalesce(mass, F.lit(0)) + F.coalesce(backoff, F.lit(1)) * chance
+    fetched = lookup(grams.mapInArrow(missing_terms, schema), model.entries, ["key"])
+    return fetched.groupBy("language", "gram").agg(chance.alias("chance"))

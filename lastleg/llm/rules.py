@@ -24,8 +24,8 @@ from lastleg.llm.arrays import (
     sums_by_text,
     text_bytes,
 )
-from lastleg.llm.corpus import ROW_KEY, filter_rows, row_key
-from lastleg.llm.kneser_ney import MAX_BROADCAST_ENTRIES, SortedArrays, count_model, map_with_model
+from lastleg.llm.corpus import filter_rows, row_key
+from lastleg.llm.kneser_ney import MAX_BROADCAST_ENTRIES, count_model, with_surprise
 from lastleg.llm.tasks import Columns
 from lastleg.operators.joins import lookup
 from lastleg.operators.lineage import written
@@ -73,7 +73,8 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
 
 def drop_low_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
     """The rows that `judge_quality` keeps, with all their columns."""
-    return filter_rows(docs, _key(), _verdicts(docs, rules).where("kept"), "semi")
+    rejected = written(_verdicts(docs, rules).where("NOT kept").select("row_key"))
+    return filter_rows(docs, _key(), rejected, "anti")
 
 
 def _key() -> Column:
@@ -83,20 +84,18 @@ def _key() -> Column:
 def _verdicts(docs: DataFrame, rules: QualityRules) -> DataFrame:
     texts = docs.select(_key().alias("row_key"), F.xxhash64("lang").alias("language"), "text")
 
-    def measure(batch: pa.RecordBatch, model: SortedArrays) -> Columns:
-        words = split_words(batch["text"])
-        n_plain = np.diff(plain_words(words).offsets)
-        per_word = pa.array(model.surprises(batch) / np.maximum(n_plain, 1), mask=n_plain == 0)
-        keys = {name: batch[name] for name in ("row_key", "language")}
-        return keys | text_counts(batch["text"], words) | {"log_perplexity": per_word}
+    def measure(some: pa.Array) -> Columns:
+        words = split_words(some)
+        return text_counts(some, words) | {"n_plain": np.diff(plain_words(words).offsets)}
 
-    numbers = (f"{name} bigint" for name in ("language", *COUNTS))
-    schema = ", ".join([ROW_KEY, *numbers, "log_perplexity double"])
+    schema = ", ".join(f"{name} bigint" for name in (*COUNTS, "n_plain"))
     model = count_model(texts, rules.order)
     too_few = F.col("n_words") < max(rules.min_words, 1)
     repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")
-    measured = map_with_model(texts, model, measure, schema, rules.max_broadcast_entries)
-    measured = written(measured.withColumn("base_failed", too_few | repetitive))
+    scored = with_surprise(texts, model, measure, schema, rules.max_broadcast_entries)
+    measured = scored.withColumns(
+        {"base_failed": too_few | repetitive, "log_perplexity": F.try_divide("surprise", "n_plain")}
+    )
     band = ["band_low", "band_high"]
     bands = written(_bands(measured.where(~F.col("base_failed")), rules).toDF("language", *band))
     is_usual = F.col("log_perplexity").between(*map(F.col, band)).eqNullSafe(True)

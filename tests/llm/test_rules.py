@@ -11,7 +11,6 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from lastleg.llm import kneser_ney
 from lastleg.llm.arrays import split_words
 from lastleg.llm.kneser_ney import MAX_BROADCAST_ENTRIES, SortedArrays, count_model
 from lastleg.llm.rules import COUNTS, QualityRules, judge_quality, text_counts
@@ -74,9 +73,8 @@ def log_perplexities_by_hand(texts, order):
     return [-sum(math.log(chance(gram)) for gram in grams(t)) / len(split(t)) for t in texts]
 
 
-@pytest.mark.parametrize("limit", [MAX_BROADCAST_ENTRIES, 0], ids=["broadcast", "in blocks"])
-def test_perplexities_equal_those_of_the_textbook_model(spark, monkeypatch, limit):
-    monkeypatch.setattr(kneser_ney, "BLOCK_BYTES", 3000)
+@pytest.mark.parametrize("limit", [MAX_BROADCAST_ENTRIES, 1500], ids=["broadcast", "joined"])
+def test_perplexities_equal_those_of_the_textbook_model(spark, limit):
     rng = random.Random(1)
     texts = {lang: ["a", *(prose(rng, 60, lang or "fi") for _ in range(12))] for lang in ("de", None)}
     rows = [(text, lang) for lang, own in texts.items() for text in own] + [(None, "de"), ("", "xx")]
@@ -89,7 +87,7 @@ def test_perplexities_equal_those_of_the_textbook_model(spark, monkeypatch, limi
 
 def test_chances_add_up_to_one_after_seen_and_unseen_contexts(spark):
     texts = documents(spark, [prose(random.Random(2), 500)]).withColumn("language", F.lit(1).cast("long"))
-    arrays = SortedArrays.of(count_model(texts, 3).entries.toArrow(), 3)
+    arrays = SortedArrays.of(count_model(texts, 3).entries, is_whole=True)
     for language, context in [(1, b"th"), (1, b"qh"), (1, b"qq"), (2, b"th")]:
         grams = int.from_bytes(context, "big") * 256 + np.arange(256)
         assert arrays.probabilities(language, grams, 3).sum() == pytest.approx(1, rel=1e-5)
