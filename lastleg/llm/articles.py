@@ -54,8 +54,12 @@ _FURNITURE_WORDS = _COMMENT_WORDS | set(
 # Class names that describe a state or a topic, such as `has-sidebar` or `tag-cookies`.
 _MODIFIER = re.compile(r"(?<!\S)(?:\w+-)?(?:has|with|no|tag|category)[-_]\S+")
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+_CUT_OFF_TAG = re.compile(r"<[A-Za-z/!][^<>]*\Z")
+# Eight digits are past the last code point already, and thousands would make Python refuse.
+_LONG_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 
 _SHARES_BY_LEVEL = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
+_COMMAS = ",，、،"
 _CONTENT_POINTS = 5
 _SIBLING_SHARE = 0.2
 _MAX_LINK_DENSITY = 0.5
@@ -119,7 +123,7 @@ class _Page(HTMLParser):
         root.block = root
         self.elements, self.blocks = [root], []
         self._open, self._pieces, self._link_chars = Counter(), [], 0
-        self.feed(re.sub(r"<[A-Za-z/!][^<>]*\Z", "", html))
+        self.feed(_LONG_REFERENCE.sub(r"&#\1", _CUT_OFF_TAG.sub("", html)))
         self.close()
         self._end_block()
 
@@ -167,12 +171,14 @@ def _describe(element: _Element, attributes: dict[str, str | None]) -> None:
     tag, parent = element.tag, element.parent
     words, is_hidden = set(), False
     if attributes:
-        names = " ".join(attributes.get(name) or "" for name in ("class", "id", "role"))
+        # A heading's id tends to repeat its text, which says nothing about its purpose.
+        telling = ("class", "role") if tag in _HEADINGS else ("class", "role", "id")
+        names = " ".join(attributes.get(name) or "" for name in telling)
         words = {word.lower() for word in _NAME_PART.findall(_MODIFIER.sub("", names))}
         style = (attributes.get("style") or "").replace(" ", "").lower()
         is_hidden = "hidden" in attributes or "display:none" in style
     signs = words & _FURNITURE_WORDS | {tag} & _FURNITURE
-    is_title = signs == {"header"} and parent.article is not None
+    is_title = signs == {"header"} and (parent.article is not None or tag in _PARAGRAPHS)
     element.is_furniture = bool(signs) and not is_title and tag not in ("html", "body", "main")
     element.is_comment = element.is_furniture and bool(signs & _COMMENT_WORDS)
     element.is_content = tag in ("article", "main") or bool(words & _CONTENT_WORDS)
@@ -215,7 +221,7 @@ def _award_points(elements: list[_Element], blocks: list[_Block]) -> None:
     for element, text, link_chars in blocks:
         element.chars += len(text)
         element.link_chars += link_chars
-        points = min(len(text) / 25, 1) + len(text) / 100 + sum(map(text.count, ",，、،"))
+        points = min(len(text) / 25, 1) + len(text) / 100 + sum(map(text.count, _COMMAS))
         container = element.parent if element.tag in _PARAGRAPHS else element
         for share in _SHARES_BY_LEVEL:
             container.points += share * points

@@ -136,9 +136,12 @@ def fit_quality(docs: DataFrame, labels: DataFrame, training: Training = Trainin
         .agg(F.avg("label").alias("label"))
         .where(F.col("label").isin(0, 1))
     )
+    # Thinning first keeps every partition from sending a full sample's worth to the sort.
+    ticket = F.pmod(F.xxhash64("doc_id"), F.lit(max(known.count(), 1)))
+    known = known.where(ticket < 4 * training.max_documents)
     texts = docs.select(doc_id(), F.coalesce("text", F.lit("")).alias("text"))
     sizes = texts.groupBy("doc_id").agg(F.count("*"), F.sum(F.octet_length("text")))
-    drawn = sizes.join(known, "doc_id").sort(F.xxhash64("doc_id")).limit(training.max_documents)
+    drawn = sizes.join(known, "doc_id").sort(ticket, "doc_id").limit(training.max_documents)
     chosen, free_rows, free_bytes = {}, training.max_documents, training.max_bytes
     for key, n_rows, n_bytes, label in drawn.collect():
         if n_rows <= free_rows and n_bytes <= free_bytes:

@@ -22,8 +22,9 @@ def row_key(*content: str) -> Column:
 
 def filter_rows(docs: DataFrame, key: Column, listed: DataFrame, how: str) -> DataFrame:
     """The documents whose `key` is (`semi`) or isn't (`anti`) a `row_key` of `listed`."""
-    keys = listed.select(F.col("row_key").alias("listed_key"))
-    return docs.join(keys, key == keys["listed_key"], how)
+    keys = listed.select(F.col("row_key").alias("listed_key")).distinct()
+    # As in `lookup`, null-safe equality lets Spark split a row that is repeated very often.
+    return docs.join(keys, key.eqNullSafe(keys["listed_key"]), how)
 
 
 def is_held_out(folds: int, fold: int) -> Column:

@@ -60,6 +60,11 @@ def test_a_page_without_an_article_is_empty(page):
     assert main_text(page) == ""
 
 
+def test_headings_stay_whatever_they_are_about():
+    page = f'<div><h2 id="social-ads" class="header">&#{"0" * 5000}65;&#{"9" * 5000};</h2>{BODY}'
+    assert main_text(page) == f"A\ufffd\n\n{FIRST}\n\n{SECOND}"
+
+
 def test_the_sample_pages_give_exactly_their_article_element(spark):
     data_dir = sample_data("sf0.01")
     pages = by_id(read_corpus(spark, data_dir, "pages"))
