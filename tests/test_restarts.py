@@ -15,13 +15,14 @@ class Stop(Exception):
     """Stands for the job being killed."""
 
 
-def run_until_done(job, monkeypatch):
+def run_until_done(job, monkeypatch, spared="no table"):
     """Kill the job right after each of its commits and start it again; return its final result."""
     commit = tables.create_text
 
-    def commit_and_stop(*args):
-        commit(*args)
-        raise Stop("stopped on purpose")
+    def commit_and_stop(session, path, text):
+        commit(session, path, text)
+        if spared not in path:
+            raise Stop("stopped on purpose")
 
     with monkeypatch.context() as patch:
         patch.setattr(tables, "create_text", commit_and_stop)
@@ -45,7 +46,6 @@ def run_until_done(job, monkeypatch):
         "order_milestones_upsert",
         "staging_load_csv",
         "stream_file_ingest",
-        "load_and_publish_reports",
     ],
 )
 def test_a_job_resumes_after_a_stop_at_every_commit(
@@ -55,6 +55,15 @@ def test_a_job_resumes_after_a_stop_at_every_commit(
     assert_meets_specification(result, name, hostile_data)
 
 
+def test_the_nightly_job_resumes_after_a_stop_at_every_step_of_staging(
+    spark, hostile_data, warehouse, monkeypatch
+):
+    # Every run publishes both reports anew, so a stop at those commits would recur forever.
+    name, reports = "load_and_publish_reports", "_statistics/"
+    result = run_until_done(lambda: JOBS[name](spark, hostile_data, warehouse), monkeypatch, reports)
+    assert_meets_specification(result, name, hostile_data)
+
+
 @pytest.mark.parametrize(
     "name, table",
     [("refresh_all_reports", "requestor_statistics"), ("staging_archive_old_orders", "staged_log")],
