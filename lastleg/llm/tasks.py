@@ -18,6 +18,7 @@ from lastleg.llm.arrays import run_starts
 from lastleg.sources.files import create_file, qualified, scratch_folder
 
 SLICE_BYTES = 2**20
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 Columns = dict[str, pa.Array | np.ndarray | list]
 
@@ -32,7 +33,13 @@ def shared_file(spark: SparkSession, content: bytes, extension: str) -> str:
 
 
 def supply_executors(spark: SparkSession) -> None:
-    """Send this package to the executors, once, so that it needn't be installed on them."""
+    """Send this package to the executors, once, so that it needn't be installed on them.
+
+    Unless the session says otherwise, rows then reach Python a few slices at a time. Spark's own
+    64 MB would be held twice per task, outside the heap.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, 4 * SLICE_BYTES)
     if spark.sparkContext in _supplied_contexts:
         return
     package = Path(lastleg.__file__).parent
