@@ -229,7 +229,9 @@ class _Search:
         )
         percent = self._similarity.min_percent
         schema = "query bigint, member bigint, jaccard double"
-        return map_groups(rows, "task", lambda task: _search_block(task, percent, spanning), schema)
+        # Ranges, unlike hashes, keep the full blocks of a large group from meeting in one task.
+        even = rows.repartitionByRange("task")
+        return map_groups(even, "task", lambda task: _search_block(task, percent, spanning), schema)
 
 
 def _search_block(task: pa.Table, percent: int, spanning: bool) -> Columns:

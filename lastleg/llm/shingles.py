@@ -116,10 +116,16 @@ def _exclusive_counts(texts: DataFrame, width: int, n_buckets: int) -> DataFrame
         ids, distinct = factorize(owners)
         return {"owner": distinct, "n_exclusive": np.bincount(ids, counts).astype(np.int64)}
 
-    packed = "bucket bigint, owners binary, numbers binary"
+    packed = "bucket int, owners binary, numbers binary"
     postings = map_slices(texts.select("text"), post, packed)
-    counts = map_groups(postings, "bucket", count_in_bucket, packed)
-    return map_groups(counts, "bucket", add_up, "owner bigint, n_exclusive bigint")
+    counts = map_groups(_task_per_bucket(postings, n_buckets), "bucket", count_in_bucket, packed)
+    totals = "owner bigint, n_exclusive bigint"
+    return map_groups(_task_per_bucket(counts, n_buckets), "bucket", add_up, totals)
+
+
+def _task_per_bucket(rows: DataFrame, n_buckets: int) -> DataFrame:
+    """Hashing so few keys would give some tasks several buckets and others none."""
+    return rows.repartitionById(n_buckets, "bucket")
 
 
 def _pack(buckets: np.ndarray, owners: np.ndarray, numbers: np.ndarray) -> Columns:
