@@ -1,8 +1,8 @@
 """Find the windows of a text that are within a few edits of some known run of words.
 
-The embedding of Chakraborty, Goldenberg and Koucký (2016) walks along a window, writes down the word
-under it at every step, and moves on if a coin, fixed by the step and that word, says so. After an
-edit, two such walks drift until they meet, and then agree again: a small edit distance becomes a
+The embedding of Chakraborty, Goldenberg and Koucký (2016) walks along a window, writes down the
+word under it at every step, and moves on if a coin, fixed by the step and that word, says so. After
+an edit, two such walks drift until they meet, and then agree again: a small edit distance becomes a
 small Hamming distance. Sampling a few coordinates hashes for Hamming distance, and that is repeated
 over as many walks as the wanted recall takes. Words are 64-bit hashes throughout.
 """
@@ -59,7 +59,9 @@ class Hashing(NamedTuple):
         at_once = max(_CELLS_AT_ONCE // self.coins.size, 1)
         owners, values = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
         for first in range(0, len(windows), at_once):
-            closed = np.pad(windows[first : first + at_once], ((0, 0), (0, 1)), constant_values=_END)
+            closed = np.pad(
+                windows[first : first + at_once], ((0, 0), (0, 1)), constant_values=_END
+            )
             places = self.walk(closed)[self.samples, walks]
             words = closed.ravel()[places]
             keys = tables
@@ -83,10 +85,10 @@ class WindowIndex(NamedTuple):
     def build(
         cls, runs: Sequence[np.ndarray], edits: Sequence[int], recall: float, seed: int = 0
     ) -> "WindowIndex":
-        """An index with enough walks to find the share `recall` of runs that have all their `edits`.
+        """An index with enough walks to find the share `recall` of runs with all their `edits`.
 
-        That share is measured on runs edited at random, by the one window that begins where they do.
-        The windows beside it are further chances, so a search does better. An unedited run is
+        That share is measured on runs edited at random, by the one window that begins where they
+        do. The windows beside it are further chances, so a search does better. An unedited run is
         always found.
         """
         random = np.random.default_rng(seed)

@@ -39,7 +39,7 @@ class Training:
 
 
 class Network(NamedTuple):
-    """`kernels[place, byte, filter]` is a convolution over one-hot bytes, kept as look-up tables."""
+    """`kernels[place, byte, filter]` is a convolution over one-hot bytes, as look-up tables."""
 
     kernels: np.ndarray
     weights: np.ndarray

@@ -39,8 +39,8 @@ class Matching:
 
     It may differ by `max_edit_percent` of the item's words, inserted, deleted or replaced. Passages
     at that limit are found with the chance `recall` or better, and unedited ones always. Items of
-    under `min_words` words occur by chance and are ignored. The items are indexed in blocks of about
-    `block_bytes`, each of which is broadcast, at some ten times that size, for one pass.
+    under `min_words` words occur by chance and are ignored. The items are indexed in blocks of
+    about `block_bytes`, each of which is broadcast, at some ten times that size, for one pass.
     """
 
     max_edit_percent: int = 20
@@ -50,7 +50,9 @@ class Matching:
 
     def __post_init__(self):
         if not 0 <= self.max_edit_percent <= 30 or self.min_words < SAMPLED_COORDINATES:
-            raise ValueError(f"allow 0 to 30% of edits, and no fewer than {SAMPLED_COORDINATES} words")
+            raise ValueError(
+                f"allow 0 to 30% of edits, and no fewer than {SAMPLED_COORDINATES} words"
+            )
 
     def edits(self, n_words: int) -> int:
         return n_words * self.max_edit_percent // 100
@@ -81,7 +83,8 @@ def drop_contaminated(
 
 def _matches(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> DataFrame:
     texts = docs.select(row_key("text").alias("row_key"), "text")
-    items = benchmark.select(F.col("item_id").cast("bigint"), "text").dropna(subset="text").distinct()
+    items = benchmark.select(F.col("item_id").cast("bigint"), "text")
+    items = items.dropna(subset="text").distinct()
     size = items.agg(F.sum(F.octet_length("text") + 16)).first()[0] or 1
     n_blocks = math.ceil(size / matching.block_bytes)
     block = F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks))
@@ -117,7 +120,7 @@ def _hashed_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def fewest_edits(item: Sequence[int], words: Sequence[int]) -> int:
-    """The least edit distance from `item` to any passage of `words`, by Myers' bit vectors (1999)."""
+    """The edit distance from `item` to the nearest passage of `words`, after Myers (1999)."""
     places: dict[int, int] = {}
     for place, word in enumerate(item):
         places[word] = places.get(word, 0) | 1 << place

@@ -123,9 +123,8 @@ class _Search:
         prefixes = written(self._prefixes())
         parts = prefixes.groupBy("anchor").agg(self._parts_needed().alias("parts"))
         block = F.xxhash64("anchor", F.pmod(F.xxhash64("node"), F.col("parts")))
-        self._members = written(
-            lookup(prefixes, parts, ["anchor"]).select("node", "size", "prefix", block.alias("block"))
-        )
+        placed = lookup(prefixes, parts, ["anchor"]).withColumn("block", block)
+        self._members = written(placed.select("node", "size", "prefix", "block"))
 
     def _parts_needed(self) -> Column:
         """Into how many parts a group of sets has to be split for each to fit a task."""
@@ -142,7 +141,9 @@ class _Search:
         postings = self.sets.withColumn("size", F.size("shingles").cast("bigint")).select(
             "node", "size", F.explode("shingles").alias("shingle")
         )
-        lists = postings.groupBy("shingle").agg(F.count("*").alias("n"), F.min("node").alias("first"))
+        lists = postings.groupBy("shingle").agg(
+            F.count("*").alias("n"), F.min("node").alias("first")
+        )
         ranked = (
             join_null_safe(postings, lists.where(F.col("n") > 1), ["shingle"], "inner")
             .groupBy("node", "size")
@@ -172,7 +173,9 @@ class _Search:
         sized = written(lookup(labelled, labelled.groupBy("root").count(), ["root"]))
         # Smaller groups do the travelling, so the bulk of a large group stays where it is.
         far = written(self.links(self.visits_upward(F.struct("count", "root"), sized), True))
-        return roots if far.isEmpty() else component_roots(roots.union(far.select("query", "member")))
+        if far.isEmpty():
+            return roots
+        return component_roots(roots.union(far.select("query", "member")))
 
     def own_visits(self) -> DataFrame:
         return self._members.select("node", "size", "block")
@@ -205,7 +208,8 @@ class _Search:
         )
         return (
             join_null_safe(travellers.where("rank < top"), hosts, ["shingle"], "inner")
-            .where("host != block AND rank < host_rank AND size <= host_reach AND host_size <= reach")
+            .where("host != block AND rank < host_rank")
+            .where("size <= host_reach AND host_size <= reach")
             .select("node", "size", F.col("host").alias("block"))
             .distinct()
         )

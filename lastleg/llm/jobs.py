@@ -82,7 +82,7 @@ def jaccard_join(
 
 
 def decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each document holds benchmark items, which would inflate a model's scores, and which."""
+    """The benchmark items in each document, which would inflate a model's scores on them."""
     docs = read_corpus(spark, data_dir, "documents")
     matches = find_contamination(docs, read_corpus(spark, data_dir, "benchmark"))
     found = matches.groupBy("doc_id").agg(
@@ -112,7 +112,9 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", *span_summary(F.col("spans"), ENTITIES))
 
 
-def sequence_packing(spark: SparkSession, data_dir: str, vocabulary: str | None = None) -> DataFrame:
+def sequence_packing(
+    spark: SparkSession, data_dir: str, vocabulary: str | None = None
+) -> DataFrame:
     """The place of every document in training sequences of 512 to 8,192 tokens.
 
     Little is lost to padding, and no document that fits a sequence is cut. `vocabulary` is a

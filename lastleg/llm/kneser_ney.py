@@ -6,8 +6,8 @@ to their counts that it can be scored by a model that has seen it, and its copie
 
 The model is a table of hashed keys and values: the discounted probability of each n-gram and the
 back-off weight of each context. Tasks hold as many of its most frequent entries as may be
-broadcast, in two sorted arrays. Only the n-grams that those don't cover are looked up by a join, and
-since they are rare, none is a hot key. The texts themselves are never shuffled.
+broadcast, in two sorted arrays. Only the n-grams that those don't cover are looked up by a join,
+and since they are rare, none is a hot key. The texts themselves are never shuffled.
 """
 
 from collections.abc import Callable, Iterator
@@ -101,7 +101,7 @@ def _occurrences(texts: DataFrame, order: int) -> DataFrame:
 
 
 def _adjusted_counts(occurrences: DataFrame, order: int) -> DataFrame:
-    """Each n-gram's `uses`, and its `count`: below the top order, the bytes seen in front of it."""
+    """Each n-gram's `uses`, and `count`, which below the top order is of its predecessors."""
     lower_orders = F.explode(F.lit(list(range(1, order))).cast("array<bigint>"))
     ending = "gram & (shiftleft(1L, int(8 * ({}))) - 1) AS gram"
     continuations = (
@@ -136,7 +136,9 @@ class SortedArrays(NamedTuple):
 
     @classmethod
     def of(cls, entries: DataFrame, is_whole: bool) -> "SortedArrays":
-        keys, values = (part.to_numpy() for part in entries.select("key", "value").toArrow().columns)
+        keys, values = (
+            part.to_numpy() for part in entries.select("key", "value").toArrow().columns
+        )
         ranks = np.argsort(keys)
         # A last entry above all others keeps every search inside the arrays.
         return cls(np.append(keys[ranks], 2**63 - 1), np.pad(values[ranks], (0, 1)), is_whole)
@@ -235,7 +237,9 @@ def _joined_chances(grams: DataFrame, model: Model, shared: Broadcast) -> DataFr
     chance = F.lit(1 / 256)
     for place in range(0, 2 * order, 2):
         mass, backoff = (
-            F.nanvl(F.max(F.col("terms")[own]), F.max(F.when(F.col("place") == own, F.col("value"))))
+            F.nanvl(
+                F.max(F.col("terms")[own]), F.max(F.when(F.col("place") == own, F.col("value")))
+            )
             for own in (place, place + 1)
         )
         chance = F.coalesce(mass, F.lit(0)) + F.coalesce(backoff, F.lit(1)) * chance

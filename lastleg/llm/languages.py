@@ -30,7 +30,9 @@ _SEGMENT_BYTES = 32
 _SMOOTHING = 0.02
 _ITERATIONS = 15
 _SPACE = ord(" ")
-_LETTER_OR_SPACE = np.array([b if b > 127 or chr(b).isalpha() else _SPACE for b in range(256)], "u1")
+_LETTER_OR_SPACE = np.array(
+    [b if b > 127 or chr(b).isalpha() else _SPACE for b in range(256)], "u1"
+)
 
 
 class LanguageModel(NamedTuple):
@@ -121,7 +123,9 @@ def select_mixture(likelihoods: np.ndarray, offsets: np.ndarray, penalty: float)
     return proportions
 
 
-def _confidence(likelihoods: np.ndarray, offsets: np.ndarray, proportions: np.ndarray) -> np.ndarray:
+def _confidence(
+    likelihoods: np.ndarray, offsets: np.ndarray, proportions: np.ndarray
+) -> np.ndarray:
     """The main language's expected share if one segment's worth of doubt is spread over all."""
     lengths, owners = np.diff(offsets), owners_of(offsets)
     joint = likelihoods * (proportions * lengths[:, None] + 1 / proportions.shape[1])[owners]
@@ -133,11 +137,11 @@ def identify_languages(docs: DataFrame, model: LanguageModel, penalty: float = 2
     """`doc_id`, its main language `lang_pred`, a `score` and the `mixture`, for every row.
 
     `mixture` lists each `lang` of the text with its `share`, largest first. A further language has
-    to gain `penalty` times the logarithm of the text's length. `score`, from 0 to 1, is the expected
-    share of the main language, so it is low for mixed texts and for short, ambiguous ones.
+    to gain `penalty` times the logarithm of the text's length. `score`, from 0 to 1, is the
+    expected share of the main language, so it is low for mixed texts and for short, ambiguous ones.
 
-    A text that is null or has no letter is `und`, with score 0 and an empty mixture, and so is every
-    text if the model knows no language. Texts of any length are read whole. A tie goes to the
+    A text that is null or has no letter is `und`, with score 0 and an empty mixture, and so is
+    every text if the model knows no language. Texts of any length are read whole. A tie goes to the
     language that sorts first. Null and repeated ids are passed on.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)

@@ -2,7 +2,8 @@
 
 DivideSkip, from Li, Lu and Lu, "Efficient Merging and Filtering Algorithms for Approximate String
 Searches" (2008), sets the longest lists aside and merges the others with a heap, skipping what
-cannot occur often enough. The few sets that remain are looked up in the long lists by binary search.
+cannot occur often enough. The few sets that remain are looked up in the long lists by binary
+search.
 """
 
 import math
@@ -19,7 +20,7 @@ _PROBE_COST = 0.0085
 
 
 def merge_skip(lists: Sequence[Sequence[int]], required: int) -> Iterator[tuple[int, int]]:
-    """Each value that is on `required` or more of the sorted, non-empty lists, with their number."""
+    """Each value on `required` or more of the sorted, non-empty lists, with their number."""
     heap = [(values[0], number) for number, values in enumerate(lists)]
     heapify(heap)
     while len(heap) >= required:
@@ -53,7 +54,7 @@ class InvertedLists:
         self._entries = owners_of(self._offsets) * len(sets) + self._members
 
     def similar(self, query: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
-        """The sets with a Jaccard similarity of `percent` or more to `query`, and the similarities."""
+        """The sets with a Jaccard similarity of `percent` or more to `query`, and its values."""
         sizes = self._sizes
         needed = -(-percent * (len(query) + sizes) // (100 + percent))
         _, lists = find_sorted(self._shingles, query)
@@ -76,5 +77,5 @@ class InvertedLists:
         found = np.array(list(merged), np.int64).reshape(-1, 2)
         members, counts = found[is_wanted[found[:, 0]]].T
         probes = np.sort(long)[:, None] * len(self._sizes) + members
-        is_listed = self._entries.take(np.searchsorted(self._entries, probes), mode="clip") == probes
-        return members, counts + is_listed.sum(axis=0)
+        nearest = self._entries.take(np.searchsorted(self._entries, probes), mode="clip")
+        return members, counts + (nearest == probes).sum(axis=0)

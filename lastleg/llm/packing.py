@@ -137,7 +137,8 @@ def _layout(
     totals = map_slices(texts, measure, f"{ROW_KEY}, total bigint").where(F.col("total") > 0)
     totals = written(totals.groupBy("row_key", "total").agg(F.count("*").alias("copies")))
     n_pieces = F.ceil(F.col("total") / longest)
-    shards = math.ceil((totals.agg(F.sum(n_pieces * F.col("copies"))).first()[0] or 1) / shard_pieces)
+    all_pieces = totals.agg(F.sum(n_pieces * F.col("copies"))).first()[0] or 1
+    shards = math.ceil(all_pieces / shard_pieces)
 
     # Copies of a row are numbered, so that they scatter. Two levels keep the arrays short.
     pieces = (

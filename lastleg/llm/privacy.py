@@ -103,7 +103,8 @@ def sanitise(
     )
     spans = add_uncovered(masks, F.coalesce("terms", no_spans()), TERMS.kind)
     changes = private.join(terms, "text_key", "left").select("text_key", spans.alias("spans"))
-    found = lookup(texts, changes, ["text_key"]).withColumn("spans", F.coalesce("spans", no_spans()))
+    found = lookup(texts, changes, ["text_key"])
+    found = found.withColumn("spans", F.coalesce("spans", no_spans()))
     text = replace_spans(F.col("text"), F.col("spans"), lambda span: span["value"])
     return found.select("doc_id", "spans", text.alias("text"))
 

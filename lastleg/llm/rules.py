@@ -132,7 +132,8 @@ def _duplicate_lines(text: str) -> int:
 def _in_repeated_window(words: Words) -> np.ndarray:
     owners = owners_of(words.offsets)
     starts = np.flatnonzero(np.arange(len(owners)) + _WINDOW <= words.offsets[owners + 1])
-    # Number the different beginnings word by word, starting from the text, so that nothing collides.
+    # Number the different beginnings word by word, starting from the text, so that nothing
+    # collides.
     windows = owners[starts]
     for place in range(_WINDOW):
         windows, _ = factorize(windows * len(words.vocabulary) + words.ids[starts + place])

@@ -46,7 +46,7 @@ def _owner(set_id: bytes) -> int:
 
 
 def describe_sets(texts: DataFrame, width: int) -> DataFrame:
-    """`row_key`, `set_id`, its short name `owner` and `n_shingles` for every `row_key` and `text`."""
+    """`row_key`, `set_id`, its short name `owner` and `n_shingles`, for every `text`."""
 
     def describe(batch: pa.RecordBatch) -> Columns:
         sets = shingle_sets(batch["text"], width)
@@ -83,7 +83,8 @@ def linkable_sets(texts: DataFrame, described: DataFrame, width: int, percent: i
         shingles = pa.ListArray.from_arrays(offsets_of(list(map(len, sets))), np.concatenate(sets))
         return {"set_id": batch["set_id"], "shingles": shingles}
 
-    chosen = narrow_to(texts, wanted, ["row_key"]).dropDuplicates(["row_key"]).join(wanted, "row_key")
+    chosen = narrow_to(texts, wanted, ["row_key"]).dropDuplicates(["row_key"])
+    chosen = chosen.join(wanted, "row_key")
     return map_slices(chosen, expand, "set_id binary, shingles array<bigint>")
 
 
@@ -146,5 +147,7 @@ def _pack(buckets: np.ndarray, owners: np.ndarray, numbers: np.ndarray) -> Colum
 
 
 def _unpack(bucket: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    owners, numbers = (text_bytes(bucket[name].combine_chunks())[0] for name in ("owners", "numbers"))
+    owners, numbers = (
+        text_bytes(bucket[name].combine_chunks())[0] for name in ("owners", "numbers")
+    )
     return owners.view(np.int64), numbers.view(np.int32)

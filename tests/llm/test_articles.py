@@ -15,8 +15,10 @@ FIRST = "The river rose overnight, and by morning the bridge, the mill and the l
 SECOND = "Crews, working in shifts, cleared the road before noon, according to the town's clerk."
 THIRD = "More rain is expected on Friday, though less, and the school will stay open as planned."
 BODY = f"<p>{FIRST}</p><p>{SECOND}</p>"
-LINKS = "".join(f'<li><a href="/{n}">Another story, worth reading, number {n}</a>' for n in range(9))
-CHATTER = "<p>Well, I think, honestly, that this, too, is wrong, and I will say why at length.</p>" * 6
+LINKS = "".join(
+    f'<li><a href="/{n}">Another story, worth reading, number {n}</a>' for n in range(9)
+)
+CHATTER = "<p>Well, I think, honestly, that this, too, is wrong, and I'll say why.</p>" * 6
 
 PAGES = {
     "semantic": f"<header><h1>Site</h1></header><nav>{LINKS}</nav><article>{BODY}</article>"
@@ -25,12 +27,13 @@ PAGES = {
     f'<div class="ad-slot">Buy</div></div><div id="comments">{CHATTER}</div>',
     "unnamed": f"<div><ul>{LINKS}</ul></div><div>{BODY}</div><div><p>All rights kept</p></div>",
     "table": f"<table><tr><td><ul>{LINKS}</ul><td>{BODY}<tr><td>Imprint</table>",
-    "split": f"<div><div><p>{FIRST}</p></div><div><ul>{LINKS}</ul></div><div><p>{SECOND}</p></div></div>",
+    "split": f"<div><div><p>{FIRST}</p></div><div><ul>{LINKS}</ul></div><div><p>{SECOND}</p></div>",
     "nested comments": f'<article>{BODY}<section class="comments"><article>{CHATTER}</article>',
     "link list inside": f"<article><p>{FIRST}<ul>{LINKS}</ul><p>{SECOND}</article>",
     "wrapped in a form": f"<form><main>{BODY}<form>Name, please<input></form></main></form>",
     "wrapper named like furniture": f'<div class="sidebar-layout"><main>{BODY}</main></div>',
-    "unseen": f'<head><title>T</title><script>s="<p>x</p>"</script></head><div>{BODY}<!-- <p>c</p> -->'
+    "unseen": f'<head><title>T</title><script>s="<p>x</p>"</script></head><div>{BODY}'
+    '<!-- <p>c</p> -->'
     '<p hidden>h</p><p style="display: none">n</p><button>Go</button><![bad]></div>',
     "cut off": f'<div><p><b>{FIRST}<br><p>{SECOND}<a href="/nex',
     "deep": "<div>" * 20_000 + BODY,
@@ -46,15 +49,20 @@ def test_only_the_article_is_left(layout):
 def test_every_block_of_the_article_stays_in_order(container):
     page = (
         f"<nav>{LINKS}</nav><{container}><h1> Caf&eacute; &amp;\n&#x1F6F5; </h1><p>Yes.</p>"
-        f'<blockquote>{BODY}<p>{THIRD}</p></blockquote><ul><li>o<i>n</i>e<li>see <a href="/">this</a> too'
+        f'<blockquote>{BODY}<p>{THIRD}</p></blockquote>'
+        '<ul><li>o<i>n</i>e<li>see <a href="/">this</a> too'
         f"</ul>loose<br>text<table><tr><th>a<td>b</table></{container}><div>Imprint</div>"
     )
-    blocks = ["Café & 🛵", "Yes.", FIRST, SECOND, THIRD, "one", "see this too", "loose text", "a", "b"]
+    blocks = [
+        "Café & 🛵", "Yes.", FIRST, SECOND, THIRD, "one", "see this too", "loose text", "a", "b"
+    ]
     assert main_text(page) == "\n\n".join(blocks)
 
 
 @pytest.mark.parametrize(
-    "page", ["", " ", "<html></html>", f"<ul>{LINKS}</ul>", '<div class="cookie-notice">Accept</div>']
+    "page", [
+        "", " ", "<html></html>", f"<ul>{LINKS}</ul>", '<div class="cookie-notice">Accept</div>'
+    ]
 )
 def test_a_page_without_an_article_is_empty(page):
     assert main_text(page) == ""

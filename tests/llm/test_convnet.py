@@ -24,7 +24,9 @@ def test_every_short_stretch_of_a_text_is_inside_a_chunk(length):
 
 def test_the_gradient_matches_finite_differences():
     rng, numbers = random.Random(1), np.random.default_rng(1)
-    texts, labels = pa.array([prose(rng, 90), "", prose(rng, 5), "ab" * 300]), np.array([1, 0, 1, 0])
+    texts, labels = pa.array(
+        [prose(rng, 90), "", prose(rng, 5), "ab" * 300]
+    ), np.array([1, 0, 1, 0])
     network = Network(*(numbers.normal(0, 0.3, shape) for shape in [(3, 257, 5), 10, 1]))
     direction = [numbers.normal(size=values.shape) for values in network]
 
@@ -52,7 +54,9 @@ def test_without_labels_every_score_is_a_half():
 
 def test_the_sample_keeps_its_bounds_and_only_usable_labels(spark, monkeypatch):
     monkeypatch.setattr(convnet, "train", lambda texts, labels, _: texts.to_pylist())
-    docs = documents(spark, ["no label", "two labels", "x" * 500, *(f"text {n:05d}" for n in range(50))])
+    docs = documents(
+        spark, ["no label", "two labels", "x" * 500, *(f"text {n:05d}" for n in range(50))]
+    )
     rows = [(0, None), (1, 0), (None, 1), *((n, 1) for n in range(1, 53))]
     labels = frame(spark, rows, "doc_id bigint, label int")
     assert len(fit_quality(docs, labels, Training(max_documents=7))) == 7

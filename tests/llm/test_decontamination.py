@@ -33,7 +33,9 @@ def test_nothing_false_is_reported_and_distances_are_exact():
     rng = random.Random(1)
     items = [words(rng, length) for length in (5, 8, 13, 21, 34, 70)]
     texts = [
-        words(rng, rng.choice([0, 20])) + edited(rng, item, rng.randrange(len(item) // 2)) + words(rng, 5)
+        words(rng, rng.choice([0, 20])) + edited(
+            rng, item, rng.randrange(len(item) // 2)
+        ) + words(rng, 5)
         for item in items * 15
     ]
     distances = [
@@ -56,7 +58,11 @@ def test_passages_at_the_limit_of_edits_reach_the_target_recall(percent):
         for item in items * 4
     ]
     index = ItemIndex(pa.array(map(" ".join, items)), matching)
-    found = {text for text, item, *_ in index.search(pa.array(map(" ".join, texts))) if item == text % 100}
+    found = {
+        text
+        for text, item, *_ in index.search(pa.array(map(" ".join, texts)))
+        if item == text % 100
+    }
     assert len(found) >= (matching.recall if percent else 1) * len(texts)
 
 

@@ -31,7 +31,9 @@ def test_merging_finds_the_values_on_enough_lists(lists, required):
 def test_inverted_lists_find_exactly_the_similar_sets(sets, percent):
     lists = InvertedLists([np.array(sorted(own)) for own in sets])
     for query in (sets[0], sets[-1] | {26}):
-        expected = [i for i, s in enumerate(sets) if 100 * len(s & query) >= percent * len(s | query)]
+        expected = [
+            i for i, s in enumerate(sets) if 100 * len(s & query) >= percent * len(s | query)
+        ]
         assert lists.similar(np.array(sorted(query)), percent)[0].tolist() == expected
 
 
@@ -85,7 +87,9 @@ def test_the_join_has_every_link_between_different_sets_once(spark):
         for i, j in links_by_hand(sets, 80)
         if sets[i] != sets[j]
     }
-    assert_same_rows([(*sorted(map(bytes, row[:2])), row.jaccard) for row in pairs.collect()], expected)
+    assert_same_rows(
+        [(*sorted(map(bytes, row[:2])), row.jaccard) for row in pairs.collect()], expected
+    )
 
 
 def test_a_large_group_of_near_copies_takes_few_visits_per_document(spark, monkeypatch):
@@ -108,4 +112,6 @@ def test_one_row_of_each_group_stays_even_with_null_and_repeated_ids(spark):
     rows += [(1, None), (2, None), (3, ""), (3, "")]
     docs = frame(spark, [(*row, "en", None, 0) for row in rows], DOCUMENTS)
     kept = drop_near_duplicates(docs).select("doc_id", "text")
-    assert_same_rows(kept, [(5, "A b"), (5, "other"), (None, "alone"), (1, None), (2, None), (3, "")])
+    assert_same_rows(
+        kept, [(5, "A b"), (5, "other"), (None, "alone"), (1, None), (2, None), (3, "")]
+    )

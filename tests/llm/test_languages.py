@@ -36,7 +36,9 @@ def test_expectation_maximisation_finds_the_best_proportions_of_a_grid():
 def test_the_languages_of_a_text_and_their_shares_are_found(spark, model):
     rng = random.Random(2)
     recipes = [{"de": 5}, {"fi": 2000}, {"en": 300, "de": 100}, {"de": 60, "en": 200, "fi": 5000}]
-    parts = [{lang: prose(rng, count, lang) for lang, count in recipe.items()} for recipe in recipes]
+    parts = [
+        {lang: prose(rng, count, lang) for lang, count in recipe.items()} for recipe in recipes
+    ]
     docs = documents(spark, [" ".join(own.values()).upper() for own in parts])
     for own, row in zip(parts, by_id(identify_languages(docs, model)), strict=True):
         total = sum(len(text.encode()) for text in own.values())

@@ -41,7 +41,9 @@ def test_a_sequence_shrinks_to_its_contents():
 
 def test_little_is_lost_to_padding():
     rng = random.Random(1)
-    sizes = sorted((min(int(rng.lognormvariate(6.3, 1)) + 1, 8192) for _ in range(5000)), reverse=True)
+    sizes = sorted(
+        (min(int(rng.lognormvariate(6.3, 1)) + 1, 8192) for _ in range(5000)), reverse=True
+    )
     assert sum(sizes) / sum(best_fit(sizes, training_costs())[2]) > 0.99
 
 

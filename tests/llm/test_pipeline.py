@@ -16,7 +16,9 @@ from lastleg.registry import jobs_of
 from tests.llm.support import BENCHMARK, DOCUMENTS, PAGES, edited, prose
 from tests.support import arrow_table
 
-pytestmark = pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="TOKENIZER_DIR is not set")
+pytestmark = pytest.mark.skipif(
+    "TOKENIZER_DIR" not in os.environ, reason="TOKENIZER_DIR is not set"
+)
 
 SCHEMAS = {
     "documents": DOCUMENTS,
@@ -78,7 +80,13 @@ def odd_tables():
     texts = [None, "", " \n", "\x00", "🛵", long, "x" * 20_000, same, same]
     docs = [(i, text, rng.choice(["en", None]), None, None) for i, text in enumerate(texts)]
     docs += [docs[-1], (None, same, "en", "web", 1), (7, prose(rng, 70), "de", "", -1), (None,) * 5]
-    pages = [(1, None, None), (2, "", ""), (None, "http://a.net/", f"<p>{long}"), (3, "://", "<"), (3, "://", "<")]
+    pages = [
+        (1, None, None),
+        (2, "", ""),
+        (None, "http://a.net/", f"<p>{long}"),
+        (3, "://", "<"),
+        (3, "://", "<"),
+    ]
     return {
         "documents": docs,
         "pages": pages,
@@ -120,7 +128,9 @@ def test_odd_and_empty_tables(results, data, kind, name):
     if data == "empty":
         assert rows == []
     elif name == "sequence_packing":
-        assert sum(row.piece_no == 0 for row in rows) == sum(bool(doc[1]) for doc in ODD["documents"])
+        assert sum(row.piece_no == 0 for row in rows) == sum(
+            bool(doc[1]) for doc in ODD["documents"]
+        )
     elif kind == "job":
         assert len(rows) == len(ODD["pages" if "page_id" in columns else "documents"])
         assert not any(value == "extra" for row in rows for value in row)

@@ -69,8 +69,13 @@ def test_a_revealing_term_is_generalised_if_that_is_safe_and_else_removed(spark)
 @pytest.mark.parametrize("share", [0.9, 0.45])
 def test_the_replaced_terms_are_those_that_the_definition_names(spark, share):
     rng = random.Random(2)
-    addresses = [rng.sample([f"10.0.0.{n}" for n in range(9)], rng.choice([0, 0, 1, 2])) for _ in range(70)]
-    bodies = [prose(rng, 40) + "".join(f" friend{'abcdefghi'[int(a[-1])]}" for a in own) for own in addresses]
+    addresses = [
+        rng.sample([f"10.0.0.{n}" for n in range(9)], rng.choice([0, 0, 1, 2])) for _ in range(70)
+    ]
+    bodies = [
+        prose(rng, 40) + "".join(f" friend{'abcdefghi'[int(a[-1])]}" for a in own)
+        for own in addresses
+    ]
     rows = list(zip(bodies, addresses)) + list(zip(bodies, addresses))[:10]
     texts = [" ; ".join([body, *own]) for body, own in rows]
 

@@ -66,7 +66,8 @@ def log_perplexities_by_hand(texts, order):
     def chance(gram):
         if not gram:
             return 1 / 256
-        discount, count, others = discounts[len(gram)], counts[len(gram)][gram], followers[gram[:-1]]
+        discount, count = discounts[len(gram)], counts[len(gram)][gram]
+        others = followers[gram[:-1]]
         spare = sum(discount[min(other, 3)] for other in others)
         return (count - discount[min(count, 3)] + spare * chance(gram[1:])) / sum(others)
 
@@ -76,17 +77,25 @@ def log_perplexities_by_hand(texts, order):
 @pytest.mark.parametrize("limit", [MAX_BROADCAST_ENTRIES, 1500], ids=["broadcast", "joined"])
 def test_perplexities_equal_those_of_the_textbook_model(spark, limit):
     rng = random.Random(1)
-    texts = {lang: ["a", *(prose(rng, 60, lang or "fi") for _ in range(12))] for lang in ("de", None)}
-    rows = [(text, lang) for lang, own in texts.items() for text in own] + [(None, "de"), ("", "xx")]
+    texts = {
+        lang: ["a", *(prose(rng, 60, lang or "fi") for _ in range(12))] for lang in ("de", None)
+    }
+    rows = [
+        (text, lang) for lang, own in texts.items() for text in own
+    ] + [(None, "de"), ("", "xx")]
     docs = frame(spark, [(i, *row, None, None) for i, row in enumerate(rows)], DOCUMENTS)
     judged = by_id(judge_quality(docs, QualityRules(max_broadcast_entries=limit)))
     expected = [value for own in texts.values() for value in log_perplexities_by_hand(own, 5)]
     assert [row.log_perplexity for row in judged[:-2]] == pytest.approx(expected, rel=1e-5)
-    assert [(row.log_perplexity, row.base_failed, row.kept) for row in judged[-2:]] == [(None, True, False)] * 2
+    assert [
+        (row.log_perplexity, row.base_failed, row.kept) for row in judged[-2:]
+    ] == [(None, True, False)] * 2
 
 
 def test_chances_add_up_to_one_after_seen_and_unseen_contexts(spark):
-    texts = documents(spark, [prose(random.Random(2), 500)]).withColumn("language", F.lit(1).cast("long"))
+    texts = documents(
+        spark, [prose(random.Random(2), 500)]
+    ).withColumn("language", F.lit(1).cast("long"))
     arrays = SortedArrays.of(count_model(texts, 3).entries, is_whole=True)
     for language, context in [(1, b"th"), (1, b"qh"), (1, b"qq"), (2, b"th")]:
         grams = int.from_bytes(context, "big") * 256 + np.arange(256)

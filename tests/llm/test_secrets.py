@@ -14,7 +14,9 @@ from lastleg.llm.spans import span_summary
 from tests.llm.support import by_id, documents, prose, words
 from tests.support import frame, planned
 
-ASSIGN = r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+ASSIGN = (
+    r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+)
 
 
 @pytest.fixture(scope="module")
@@ -25,7 +27,9 @@ def model(spark):
 
 
 def spans_by_hand(text):
-    kinds = [("assign", ASSIGN, 2, 8), ("access", "AKIA[A-Z0-9]+", 0, 16), ("hex", "[0-9a-f]+", 0, 32)]
+    kinds = [
+        ("assign", ASSIGN, 2, 8), ("access", "AKIA[A-Z0-9]+", 0, 16), ("hex", "[0-9a-f]+", 0, 32)
+    ]
     return sorted(
         (match.start(), rank, match.end(), kind)
         for rank, (kind, pattern, group, least) in enumerate(kinds)
@@ -44,7 +48,9 @@ def test_pattern_spans_equal_those_of_plain_regular_expressions(spark, model):
     for text, row in zip(texts, by_id(summaries), strict=True):
         spans = spans_by_hand(text)
         listed = [f"{kind}:{start}:{end}" for start, _, end, kind in spans]
-        assert [span for span in row.spans.split(",") if span[:3] in ("ass", "acc", "hex")] == listed
+        assert [
+            span for span in row.spans.split(",") if span[:3] in ("ass", "acc", "hex")
+        ] == listed
         assert row.base_sha256 == hashlib.sha256(",".join(listed).encode()).hexdigest()
         kinds = [span[3] for span in spans]
         assert row[1:4] == tuple(map(kinds.count, ("assign", "access", "hex")))
@@ -53,12 +59,16 @@ def test_pattern_spans_equal_those_of_plain_regular_expressions(spark, model):
 
 def test_the_models_tell_unseen_keys_from_unseen_names(spark, model):
     rng = random.Random(3)
-    alphabets = [string.ascii_letters + string.digits + "+/", string.ascii_lowercase + string.digits]
+    alphabets = [
+        string.ascii_letters + string.digits + "+/", string.ascii_lowercase + string.digits
+    ]
     keys = ["".join(rng.choices(rng.choice(alphabets), k=rng.randint(20, 40))) for _ in range(300)]
     names = [rng.choice(["", "_", "-"]).join(words(rng, 6)) for _ in range(300)]
     names += ["getUserAccountBalance", "internationalization", "MAX_RETRY_COUNT_2024", "=" * 70]
     names += ["xqxqxqxqxqxqxqxqxqxq", "31415926535897932384"]
-    flagged = [bool(row.spans) for row in by_id(scan_secrets(documents(spark, keys + names), model))]
+    flagged = [
+        bool(row.spans) for row in by_id(scan_secrets(documents(spark, keys + names), model))
+    ]
     assert sum(flagged[: len(keys)]) >= 0.99 * len(keys)
     assert not any(flagged[len(keys) :])
 
@@ -78,5 +88,7 @@ def test_masking_joins_overlaps_and_leaves_the_rest_untouched(spark, model):
 
 
 def test_samples_of_one_kind_give_a_model_that_finds_nothing(spark):
-    samples = frame(spark, [("abc", False), (None, True), ("q9", None)], "sample string, is_random boolean")
+    samples = frame(
+        spark, [("abc", False), (None, True), ("q9", None)], "sample string, is_random boolean"
+    )
     assert not any(fit_randomness(samples).weights)
