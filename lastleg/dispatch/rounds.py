@@ -1,8 +1,9 @@
 """Dispatch from known positions: in each round, waiting orders go to partners nearby.
 
-The map is cut into squares, and orders and open slots are paired within each. What is left is paired
-again in larger squares, shifted so that earlier borders don't keep neighbours apart, and last across
-the whole round. Within a square the longest wait goes first, and to the least loaded partner.
+The map is cut into squares, and orders and open slots are paired within each. What is left is
+paired again in larger squares, shifted so that earlier borders don't keep neighbours apart, and
+last across the whole round. Within a square the longest wait goes first, and to the least loaded
+partner.
 """
 
 from collections.abc import Sequence
@@ -29,7 +30,9 @@ def plan_rounds(
     place = ["round_id", "x_m", "y_m"]
     order = F.struct(*nulls_last("pending_at"), "request_id", "order_id", dropped_by, *place)
     free = shifts.where(names_courier() & (F.col("held_orders") < F.col("max_orders")))
-    slots = free.withColumn("slot_no", F.explode(F.sequence(F.col("held_orders") + 1, "max_orders")))
+    slots = free.withColumn(
+        "slot_no", F.explode(F.sequence(F.col("held_orders") + 1, "max_orders"))
+    )
     plan = Plan(
         queue.select(order.alias("order")),
         slots.select(F.struct("slot_no", "shift_id", "partner_id", *place).alias("slot")),

@@ -39,7 +39,9 @@ def fill_slots(orders: DataFrame, slots: DataFrame, keys: Sequence[str]) -> Data
 def _bids(orders: DataFrame, offers: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Each order's wanted `slot`, null if it may have none, and whether its turn `is_due`."""
     partners = offers.groupBy(*keys, "slot.partner_id").count()
-    supply = partners.groupBy(*keys).agg(F.sum("count").alias("slots"), F.max("count").alias("most"))
+    supply = partners.groupBy(*keys).agg(
+        F.sum("count").alias("slots"), F.max("count").alias("most")
+    )
     # This many further slots are either all that there are, or more than its droppers have.
     reach = F.least(F.col("slots") - 1, F.col("most") * F.size("order.dropped_by"))
     looks = (
@@ -71,7 +73,7 @@ class Plan:
         self.slots = written(self.slots.join(made, "slot", "anti"))
 
     def rows(self) -> DataFrame:
-        """Every order with its `slot` and `basis`, which are null and `unassigned` if it has none."""
+        """Every order with its `slot` and `basis`, or with null and `unassigned`."""
         no_slot = F.lit(None).cast(self.slots.schema["slot"].dataType).alias("slot")
         unassigned = self.orders.select("order", no_slot, F.lit("unassigned").alias("basis"))
         return reduce(DataFrame.unionByName, self.pairs, unassigned)

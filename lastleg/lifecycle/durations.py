@@ -52,8 +52,8 @@ def explain_mean_changes(events: DataFrame) -> DataFrame:
     """Each PIN's part in a month's change of the overall mean delivery minutes.
 
     `speed_effect` is the change of the PIN's mean at its average share of orders, and `mix_effect`
-    the change of its share at its average mean. Over a month's PINs they add up to the whole change.
-    A PIN without orders in one of the two months takes its mean from the other.
+    the change of its share at its average mean. Over a month's PINs they add up to the whole
+    change. A PIN without orders in one of the two months takes its mean from the other.
     """
     placing = F.min(F.when(has_status(PENDING), F.struct("event_time", *nulls_last("pin_code"))))
     orders = (

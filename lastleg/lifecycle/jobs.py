@@ -178,7 +178,7 @@ def slow_delivery_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def delivery_time_change_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each month's change in mean delivery time, split by PIN into changed speed and shifted demand.
+    """Each month's change in mean delivery time, by PIN, as changed speed and shifted demand.
 
     The network can get slower while every PIN gets faster, if orders move to the slow ones.
     """

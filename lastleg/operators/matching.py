@@ -64,7 +64,8 @@ def pair_in_order(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Dat
     Each side has the keys and one more column, which also gives its order. Whatever is left over
     on the longer side comes back paired with null. This takes two sorts, and never forms all pairs.
     """
-    return with_places(left, keys).join(with_places(right, keys), [*keys, "place"], "full").drop("place")
+    pairs = with_places(left, keys).join(with_places(right, keys), [*keys, "place"], "full")
+    return pairs.drop("place")
 
 
 def with_places(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from lastleg.functions.events import has_status, is_assigned
 from lastleg.functions.times import seconds_between
 from lastleg.operators.joins import lookup
-from lastleg.operators.lineage import written
 from lastleg.operators.ranking import exact_percentiles
 from lastleg.plans.events import having
 from lastleg.schema import EVENT_COLUMNS, MILESTONES, SPANS
@@ -35,7 +34,7 @@ def correct_times(messages: DataFrame, offsets: DataFrame) -> DataFrame:
 
 
 def effect_of_correction(corrected: DataFrame, offsets: DataFrame) -> DataFrame:
-    """The offsets with each partner's orders, and those that have a negative span before and after."""
+    """The offsets with each partner's orders, and those with a negative span by either clock."""
 
     def milestone(name: str, clock: str) -> Column:
         return F.min(F.when(has_status(MILESTONES[name]), F.col(clock)))

@@ -90,9 +90,8 @@ def attributed_requestor_rows(events: DataFrame) -> DataFrame:
 
     The order's opening event gives its requestor, month and PIN, and its partner is the final one.
     """
-    openings = order_facts(events).select(
-        "order_id", "requestor_id", "pin_code", F.col("placed_at").alias("event_time"), "deliver_minutes"
-    )
+    facts = order_facts(events).withColumnRenamed("placed_at", "event_time")
+    openings = facts.select("order_id", "requestor_id", "pin_code", "event_time", "deliver_minutes")
     endings = final_partners(events, cancelled=CANCELLED, failed=FAILED)
     orders = written(openings.join(endings, "order_id"))
     timed = F.count("deliver_minutes")

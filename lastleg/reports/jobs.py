@@ -35,7 +35,7 @@ def load_and_publish_reports(
     source: str = INPUT,
     cutoff: datetime = datetime(2024, 1, 1),
 ) -> DataFrame:
-    """Load exports, merge arrivals, archive old orders, publish both reports, and account for it all.
+    """Load exports, merge arrivals, archive old orders, publish both reports and sum them up.
 
     This is the nightly job. If it is stopped anywhere, run it again. The first run starts the
     staging table from `source`, which is `input` or the name of a catalog table.
@@ -92,8 +92,8 @@ def attributed_reports_refresh(
 ) -> DataFrame:
     """Publish both reports with each order counted once, and return the requestor report.
 
-    An order goes to its final partner and to the month in which it was placed, and the mean delivery
-    time is filled in. The tables' names end in `_attributed`.
+    An order goes to its final partner and to the month in which it was placed, and the mean
+    delivery time is filled in. The tables' names end in `_attributed`.
     """
     warehouse = warehouse or Warehouse(spark)
     events = open_log(spark, data_dir, source, warehouse)

@@ -28,7 +28,9 @@ ROWS_OF = {
     CASE_BLIND_LAYOUTS.requestor: case_blind.requestor_rows,
 }
 
-_ATTEMPT_SCHEMA = "candidate_rows bigint, violating_rows bigint, published boolean, stored_rows bigint"
+_ATTEMPT_SCHEMA = (
+    "candidate_rows bigint, violating_rows bigint, published boolean, stored_rows bigint"
+)
 
 
 class _Attempt(NamedTuple):
@@ -67,7 +69,8 @@ def refresh_strictly(report: ReportTable, events: DataFrame) -> None:
     """Rebuild a report, or raise `RefusedWrite` and leave it alone."""
     layout = report.layout
     if layout == PARTNER_REPORT:
-        # A bad key shows on a single event, so a doomed refresh stops before any order is looked at.
+        # A bad key shows on a single event, so a doomed refresh stops before any order is looked
+        # at.
         keys, is_bad = events.select(*partner.event_key()), layout.has_bad_key()
         if not keys.where(is_bad).isEmpty():
             reason = F.when(is_bad, F.array_join(layout.broken_key_rules(), ","))
@@ -96,6 +99,8 @@ def _attempt(report: ReportTable, log: DataFrame) -> _Attempt:
     try:
         refresh_strictly(report, log)
     except RefusedWrite as refusal:
-        return _Attempt(refusal.candidate_rows, refusal.violating_rows, False, report.read().count())
+        return _Attempt(
+            refusal.candidate_rows, refusal.violating_rows, False, report.read().count()
+        )
     stored = report.read().count()
     return _Attempt(stored, 0, True, stored)

@@ -59,7 +59,9 @@ def update_requestor_report(
     Favourites don't add up, so the staged counts behind them are kept in a second table.
     """
     key, staged_usage = requestor.KEY, requestor.usage_counts(events)
-    usage = Table(events.sparkSession, report.warehouse.path("requestor_usage"), staged_usage.schema)
+    usage = Table(
+        events.sparkSession, report.warehouse.path("requestor_usage"), staged_usage.schema
+    )
     if not _is_from(usage, origin):
         usage.replace(staged_usage, notes=origin)
     if not _is_from(report.table, origin):
@@ -69,7 +71,7 @@ def update_requestor_report(
     if batches := feed.open(report.table.current()):
         log = _numbered_log(events, arrivals, requestor.ORDER_KEY, batches[0])
         moved = volume_changes(written(requestor.order_activity(log, "batch_no")), batches[0])
-        arrived = requestor.usage_counts(arrivals, "batch_no").withColumnRenamed("batch_no", "batch")
+        arrived = requestor.usage_counts(arrivals.withColumnRenamed("batch_no", "batch"), "batch")
         # A month's favourites can change while its volumes stay the same.
         unmoved = arrived.where(F.col("batch") >= batches[0]).withColumns(
             dict.fromkeys(requestor.TOTALS, F.lit(0))
@@ -99,7 +101,7 @@ def _revise(
     finish: Callable[[DataFrame, int], DataFrame],
     delete_where: Column | None = None,
 ) -> None:
-    """Add each open batch's changes to the totals of its rows, and store what `finish` makes of them."""
+    """Add each open batch's changes to its rows' totals, and store what `finish` makes of them."""
     key, revisions = report.layout.key, report.revisions()
     folded, revised = report.table.current(), revisions.versions.current()
     stored = join_null_safe(report.table.read(), changes.select(*key), key, "left_semi")

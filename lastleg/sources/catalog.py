@@ -28,7 +28,7 @@ def create_namespace(warehouse: Warehouse) -> None:
 def expose_folders(
     table: Table, name: str, columns: str, folders: Sequence[str], clauses: str = ""
 ) -> str:
-    """Make folders partitions of a catalog table, and return the `FROM` clause that reads just them.
+    """Make folders partitions of a catalog table, and return a `FROM` clause for just them.
 
     The table is created if it is missing. Partitions are only ever added, so what such a clause
     reads never changes.

@@ -25,7 +25,10 @@ def repair_keys(events: DataFrame) -> DataFrame:
     mended = {name: F.coalesce(f"donated_{name}", name) for name in WIDTHS}
     mended["partner_id"] = F.when(has_status(PENDING), "").otherwise(mended["partner_id"])
     repaired = donated.withColumn("was_bad", was_bad).withColumns(
-        {name: F.when(_is_bad(name), value).otherwise(F.col(name)) for name, value in mended.items()}
+        {
+            name: F.when(_is_bad(name), value).otherwise(F.col(name))
+            for name, value in mended.items()
+        }
     )
     state = (
         F.when(F.col("event_time").isNull() | F.greatest(*map(_is_bad, WIDTHS)), "unusable")
@@ -64,7 +67,9 @@ def _donations(events: DataFrame) -> DataFrame:
     in_time = Groups.of(instants, "order_id", "column").ordered_by("event_time")
     numbered = in_time.with_windows(donor_no=RunningTotal(F.col("value").isNotNull())).rows()
     donor = ["order_id", "column", "donor_no"]
-    donors = having(numbered, "value").select(*donor, "value", F.col("event_time").alias("given_at"))
+    donors = having(numbered, "value").select(
+        *donor, "value", F.col("event_time").alias("given_at")
+    )
     asking = (
         numbered.where("is_bad")
         .drop("value")

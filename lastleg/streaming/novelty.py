@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 def count_sightings(
     stream: DataFrame, key: Sequence[str] | None = None, aggregates: Sequence[Column] = ()
 ) -> DataFrame:
-    """Each distinct row, or `key`, with its `sightings` so far, and `is_new` in its first micro-batch.
+    """Each distinct row, or `key`, with its `sightings`, and `is_new` in its first micro-batch.
 
     `dropDuplicates` would shuffle every copy of a row to one task; an aggregate sends one per map
     task. In a stream `current_timestamp` is the micro-batch's own time, which a repeat keeps.

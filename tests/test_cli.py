@@ -55,7 +55,9 @@ def test_csv_files_and_a_catalog_table_lead_to_both_reports(spark, tmp_path):
     (tmp_path / "exports/2.csv").write_text("O2,M1,010001,C1,Cancelled,2024-01-11 09:00:00")
     main(["staging_load_csv", *places, *exports])
     main(["refresh_all_reports", *places, "--source", "staging"])
-    assert rows_of(spark.sql("SELECT cancellation_rate FROM nightly.requestor_statistics")) == [(50,)]
+    assert rows_of(
+        spark.sql("SELECT cancellation_rate FROM nightly.requestor_statistics")
+    ) == [(50,)]
 
 
 def test_a_refused_report_fails_the_command_and_stays_readable(spark, tmp_path):

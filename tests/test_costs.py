@@ -31,7 +31,9 @@ HISTORY = [
     for n in range(100)
     for minutes, status in enumerate(["PendingAssignment", "Accepted"])
 ]
-FEED = arrivals([HISTORY[1], HISTORY[1]._replace(status="Delivered")], [HISTORY[-1]._replace(status="")])
+FEED = arrivals(
+    [HISTORY[1], HISTORY[1]._replace(status="Delivered")], [HISTORY[-1]._replace(status="")]
+)
 
 
 @pytest.mark.parametrize("heavy_id", [None, "placeholder"])
@@ -41,7 +43,9 @@ def test_the_partner_report_scans_the_log_once_and_its_order_ids_once(
     log = HISTORY + [row._replace(order_id=heavy_id) for row in HISTORY]
     data_dir = write_tables(tmp_path, delivery_events=log)
     with plans_run(spark) as plans:
-        assert_meets_specification(JOBS["delivery_statistics"](spark, data_dir), "delivery_statistics", data_dir)
+        assert_meets_specification(
+            JOBS["delivery_statistics"](spark, data_dir), "delivery_statistics", data_dir
+        )
     scans = [plan for plan in plans if "delivery_events.parquet" in plan]
     wide = [plan for plan in scans if "InMemoryTableScan" not in plan]
     assert [plan.split("== Initial Plan ==")[0].count("Scan parquet") for plan in wide] == [1]
@@ -58,7 +62,9 @@ def test_slices_follow_the_heavy_rows_and_need_no_broadcast(spark, split_early,
 
 
 @pytest.mark.parametrize("layout", LAYOUTS, ids=lambda layout: layout.name)
-def test_after_a_refresh_a_batch_writes_only_the_row_that_it_changes(spark, tmp_path, warehouse, layout):
+def test_after_a_refresh_a_batch_writes_only_the_row_that_it_changes(
+    spark, tmp_path, warehouse, layout
+):
     data_dir = write_tables(tmp_path / "input", delivery_events=HISTORY, event_arrivals=FEED)
     JOBS[f"{layout.name}_refresh"](spark, data_dir, warehouse)
     report, name = ReportTable(warehouse, layout), f"{layout.name}_incremental"
@@ -76,7 +82,9 @@ def test_a_batch_neither_shuffles_nor_rewrites_the_stored_table(spark, tmp_path,
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}), plans_run(spark) as plans:
         result = JOBS[name](spark, data_dir, warehouse)
         assert_meets_specification(result, name, data_dir)
-    combining = [plan for plan in plans if "Bucketed:" in plan and re.search("Join|Aggregate", plan)]
+    combining = [
+        plan for plan in plans if "Bucketed:" in plan and re.search("Join|Aggregate", plan)
+    ]
     assert combining and not any("Bucketed: false" in plan for plan in combining)
     assert files <= set(result.inputFiles())
 
@@ -98,7 +106,9 @@ def test_the_work_of_a_micro_batch_does_not_grow_with_history(
         os.utime(path, (0, 1_700_000_000 + int(path.stem.removeprefix("part-"))))
     monkeypatch.setattr(tables, "MERGE_EVERY", 3)
     monkeypatch.setattr("lastleg.sources.inputs.STREAM_OPTIONS", {"maxFilesPerTrigger": "1"})
-    monkeypatch.setattr(Table, "scan", lambda table, some: scanned.append(len(some)) or scan(table, some))
+    monkeypatch.setattr(
+        Table, "scan", lambda table, some: scanned.append(len(some)) or scan(table, some)
+    )
     with settings(spark, {"spark.sql.shuffle.partitions": 1}):
         assert_meets_specification(JOBS[name](spark, data_dir, warehouse), name, data_dir)
     *per_batch, folders_in_use = scanned

@@ -104,15 +104,21 @@ def test_a_stale_order_never_takes_the_better_slot_from_a_live_one(spark):
 
 
 def test_an_order_goes_to_a_slow_partner_rather_than_back_to_any_who_dropped_it(spark):
-    drops = [trip(p, 3, "Dropped", start, order_id="dropped") for p, start in (("A", 0), ("B", 110))]
-    assert assign(spark, *drops, trip("C", 450), policy=DispatchPolicy())["dropped"].partner_id == "C"
+    drops = [
+        trip(p, 3, "Dropped", start, order_id="dropped") for p, start in (("A", 0), ("B", 110))
+    ]
+    assert assign(
+        spark, *drops, trip("C", 450), policy=DispatchPolicy()
+    )["dropped"].partner_id == "C"
 
 
 def test_every_pickup_and_every_newcomer_counts_but_no_blank_id(spark):
     year = -365 * 24 * 60
     histories = [trip("slow", 180, start=year + n) for n in range(100)]
     histories += [trip("quick", 20, start=n) for n in range(10)]
-    histories += [[event("Delivered", partner_id="slow")], trip(" ", 1), trip("new", 9, pin_code="520001")]
+    histories += [
+        [event("Delivered", partner_id="slow")], trip(" ", 1), trip("new", 9, pin_code="520001")
+    ]
     orders = [waiting("north"), waiting("south", pin_code="520001")]
     plan = assign(spark, *histories, *orders, policy=DispatchPolicy())
     assert (plan["north"].partner_id, plan["south"].partner_id) == ("quick", "new")
@@ -128,9 +134,13 @@ def test_no_live_order_waits_while_its_region_has_a_slot_that_it_may_take(spark)
             events += trip(partner, rng.choice([3, 3, 45]), pin_code=rng.choice(pins))
         for order in (f"{region} order {n}" for n in range(rng.randint(1, 12))):
             own = {"order_id": order, "pin_code": rng.choice(pins)}
-            start, droppers = rng.choice([0, 9, -10_000]), [p for p in partners if rng.random() < 0.4]
+            start, droppers = rng.choice([0, 9, -10_000]), [
+                p for p in partners if rng.random() < 0.4
+            ]
             events += [event("PendingAssignment", start, partner_id="", **own)]
-            events += [event("Dropped", start + 1, partner_id=partner, **own) for partner in droppers]
+            events += [
+                event("Dropped", start + 1, partner_id=partner, **own) for partner in droppers
+            ]
             scenes.append((order, set(partners) - set(droppers)))
     areas = frame(spark, areas, SCHEMAS["pin_areas"])
     rows = assign_waiting_orders(frame(spark, events), areas, NOW, DispatchPolicy()).collect()
@@ -139,7 +149,9 @@ def test_no_live_order_waits_while_its_region_has_a_slot_that_it_may_take(spark)
     assert len(rows) == len(scenes) and max(n for partner, n in taken.items() if partner) == 3
     for order, allowed in scenes:
         if plan[order].partner_id is None:
-            assert all((taken if plan[order].is_stale else live)[partner] == 3 for partner in allowed)
+            assert all(
+                (taken if plan[order].is_stale else live)[partner] == 3 for partner in allowed
+            )
         else:
             assert plan[order].partner_id in allowed
 
@@ -149,7 +161,9 @@ def test_rounds_are_filled_as_far_as_allowed_and_keep_partners_close(spark):
     plan = {row.request_id: row for row in jobs.dispatch_rounds(spark, data_dir).collect()}
     taken = Counter(row.shift_id for row in plan.values())
     for shift in read_table(spark, data_dir, "partner_shifts").collect():
-        room = max(shift.max_orders - shift.held_orders, 0) if (shift.partner_id or "").strip() else 0
+        room = max(
+            shift.max_orders - shift.held_orders, 0
+        ) if (shift.partner_id or "").strip() else 0
         assert taken[shift.shift_id] <= room
         open_shifts[shift.round_id] += [(shift, room > taken[shift.shift_id])] * bool(room)
     chosen, by_chance = 0, 0
@@ -159,7 +173,9 @@ def test_rounds_are_filled_as_far_as_allowed_and_keep_partners_close(spark):
         if row.shift_id is None:
             assert not any(has_room for _, has_room in allowed)
             continue
-        metres = {s.shift_id: math.hypot(s.x_m - request.x_m, s.y_m - request.y_m) for s, _ in allowed}
+        metres = {
+            s.shift_id: math.hypot(s.x_m - request.x_m, s.y_m - request.y_m) for s, _ in allowed
+        }
         assert row.distance_m == pytest.approx(metres[row.shift_id])
         chosen, by_chance = chosen + row.distance_m, by_chance + sum(metres.values()) / len(metres)
     assert not plan and chosen < 0.7 * by_chance

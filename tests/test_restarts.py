@@ -60,7 +60,9 @@ def test_the_nightly_job_resumes_after_a_stop_at_every_step_of_staging(
 ):
     # Every run publishes both reports anew, so a stop at those commits would recur forever.
     name, reports = "load_and_publish_reports", "_statistics/"
-    result = run_until_done(lambda: JOBS[name](spark, hostile_data, warehouse), monkeypatch, reports)
+    result = run_until_done(
+        lambda: JOBS[name](spark, hostile_data, warehouse), monkeypatch, reports
+    )
     assert_meets_specification(result, name, hostile_data)
 
 

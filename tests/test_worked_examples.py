@@ -18,7 +18,9 @@ def at(minutes):
 @pytest.fixture
 def run(spark, tmp_path):
     def run_job(name, events=(), **tables):
-        return all_jobs()[name](spark, write_tables(tmp_path / name, delivery_events=events, **tables))
+        return all_jobs()[name](
+            spark, write_tables(tmp_path / name, delivery_events=events, **tables)
+        )
 
     return run_job
 
@@ -58,7 +60,9 @@ def test_a_partner_who_comes_back_starts_a_new_stint(run):
 
 
 def test_outcome_odds_follow_loops_for_twenty_moves(run):
-    paths = {"O1": ["Accepted", "Accepted", "Accepted", "Delivered", "Cancelled"], "O2": ["Accepted"]}
+    paths = {
+        "O1": ["Accepted", "Accepted", "Accepted", "Delivered", "Cancelled"], "O2": ["Accepted"]
+    }
     paths |= {"O3": ["PendingAssignment", "Cancelled"]}
     events = [event(s, m, order_id=order) for order in paths for m, s in enumerate(paths[order])]
     assert_same_rows(
@@ -95,7 +99,9 @@ def test_a_session_survives_exactly_an_hour_of_silence(run):
 
 def test_holds_that_share_one_instant_overlap(run):
     holds = {"a": (0, 10), "b": (10, 20), "instant": (10, 10), "apart": (21, 30)}
-    events = [event("Accepted", minutes, order_id=order) for order in holds for minutes in holds[order]]
+    events = [
+        event("Accepted", minutes, order_id=order) for order in holds for minutes in holds[order]
+    ]
     loads = run("partner_concurrent_load", events)
     assert_same_rows(
         loads.select("order_id", "overlapping_orders", "held_at_start"),
@@ -109,7 +115,9 @@ def test_a_partner_without_handoffs_shares_its_rank_with_all(run):
     # A's score goes from x to 0.5 - 0.425 x in every step.
     settled = 0.5 / 1.425
     score = settled + (0.5 - settled) * 0.425**20
-    assert_same_rows(run("partner_handoff_rank", events), [("A", 1, 0, score), ("B", 0, 1, 1 - score)])
+    assert_same_rows(
+        run("partner_handoff_rank", events), [("A", 1, 0, score), ("B", 0, 1, 1 - score)]
+    )
 
 
 def test_a_bad_id_takes_the_nearest_then_the_earlier_then_the_smallest_good_one(run):
@@ -118,7 +126,9 @@ def test_a_bad_id_takes_the_nearest_then_the_earlier_then_the_smallest_good_one(
     events += [event("PendingAssignment", event_time=None, partner_id=None)]
     events += [event("Accepted", 9, order_id="", pin_code=pin) for pin in ("7", None)]
     assert_same_rows(
-        run("staging_repair_keys", events).select("event_time", "pin_code", "partner_id", "repair_state"),
+        run("staging_repair_keys", events).select(
+            "event_time", "pin_code", "partner_id", "repair_state"
+        ),
         [
             *((at(m), pin, "C1", "sound") for m, pin in [*pins[:3], (6, ""), (9, "7")]),
             (at(5), "1", "C1", "repaired"),
@@ -134,7 +144,9 @@ def test_a_clock_offset_is_the_lower_median_of_first_receipts(run):
     receipts = [(0, event("PendingAssignment", partner_id="")), (2.001, slow), (900, slow)]
     receipts += [(30, event("Delivered", -30)), (31, event("Delivered", event_time=None))]
     messages = [(number, at(minutes), *sent) for number, (minutes, sent) in enumerate(receipts)]
-    assert_same_rows(run("partner_clock_offsets", device_events=messages), [("C1", 2, -3601, 1, 1, 0)])
+    assert_same_rows(
+        run("partner_clock_offsets", device_events=messages), [("C1", 2, -3601, 1, 1, 0)]
+    )
 
 
 def test_speed_and_mix_effects_add_up_to_the_change_of_the_mean(run):
@@ -146,7 +158,10 @@ def test_speed_and_mix_effects_add_up_to_the_change_of_the_mean(run):
     ]
     assert_same_rows(
         run("delivery_time_change_drivers", events),
-        [(FEBRUARY, "fast", 1, 1, 20.0, 10.0, 7.5, 7.5), (FEBRUARY, None, 0, 1, 30.0, 30.0, 0.0, -15.0)],
+        [
+            (FEBRUARY, "fast", 1, 1, 20.0, 10.0, 7.5, 7.5),
+            (FEBRUARY, None, 0, 1, 30.0, 30.0, 0.0, -15.0),
+        ],
     )
 
 
@@ -165,7 +180,10 @@ def test_an_attributed_order_counts_once_for_its_opening_requestor(run):
 
 
 def test_a_case_blind_row_shows_the_smallest_of_its_own_spellings(run):
-    events = [event("pendingassignment", order_id="o1", partner_id="é"), event("Delivered", 8, partner_id="e")]
+    events = [
+        event("pendingassignment", order_id="o1", partner_id="é"),
+        event("Delivered", 8, partner_id="e"),
+    ]
     events += [event("Delivered", 40 * DAY, partner_id="E"), event("Delivered", 8, partner_id="e ")]
     report = run("delivery_statistics_case_blind", events)
     assert_same_rows(
