@@ -10,7 +10,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from dataclasses import dataclass
-from html.parser import HTMLParser
+from html import unescape
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -54,7 +54,17 @@ _FURNITURE_WORDS = _COMMENT_WORDS | set(
 # Class names that describe a state or a topic, such as `has-sidebar` or `tag-cookies`.
 _MODIFIER = re.compile(r"(?<!\S)(?:\w+-)?(?:has|with|no|tag|category)[-_]\S+")
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
-_CUT_OFF_TAG = re.compile(r"<[A-Za-z/!][^<>]*\Z")
+
+# Once begun, no alternative can fail, so even broken markup is read in linear time, which the
+# standard library's parser doesn't manage.
+_MARKUP = re.compile(
+    r"""<!(?=--).*?(?:-->|\Z)
+    | <(script|style|textarea|title)(?=[\s>])[^>]*(?<!/)(?:>.*?(?:</\1[^>]*>?|\Z)|\Z)
+    | <(?P<end>/?)(?P<tag>[a-z][^\s/>]*)(?P<rest>(?:=\s*"[^"]*"?|=\s*'[^']*'?|=|[^>=]+)*)>?
+    | <[!?/][^>]*>?""",
+    re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
+)
+_ATTRIBUTE = re.compile(r"""([^\s=/]+)\s*(?:=\s*("[^"]*"?|'[^']*'?|\S*))?""")
 # Eight digits are past the last code point already, and thousands would make Python refuse.
 _LONG_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 
@@ -114,38 +124,42 @@ class _Block(NamedTuple):
     link_chars: int
 
 
-class _Page(HTMLParser):
+class _Page:
     """A page's elements and visible blocks of text, both in page order."""
 
     def __init__(self, html: str):
-        super().__init__()
         root = self._current = _Element("")
         root.block = root
         self.elements, self.blocks = [root], []
         self._open, self._pieces, self._link_chars = Counter(), [], 0
-        self.feed(_LONG_REFERENCE.sub(r"&#\1", _CUT_OFF_TAG.sub("", html)))
-        self.close()
+        done = 0
+        for markup in _MARKUP.finditer(html):
+            self._add_text(html[done : markup.start()])
+            done = markup.end()
+            if markup["end"]:
+                self._end_element(markup["tag"].lower())
+            elif markup["tag"]:
+                self._start_element(markup["tag"].lower(), markup["rest"])
+        self._add_text(html[done:])
         self._end_block()
 
-    def parse_marked_section(self, i: int, report: int = 1) -> int:
-        return self.parse_bogus_comment(i, report)
-
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+    def _start_element(self, tag: str, attributes: str) -> None:
         while tag in _ENDED_BY.get(self._current.block.tag, ()):
-            self.handle_endtag(self._current.block.tag)
+            self._end_element(self._current.block.tag)
         parent = self._current
         if tag in _BLOCKS and not parent.is_unseen:
             self._end_block()
-        if tag in _VOID:
-            self.handle_data(" " if tag == "br" else "")
+        if tag in _VOID or (tag in _UNSEEN and attributes.endswith("/")):
+            self._add_text(" " if tag == "br" else "")
             return
         element = _Element(tag, parent, parent.block, parent.article)
-        _describe(element, dict(attrs))
+        pairs = _ATTRIBUTE.findall(attributes)
+        _describe(element, {name.lower(): value.strip("\"'") for name, value in pairs})
         self.elements.append(element)
         self._open[tag] += 1
         self._current = element
 
-    def handle_endtag(self, tag: str) -> None:
+    def _end_element(self, tag: str) -> None:
         while self._open[tag]:
             element = self._current
             if element.tag in _BLOCKS and not element.is_unseen:
@@ -155,10 +169,11 @@ class _Page(HTMLParser):
             if element.tag == tag:
                 return
 
-    def handle_data(self, data: str) -> None:
-        if not self._current.is_unseen:
-            self._pieces.append(data)
-            self._link_chars += len(data.strip()) if self._current.is_link else 0
+    def _add_text(self, raw: str) -> None:
+        if raw and not self._current.is_unseen:
+            text = unescape(_LONG_REFERENCE.sub(r"&#\1", raw))
+            self._pieces.append(text)
+            self._link_chars += len(text.strip()) if self._current.is_link else 0
 
     def _end_block(self) -> None:
         if text := " ".join("".join(self._pieces).split()):
@@ -166,16 +181,16 @@ class _Page(HTMLParser):
         self._pieces, self._link_chars = [], 0
 
 
-def _describe(element: _Element, attributes: dict[str, str | None]) -> None:
+def _describe(element: _Element, attributes: dict[str, str]) -> None:
     """Note what a new element's tag, attributes and parent say about it."""
     tag, parent = element.tag, element.parent
     words, is_hidden = set(), False
     if attributes:
         # A heading's id tends to repeat its text, which says nothing about its purpose.
         telling = ("class", "role") if tag in _HEADINGS else ("class", "role", "id")
-        names = " ".join(attributes.get(name) or "" for name in telling)
+        names = " ".join(attributes.get(name, "") for name in telling)
         words = {word.lower() for word in _NAME_PART.findall(_MODIFIER.sub("", names))}
-        style = (attributes.get("style") or "").replace(" ", "").lower()
+        style = attributes.get("style", "").replace(" ", "").lower()
         is_hidden = "hidden" in attributes or "display:none" in style
     signs = words & _FURNITURE_WORDS | {tag} & _FURNITURE
     is_title = signs == {"header"} and (parent.article is not None or tag in _PARAGRAPHS)

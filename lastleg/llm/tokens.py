@@ -13,8 +13,9 @@ from lastleg.llm.arrays import sums_by_text, text_bytes
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.tiktoken"
 
-# How byte-level BPE vocabularies cut a text before merging.
-_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# How byte-level BPE vocabularies cut a text before merging. White space is taken 1,024 characters
+# at a time, since a run of a million would overflow the matcher's stack.
+_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s{1,1024}(?!\S)|\s+"""
 # The bytes with which a white space character can begin in UTF-8.
 _MAY_BEGIN_SPACE = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
 _REMEMBERED_WORDS = 2**18

@@ -68,6 +68,13 @@ def test_a_page_without_an_article_is_empty(page):
     assert main_text(page) == ""
 
 
+@pytest.mark.parametrize(
+    "piece", ["<a ", "<!-->", "<!--", '<p a="', "</", "<?", "<script ", "<svg/>"]
+)
+def test_endless_broken_markup_is_read_in_linear_time(piece):
+    assert main_text(f"<P TITLE='a > b'>1 < 2</P>{piece * 100_000}") == "1 < 2"
+
+
 def test_headings_stay_whatever_they_are_about():
     page = f'<div><h2 id="social-ads" class="header">&#{"0" * 5000}65;&#{"9" * 5000};</h2>{BODY}'
     assert main_text(page) == f"A\ufffd\n\n{FIRST}\n\n{SECOND}"

@@ -56,6 +56,11 @@ def test_counting_by_words_equals_encoding_whole_texts(texts):
     assert count_tokens(pa.array(texts, pa.string()), vocabulary).tolist() == expected
 
 
+def test_a_huge_run_of_white_space_is_counted(byte_vocabulary):
+    texts = pa.array([" " * 1_500_000 + "a"])
+    assert count_tokens(texts, read_vocabulary(byte_vocabulary)).tolist() == [1_500_001]
+
+
 def test_every_text_can_be_read_back_from_the_sequences(spark, byte_vocabulary):
     rng = random.Random(2)
     texts = [None, "", *(prose(rng, rng.choice([1, 5, 20, 300]), "de") for _ in range(120))]
