@@ -1,5 +1,7 @@
 """Which batches of the feed a stored table still lacks."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame
 
 from lastleg.operators.small import collect_small
@@ -16,6 +18,9 @@ class Batches:
     def __init__(self, arrivals: DataFrame):
         self._sizes = dict(collect_small(arrivals.groupBy("batch_no").count(), "batches"))
 
+    def row_count(self, batches: Iterable[int]) -> int:
+        return sum(self._sizes[batch] for batch in batches)
+
     def receipt(self, batch: int) -> Notes:
         return {f"batch {batch}": self._sizes[batch]}
 

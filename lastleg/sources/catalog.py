@@ -59,7 +59,7 @@ class BucketedTable(PartitionedTable):
         super().__init__(warehouse.spark, warehouse.path(name), schema, part)
         self.warehouse = warehouse
         self.bucket_by = bucket_by
-        self._name = catalog_name(warehouse, f"{name}_files")
+        self._name = catalog_name(warehouse, name)
 
     def buckets(self) -> int:
         """The number of buckets, which is fixed when it is first asked for."""
@@ -72,8 +72,9 @@ class BucketedTable(PartitionedTable):
     def scan(self, folders: Sequence[str]) -> DataFrame:
         create_namespace(self.warehouse)
         columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in self.schema)
-        clustered = f"CLUSTERED BY ({self.bucket_by}) INTO {self.buckets()} BUCKETS"
-        source = expose_folders(self, self._name, columns, folders, clustered)
+        buckets = self.buckets()
+        clustered = f"CLUSTERED BY ({self.bucket_by}) INTO {buckets} BUCKETS"
+        source = expose_folders(self, f"{self._name}_in_{buckets}", columns, folders, clustered)
         return self.spark.sql(f"SELECT * EXCEPT (folder) {source}")
 
     def _write_parts(self, rows: DataFrame, path: str) -> None:

@@ -69,7 +69,7 @@ class StagedLog:
         offered = arrivals.where(F.col("batch_no").isin(batches)).select(*EVENT_COLUMNS, "batch_no")
         buckets = self.table.buckets()
         hashes = offered.select(_event_hash()).distinct().repartition(buckets, "event_hash")
-        if offered.count() <= buckets * _HASHED_ARRIVALS:
+        if feed.row_count(batches) <= buckets * _HASHED_ARRIVALS:
             hashes = hashes.hint("shuffle_hash")
         held = self.table.read().join(hashes, "event_hash", "left_semi").select(*offered.columns)
         new = written(
