@@ -71,7 +71,10 @@ _LONG_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 _SHARES_BY_LEVEL = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
 _COMMAS = ",，、،"
 _CONTENT_POINTS = 5
+_TITLE_FACTOR = 3
 _SIBLING_SHARE = 0.2
+_SIBLING_POINTS = 10
+_SIBLING_LINK_DENSITY = 0.25
 _MAX_LINK_DENSITY = 0.5
 
 
@@ -99,6 +102,7 @@ class _Element:
     parent: _Element | None = None
     block: _Element | None = None
     article: _Element | None = None
+    classes: str = ""
     is_unseen: bool = False
     is_link: bool = False
     is_content: bool = False
@@ -107,15 +111,22 @@ class _Element:
     holds_article: bool = False
     is_kept: bool = False
     chars: int = 0
+    own_chars: int = 0
+    title_chars: int = 0
     link_chars: int = 0
     points: float = 0.0
 
+    @property
+    def has_title(self) -> bool:
+        """Whether a main heading stands among the element's own paragraphs."""
+        return 0 < self.title_chars < self.own_chars
+
     def link_density(self) -> float:
         return self.link_chars / max(self.chars, 1)
 
     def score(self) -> float:
         points = self.points + _CONTENT_POINTS * (self.is_content and self.points > 0)
-        return points * (1 - self.link_density())
+        return points * (_TITLE_FACTOR if self.has_title else 1) * (1 - self.link_density())
 
 
 class _Block(NamedTuple):
@@ -192,13 +203,14 @@ def _describe(element: _Element, attributes: dict[str, str]) -> None:
         words = {word.lower() for word in _NAME_PART.findall(_MODIFIER.sub("", names))}
         style = attributes.get("style", "").replace(" ", "").lower()
         is_hidden = "hidden" in attributes or "display:none" in style
+    element.classes = attributes.get("class", "")
     signs = words & _FURNITURE_WORDS | {tag} & _FURNITURE
     is_title = signs == {"header"} and (parent.article is not None or tag in _PARAGRAPHS)
     element.is_furniture = bool(signs) and not is_title and tag not in ("html", "body", "main")
     element.is_comment = element.is_furniture and bool(signs & _COMMENT_WORDS)
     element.is_content = tag in ("article", "main") or bool(words & _CONTENT_WORDS)
     element.is_link = parent.is_link or (tag == "a" and "href" in attributes)
-    is_inline_furniture = element.is_furniture and parent.block.tag in _PARAGRAPHS - {"pre"}
+    is_inline_furniture = element.is_furniture and tag not in _BLOCKS and parent.block.tag != "pre"
     element.is_unseen = parent.is_unseen or is_hidden or is_inline_furniture or tag in _UNSEEN
     if tag in _BLOCKS:
         element.block = element
@@ -238,6 +250,8 @@ def _award_points(elements: list[_Element], blocks: list[_Block]) -> None:
         element.link_chars += link_chars
         points = min(len(text) / 25, 1) + len(text) / 100 + sum(map(text.count, _COMMAS))
         container = element.parent if element.tag in _PARAGRAPHS else element
+        container.own_chars += len(text)
+        container.title_chars += len(text) if element.tag == "h1" else 0
         for share in _SHARES_BY_LEVEL:
             container.points += share * points
             if (container := container.parent) is None:
@@ -252,17 +266,32 @@ def _keep_with_siblings(elements: list[_Element], best: _Element) -> None:
     # A list, a quotation or a section may win, but it is only a part of the article around it.
     best = best.article or best
     while best.parent and best.tag not in ("article", "main"):
-        if best.tag in _CONTAINERS and best.parent.chars > best.chars:
+        is_part = best.parent.is_content and not (best.is_content or best.has_title)
+        if best.tag in _CONTAINERS and best.parent.chars > best.chars and not is_part:
             break
         best = best.parent
-    is_complete = best.tag in ("article", "main")
     for element in elements:
         if element.parent is best.parent:
-            if is_complete:
-                belongs = element.tag == best.tag and element.score() >= enough
-            else:
-                belongs = element.tag not in _CONTAINERS or element.score() >= enough
-            element.is_kept = element is best or (belongs and element.link_density() < 0.25)
+            element.is_kept = element is best or _continues(element, best, enough)
         elif element.parent and element.parent.is_kept:
             is_group = element.tag in _CONTAINERS or element.tag in ("ol", "ul")
             element.is_kept = not is_group or element.link_density() <= _MAX_LINK_DENSITY
+
+
+def _continues(sibling: _Element, best: _Element, enough: float) -> bool:
+    """Whether a sibling of the best container is more of the same article."""
+    if sibling.link_density() >= _SIBLING_LINK_DENSITY:
+        return False
+    if sibling.tag in _HEADINGS:
+        return not best.has_title
+    if best.tag in ("article", "main") and sibling.tag != best.tag:
+        return False
+    if sibling.tag not in _CONTAINERS:
+        return best.parent.tag != "body" or not (best.is_content or best.has_title)
+    if best.classes and sibling.classes == best.classes:
+        return True
+    # Text that lies in many small containers is a list of comments or teasers.
+    if 2 * sibling.own_chars < sibling.chars:
+        return False
+    is_alike = sibling.classes == best.classes
+    return sibling.score() >= (enough if is_alike else max(enough, _SIBLING_POINTS))

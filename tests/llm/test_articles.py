@@ -35,6 +35,8 @@ PAGES = {
     "unseen": f'<head><title>T</title><script>s="<p>x</p>"</script></head><div>{BODY}'
     '<!-- <p>c</p> -->'
     '<p hidden>h</p><p style="display: none">n</p><button>Go</button><![bad]></div>',
+    "inline advert": f'<div>{BODY}<ins class="ads">Buy now, pay later</ins></div>',
+    "parts": f'<div id="story"><div class="a">{FIRST}</div><div class="b">{SECOND}</div></div>End',
     "cut off": f'<div><p><b>{FIRST}<br><p>{SECOND}<a href="/nex',
     "deep": "<div>" * 20_000 + BODY,
 }
@@ -75,6 +77,15 @@ def test_endless_broken_markup_is_read_in_linear_time(piece):
     assert main_text(f"<P TITLE='a > b'>1 < 2</P>{piece * 100_000}") == "1 < 2"
 
 
+def test_a_titled_article_wins_over_longer_comments_with_meaningless_names():
+    comments = f'<div class="k3"><b>Ann</b><p>{THIRD}</p></div>' * 6
+    page = (
+        f'<body><div class="q1"><h1>Site</h1></div><div class="z8"><p>{THIRD}</p></div>'
+        f'<div class="x7"><h1>Flood</h1>{BODY}</div><div class="m2">{comments}</div><p>{THIRD}</p>'
+    )
+    assert main_text(page) == f"Flood\n\n{FIRST}\n\n{SECOND}"
+
+
 def test_headings_stay_whatever_they_are_about():
     page = f'<div><h2 id="social-ads" class="header">&#{"0" * 5000}65;&#{"9" * 5000};</h2>{BODY}'
     assert main_text(page) == f"A\ufffd\n\n{FIRST}\n\n{SECOND}"
