@@ -84,7 +84,8 @@ def extract_articles(pages: DataFrame) -> DataFrame:
     Character references are decoded, white space within a block becomes one space, and blocks are
     joined in page order by an empty line. The text is empty where `html` is null, empty or holds
     only menus and the like. Markup may be broken or cut off, and of any length and depth. Of
-    containers with equal scores the first wins. Null and repeated ids and URLs are passed on.
+    containers with equal scores the first wins. Null and repeated ids and URLs are passed on. Other
+    columns are ignored, whatever their names, and an empty table gives no rows.
     """
 
     def extract(batch: pa.RecordBatch) -> Columns:

@@ -159,7 +159,8 @@ def score_quality(docs: DataFrame, network: Network) -> DataFrame:
     """`doc_id` and `score`, the probability of label 1, for every row.
 
     The score depends on the whole text, however long, and on nothing else. A null text scores like
-    an empty one, which is one chunk of padding. Null and repeated ids are passed on.
+    an empty one, which is one chunk of padding. Null and repeated ids are passed on. Other columns
+    are ignored, whatever their names, and an empty table gives no rows.
     """
 
     def score(batch: pa.RecordBatch) -> Columns:

@@ -68,7 +68,8 @@ def find_contamination(
 
     Null and empty texts match nothing, on either side, and texts of any length are searched whole.
     A document has one row for each item that it holds, however often. Ids may be null or repeated:
-    a repeated item counts once, and a repeated document is reported each time.
+    a repeated item counts once, and a repeated document is reported each time. Other columns are
+    ignored, whatever their names, and an empty table gives no rows.
     """
     matches = _matches(docs, benchmark, matching)
     return matches.select("row_key.doc_id", *matches.columns[1:])

@@ -53,6 +53,7 @@ def duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()) ->
     shingle. One that is null or has no words has none and links with nothing, not even its like.
     Texts of any length are read whole, and a similarity right at the limit links. Rows are told
     apart by id and text, so ids may be null or repeated; a group with only null ids has a null id.
+    Other columns are ignored, whatever their names, and an empty table gives no rows.
     """
     return _groups(docs, similarity).select(
         "row_key.doc_id", "n_shingles", F.col("first_key.doc_id").alias("component_id")

@@ -142,7 +142,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel, penalty: float = 2
 
     A text that is null or has no letter is `und`, with score 0 and an empty mixture, and so is
     every text if the model knows no language. Texts of any length are read whole. A tie goes to the
-    language that sorts first. Null and repeated ids are passed on.
+    language that sorts first. Null and repeated ids are passed on. Other columns are ignored,
+    whatever their names, and an empty table gives no rows.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 

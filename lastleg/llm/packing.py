@@ -76,6 +76,7 @@ def pack_documents(
     A null or empty text has no tokens and gives no row; a very long one gives full sequences and a
     rest. Ids may be null or repeated, and a repeated row is packed as often as it occurs. Pieces of
     equal size are taken in the order of their ids, so the result doesn't depend on partitioning.
+    Other columns are ignored, whatever their names, and an empty table gives no rows.
     """
     layout = _layout(docs, costs or training_costs(), vocabulary_path, shard_pieces)
     return layout.select("row_key.doc_id", *layout.columns[1:])

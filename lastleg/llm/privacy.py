@@ -78,7 +78,8 @@ def sanitise(
 
     A null or empty text has no spans and stays as it is. Texts of any length are read whole. Spans
     with the same start are in the order of `ENTITIES`. Ids are only passed on, and may be null or
-    repeated; copies of a text count in the probabilities, but as one text for `min_texts`.
+    repeated; copies of a text count in the probabilities, but as one text for `min_texts`. Other
+    columns are ignored, whatever their names, and an empty table gives no rows.
     """
     texts = docs.select("doc_id", "text", F.unhex(F.sha2("text", 256)).alias("text_key"))
     private = written(_texts_with_entities(texts))

@@ -65,7 +65,8 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
     A null or empty text has counts of 0 and no perplexity, and fails; one without any letter
     or digit has no perplexity either, and isn't kept. Texts of any length are read
     whole. A null `lang` is a language of its own. Null and repeated ids are passed on, and repeated
-    rows all count.
+    rows all count. Other columns are ignored, whatever their names, and an empty table gives no
+    rows.
     """
     verdicts = _verdicts(docs, rules)
     return verdicts.select("row_key.doc_id", *verdicts.columns[1:])

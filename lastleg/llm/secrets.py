@@ -111,7 +111,8 @@ def scan_secrets(docs: DataFrame, model: RandomnessModel) -> DataFrame:
 
     A null or empty text has no spans and stays as it is. Texts of any length are scanned whole.
     Spans with the same start are in the order of `PATTERNS`, and overlapping ones get one mask.
-    Each row is scanned by itself, even if its id is null or repeated.
+    Each row is scanned by itself, even if its id is null or repeated. Other columns are ignored,
+    whatever their names, and an empty table gives no rows.
     """
     found = docs.select("doc_id", "text", secret_spans(F.col("text"), model).alias("spans"))
     text = replace_spans(F.col("text"), F.col("spans"), lambda _: F.lit(MASK))

@@ -42,7 +42,8 @@ def judge_urls(
 
     A null URL, or one without `://`, has an empty host and path. Each row is judged by itself,
     whatever its length and even if its id is null or repeated. Rules that would make an index of
-    over `max_index_bytes` are joined by a shuffle instead, with the same result.
+    over `max_index_bytes` are joined by a shuffle instead, with the same result. Other columns are
+    ignored, whatever their names, and an empty table gives no rows.
     """
     entries = _entries(rules)
     size, longest_host, path_lengths = entries.agg(
