@@ -7,6 +7,7 @@ large one over many tasks, and each line is taken apart by built-in string funct
 
 import re
 from collections.abc import Sequence
+from itertools import takewhile
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -113,7 +114,9 @@ def _fields(text: Column) -> Column:
 
 
 def _source_file(spark: SparkSession, folder: str) -> Column:
-    depth = len(re.findall("[^/]+", qualified(spark, folder)))
+    """A file's path within the folder or, for a glob, from the first wildcard's level on."""
+    names = re.findall("[^/]+", qualified(spark, folder))
+    depth = len(list(takewhile(set("*?[{").isdisjoint, names)))
     within = F.regexp_replace("_metadata.file_path", f"^(?:[^/]+/+){{0,{depth}}}", "")
     return F.url_decode(F.replace(within, F.lit("+"), F.lit("%2B"))).alias("source_file")
 

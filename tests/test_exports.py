@@ -97,6 +97,14 @@ def test_each_file_that_lands_is_loaded_once(spark, tmp_path, warehouse, job, ta
     assert_same_rows(intake.audit(), audit)
 
 
+def test_equal_names_under_a_glob_are_different_exports(spark, tmp_path):
+    for hub in ("north", "south"):
+        (tmp_path / hub).mkdir()
+        (tmp_path / hub / "day.csv").write_text(HEADER)
+    names = read_exports(spark, f"{tmp_path}/*/day.csv").select("file_name")
+    assert rows_of(names) == [("north/day.csv",), ("south/day.csv",)]
+
+
 def test_a_rerun_opens_only_the_new_files(spark, tmp_path, warehouse):
     folder, line = tmp_path / "exports", f"O1,M,1,,Accepted,{TIME}".encode()
     folder.mkdir()
