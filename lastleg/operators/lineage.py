@@ -4,6 +4,7 @@ from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lastleg.operators.memory import trim_native_memory
 from lastleg.sources.files import scratch_folder, shared_folder
 
 
@@ -27,4 +28,5 @@ def written(rows: DataFrame, read_with: SparkSession | None = None) -> DataFrame
     """
     folder = scratch_folder(rows.sparkSession)
     rows.write.parquet(folder)
+    trim_native_memory(rows.sparkSession)
     return (read_with or rows.sparkSession).read.schema(rows.schema).parquet(folder)
