@@ -1,6 +1,7 @@
 import pytest
 
 from lastleg.operators.groups import HEAVY_ROWS_SETTING
+from lastleg.registry import all_jobs
 from lastleg.session import build_session
 from lastleg.sources.warehouse import Warehouse
 from tests.hostile import hostile_tables
@@ -27,6 +28,17 @@ def warehouse(spark, tmp_path):
     return Warehouse(spark, str(tmp_path / "warehouse"))
 
 
+@pytest.fixture
+def run(spark, tmp_path):
+    """Run a job by name on some events and further tables."""
+
+    def run_job(name, events=(), **tables):
+        data_dir = write_tables(tmp_path / name, delivery_events=events, **tables)
+        return all_jobs()[name](spark, data_dir)
+
+    return run_job
+
+
 @pytest.fixture(scope="session")
 def hostile_data(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("hostile"), **hostile_tables(seed=1))

@@ -3,7 +3,7 @@
 import os
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager, redirect_stdout
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 from io import StringIO
 from pathlib import Path
 from typing import NamedTuple
@@ -58,6 +58,7 @@ LOOKUP_TABLES = {
 }
 
 NOON = datetime(2024, 1, 10, 12)
+JANUARY, FEBRUARY, DAY = date(2024, 1, 1), date(2024, 2, 1), 24 * 60
 
 
 class Event(NamedTuple):
@@ -69,9 +70,20 @@ class Event(NamedTuple):
     event_time: datetime | None = NOON
 
 
+def at(minutes: float) -> datetime:
+    return NOON + timedelta(minutes=minutes)
+
+
 def event(status: str | None, minutes: float = 0, **columns) -> Event:
     """An event some minutes after noon."""
-    return Event(status=status, event_time=NOON + timedelta(minutes=minutes))._replace(**columns)
+    return Event(status=status, event_time=at(minutes))._replace(**columns)
+
+
+def trip(order: str, minutes: float, **columns) -> list[Event]:
+    """An order that is placed at noon and delivered some minutes later."""
+    delivered = event("Delivered", minutes, order_id=order, **columns)
+    placed = delivered._replace(status="PendingAssignment", partner_id="", event_time=NOON)
+    return [placed, delivered]
 
 
 def arrivals(*batches: Sequence[Event]) -> list[tuple]:

@@ -1,28 +1,9 @@
 """Small logs whose results were worked out by hand, with an eye on ties and boundaries."""
 
-from datetime import date, datetime, timedelta
+from datetime import date, datetime
 from decimal import Decimal
 
-import pytest
-
-from lastleg.registry import all_jobs
-from tests.support import NOON, assert_same_rows, event, write_tables
-
-JANUARY, FEBRUARY, DAY = date(2024, 1, 1), date(2024, 2, 1), 24 * 60
-
-
-def at(minutes):
-    return NOON + timedelta(minutes=minutes)
-
-
-@pytest.fixture
-def run(spark, tmp_path):
-    def run_job(name, events=(), **tables):
-        return all_jobs()[name](
-            spark, write_tables(tmp_path / name, delivery_events=events, **tables)
-        )
-
-    return run_job
+from tests.support import DAY, FEBRUARY, JANUARY, NOON, assert_same_rows, at, event
 
 
 def test_a_replay_judges_each_event_by_the_last_accepted_one(run):
