@@ -5,6 +5,9 @@ if a name beside it occurs with that entity and hardly anywhere else. After Sán
 "C-sanitized" (2016), an entity `e` has the information content -log P(e), and a term `t` discloses
 log P(e | t) / P(e) of it, with both probabilities counted over all documents. A term that discloses
 too much is replaced by a more general form, or removed if that discloses too much as well.
+
+A term's own counts bound what it can disclose, and that clears nearly every term before any is
+paired with an entity. The others meet the entities of their text in blocks of bounded size.
 """
 
 from collections.abc import Callable
@@ -55,6 +58,10 @@ ENTITIES = (
 )
 TERMS = Detector("term", r"[\p{L}\p{M}\p{N}]+")
 REMOVED = "[removed]"
+BLOCK_ENTITIES = 128
+
+# Keeps rounding from clearing a term that is right at the limit.
+_SLACK = 1e-9
 
 
 def leading_characters(term: Column) -> Column:
@@ -81,6 +88,8 @@ def sanitise(
     repeated; copies of a text count in the probabilities, but as one text for `min_texts`. Other
     columns are ignored, whatever their names, and an empty table gives no rows.
     """
+    if not 0 < max_disclosure <= 1:
+        raise ValueError("the disclosure is a share, above 0 and at most 1")
     texts = docs.select("doc_id", "text", F.unhex(F.sha2("text", 256)).alias("text_key"))
     private = written(_texts_with_entities(texts))
     mentions = written(_recurring_entities(private, min_texts))
@@ -91,11 +100,23 @@ def sanitise(
         terms = F.transform(F.array_distinct(found), lambda term: F.lower(term))
         return let(terms, lambda own: F.array_union(own, F.transform(own, lambda t: generalise(t))))
 
-    together = mentions.join(exposed.select("text_key", "text"), "text_key").select(
-        *mentions.columns, F.explode(forms(F.col("text"))).alias("form")
+    form, n_docs = F.explode(forms(F.col("text"))).alias("form"), docs.count()
+
+    def excess(n_entity: Column, n_both: Column) -> Column:
+        """What a form in `n_form` documents discloses beyond the limit."""
+        content = F.log(n_docs / n_entity)
+        return content + F.log(n_both / F.col("n_form")) - max_disclosure * content
+
+    uses = exposed.join(_entity_ranges(mentions), "text_key").select(
+        "text_key", "copies", "rarest", "commonest", "blocks", form
+    )
+    together = _paired(written(_suspects(uses, docs.select(form), excess, min_texts)), mentions)
+    revealing = (
+        together.groupBy("entity", "n_entity", "form", "n_form")
+        .agg(F.sum("copies").alias("n_both"), F.count("*").alias("n_texts"))
+        .where((F.col("n_texts") >= min_texts) & (F.col("n_entity") < n_docs))
+        .where(excess(F.col("n_entity"), F.col("n_both")) >= 0)
     )
-    corpus_forms = docs.select(F.explode(forms(F.col("text"))).alias("form"))
-    revealing = _revealing(together, corpus_forms, docs.count(), max_disclosure, min_texts)
     unsafe = join_null_safe(together, revealing, ["entity", "form"], "semi")
     terms = _term_spans(exposed, written(unsafe.select("text_key", "form").distinct()), generalise)
 
@@ -145,23 +166,49 @@ def _recurring_entities(private: DataFrame, min_texts: int) -> DataFrame:
     return recurring.drop("name").distinct()
 
 
-def _revealing(
-    together: DataFrame, corpus_forms: DataFrame, n_docs: int, max_disclosure: float, min_texts: int
+def _entity_ranges(mentions: DataFrame) -> DataFrame:
+    """Per text, the documents of its `rarest` and `commonest` entity, and its `blocks` of them."""
+    return mentions.groupBy("text_key").agg(
+        F.min("n_entity").alias("rarest"),
+        F.max("n_entity").alias("commonest"),
+        F.ceil(F.count("*") / BLOCK_ENTITIES).alias("blocks"),
+    )
+
+
+def _suspects(
+    uses: DataFrame,
+    corpus_forms: DataFrame,
+    excess: Callable[[Column, Column], Column],
+    min_texts: int,
 ) -> DataFrame:
-    """The pairs of `entity` and `form` in which the form discloses too much."""
-    pairs = written(
-        together.groupBy("entity", "n_entity", "form")
-        .agg(F.sum("copies").alias("n_both"), F.count("*").alias("n_texts"))
-        .where(F.col("n_texts") >= min_texts)
+    """The `uses` of a form that might reveal an entity of the text, with its documents, `n_form`.
+
+    A form occurs with an entity no more often than with any, `n_exposed` times. It discloses most
+    about an entity that has just those documents, or as nearly so as one of the text can have.
+    """
+    recurring = written(
+        uses.groupBy("form")
+        .agg(F.when(F.count("*") >= min_texts, F.sum("copies")).alias("n_exposed"))
+        .dropna()
     )
-    spread = narrow_to(corpus_forms, pairs, ["form"]).groupBy("form").count()
-    content = F.log(n_docs / F.col("n_entity"))
-    disclosed = content + F.log(F.col("n_both") / F.col("count"))
+    spread = narrow_to(corpus_forms, recurring, ["form"]).groupBy("form").count()
+    counts = recurring.join(spread.toDF("form", "n_form"), "form")
+    n_entity = F.least(F.greatest("n_exposed", "rarest"), "commonest")
     return (
-        lookup(pairs, spread, ["form"])
-        .where((content > 0) & (disclosed >= max_disclosure * content))
-        .select("entity", "form")
+        join_null_safe(uses, counts, ["form"], "inner")
+        .where(excess(n_entity, F.least(n_entity, "n_exposed")) >= -_SLACK)
+        .select("text_key", "blocks", "form", "n_form")
+    )
+
+
+def _paired(suspects: DataFrame, mentions: DataFrame) -> DataFrame:
+    """Each suspect beside each entity of its text. A directory of addresses takes many tasks."""
+    key = ["text_key", "block"]
+    blocks = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    entities = mentions.join(_entity_ranges(mentions), "text_key").select(
+        *mentions.columns, F.pmod(F.xxhash64("entity"), "blocks").alias("block")
     )
+    return suspects.withColumn("block", blocks).repartition(*key).join(entities, key)
 
 
 def _term_spans(

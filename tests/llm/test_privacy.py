@@ -6,6 +6,7 @@ import re
 
 import pytest
 
+from lastleg.llm import privacy
 from lastleg.llm.privacy import sanitise
 from tests.llm.support import by_id, documents, prose
 from tests.support import planned
@@ -66,8 +67,22 @@ def test_a_revealing_term_is_generalised_if_that_is_safe_and_else_removed(spark)
     assert found[3:] == [*public, "ask Quill at [email]"]
 
 
-@pytest.mark.parametrize("share", [0.9, 0.45])
-def test_the_replaced_terms_are_those_that_the_definition_names(spark, share):
+def test_ordinary_words_are_never_paired_with_the_entities_of_a_directory(spark, monkeypatch):
+    rng, pairs, paired = random.Random(3), [], privacy._paired
+    monkeypatch.setattr(privacy, "_paired", lambda *both: pairs.append(paired(*both)) or pairs[0])
+    body, addresses = prose(rng, 500), [f"10.0.0.{n}" for n in range(200)]
+    directories = [" ; ".join([body, "Zyx", *rng.sample(addresses, 150)]) for _ in range(8)]
+    public = [f"{body} ; {' ; '.join(map(str, range(200)))} ; page{n}" for n in range(40)]
+    found = by_id(sanitise(documents(spark, [*directories, *public])))
+    assert all(row.text.startswith(f"{body} ; [removed] ; [ip]") for row in found[:8])
+    assert {row.form for row in pairs[0].collect()} == {"zyx", "zy*"}
+
+
+@pytest.mark.parametrize("share, block_entities", [(0.9, privacy.BLOCK_ENTITIES), (0.45, 1)])
+def test_the_replaced_terms_are_those_that_the_definition_names(
+    spark, monkeypatch, share, block_entities
+):
+    monkeypatch.setattr(privacy, "BLOCK_ENTITIES", block_entities)
     rng = random.Random(2)
     addresses = [
         rng.sample([f"10.0.0.{n}" for n in range(9)], rng.choice([0, 0, 1, 2])) for _ in range(70)
