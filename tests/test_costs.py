@@ -92,12 +92,14 @@ def test_a_batch_neither_shuffles_nor_rewrites_the_stored_table(spark, tmp_path,
 @pytest.mark.parametrize(
     "name", ["stream_requestor_rates", "stream_partner_status_counts", "stream_acceptance_timeouts"]
 )
+@pytest.mark.parametrize("files, per_month, max_folders", [(9, 3, 4), (20, 9, 5)])
 def test_the_work_of_a_micro_batch_does_not_grow_with_history(
-    spark, tmp_path, warehouse, monkeypatch, name
+    spark, tmp_path, warehouse, monkeypatch, name, files, per_month, max_folders
 ):
+    """A month that straddles two spans of merging keeps a folder in each until the next tier."""
     data_dir, scan, scanned = write_tables(tmp_path / "input"), Table.scan, []
-    for number in range(9):
-        time = NOON + timedelta(days=31 * (number // 3))
+    for number in range(files):
+        time = NOON + timedelta(days=31 * (number // per_month))
         rows = [event("PendingAssignment", order_id=f"O{number}", event_time=time)]
         rows += [event("Accepted", order_id="other", event_time=time)]
         add_file(data_dir, "delivery_events", rows)
@@ -112,4 +114,4 @@ def test_the_work_of_a_micro_batch_does_not_grow_with_history(
     with settings(spark, {"spark.sql.shuffle.partitions": 1}):
         assert_meets_specification(JOBS[name](spark, data_dir, warehouse), name, data_dir)
     *per_batch, folders_in_use = scanned
-    assert max(per_batch) <= 6 and folders_in_use <= 4
+    assert max(per_batch) <= 6 and folders_in_use <= max_folders
