@@ -24,6 +24,7 @@ from lastleg.llm.arrays import (
     sums_by_text,
     text_bytes,
 )
+from lastleg.llm.copies import FULL_WEIGHT, copy_weights, text_key
 from lastleg.llm.corpus import filter_rows, row_key
 from lastleg.llm.kneser_ney import MAX_BROADCAST_ENTRIES, count_model, with_surprise
 from lastleg.llm.tasks import Columns
@@ -40,8 +41,10 @@ _WINDOW = 3
 class QualityRules:
     """What a document has to meet.
 
-    A language's band reaches from its quartiles of log perplexity `band_width` interquartile ranges
-    further out, and at least by the share `min_margin`, so that a uniform corpus loses nothing.
+    A language's usual log perplexities lie as close to their median as the nearer quartile does.
+    The other quartile is ignored, since a quarter of the texts can pull it anywhere. The band
+    reaches `band_width` times that range further out, and at least by the share `min_margin`, so
+    that a uniform corpus loses nothing.
     """
 
     min_words: int = 50
@@ -60,13 +63,13 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
     window that the text has twice. `base_failed` says that there are too few words or too many
     repeated ones. A document is `kept` if not, and if the logarithm of its perplexity is from
     `band_low` to `band_high`, ends included. The model is counted from all documents,
-    and the bands from all that pass the counts.
+    and the bands from all that pass the counts, a group of exact or near copies weighing as one.
 
     A null or empty text has counts of 0 and no perplexity, and fails; one without any letter
     or digit has no perplexity either, and isn't kept. Texts of any length are read
     whole. A null `lang` is a language of its own. Null and repeated ids are passed on, and repeated
-    rows all count. Other columns are ignored, whatever their names, and an empty table gives no
-    rows.
+    rows each get the same verdict. Other columns are ignored, whatever their names, and an empty
+    table gives no rows.
     """
     verdicts = _verdicts(docs, rules)
     return verdicts.select("row_key.doc_id", *verdicts.columns[1:])
@@ -90,6 +93,7 @@ def _verdicts(docs: DataFrame, rules: QualityRules) -> DataFrame:
         return text_counts(some, words) | {"n_plain": np.diff(plain_words(words).offsets)}
 
     schema = ", ".join(f"{name} bigint" for name in (*COUNTS, "n_plain"))
+    weights = written(copy_weights(texts))
     model = count_model(texts, rules.order)
     too_few = F.col("n_words") < max(rules.min_words, 1)
     repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")
@@ -98,19 +102,24 @@ def _verdicts(docs: DataFrame, rules: QualityRules) -> DataFrame:
         {"base_failed": too_few | repetitive, "log_perplexity": F.try_divide("surprise", "n_plain")}
     )
     band = ["band_low", "band_high"]
-    bands = written(_bands(measured.where(~F.col("base_failed")), rules).toDF("language", *band))
+    passed = measured.where(~F.col("base_failed"))
+    bands = written(_bands(passed, weights, rules).toDF("language", *band))
     is_usual = F.col("log_perplexity").between(*map(F.col, band)).eqNullSafe(True)
     kept = (~F.col("base_failed") & is_usual).alias("kept")
     judged = lookup(measured, bands, ["language"])
     return judged.select("row_key", *COUNTS, "base_failed", kept, "log_perplexity", *band)
 
 
-def _bands(measured: DataFrame, rules: QualityRules) -> DataFrame:
+def _bands(measured: DataFrame, weights: DataFrame, rules: QualityRules) -> DataFrame:
+    texts = measured.select(text_key(), "language", "log_perplexity").dropDuplicates(["text_key"])
     # Rounded to a thousandth of their size, the values are so few that exact quartiles are cheap.
-    quartiles = F.percentile(F.exp(F.round(F.log("log_perplexity"), 3)), [0.25, 0.75])
-    low, high = quartiles[0], quartiles[1]
+    value = F.exp(F.round(F.log("log_perplexity"), 3))
+    quartiles = F.percentile(value, [0.25, 0.5, 0.75], F.coalesce("weight", F.lit(FULL_WEIGHT)))
+    median = quartiles[1]
+    reach = F.least(median - quartiles[0], quartiles[2] - median)
+    low, high = median - reach, median + reach
     margin = F.greatest(rules.band_width * (high - low), rules.min_margin * high)
-    return measured.groupBy("language").agg(low - margin, high + margin)
+    return lookup(texts, weights, ["text_key"]).groupBy("language").agg(low - margin, high + margin)
 
 
 def text_counts(texts: pa.Array, words: Words) -> Columns:

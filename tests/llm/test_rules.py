@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from lastleg.llm.arrays import split_words
 from lastleg.llm.kneser_ney import MAX_BROADCAST_ENTRIES, SortedArrays, count_model
 from lastleg.llm.rules import COUNTS, QualityRules, judge_quality, text_counts
-from tests.llm.support import DOCUMENTS, by_id, documents, prose, split, words
+from tests.llm.support import DOCUMENTS, by_id, documents, edited, prose, split, words
 from tests.support import frame
 
 
@@ -115,3 +115,29 @@ def test_both_ends_of_a_language_band_reject(spark):
     assert not (hard.base_failed or hard.kept) and hard.log_perplexity > hard.band_high
     assert not (easy.base_failed or easy.kept) and easy.log_perplexity < easy.band_low
     assert short.base_failed and repetitive.base_failed and not (short.kept or repetitive.kept)
+
+
+def test_junk_is_rejected_when_one_group_holds_a_third_of_a_language(spark):
+    rng = random.Random(4)
+
+    # The garbled texts and the spam are made up for the test.
+    def garbled(count):
+        return ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=6)) for _ in range(count)]
+
+    clean, original, noise = [prose(rng, 200) for _ in range(200)], words(rng, 200), garbled(200)
+    junk = [" ".join(garbled(100)) for _ in range(4)]
+    groups = {
+        "exact": [original] * 102,
+        "near": [edited(rng, original, 2) for _ in range(102)],
+        "near junk": [edited(rng, noise, 2) for _ in range(102)],
+        "spam": [[f"{w} click here" for w in sorted({*words(rng, 90)})] for _ in range(102)],
+    }
+    rows = [
+        (i, text, lang, None, None)
+        for n, (lang, group) in enumerate(groups.items())
+        for i, text in enumerate([*clean, *junk, *map(" ".join, group)], 1000 * n)
+    ]
+    judged = by_id(judge_quality(frame(spark, rows, DOCUMENTS)))
+    assert len(judged) == len(rows) and not any(row.base_failed for row in judged)
+    verdicts = [row.kept for row in judged if row.doc_id % 1000 < len(clean + junk)]
+    assert verdicts == ([True] * len(clean) + [False] * len(junk)) * len(groups)
