@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from lastleg.llm.arrays import mix, owners_of, plain_words, run_starts, split_words
 from lastleg.llm.tasks import Columns, map_slices
-from lastleg.operators.joins import join_null_safe, lookup
+from lastleg.operators.joins import join_null_safe, lookup, narrow_to
 from lastleg.operators.lineage import written
 
 # The weight of a text without copies. Whole numbers add up to the same in any order.
@@ -50,6 +50,19 @@ def copy_weights(texts: DataFrame) -> DataFrame:
     )
 
 
+def weighted_texts(texts: DataFrame, weights: DataFrame) -> DataFrame:
+    """Rows of `language`, `text` and `weight` that add up to each text's `copy_weights`.
+
+    Every row counts in full, and one more row per copied text takes the excess back. So the texts
+    without copies needn't be shuffled.
+    """
+    keyed = texts.select(text_key(), "language", "text")
+    copied = narrow_to(keyed, weights, ["text_key"]).distinct().join(weights, "text_key")
+    excess = FULL_WEIGHT * F.col("n_rows") - F.col("weight")
+    in_full = texts.select("language", "text", F.lit(FULL_WEIGHT).cast("bigint").alias("weight"))
+    return in_full.union(copied.select("language", "text", -excess))
+
+
 def _picked_shingles(batch: pa.RecordBatch) -> Columns:
     """Each text's least shingle under each of `_PICKS` hashes; null if it has too few words."""
     words = plain_words(split_words(batch["text"]))

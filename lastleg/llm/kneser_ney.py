@@ -2,7 +2,8 @@
 
 See Chen and Goodman, "An Empirical Study of Smoothing Techniques for Language Modeling" (1998).
 Nothing is pruned. Bytes, unlike words, need no vocabulary and no spaces, and a text adds so little
-to their counts that it can be scored by a model that has seen it, and its copies.
+to their counts that it can be scored by a model that has seen it once. Many copies would be learned
+by heart, so texts can be given weights.
 
 The model is a table of hashed keys and values: the discounted probability of each n-gram and the
 back-off weight of each context. Tasks hold as many of its most frequent entries as may be
@@ -21,6 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lastleg.llm.arrays import byte_grams, factorize, mix, sums_by_text, text_bytes
+from lastleg.llm.copies import FULL_WEIGHT
 from lastleg.llm.corpus import ROW_KEY
 from lastleg.llm.tasks import Columns, arrow_schema, map_slices
 from lastleg.operators.joins import lookup
@@ -54,11 +56,16 @@ def _keys(language: np.ndarray, order: np.ndarray | int, grams: np.ndarray) -> n
     return mix(mix(grams + (order << 56)) + language)
 
 
-def count_model(texts: DataFrame, order: int = 5) -> Model:
-    """The model of all `text`s, by `language`, which is a bigint that is never null."""
+def count_model(texts: DataFrame, order: int = 5, weight: str | None = None) -> Model:
+    """The model of all `text`s, by `language`, which is a bigint that is never null.
+
+    `weight` names a bigint column in which `FULL_WEIGHT` counts a text once. Weighted counts are
+    rounded, to 1 at least, so every n-gram of every text stays in the model.
+    """
     if not 1 <= order <= 7:
         raise ValueError("the order must be from 1 to 7")
-    counts = written(_adjusted_counts(written(_occurrences(texts, order)), order))
+    weighted = texts.withColumn("weight", F.col(weight) if weight else F.lit(FULL_WEIGHT))
+    counts = written(_adjusted_counts(written(_occurrences(weighted, order)), order))
     level, count = ["language", "order"], F.col("count")
     discounts = counts.groupBy(*level).agg(_discounts(count).alias("discounts"))
     discount = F.element_at("discounts", F.least(count, F.lit(3)).cast("int"))
@@ -89,15 +96,18 @@ def count_model(texts: DataFrame, order: int = 5) -> Model:
 
 def _occurrences(texts: DataFrame, order: int) -> DataFrame:
     def count(batch: pa.RecordBatch) -> Columns:
-        parts = []
-        for language, _, grams, _ in _by_language(batch, order):
-            distinct, counts = np.unique(grams, return_counts=True)
+        parts, weights = [], batch["weight"].to_numpy().astype(np.int64)
+        for language, rows, grams, offsets in _by_language(batch, order):
+            ids, distinct = factorize(grams)
+            counts = np.zeros(len(distinct), np.int64)
+            np.add.at(counts, ids, np.repeat(weights[rows], np.diff(offsets)))
             parts.append((np.full(len(distinct), language), distinct, counts))
         return dict(zip(("language", "gram", "count"), map(np.concatenate, zip(*parts))))
 
     schema = "language bigint, gram bigint, count bigint"
-    partial = map_slices(texts.select("language", "text"), count, schema)
-    return partial.groupBy("language", "gram").agg(F.sum("count").alias("count"))
+    partial = map_slices(texts.select("language", "text", "weight"), count, schema)
+    total = F.greatest(F.floor(F.sum("count") / FULL_WEIGHT + 0.5), F.lit(1))
+    return partial.groupBy("language", "gram").agg(total.alias("count"))
 
 
 def _adjusted_counts(occurrences: DataFrame, order: int) -> DataFrame:

@@ -24,7 +24,7 @@ from lastleg.llm.arrays import (
     sums_by_text,
     text_bytes,
 )
-from lastleg.llm.copies import FULL_WEIGHT, copy_weights, text_key
+from lastleg.llm.copies import FULL_WEIGHT, copy_weights, text_key, weighted_texts
 from lastleg.llm.corpus import filter_rows, row_key
 from lastleg.llm.kneser_ney import MAX_BROADCAST_ENTRIES, count_model, with_surprise
 from lastleg.llm.tasks import Columns
@@ -62,8 +62,9 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
     characters `#*$%&|<>`, lines with a word that equal an earlier line, and words in a three-word
     window that the text has twice. `base_failed` says that there are too few words or too many
     repeated ones. A document is `kept` if not, and if the logarithm of its perplexity is from
-    `band_low` to `band_high`, ends included. The model is counted from all documents,
-    and the bands from all that pass the counts, a group of exact or near copies weighing as one.
+    `band_low` to `band_high`, ends included. The model is counted from all documents, and the
+    bands from all that pass the counts. In both, a text's exact copies weigh as one text, and a
+    group of near copies as about one.
 
     A null or empty text has counts of 0 and no perplexity, and fails; one without any letter
     or digit has no perplexity either, and isn't kept. Texts of any length are read
@@ -94,7 +95,7 @@ def _verdicts(docs: DataFrame, rules: QualityRules) -> DataFrame:
 
     schema = ", ".join(f"{name} bigint" for name in (*COUNTS, "n_plain"))
     weights = written(copy_weights(texts))
-    model = count_model(texts, rules.order)
+    model = count_model(weighted_texts(texts, weights), rules.order, "weight")
     too_few = F.col("n_words") < max(rules.min_words, 1)
     repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")
     scored = with_surprise(texts, model, measure, schema, rules.max_broadcast_entries)

@@ -74,6 +74,15 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path, monk
     assert {row.doc_id for row in packed.collect()} == left
 
 
+def test_one_row_of_a_clean_text_with_thousands_of_copies_is_packed(spark, tmp_path):
+    rng = random.Random(3)
+    clean = [prose(rng, 100) for _ in range(7000)]
+    rows = [(i, text, "en", "web", len(text)) for i, text in enumerate(clean + [clean[0]] * 2000)]
+    data_dir = write_corpus(tmp_path, documents=rows, benchmark=[(1, prose(rng, 30))])
+    packed = {row.doc_id for row in corpus_pipeline.run(spark, data_dir).collect()}
+    assert {i for i in packed if rows[i][1] == clean[0]} == {0}
+
+
 def odd_tables():
     rng = random.Random(2)
     same, long = prose(rng, 80), prose(rng, 250_000)

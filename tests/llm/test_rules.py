@@ -141,3 +141,15 @@ def test_junk_is_rejected_when_one_group_holds_a_third_of_a_language(spark):
     assert len(judged) == len(rows) and not any(row.base_failed for row in judged)
     verdicts = [row.kept for row in judged if row.doc_id % 1000 < len(clean + junk)]
     assert verdicts == ([True] * len(clean) + [False] * len(junk)) * len(groups)
+
+
+def test_exact_copies_change_no_figure_and_near_copies_are_kept(spark):
+    rng = random.Random(5)
+    clean = [prose(rng, 200) for _ in range(300)]
+    near = [" ".join(edited(rng, clean[0].split(), 2)) for _ in range(90)]
+    groups = {"none": [], "exact": [clean[0]] * 90, "near": near}
+    rows = [(text, lang) for lang, group in groups.items() for text in clean + group]
+    docs = frame(spark, [(i, *row, None, None) for i, row in enumerate(rows)], DOCUMENTS)
+    judged = by_id(judge_quality(docs))
+    assert [row[1:] for row in judged[:300]] == [row[1:] for row in judged[300:600]]
+    assert [row.kept for row in judged] == [True] * len(rows)
