@@ -6,6 +6,9 @@ if a name beside it occurs with that entity and hardly anywhere else. After Sán
 log P(e | t) / P(e) of it, with both probabilities counted over all documents. A term that discloses
 too much is replaced by a more general form, or removed if that discloses too much as well.
 
+By those counts, every rare word of a text gives away an entity that only this text has. So a term
+and an entity have to be linked as well: they share several texts, or stand close together in one.
+
 A term's own counts bound what it can disclose, and that clears nearly every term before any is
 paired with an entity. The others meet the entities of their text in blocks of bounded size.
 """
@@ -74,14 +77,17 @@ def sanitise(
     max_disclosure: float = 0.9,
     min_texts: int = 2,
     generalise: Callable[[Column], Column] = leading_characters,
+    window: int = 5,
 ) -> DataFrame:
     """`doc_id`, the `spans` that were replaced and the sanitised `text`, for every row.
 
     Entities become their kind, such as `[email]`. A term is replaced where it discloses at least
-    the share `max_disclosure` of an entity in the same text, and the two were seen together in
-    `min_texts` different texts. So a text without an entity is never changed. `generalise` maps a
-    lower-cased term to a broader one, or to null if there is none. A span's `value` is what took
-    its place.
+    the share `max_disclosure` of an entity in the same text. If the two share `min_texts` different
+    texts, they occur together at any distance. If they share fewer, even one, they do so where the
+    term is part of the entity or at most `window` terms and entities away from it. A term is
+    replaced throughout such a text, and a text without an entity is never changed. `generalise`
+    maps a lower-cased term to a broader one, or to null if there is none. A span's `value` is what
+    took its place.
 
     A null or empty text has no spans and stays as it is. Texts of any length are read whole. Spans
     with the same start are in the order of `ENTITIES`. Ids are only passed on, and may be null or
@@ -90,9 +96,12 @@ def sanitise(
     """
     if not 0 < max_disclosure <= 1:
         raise ValueError("the disclosure is a share, above 0 and at most 1")
+    if window < 0:
+        raise ValueError("the window can't be negative")
     texts = docs.select("doc_id", "text", F.unhex(F.sha2("text", 256)).alias("text_key"))
     private = written(_texts_with_entities(texts))
-    mentions = written(_recurring_entities(private, min_texts))
+    entities = written(_entities(private, min_texts))
+    mentions = written(_recurring_entities(private, entities))
     exposed = private.join(mentions, "text_key", "semi")
 
     def forms(text: Column) -> Column:
@@ -110,15 +119,25 @@ def sanitise(
     uses = exposed.join(_entity_ranges(mentions), "text_key").select(
         "text_key", "copies", "rarest", "commonest", "blocks", form
     )
-    together = _paired(written(_suspects(uses, docs.select(form), excess, min_texts)), mentions)
+    recurring = written(_recurring_forms(uses, min_texts))
+    close = written(_close_forms(private, window, forms))
+    wanted = recurring.select("form").union(close.select("form"))
+    corpus_forms = narrow_to(docs.select(form), wanted, ["form"])
+    spread = written(corpus_forms.groupBy("form").agg(F.count("*").alias("n_form")))
+    discloses = (F.col("n_entity") < n_docs) & (excess(F.col("n_entity"), F.col("n_both")) >= 0)
+
+    together = _paired(written(_suspects(uses, recurring.join(spread, "form"), excess)), mentions)
     revealing = (
         together.groupBy("entity", "n_entity", "form", "n_form")
         .agg(F.sum("copies").alias("n_both"), F.count("*").alias("n_texts"))
-        .where((F.col("n_texts") >= min_texts) & (F.col("n_entity") < n_docs))
-        .where(excess(F.col("n_entity"), F.col("n_both")) >= 0)
+        .where((F.col("n_texts") >= min_texts) & discloses)
+    )
+    unsafe = (
+        join_null_safe(together, revealing, ["entity", "form"], "semi")
+        .select("text_key", "form")
+        .union(_revealing_neighbours(close, entities, spread, discloses))
     )
-    unsafe = join_null_safe(together, revealing, ["entity", "form"], "semi")
-    terms = _term_spans(exposed, written(unsafe.select("text_key", "form").distinct()), generalise)
+    terms = _term_spans(private, written(unsafe.distinct()), generalise)
 
     masks = F.transform(
         "entities", lambda span: span.withField("value", F.format_string("[%s]", span["kind"]))
@@ -143,29 +162,67 @@ def _texts_with_entities(texts: DataFrame) -> DataFrame:
     )
 
 
-def _recurring_entities(private: DataFrame, min_texts: int) -> DataFrame:
-    """`text_key`, `copies`, `entity` and its documents, `n_entity`, if it is in `min_texts` texts.
+def _name(span: Column) -> Column:
+    """The same for all spellings of an entity."""
+    is_number = span["kind"].isin("card", "phone")
+    return F.when(is_number, _digits(span["value"])).otherwise(F.lower(span["value"]))
 
-    Entities that occur in exactly the same texts have the same statistics, and are taken as one.
-    A mirrored directory of addresses thus isn't paired with its words address by address.
-    """
-    value = F.col("span.value")
-    is_number = F.col("span.kind").isin("card", "phone")
-    name = F.when(is_number, _digits(value)).otherwise(F.lower(value))
-    named = (
+
+def _names(private: DataFrame) -> DataFrame:
+    return (
         private.select("text_key", "copies", F.explode("entities").alias("span"))
-        .select("text_key", "copies", name.alias("name"))
+        .select("text_key", "copies", _name(F.col("span")).alias("name"))
         .distinct()
     )
+
+
+def _entities(private: DataFrame, min_texts: int) -> DataFrame:
+    """Every `name`, its documents, `n_entity`, and if it has `min_texts` texts, their digest."""
     text_set = [F.bit_xor(F.xxhash64(F.lit(half), "text_key")).alias(half) for half in "ab"]
-    entities = named.groupBy("name").agg(
-        F.when(F.count("*") >= min_texts, F.struct(*text_set)).alias("entity"),
-        F.sum("copies").alias("n_entity"),
-    )
-    recurring = join_null_safe(named, entities.dropna(), ["name"], "inner")
+    entity = F.when(F.count("*") >= min_texts, F.struct(*text_set)).alias("entity")
+    return _names(private).groupBy("name").agg(entity, F.sum("copies").alias("n_entity"))
+
+
+def _recurring_entities(private: DataFrame, entities: DataFrame) -> DataFrame:
+    """`text_key`, `copies`, `entity` and `n_entity`, for the entities that have a digest.
+
+    Entities that occur in exactly the same texts have the same statistics, and are taken as one.
+    A mirrored directory of addresses thus isn't paired with its words address by address.
+    """
+    recurring = join_null_safe(_names(private), entities.dropna(), ["name"], "inner")
     return recurring.drop("name").distinct()
 
 
+def _close_forms(private: DataFrame, window: int, forms: Callable[[Column], Column]) -> DataFrame:
+    """`text_key`, `copies`, and the `name` of every entity with each `form` within its window."""
+
+    def surroundings(tokens: Column) -> Column:
+        def around(token: Column, place: Column) -> Column:
+            places = F.sequence(place - window, place + window)
+            passage = F.array_join(F.transform(places, lambda i: F.get(tokens, i)["value"]), " ")
+            found = F.struct(_name(token).alias("name"), passage.alias("passage"))
+            return F.when(token["kind"] != TERMS.kind, found)
+
+        return F.filter(F.transform(tokens, around), lambda found: found.isNotNull())
+
+    terms = detect(F.col("text"), TERMS, len(ENTITIES))
+    tokens = add_uncovered(F.col("entities"), terms, TERMS.kind)
+    return (
+        private.select("text_key", "copies", F.inline(let(tokens, surroundings)))
+        .select("text_key", "copies", "name", F.explode(forms(F.col("passage"))).alias("form"))
+        .distinct()
+    )
+
+
+def _revealing_neighbours(
+    close: DataFrame, entities: DataFrame, spread: DataFrame, discloses: Column
+) -> DataFrame:
+    """`text_key` and each `form` that `discloses` an entity close to it."""
+    pairs = close.groupBy("name", "form").agg(F.sum("copies").alias("n_both"))
+    revealing = lookup(lookup(pairs, entities, ["name"]), spread, ["form"]).where(discloses)
+    return join_null_safe(close, revealing, ["name", "form"], "semi").select("text_key", "form")
+
+
 def _entity_ranges(mentions: DataFrame) -> DataFrame:
     """Per text, the documents of its `rarest` and `commonest` entity, and its `blocks` of them."""
     return mentions.groupBy("text_key").agg(
@@ -175,24 +232,20 @@ def _entity_ranges(mentions: DataFrame) -> DataFrame:
     )
 
 
+def _recurring_forms(uses: DataFrame, min_texts: int) -> DataFrame:
+    """Each `form` that has `uses` in `min_texts` texts, and their documents, `n_exposed`."""
+    n_exposed = F.when(F.count("*") >= min_texts, F.sum("copies")).alias("n_exposed")
+    return uses.groupBy("form").agg(n_exposed).dropna()
+
+
 def _suspects(
-    uses: DataFrame,
-    corpus_forms: DataFrame,
-    excess: Callable[[Column, Column], Column],
-    min_texts: int,
+    uses: DataFrame, counts: DataFrame, excess: Callable[[Column, Column], Column]
 ) -> DataFrame:
     """The `uses` of a form that might reveal an entity of the text, with its documents, `n_form`.
 
     A form occurs with an entity no more often than with any, `n_exposed` times. It discloses most
     about an entity that has just those documents, or as nearly so as one of the text can have.
     """
-    recurring = written(
-        uses.groupBy("form")
-        .agg(F.when(F.count("*") >= min_texts, F.sum("copies")).alias("n_exposed"))
-        .dropna()
-    )
-    spread = narrow_to(corpus_forms, recurring, ["form"]).groupBy("form").count()
-    counts = recurring.join(spread.toDF("form", "n_form"), "form")
     n_entity = F.least(F.greatest("n_exposed", "rarest"), "commonest")
     return (
         join_null_safe(uses, counts, ["form"], "inner")

@@ -64,7 +64,24 @@ def test_a_revealing_term_is_generalised_if_that_is_safe_and_else_removed(spark)
     texts = [*private, *public, "ask Quill at once@example.org"]
     found = [row.text for row in by_id(sanitise(documents(spark, texts)))]
     assert found[0] == "ask [removed] mil* in 560* at [email]"
-    assert found[3:] == [*public, "ask Quill at [email]"]
+    assert found[3:] == [*public, "ask [removed] at [email]"]
+
+
+def test_an_entity_of_one_text_takes_its_neighbours_along_but_no_distant_rare_word(spark):
+    filler = "and so on and on"
+    cases = {
+        f"Xebec {filler} a@example.org is Quill": f"Xebec {filler} [email] is [removed]",
+        f"10.0.0.1 and so on and Vrok {filler} Vrok": (
+            f"[ip] and so on and [removed] {filler} [removed]"
+        ),
+        f"wyrm@example.org {filler} is Wyrm": f"[email] {filler} is [removed]",
+        "Jorn is b@example.org": "[removed] is [email]",
+        "so is b@example.org": "so is [email]",
+    }
+    copied = [f"Zyx is c@example.org {filler} Umbel"] * 2000
+    public = [f"{filler} it is"] * 3000
+    found = [row.text for row in by_id(sanitise(documents(spark, [*cases, *copied, *public])))]
+    assert found == [*cases.values(), *[f"[removed] is [email] {filler} Umbel"] * 2000, *public]
 
 
 def test_ordinary_words_are_never_paired_with_the_entities_of_a_directory(spark, monkeypatch):
@@ -99,7 +116,10 @@ def test_the_replaced_terms_are_those_that_the_definition_names(
         together = [body for body, own in rows if term in body.split() and address in own]
         content = math.log(len(rows) / sum(address in own for _, own in rows))
         disclosed = content + math.log(len(together) / len(with_term))
-        return len(set(together)) >= 2 and disclosed >= share * content
+        is_close = any(
+            term in body.split()[own.index(address) - 5 :] for body, own in rows if address in own
+        )
+        return (len(set(together)) >= 2 or is_close) and disclosed >= share * content
 
     found = by_id(sanitise(documents(spark, texts), max_disclosure=share))
     replaced = [
