@@ -137,13 +137,15 @@ def sanitise(
         .select("text_key", "form")
         .union(_revealing_neighbours(close, entities, spread, discloses))
     )
-    terms = _term_spans(private, written(unsafe.distinct()), generalise)
+    unsafe_forms = F.sort_array(F.collect_set("form")).alias("unsafe")
+    per_text = written(unsafe.groupBy("text_key").agg(unsafe_forms))
+    terms = _term_spans(F.col("text"), F.col("unsafe"), generalise)
 
     masks = F.transform(
         "entities", lambda span: span.withField("value", F.format_string("[%s]", span["kind"]))
     )
-    spans = add_uncovered(masks, F.coalesce("terms", no_spans()), TERMS.kind)
-    changes = private.join(terms, "text_key", "left").select("text_key", spans.alias("spans"))
+    spans = add_uncovered(masks, terms, TERMS.kind)
+    changes = private.join(per_text, "text_key", "left").select("text_key", spans.alias("spans"))
     found = lookup(texts, changes, ["text_key"])
     found = found.withColumn("spans", F.coalesce("spans", no_spans()))
     text = replace_spans(F.col("text"), F.col("spans"), lambda span: span["value"])
@@ -264,18 +266,32 @@ def _paired(suspects: DataFrame, mentions: DataFrame) -> DataFrame:
     return suspects.withColumn("block", blocks).repartition(*key).join(entities, key)
 
 
-def _term_spans(
-    exposed: DataFrame, unsafe: DataFrame, generalise: Callable[[Column], Column]
-) -> DataFrame:
-    """`text_key` and the spans of its unsafe `terms`, each with its replacement as `value`."""
-    occurrences = (
-        exposed.join(unsafe, "text_key", "semi")
-        .select("text_key", F.explode(detect(F.col("text"), TERMS, len(ENTITIES))).alias("span"))
-        .withColumn("form", F.lower("span.value"))
-        .join(unsafe, ["text_key", "form"], "semi")
-        .withColumn("form", generalise(F.col("form")))
-        .join(unsafe.withColumn("is_unsafe", F.lit(True)), ["text_key", "form"], "left")
-    )
-    safe_form = F.coalesce(F.when(F.col("is_unsafe").isNull(), F.col("form")), F.lit(REMOVED))
-    spans = F.collect_list(F.col("span").withField("value", safe_form)).cast(SPANS)
-    return occurrences.groupBy("text_key").agg(spans.alias("terms"))
+def _term_spans(text: Column, unsafe: Column, generalise: Callable[[Column], Column]) -> Column:
+    """The spans of the terms whose form is `unsafe`, each with its replacement as `value`.
+
+    The sorted forms come to their text, so its terms never leave the row to be shuffled.
+    """
+
+    def replaced(span: Column) -> Column:
+        broader = generalise(F.lower(span["value"]))
+        safe_form = F.when(~_is_among(broader, unsafe), broader)
+        return span.withField("value", F.coalesce(safe_form, F.lit(REMOVED)))
+
+    terms = detect(text, TERMS, len(ENTITIES))
+    found = F.filter(terms, lambda span: _is_among(F.lower(span["value"]), unsafe))
+    spans = F.transform(found, replaced).cast(SPANS)
+    return F.when(unsafe.isNotNull(), spans).otherwise(no_spans())
+
+
+def _is_among(value: Column, ascending: Column) -> Column:
+    """Search by bisection, since a directory has about as many unsafe forms as terms."""
+
+    def search(wanted: Column) -> Column:
+        def step(place: Column, level: Column) -> Column:
+            further = place + F.pow(2, level).cast("int")
+            return F.when(F.get(ascending, further) <= wanted, further).otherwise(place)
+
+        levels = F.sequence(F.floor(F.log2(F.size(ascending) + 1)), F.lit(0))
+        return F.get(ascending, F.aggregate(levels, F.lit(0), step)).eqNullSafe(wanted)
+
+    return let(value, search)

@@ -9,7 +9,7 @@ import pytest
 from lastleg.llm import privacy
 from lastleg.llm.privacy import sanitise
 from tests.llm.support import by_id, documents, prose
-from tests.support import planned
+from tests.support import planned, rows_shuffled, settings
 
 
 def digits(text):
@@ -128,3 +128,14 @@ def test_the_replaced_terms_are_those_that_the_definition_names(
     ]
     expected = [{t for t in body.split() if any(reveals(t, a) for a in own)} for body, own in rows]
     assert replaced == expected and any(expected)
+
+
+def test_the_words_of_a_text_are_not_shuffled_to_replace_a_few_of_them(spark):
+    filler, words = "and so on " * 2000, 6000
+    directory = " ".join(f"Q{n:02d}x is p{n}@example.org" for n in range(21))
+    texts = [f"{filler}{directory}", *["and so on it is"] * 30]
+    joined = settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1})
+    with joined, rows_shuffled(spark) as counts:
+        found = by_id(sanitise(documents(spark, texts)))
+    assert found[0].text == filler + " ".join(["[removed] is [email]"] * 21)
+    assert 0 < max(counts) < words / 4

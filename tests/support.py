@@ -7,6 +7,7 @@ from datetime import date, datetime, timedelta
 from io import StringIO
 from pathlib import Path
 from typing import NamedTuple
+from uuid import uuid4
 
 import duckdb
 import pyarrow as pa
@@ -205,6 +206,22 @@ def plans_run(spark: SparkSession) -> Iterator[list[str]]:
     plans += [one.physicalPlanDescription() for one in executions() if one.executionId() > last]
 
 
+@contextmanager
+def rows_shuffled(spark: SparkSession) -> Iterator[list[int]]:
+    """A list that is filled, at the end, with the rows that each stage in between shuffled."""
+    context, group, counts = spark.sparkContext, uuid4().hex, []
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield counts
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    stages = {stage for job in jobs for stage in job.stageIds if tracker.getStageInfo(stage)}
+    counts += [store.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages]
+
+
 def greedy_by_hand(edges: Iterable[tuple]) -> list[tuple]:
     taken = []
     for left, right, weight in sorted(edges, key=lambda edge: (-edge[2], *edge)):
