@@ -34,10 +34,18 @@ def narrow_to(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFr
     64-bit words, which bounds the broadcast however many keys there are. Ten million wanted keys
     let about 0.2% of the others through, and fifty million about 9%.
     """
+    return split_by_keys(rows, wanted, keys)[0]
+
+
+def split_by_keys(
+    rows: DataFrame, wanted: DataFrame, keys: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """The rows that `narrow_to` keeps, and all others, none of which has a wanted key."""
     code = f"xxhash64({', '.join(f'`{key}`' for key in keys)})"
     word = F.expr(f"pmod({code}, {FILTER_WORDS})")
     bits = [f"shiftleft(1L, int(shiftright({code}, {shift}) & 63))" for shift in (40, 46, 52, 58)]
     mask = F.expr(" | ".join(bits))
     words = wanted.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
     is_set = (word == F.col("_word")) & (mask.bitwiseAND(F.col("_bits")) == mask)
-    return rows.join(F.broadcast(words), is_set, "left_semi")
+    bloom = F.broadcast(words)
+    return rows.join(bloom, is_set, "left_semi"), rows.join(bloom, is_set, "left_anti")

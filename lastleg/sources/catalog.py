@@ -1,9 +1,11 @@
 """Stored tables in Spark's catalog, where SQL can find them and Spark can know their buckets."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from copy import copy
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -14,6 +16,16 @@ from lastleg.sources.warehouse import Warehouse
 # The number of buckets of a new table; by default one per core of the application.
 BUCKETS_SETTING = "spark.lastleg.buckets"
 
+# A task fills this many files side by side. For more, it sorts the rest of its rows by file.
+MAX_OPEN_FILES = 32
+
+# Spark has no options for these on the writer. The first spares a write its sort, which would
+# spill. The second reads a bucketed table bucket by bucket, so that its rewrite makes few files.
+_WRITE_SETTINGS = {
+    "spark.sql.maxConcurrentOutputFileWriters": str(MAX_OPEN_FILES),
+    "spark.sql.sources.bucketing.autoBucketedScan.enabled": "false",
+}
+
 
 def catalog_name(warehouse: Warehouse, name: str) -> str:
     return f"`{warehouse.namespace}`.{name}"
@@ -60,6 +72,22 @@ class BucketedTable(PartitionedTable):
         self.warehouse = warehouse
         self.bucket_by = bucket_by
         self._name = catalog_name(warehouse, name)
+        self._shuffles = True
+
+    def unshuffled(self) -> "BucketedTable":
+        """The same table, written from wherever the rows are.
+
+        Each task makes a file for every bucket and part that it has rows of, so this suits large
+        writes in which a task meets few of them.
+        """
+        table = copy(self)
+        table._shuffles = False
+        return table
+
+    def by_bucket(self, rows: DataFrame) -> DataFrame:
+        """Shuffle the rows so that a small bucket is in one task, and a large one in several."""
+        bucket = F.pmod(F.hash(self.bucket_by), F.lit(self.buckets()))
+        return rows.withColumn("bucket", bucket).hint("rebalance", "bucket").drop("bucket")
 
     def buckets(self) -> int:
         """The number of buckets, which is fixed when it is first asked for."""
@@ -74,18 +102,32 @@ class BucketedTable(PartitionedTable):
         columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in self.schema)
         buckets = self.buckets()
         clustered = f"CLUSTERED BY ({self.bucket_by}) INTO {buckets} BUCKETS"
-        source = expose_folders(self, f"{self._name}_in_{buckets}", columns, folders, clustered)
+        name = f"{self._name}_by_{self.bucket_by}_in_{buckets}"
+        source = expose_folders(self, name, columns, folders, clustered)
         return self.spark.sql(f"SELECT * EXCEPT (folder) {source}")
 
     def _write_parts(self, rows: DataFrame, path: str) -> None:
         # Spark writes buckets only for a catalog table. Dropping this one leaves its files.
         create_namespace(self.warehouse)
         draft, buckets = f"{self._name}_{uuid4().hex}", self.buckets()
-        by_bucket = rows.withColumn("bucket", F.pmod(F.hash(self.bucket_by), F.lit(buckets)))
-        writer = by_bucket.hint("rebalance", "bucket").drop("bucket").write.partitionBy("part")
-        writer.bucketBy(buckets, self.bucket_by).saveAsTable(draft, "parquet", path=path)
+        arranged = self.by_bucket(rows) if self._shuffles else rows
+        writer = arranged.write.partitionBy("part").bucketBy(buckets, self.bucket_by)
+        with _write_settings(rows.sparkSession):
+            writer.saveAsTable(draft, "parquet", path=path, compression="zstd")
         self.spark.sql(f"DROP TABLE {draft}")
 
 
+@contextmanager
+def _write_settings(spark: SparkSession) -> Iterator[None]:
+    before = {name: spark.conf.get(name) for name in _WRITE_SETTINGS}
+    for name, value in _WRITE_SETTINGS.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 def _quoted(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -6,19 +6,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lastleg.functions.times import moment
-from lastleg.operators.joins import lookup
+from lastleg.operators.joins import lookup, split_by_keys
 from lastleg.operators.lineage import written
 from lastleg.plans.events import having
 
 ARCHIVE, STAGING = "archive", "staging"
 
 
-def assign_stores(events: DataFrame, cutoff: datetime) -> DataFrame:
+def assign_stores(events: DataFrame, cutoff: datetime) -> tuple[DataFrame, DataFrame]:
     """Add `due_store`: the archive if the order's last event is before the cutoff, else staging.
 
     An event without an order goes by its own time. So, in effect, do nearly all others: the
-    exceptions are the orders that straddle the cutoff or have undated events. Only those are joined
-    back, so the log isn't shuffled as long as they fit in a broadcast.
+    exceptions are the orders that straddle the cutoff or have undated events. Only their events are
+    joined, so the log isn't shuffled even if they are too many to broadcast.
+
+    The events come back in two frames: those that are still in their partitions, and the joined.
     """
 
     def store_for(time: Column) -> Column:
@@ -29,5 +31,7 @@ def assign_stores(events: DataFrame, cutoff: datetime) -> DataFrame:
     orders = having(events, "order_id").groupBy("order_id")
     stores = orders.agg(store_for(F.max(time)).alias("order_store"), is_exception.alias("keep"))
     exceptions = written(stores.where("keep").drop("keep"))
+    doubtful, plain = split_by_keys(events, exceptions, ["order_id"])
     due_store = F.coalesce("order_store", store_for(time)).alias("due_store")
-    return lookup(events, exceptions, ["order_id"]).select(*events.columns, due_store)
+    joined = lookup(doubtful, exceptions, ["order_id"]).select(*events.columns, due_store)
+    return plain.withColumn("due_store", store_for(time)), joined

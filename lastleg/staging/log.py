@@ -1,7 +1,9 @@
 """The stored staging table, which loads, merges and archiving all act on, and reports can read.
 
 Every step is one commit that also notes what it took in, so no stop or rerun loses or doubles an
-event. The table is bucketed by a hash of the whole event, which is what a merge joins on.
+event. The table is bucketed by a hash of order, requestor and day, which is what a merge joins on.
+An order's events thus lie together, where they compress and aggregate well, while those of a
+placeholder id are spread over all buckets.
 """
 
 from datetime import datetime
@@ -11,11 +13,11 @@ from pyspark.sql import functions as F
 
 from lastleg.functions.columns import minimums
 from lastleg.functions.events import event_count
-from lastleg.functions.times import month_start
+from lastleg.functions.times import calendar_day, month_start
 from lastleg.operators.lineage import written
 from lastleg.schema import EVENT_COLUMNS, EVENT_SCHEMA
 from lastleg.sources.batches import Batches
-from lastleg.sources.catalog import BucketedTable
+from lastleg.sources.catalog import MAX_OPEN_FILES, BucketedTable
 from lastleg.sources.inputs import read_events
 from lastleg.sources.tables import Notes, as_schema, unchanged
 from lastleg.sources.warehouse import Warehouse
@@ -36,8 +38,8 @@ class StagedLog:
         self.table = BucketedTable(
             warehouse,
             "staged_log",
-            f"{EVENT_SCHEMA}, batch_no int, store_name string, event_hash bigint",
-            bucket_by="event_hash",
+            f"{EVENT_SCHEMA}, batch_no int, store_name string, order_hash bigint",
+            bucket_by="order_hash",
             part=F.when(store == ARCHIVE, by_month).otherwise(STAGING),
         )
 
@@ -48,7 +50,11 @@ class StagedLog:
     def start_from(self, events: DataFrame) -> None:
         """Take in the log that was kept so far. Only the first call does anything."""
         if _STARTED not in self.table.current().notes:
-            self._replace([], _as_staged(events, F.lit(None)), {_STARTED: 1})
+            rows = _as_staged(events, F.lit(None))
+            if self.table.buckets() >= MAX_OPEN_FILES:
+                # Without a shuffle, every task would write that many small files.
+                rows = self.table.by_bucket(rows)
+            self._replace([], rows, {_STARTED: 1})
 
     def take_loads(self, intake: Intake) -> None:
         """Append the good lines of the intake's loads that are new to the table, repeats kept."""
@@ -66,12 +72,13 @@ class StagedLog:
         feed = Batches(arrivals)
         if not (batches := feed.unsettled(self.table.current())):
             return
+        self._fill_order_hashes()
         offered = arrivals.where(F.col("batch_no").isin(batches)).select(*EVENT_COLUMNS, "batch_no")
         buckets = self.table.buckets()
-        hashes = offered.select(_event_hash()).distinct().repartition(buckets, "event_hash")
+        hashes = offered.select(_order_hash()).distinct().repartition(buckets, "order_hash")
         if feed.row_count(batches) <= buckets * _HASHED_ARRIVALS:
             hashes = hashes.hint("shuffle_hash")
-        held = self.table.read().join(hashes, "event_hash", "left_semi").select(*offered.columns)
+        held = self.table.read().join(hashes, "order_hash", "left_semi").select(*offered.columns)
         new = written(
             offered.withColumn("held", F.lit(False))
             .unionByName(held.withColumn("held", F.lit(True)))
@@ -87,12 +94,14 @@ class StagedLog:
         """Move the orders whose last event is before the cutoff to the archive, each one whole.
 
         An archived order that has got another event is judged again, and may come back. Of the
-        archive, only the months that lose an order are rewritten.
+        archive, only the months that lose an order are rewritten. No event changes its bucket, so
+        the rewrite needs no shuffle.
         """
-        assigned = assign_stores(self.table.read(), cutoff)
+        plain, joined = assign_stores(self.table.read(), cutoff)
         is_leaving = F.col("due_store") != F.col("store_name")
-        leaving = assigned.where(is_leaving).select(self.table.part).distinct()
+        leaving = plain.unionByName(joined).where(is_leaving).select(self.table.part).distinct()
         if parts := [part for (part,) in leaving.collect()]:
+            assigned = plain.unionByName(self.table.by_bucket(joined))
             rewritten = assigned.where(self.table.part.isin(parts))
             self._replace(parts, rewritten.withColumn("store_name", F.col("due_store")))
 
@@ -106,7 +115,15 @@ class StagedLog:
         )
 
     def _replace(self, parts: list[str], rows: DataFrame, notes: Notes = {}) -> None:
-        self.table.replace_parts(rows, parts, notes={**self.table.current().notes, **notes})
+        notes = {**self.table.current().notes, **notes}
+        self.table.unshuffled().replace_parts(rows, parts, notes=notes)
+
+    def _fill_order_hashes(self) -> None:
+        """Rewrite a table that was bucketed by another column, where a merge would find nothing."""
+        stored = self.table.read()
+        if not stored.where(F.col("order_hash").isNull()).isEmpty():
+            rows = self.table.by_bucket(stored.withColumn("order_hash", _order_hash()))
+            self._replace(list(self.table.parts()), rows)
 
 
 def open_log(
@@ -124,10 +141,10 @@ def open_log(
     return staged.events()
 
 
-def _event_hash() -> Column:
-    return F.xxhash64(*EVENT_COLUMNS).alias("event_hash")
+def _order_hash() -> Column:
+    return F.xxhash64("order_id", "requestor_id", calendar_day("event_time")).alias("order_hash")
 
 
 def _as_staged(events: DataFrame, batch: Column) -> DataFrame:
     store = F.lit(STAGING).alias("store_name")
-    return events.select(*EVENT_COLUMNS, batch.alias("batch_no"), store, _event_hash())
+    return events.select(*EVENT_COLUMNS, batch.alias("batch_no"), store, _order_hash())
