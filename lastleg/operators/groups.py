@@ -44,11 +44,15 @@ SLICE = "_slice"
 
 @dataclass(frozen=True)
 class HeavyKeys:
-    """The `values` of the keys whose groups are too large for one task, if there are any."""
+    """The `values` of the keys whose groups are too large for one task, if there are any.
+
+    `total_rows` estimates the size of all groups together, light ones included.
+    """
 
     keys: tuple[str, ...]
     values: DataFrame | None = None
     slices: int = 0
+    total_rows: float = 0
 
     @classmethod
     def find(cls, rows: DataFrame, *keys: str) -> HeavyKeys:
@@ -63,13 +67,13 @@ class HeavyKeys:
             total, largest = sizes.agg(F.sum("_size"), F.max("_size")).fillna(0).first()
             limit = max(floor, min(total / (2 * partitions), ALWAYS_HEAVY_ROWS))
             if largest <= limit:
-                return cls(keys)
+                return cls(keys, total_rows=total)
             heavy = checkpointed(sizes.where(F.col("_size") > limit))
         finally:
             sizes.unpersist()
         heavy_rows = heavy.agg(F.sum("_size")).first()[0]
         slices = math.ceil(heavy_rows / max(floor, limit / SLICES_PER_HEAVY_GROUP))
-        return cls(keys, heavy.select(*keys), slices)
+        return cls(keys, heavy.select(*keys), slices, total)
 
     def split(self, rows: DataFrame, costly: bool = False) -> Groups:
         """Group the sampled rows, or any rows that were derived from them.

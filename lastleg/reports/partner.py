@@ -6,13 +6,15 @@ Three of its rules are easy to miss:
 * An order's milestones come from its whole history, whatever the partner, PIN or month.
 * A mean runs over events, so an order weighs once for each event that it has in the row.
 
-After a sample of its order ids, the log is read once and at once folded into *shares*: an order's
-events within one report row.
+After a sample of its order ids, the log is read once and folded into *shares*: an order's events
+within one report row.
 """
 
-from collections.abc import Sequence
+import math
+from collections.abc import Mapping, Sequence
+from dataclasses import replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lastleg.functions.columns import minimums, sums
@@ -20,6 +22,7 @@ from lastleg.functions.events import milestone_times, span_minutes, status_total
 from lastleg.functions.numbers import reported_mean
 from lastleg.functions.times import month_and_year
 from lastleg.operators.groups import Groups, HeavyKeys
+from lastleg.operators.totals import add_up
 from lastleg.plans.events import having
 from lastleg.reports.layout import PARTNER_REPORT
 from lastleg.schema import MILESTONES, SPANS, STATUS_TOTALS
@@ -29,6 +32,12 @@ KEY = PARTNER_REPORT.key
 # The columns of `partner_totals`, which add up over disjoint sets of orders.
 TOTALS = ("total_orders", *STATUS_TOTALS, *PARTNER_REPORT.workings)
 
+# A longer log gets more tasks rather than larger ones, whatever the session's shuffle partitions.
+EVENTS_PER_TASK = 750_000
+
+_MONTH = ["month_of_order", "year_of_order"]
+_LEVELS = {"pin": [*_MONTH, "pin_code"], "partner": [*_MONTH, "partner_id"], "all": _MONTH}
+
 
 def event_key() -> list[Column]:
     """The key of the report row in which an event counts."""
@@ -57,7 +66,7 @@ def group_by_order(events: DataFrame, shares: DataFrame) -> Groups:
 
 def partner_totals(orders: Groups, carried: Sequence[Column] = ()) -> DataFrame:
     """`TOTALS` and further aggregates per report key, from shares that are grouped by order."""
-    rows = _with_order_spans(orders).groupBy(*KEY)
+    rows = _with_order_spans(orders).rows().groupBy(*KEY)
     return rows.agg(F.count("order_id").alias("total_orders"), *_event_sums(), *carried)
 
 
@@ -88,30 +97,59 @@ def partner_subtotals(events: DataFrame) -> DataFrame:
 
     Adding up report rows would count an order once for each PIN and partner that it touched.
     """
-    shares = _with_order_spans(_shares_by_order(events.where(F.col("event_time").isNotNull())))
-    month = ["month_of_order", "year_of_order"]
-    levels = shares.groupingSets([["pin_code", *month], ["partner_id", *month], month], *KEY)
-    level_name = (
-        F.when(F.grouping("pin_code") == 0, "pin")
-        .when(F.grouping("partner_id") == 0, "partner")
-        .otherwise("all")
-    )
-    totals = levels.agg(
-        level_name.alias("level_name"),
-        F.count_distinct("order_id").alias("total_orders"),
-        *_event_sums(),
-    )
+    orders = _with_order_spans(_shares_by_order(having(events, "event_time")))
+    # A distinct count would hold all measures once per order and level. That is affordable only
+    # for the few heavy orders. Every other lies in one task, and counts at its first share.
+    firsts = {level: _is_first_share(*orders.keys, *key) for level, key in _LEVELS.items()}
+    marked = orders.light.withColumns({f"first_in_{level}": c for level, c in firsts.items()})
+    counts = {level: F.count_if(f"first_in_{level}") for level in _LEVELS}
+    totals = _level_totals(marked, _per_level(counts))
+    if orders.heavy is not None:
+        of_heavy = _level_totals(orders.heavy, F.count_distinct("order_id"))
+        totals = add_up([totals, of_heavy], ["level_name", *KEY], TOTALS)
     return with_means(totals).select("level_name", *PARTNER_REPORT.columns)
 
 
-def _shares_by_order(events: DataFrame) -> Groups:
-    return group_by_order(events, order_shares(events))
+def _is_first_share(*within: str) -> Column:
+    number = F.row_number().over(Window.partitionBy(*within).orderBy("pin_code"))
+    return F.col("order_id").isNotNull() & (number == 1)
+
 
+def _per_level(values: Mapping[str, Column]) -> Column:
+    return (
+        F.when(F.grouping("pin_code") == 0, values["pin"])
+        .when(F.grouping("partner_id") == 0, values["partner"])
+        .otherwise(values["all"])
+    )
 
-def _with_order_spans(orders: Groups) -> DataFrame:
+
+def _level_totals(shares: DataFrame, order_count: Column) -> DataFrame:
+    name = _per_level({level: F.lit(level) for level in _LEVELS}).alias("level_name")
+    levels = shares.groupingSets(list(_LEVELS.values()), *KEY)
+    return levels.agg(name, order_count.alias("total_orders"), *_event_sums())
+
+
+def _shares_by_order(events: DataFrame) -> Groups:
+    """One shuffle serves both the shares and their orders, unless some group is heavy.
+
+    Events without an order only add to sums, so they are dealt out by their time.
+    """
+    alone = F.when(F.col("order_id").isNull(), F.hash("event_time")).otherwise(0)
+    dealt = events.withColumn("alone", alone)
+    heavy = HeavyKeys.find(dealt, "order_id", "alone")
+    cores = events.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, math.ceil(heavy.total_rows / EVENTS_PER_TASK))
+    if heavy.values is None:
+        return heavy.split(order_shares(dealt.repartition(tasks, *heavy.keys), "alone"))
+    orders = heavy.split(order_shares(dealt, "alone"), costly=True)
+    return replace(orders, light=orders.light.repartition(tasks, *heavy.keys))
+
+
+def _with_order_spans(orders: Groups) -> Groups:
     has_order = F.col("order_id").isNotNull()
     milestones = {name: F.min(F.when(has_order, F.col(name))) for name in MILESTONES}
-    return orders.with_aggregates(**milestones).rows().withColumns(span_minutes())
+    timed = orders.with_aggregates(**milestones)
+    return timed.transform(lambda shares: shares.withColumns(span_minutes()))
 
 
 def _event_sums() -> list[Column]:
