@@ -31,7 +31,9 @@ SKIPPED, BAD_SHAPE, BAD_TIME, LOADED = LINE_CLASSES = ("skipped", "bad_shape", "
 # An export is a file, named by its path within the folder. Exports that were kept as a table come
 # as a bundle instead: a folder of parts in which each line follows its export's name and a space.
 # Any name fits there, and no line opens a file, where the reader would take its byte order mark.
+# Parts are compressed, so each is read by one task, and they are kept short for that.
 _BUNDLE = "exports.bundle"
+_LINES_PER_PART = 250_000
 _OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
 
 
@@ -60,7 +62,8 @@ def stream_exports(spark: SparkSession, folder: str) -> DataFrame:
 def unpack_exports(lines: DataFrame, folder: str) -> None:
     """Write exports that are kept as a table of lines to a new folder, as a bundle."""
     named = lines.select(F.concat_ws(" ", F.url_encode("file_name"), "line_text"))
-    named.write.text(f"{folder}/{_BUNDLE}", lineSep="\n")
+    parts = named.write.option("maxRecordsPerFile", _LINES_PER_PART)
+    parts.text(f"{folder}/{_BUNDLE}", compression="gzip", lineSep="\n")
 
 
 def export_folder(warehouse: Warehouse, data_dir: str) -> str:
